@@ -39,6 +39,16 @@ def array(items: Iterable[str], element_type: str) -> str:
     return f"array({listed})" if listed else f"CAST(array() AS ARRAY<{element_type}>)"
 
 
+def unfused(expression: str) -> str:
+    """``expression``, in a form that keeps its projection out of whole-stage code generation.
+
+    A fused stage becomes a single method, and the JVM never compiles a method beyond 8 KB. A few
+    dozen features or one forest exceed that and then run several times slower. A projection that
+    holds a lambda is generated as many small methods instead.
+    """
+    return f"IF(exists(array(TRUE), always -> always), {expression}, NULL)"
+
+
 def strings(values: Iterable[str]) -> str:
     """An array of string literals."""
     return array(map(string, values), "STRING")

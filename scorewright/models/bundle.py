@@ -72,18 +72,20 @@ class Bundle:
         input is scanned once, and models with the same preparation share it.
         """
         model_types = list(dict.fromkeys(model_types or [self.champion]))
-        rows, slots = lower_names(rows), {}
-        for number, preparation in enumerate(self._preparations(model_types)):
-            rows, slots[preparation] = preparation.with_slots(rows, f"__slot{number}")
-
-        def verdict(name: str) -> list[Column]:
-            score = self.models[name].classifier.score(slots[self.models[name].preparation])
-            return [F.lit(name).alias("model_type"), score.alias("score")]
-
-        verdicts = [verdict(name) for name in model_types]
-        if len(verdicts) > 1:
-            verdicts = [[F.inline(F.array(*map(F.struct, verdicts)))]]
-        scored = rows.select(*sql.columns(keep), *verdicts[0])
+        rows, preparations = lower_names(rows), self._preparations(model_types)
+        for number, preparation in enumerate(preparations):
+            rows = preparation.with_vector(rows, f"__vector{number}")
+
+        def score_by(model: Model) -> Column:
+            return model.classifier.score(f"__vector{preparations.index(model.preparation)}")
+
+        scores = {f"__{name}": score_by(self.models[name]) for name in model_types}
+        pairs = ", ".join(f"'{name}', __{name}" for name in model_types)
+        scored = (
+            rows.select(*sql.columns(keep), *[score.alias(c) for c, score in scores.items()])
+            .selectExpr("*", f"stack({len(scores)}, {pairs}) AS (model_type, score)")
+            .drop(*scores)
+        )
         return scored.withColumn("prediction", predicted_class("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -36,8 +36,8 @@ class Examples:
     def narrowed_and_scaled(self, features: Sequence[Feature]) -> Examples:
         """Unscaled examples reduced to ``features``, each divided by its ``std``."""
         slots = {name: slot for slot, name in enumerate(self.names)}
-        values = sql.array((f.scaled(f"features[{slots[f.name]}]") for f in features), "DOUBLE")
-        rows = self.rows.selectExpr("label", f"{values} AS features")
+        values = (feature.scaled(f"get(features, {slots[feature.name]})") for feature in features)
+        rows = self.rows.withColumn("features", F.expr(sql.unfused(sql.array(values, "DOUBLE"))))
         return Examples(rows, self.count, tuple(features))
 
     def for_mllib(self, max_categories: int = 0) -> DataFrame:

@@ -33,17 +33,19 @@ class Network:
 
     layers: tuple[Layer, ...]
 
-    def score(self, slots: Sequence[str]) -> Column:
-        """The probability of class 1, given a SQL expression for each slot.
+    def score(self, vector: str = "features") -> Column:
+        """The probability of class 1 for the array column ``vector``.
 
         A single unit stays in SQL. Matrix products go to NumPy, one Arrow batch at a time.
         """
         first = self.layers[0]
         if len(self.layers) == len(first.biases) == 1 and first.activation == "sigmoid":
-            terms = [f"{sql.double(w)} * {slot}" for w, slot in zip(first.weights[0], slots)]
-            return F.expr(f"1 / (1 + exp(-{_sum([*terms, sql.double(first.biases[0])])}))")
+            weights = map(sql.double, first.weights[0])
+            terms = [f"{weight} * get({vector}, {slot})" for slot, weight in enumerate(weights)]
+            log_odds = sql.unfused(_sum([*terms, sql.double(first.biases[0])]))
+            return F.expr(f"1 / (1 + exp(-{log_odds}))")
 
-        width = len(slots)
+        width = len(first.weights[0])
         layers = [
             (layer.activation, np.array(layer.weights), np.array(layer.biases))
             for layer in self.layers
@@ -53,7 +55,7 @@ class Network:
         def network_score(vectors: pa.Array) -> pa.Array:
             return pa.array(last_unit(layers, as_matrix(vectors, width)))
 
-        return network_score(F.expr(sql.array(slots, "DOUBLE")))
+        return network_score(vector)
 
 
 def _sum(terms: Sequence[str]) -> str:

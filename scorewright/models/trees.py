@@ -34,19 +34,19 @@ class Tree:
     weight: float
     nodes: tuple[Node, ...]
 
-    def descend(self, slots: Sequence[str], outcomes: Sequence[str], position: int = 0) -> str:
+    def descend(self, vector: str, outcomes: Sequence[str], position: int = 0) -> str:
         """SQL that follows the splits and gives the entry of ``outcomes`` for the leaf reached."""
         node = self.nodes[position]
         if node.is_leaf:
             return outcomes[position]
-        left = self.descend(slots, outcomes, node.left_node)
-        right = self.descend(slots, outcomes, node.right_node)
-        return f"IF({slots[node.slot]} <= {sql.double(node.threshold)}, {left}, {right})"
+        left = self.descend(vector, outcomes, node.left_node)
+        right = self.descend(vector, outcomes, node.right_node)
+        return f"IF(get({vector}, {node.slot}) <= {sql.double(node.threshold)}, {left}, {right})"
 
-    def weighted_leaf(self, slots: Sequence[str]) -> str:
+    def weighted_leaf(self, vector: str) -> str:
         """SQL for the tree's weight times the value of the leaf reached."""
         values = [sql.double(self.weight * (node.leaf_value or 0.0)) for node in self.nodes]
-        return self.descend(slots, values)
+        return self.descend(vector, values)
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,7 @@ class TreeEnsemble:
     trees: tuple[Tree, ...]
     boosted: bool = False
 
-    def score(self, slots: Sequence[str]) -> Column:
-        """The probability of class 1, given a SQL expression for each slot."""
-        leaves = sql.array((tree.weighted_leaf(slots) for tree in self.trees), "DOUBLE")
-        total = f"aggregate({leaves}, 0D, (total, leaf) -> total + leaf)"
+    def score(self, vector: str = "features") -> Column:
+        """The probability of class 1 for the array column ``vector``."""
+        total = sql.unfused(" + ".join(tree.weighted_leaf(vector) for tree in self.trees))
         return F.expr(f"1 / (1 + exp(-2 * {total}))" if self.boosted else total)

@@ -64,3 +64,28 @@ def training_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     share = F.col("total") / F.sum("total").over(Window.partitionBy(*model, "dataset"))
     return bands.select(*model, "dataset", "band", "total", share.alias("row_share"), "target_rate")
+
+
+def stability_index(bands: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The population stability index of each dataset's ``training_bands`` against ``train``.
+
+    Half a row is added to each of the ten bands, so that an empty one keeps the index finite. As a
+    rule of thumb, an index below 0.1 is stable and one above 0.25 calls for a new build.
+    """
+    model = [*by, "model_type"]
+    counts = [f"sum(IF(band = {band}, total, 0))" for band in range(1, 11)]
+    shares = ", ".join(f"({count} + 0.5D) / (sum(total) + 5)" for count in counts)
+    in_train = F.expr("max(IF(dataset = 'train', shares, NULL))").over(Window.partitionBy(*model))
+    terms = "zip_with(shares, expected, (share, before) -> (share - before) * ln(share / before))"
+    return (
+        bands.groupBy(*model, "dataset")
+        .agg(F.sum("total").alias("size"), F.expr(f"array({shares}) AS shares"))
+        .withColumn("expected", in_train)
+        .where("dataset != 'train'")
+        .selectExpr(
+            *model,
+            "dataset",
+            "size AS total",
+            f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
+        )
+    )

@@ -52,6 +52,7 @@ def threshold_sweep(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts and metrics if scores above 0%, 1%, ... 100% were predicted positive.
 
     Rows are counted once, under the highest threshold that they exceed, rather than 101 times.
+    A score of 0 exceeds none and is counted under -1.
     """
     nearest = F.rint(F.col("score") * 100)
     highest_exceeded = nearest.cast("int") - (F.col("score") <= nearest / 100).cast("int")
@@ -61,7 +62,7 @@ def threshold_sweep(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by)
         .agg(F.expr("map_from_entries(collect_list(struct(threshold_pct, counts))) AS histogram"))
     )
-    steps = histograms.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct").withColumns(
+    steps = histograms.selectExpr("*", "explode(sequence(-1, 100)) AS threshold_pct").withColumns(
         {name: F.expr(f"coalesce(histogram[threshold_pct].{name}, 0)") for name in ("pos", "neg")}
     )
     downwards = Window.partitionBy(*by).orderBy(F.desc("threshold_pct"))
@@ -73,4 +74,4 @@ def threshold_sweep(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("all_pos - cum_pos AS false_neg"),
         F.expr("all_neg - cum_neg AS true_neg"),
     )
-    return with_precision_and_recall(counts)
+    return with_precision_and_recall(counts.where("threshold_pct >= 0"))

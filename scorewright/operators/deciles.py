@@ -59,6 +59,7 @@ def decile_summary(rows: DataFrame, by: Sequence[str], signed: bool = False) ->
     ``signed`` they are quantile deciles and the gap keeps its sign, so that an inverted model
     earns nothing.
     """
+    rows = rows.select(*by, "row_id", "actual", "score", "prediction")
     ranked = quantile_deciles(rows, by) if signed else score_deciles(rows, by)
     counts = ranked.groupBy(*by, "decile").agg(
         F.expr("count(*) AS total"),
@@ -66,6 +67,7 @@ def decile_summary(rows: DataFrame, by: Sequence[str], signed: bool = False) ->
         F.expr("count_if(actual = 0) AS non_target"),
         F.expr("count_if(prediction = actual) AS correct"),
         F.expr("min(score) AS lowest_score"),
+        F.expr("avg(score) AS mean_score"),
         F.expr("sum(lead * actual) AS target_lead"),
     )
     group = Window.partitionBy(*by)
@@ -91,6 +93,20 @@ def ks_table(summary: DataFrame, by: Sequence[str]) -> DataFrame:
     return summary.withColumns(percentages).select(*by, *KS_COLUMNS)
 
 
+def lift_table(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per decile: the mean score beside the target rate, and that rate over the group's."""
+    overall_rate = "all_target / (all_target + all_non_target)"
+    return summary.selectExpr(
+        *by,
+        "decile",
+        "total",
+        "mean_score",
+        "target / total AS target_rate",
+        f"try_divide(target / total, {overall_rate}) AS lift",
+        f"try_divide(cum_target / (cum_target + cum_non_target), {overall_rate}) AS cum_lift",
+    )
+
+
 def ks_statistic(summary: DataFrame, by: Sequence[str], rounded: bool = True) -> DataFrame:
     """The largest spread, the first decile that reaches it, and that decile's lowest score."""
     return summary.groupBy(*by).agg(

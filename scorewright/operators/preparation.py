@@ -120,31 +120,20 @@ class Preparation:
 
     def vectors(self, rows: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
         """The columns ``keep``, and the prepared values as the array ``features``."""
-        prepared, slots = self.with_slots(rows)
-        vector = F.expr(sql.array(slots, "DOUBLE")).alias("features")
-        return prepared.select(*sql.columns(keep), vector)
+        prepared = self.with_vector(rows, "__vector")
+        return prepared.select(*sql.columns(keep), F.col("__vector").alias("features"))
 
-    def columns(self, rows: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-        """The columns ``keep``, and each prepared value under the name of its feature."""
-        prepared, slots = self.with_slots(rows)
-        selected = prepared.select(*sql.columns(keep), *slots)
-        return selected.toDF(*selected.columns[: len(keep)], *self.names)
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the prepared values as one more array column."""
+        joined, slots = self._slots(rows, name)
+        return joined.selectExpr("*", f"{sql.unfused(sql.array(slots, 'DOUBLE'))} AS {name}")
 
-    def with_slots(self, rows: DataFrame, prefix: str = "__slot") -> tuple[DataFrame, list[str]]:
-        """``rows`` with one more double column per feature, and the names of those columns."""
-        self.check(rows)
-        slots = [f"{prefix}_{position}" for position in range(len(self.features))]
-        joined, expressions = rows, []
-        for feature, slot in zip(self.features, slots):
-            if feature.in_dictionary:
-                joined = self._join_index(joined, rows, feature, f"{slot}_index")
-                value = f"double(coalesce({slot}_index, {feature.label_count}))"
-            elif feature.role == CATEGORICAL:
-                value = _listed_index(feature)
-            else:
-                value = values.filled(rows.schema[feature.name], self.fill_value)
-            expressions.append(f"{feature.scaled(value)} AS {slot}")
-        return joined.selectExpr("*", *expressions), slots
+    def columns(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The columns ``keep``, and each prepared value under the name of its feature."""
+        joined, slots = self._slots(rows, "__index")
+        slots[:1] = map(sql.unfused, slots[:1])
+        named = [f"{slot} AS {sql.quoted(name)}" for slot, name in zip(slots, self.names)]
+        return joined.selectExpr(*sql.columns(keep), *named)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its slot, all its labels in one array, fill value and divisor.
@@ -196,6 +185,21 @@ class Preparation:
             dictionary = spark.read.schema(schema).parquet(f"{path}/labels")
         return cls(features, document["fill_value"], dictionary)
 
+    def _slots(self, rows: DataFrame, prefix: str) -> tuple[DataFrame, list[str]]:
+        """``rows`` joined to the dictionary where needed, and a SQL expression for each slot."""
+        self.check(rows)
+        joined, slots = rows, []
+        for position, feature in enumerate(self.features):
+            if feature.in_dictionary:
+                joined = self._join_index(joined, rows, feature, f"{prefix}_{position}")
+                value = f"double(coalesce({prefix}_{position}, {feature.label_count}))"
+            elif feature.role == CATEGORICAL:
+                value = _listed_index(feature)
+            else:
+                value = values.filled(rows.schema[feature.name], self.fill_value)
+            slots.append(feature.scaled(value))
+        return joined, slots
+
     def _needed_dictionary(self) -> DataFrame | None:
         names = [feature.name for feature in self.features if feature.in_dictionary]
         return self.dictionary.where(F.col("variable").isin(names)) if names else None
@@ -222,12 +226,12 @@ class Moments(NamedTuple):
 def slot_moments(vectors: DataFrame, width: int) -> Moments:
     """Moments of the array column ``features``. A constant slot has a deviation of exactly 0."""
     summary = (
-        vectors.selectExpr("posexplode(features) AS (slot, value)")
+        vectors.selectExpr("posexplode_outer(features) AS (slot, value)")
         .groupBy("slot")
         .agg(F.avg("value"), F.expr("IF(min(value) < max(value), stddev_samp(value), 0D)"))
     )
     moments = Moments([0.0] * width, [0.0] * width)
-    for slot, mean, deviation in summary.collect():
+    for slot, mean, deviation in summary.where("slot IS NOT NULL").collect():
         moments.means[slot], moments.deviations[slot] = mean, deviation
     return moments
 

@@ -1,10 +1,11 @@
 """Exact ranks and running totals within groups of any size.
 
-A window function sorts each group in a single task. That is used only after measuring that every
-group is small. Otherwise the sort order is cut into slices of about equal size, the window runs
-within each *cell* (one group's rows in one slice), and the totals of a group's earlier cells are
-added afterwards. The rows are still shuffled just once, and the cut points affect only the balance
-of the tasks, never the result.
+A window function sorts each group in a single task, so it is used as it stands only after the
+groups have been measured and found small. Otherwise the values are cut into *bands* of about equal
+size, and a value that is tied on too many rows is cut further into *parts*. The window then runs
+within each *cell* (one group's rows in one part of one band), and the totals of the group's
+earlier cells are added afterwards. The rows are still shuffled just once. The cut points come from
+a sample; they affect the balance of the tasks, never the result.
 
 The input is scanned several times, so materialize it first if it is costly or not repeatable.
 """
@@ -13,9 +14,11 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -25,6 +28,9 @@ from scorewright import runtime
 MAX_SLICES = 8192
 SAMPLE_PER_SLICE = 20
 
+# A group within one core's share of all rows delays no one, and stays whole up to this many slices.
+MAX_SLICES_IN_ONE_TASK = 10
+
 # The hash leads so that sorting tells cells apart by one number. The struct makes the join on
 # cells treat null group values as equal, and lets it reuse the window's partitioning.
 _CELL = ["__cell_hash", "__cell"]
@@ -32,47 +38,41 @@ _COPY = "__copy"
 
 
 def rank_rows(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    tie_break: Sequence[str],
-    falling: bool = True,
+    rows: DataFrame, by: Sequence[str], value: str, tie_break: Sequence[str], falling: bool = True
 ) -> DataFrame:
-    """Rank each group by the non-null number ``value``, then by rising ``tie_break``.
+    """Rank each group by the finite number ``value``, then by rising ``tie_break``.
 
-    Adds ``rank`` (from 1 without gaps or repeats), ``mid_rank`` (the mean rank of the rows with
-    the same value) and ``group_size``.
+    Adds ``group_size``, ``rank`` (from 1, without gaps or repeats) and ``mid_rank`` (the mean rank
+    of the rows with the same value).
     """
-    rising = -F.col(value) if falling else F.col(value)
     order = F.desc(value) if falling else F.asc(value)
-    sort_key = F.struct(rising.alias("value"), F.struct(*tie_break).alias("tie_break"))
-    cuts = _cut_points(rows, by, sort_key)
+    cuts = _cut_points(rows, by, [value, *tie_break])
     if not cuts:
         group = Window.partitionBy(*by)
         size = F.count("*").over(_whole(group.orderBy(order, *tie_break)))
         return _with_ranks(rows.withColumn("group_size", size), group, order, tie_break)
 
-    if any(cut == following for cut, following in pairwise(cuts)):
+    if _COPY not in tie_break and any(cut == following for cut, following in pairwise(cuts)):
         # Copies of one row fill a whole slice. Numbering them lets a cut fall between them.
         numbered = runtime.materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
         return rank_rows(numbered, by, value, [*tie_break, _COPY], falling).drop(_COPY)
 
-    in_cells = _with_cells(rows, by, sort_key, cuts)
-    cells = in_cells.groupBy(*_CELL).agg(F.count("*").alias("size"), F.min(rising).alias("value"))
-    group, same_value = _cells_of_group(by), _cells_of_group(by, "value")
-    tied_elsewhere = F.sum("size").over(_whole(same_value)) - F.col("size")
-    offsets = cells.select(
+    in_cells = _with_cells(rows, by, value, cuts, _tie_part(rows, [value, *tie_break], cuts))
+    group, band = _cells_in_order(by, falling), _cells_in_order([*by, "__band"], falling)
+    tied_elsewhere = F.sum("count").over(_whole(band)) - F.col("count")
+    offsets = in_cells.groupBy(*_CELL).count()
+    offsets = offsets.select(
         *_CELL,
-        _before("size", group).alias("__earlier"),
-        (tied_elsewhere / 2 - _before("size", same_value)).alias("__tie_shift"),
-        F.sum("size").over(_whole(group)).alias("group_size"),
+        _before("count", group).alias("__earlier"),
+        (tied_elsewhere / 2 - _before("count", band)).alias("__tie_shift"),
+        F.sum("count").over(_whole(group)).alias("group_size"),
     )
     ranked = _with_ranks(in_cells, Window.partitionBy(*_CELL), order, tie_break)
-    return _with_groups(ranked.join(offsets, _CELL), by).select(
+    return _join_offsets(ranked, offsets).select(
         *rows.columns,
         "group_size",
-        (F.col("__earlier") + F.col("rank")).alias("rank"),
-        (F.col("__earlier") + F.col("mid_rank") + F.col("__tie_shift")).alias("mid_rank"),
+        F.expr("__earlier + rank AS rank"),
+        F.expr("__earlier + mid_rank + __tie_shift AS mid_rank"),
     )
 
 
@@ -90,23 +90,22 @@ def running_totals(
     """
     aggregates = [aggregate.alias(name) for name, aggregate in sums.items()]
     levels = rows.groupBy(*by, value).agg(*aggregates, *extras)
-    sort_key = F.struct((-F.col(value)).alias("value"))
-    cuts = _cut_points(rows, by, sort_key)
+    cuts = _cut_points(rows, by, [value])
     if not cuts:
         return accumulate(levels, Window.partitionBy(*by).orderBy(F.desc(value)), list(sums))
 
-    group = _cells_of_group(by)
-    cells = _with_cells(rows, by, sort_key, cuts).groupBy(*_CELL).agg(*aggregates)
-    offsets = cells.select(
+    group = _cells_in_order(by, falling=True)
+    offsets = _with_cells(rows, by, value, cuts, F.lit(0)).groupBy(*_CELL).agg(*aggregates)
+    offsets = offsets.select(
         *_CELL,
         *[_before(name, group).alias(f"__earlier_{name}") for name in sums],
         *[F.sum(name).over(_whole(group)).alias(f"all_{name}") for name in sums],
     )
     cell = _so_far(Window.partitionBy(*_CELL).orderBy(F.desc(value)))
-    within = _with_cells(levels, by, sort_key, cuts).withColumns(
+    within = _with_cells(levels, by, value, cuts, F.lit(0)).withColumns(
         {f"cum_{name}": F.sum(name).over(cell) for name in sums}
     )
-    return _with_groups(within.join(offsets, _CELL), by).select(
+    return _join_offsets(within, offsets).select(
         *levels.columns,
         *[F.expr(f"__earlier_{name} + cum_{name} AS cum_{name}") for name in sums],
         *[f"all_{name}" for name in sums],
@@ -122,47 +121,55 @@ def accumulate(rows: DataFrame, ordered: WindowSpec, names: Sequence[str]) -> Da
     )
 
 
-def _cut_points(rows: DataFrame, by: Sequence[str], sort_key: Column) -> list[dict]:
+def _cut_points(rows: DataFrame, by: Sequence[str], sort_key: Sequence[str]) -> list[dict]:
     """Rising sort keys that cut the rows into even slices; none if every group is small."""
-    limit = runtime.slice_rows(rows.sparkSession)
+    spark = rows.sparkSession
     total, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).collect()[0]
-    if not total or largest <= limit:
+    size, share = runtime.slice_rows(spark), (total or 0) / spark.sparkContext.defaultParallelism
+    if not total or largest <= max(size, min(share, MAX_SLICES_IN_ONE_TASK * size)):
         return []
-    slices = min(math.ceil(total / limit), MAX_SLICES)
+    slices = min(math.ceil(total / size), MAX_SLICES)
     stride = min(SAMPLE_PER_SLICE, total // slices)
-    sample = rows.select(sort_key.alias("key")).sample(slices * stride / total, seed=1)
-    cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % stride == 0)
+    sample = rows.select(*sort_key).sample(slices * stride / total, seed=1)
+    ordered = F.sort_array(F.collect_list(F.struct(*sort_key)))
+    cuts = F.filter(ordered, lambda _, place: place % stride == 0)
     return json.loads(sample.agg(F.to_json(cuts)).collect()[0][0])
 
 
 def _with_cells(
-    rows: DataFrame, by: Sequence[str], sort_key: Column, cuts: list[dict]
+    rows: DataFrame, by: Sequence[str], value: str, cuts: list[dict], part: Column
 ) -> DataFrame:
-    """Fold the group columns and the row's slice, found by binary search, into the cell key.
-
-    Rows that share their value with a neighbouring cut get a slice to themselves. A run of tied
-    values therefore either lies within one slice or fills its slices alone.
-    """
-    key_type = rows.select(sort_key).schema[0].dataType
-    keys = F.from_json(F.lit(json.dumps(cuts)), ArrayType(key_type))
-    values, value = keys["value"], sort_key["value"]
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(keys, passed + stride - 1) <= sort_key
-        return F.when(reached, passed + stride).otherwise(passed)
+    """Fold the row's band, part and group into the cell key. A cut value is a band to itself."""
+    values = {cut[value] + 0.0 for cut in cuts}
+    splits = sorted({-math.inf, *values, *(math.nextafter(v, math.inf) for v in values), math.inf})
+    bands = Bucketizer(splits=splits, inputCol="__value", outputCol="__band")
+    # Adding zero turns -0.0, which the search would tell from 0.0, into 0.0.
+    banded = bands.transform(rows.withColumn("__value", F.col(value) + 0.0))
+    cell = F.struct(F.col("__band").cast("int").alias("__band"), part.alias("__part"), *by)
+    in_cells = banded.withColumn("__cell", cell).drop("__value", "__band", *by)
+    return in_cells.withColumn("__cell_hash", F.xxhash64("__cell"))
 
-    def separate_ties(passed: Column) -> Column:
-        place = F.when(value == F.get(values, passed - 1), 0)
-        return 3 * passed + place.when(value == F.get(values, passed), 2).otherwise(1)
 
-    number = F.aggregate(strides, F.lit(0), advance, separate_ties)
-    in_cells = rows.withColumn("__cell", F.struct(number.alias("__slice"), *by)).drop(*by)
-    return in_cells.withColumn("__cell_hash", F.xxhash64("__cell"))
+def _tie_part(rows: DataFrame, sort_key: Sequence[str], cuts: list[dict]) -> Column:
+    """For a value that spans several cuts, how many of such cuts the row has reached; else 0."""
+    value = sort_key[0]
+    spans = Counter(cut[value] for cut in cuts)
+    cuts = [cut for cut in cuts if spans[cut[value]] > 1]
+    if not cuts:
+        return F.lit(0)
+    keys = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*sort_key).schema))
 
+    def bisect(passed: Column, stride: Column) -> Column:
+        reached = F.lit(True)
+        for name in reversed(sort_key):
+            bound = F.get(keys[name], passed + stride - 1)
+            beyond = bound.isNull() | (F.col(name) > bound)
+            reached = F.when(bound.eqNullSafe(F.col(name)), reached).otherwise(beyond)
+        return F.when((passed + stride <= len(cuts)) & reached, passed + stride).otherwise(passed)
 
-def _with_groups(in_cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    return in_cells.select("*", *[F.col("__cell")[name].alias(name) for name in by])
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    is_split = (F.col(value) + 0.0).isin({cut[value] + 0.0 for cut in cuts})
+    return F.when(is_split, F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
 
 
 def _with_ranks(
@@ -175,9 +182,15 @@ def _with_ranks(
     return rows.withColumn("rank", rank).withColumn("mid_rank", mid_rank)
 
 
-def _cells_of_group(by: Sequence[str], *further: str) -> WindowSpec:
-    group = [F.col("__cell")[name] for name in by]
-    return Window.partitionBy(*group, *further).orderBy("__cell.__slice")
+def _join_offsets(in_cells: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The window has left the rows sorted by cell, so merging in the offsets costs no shuffle."""
+    return in_cells.join(offsets.hint("merge"), _CELL).select("*", "__cell.*")
+
+
+def _cells_in_order(within: Sequence[str], falling: bool) -> WindowSpec:
+    band = F.desc("__cell.__band") if falling else F.asc("__cell.__band")
+    partition = Window.partitionBy(*[F.col("__cell")[name] for name in within])
+    return partition.orderBy(band, "__cell.__part")
 
 
 def _before(name: str, ordered: WindowSpec) -> Column:

@@ -59,8 +59,11 @@ def attach_target(
     rows: DataFrame, reports: DataFrame, key: str, target: str, reported_at: str
 ) -> DataFrame:
     """Join rows to their latest outcome. Rows that share a key are copies and count once."""
-    outcomes = latest_outcomes(reports, key, target, reported_at)
-    return rows.dropDuplicates([key]).join(outcomes, key)
+    # One packed column is much cheaper to aggregate than the dozens that it holds.
+    packed = F.struct(*sql.columns(rows.drop(key).columns))
+    distinct = rows.groupBy(sql.quoted(key)).agg(F.first(packed).alias("__row"))
+    joined = distinct.join(latest_outcomes(reports, key, target, reported_at), key)
+    return joined.select(sql.quoted(key), "__row.*", *sql.columns([target, reported_at]))
 
 
 def _as_number(rows: DataFrame, target: str) -> Column:

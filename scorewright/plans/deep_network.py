@@ -89,9 +89,10 @@ def build_deep_network(
 
 
 def score_prepared_files(
-    spark: SparkSession, model: Model, path: str, roles: Roles, output: str
+    spark: SparkSession, model: Model, path: str, key: str | None, output: str
 ) -> DataFrame:
     """Write ``scores`` and ``line_counts`` for files whose values are slot values already."""
+    roles = Roles(target="__no_target", key=key)
     files = PreparedFiles.open(spark, path, roles)
     scored = _score(model, files.vectors(model.preparation.names), roles.key_columns)
     results = {"scores": scored, "line_counts": files.line_counts()}
@@ -110,6 +111,5 @@ def _train(
 
 
 def _score(model: Model, vectors: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
-    slots = [f"features[{slot}]" for slot in range(len(model.preparation.features))]
-    scored = vectors.select(*sql.columns(keep), model.classifier.score(slots).alias("score"))
+    scored = vectors.select(*sql.columns(keep), model.classifier.score().alias("score"))
     return scored.withColumn("prediction", predicted_class("score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright import runtime
@@ -12,6 +12,7 @@ from scorewright.config import Roles
 from scorewright.functions import sql
 from scorewright.models.bundle import Bundle
 from scorewright.operators import roc, targets
+from scorewright.operators.columns import stack
 from scorewright.plans.scoring import score_labelled_tables, score_once
 from scorewright.plans.validation import evaluate
 
@@ -21,6 +22,36 @@ def revalidate(bundle: Bundle, tables: Mapping[str, DataFrame], roles: Roles) ->
     return evaluate(score_labelled_tables(bundle, tables, roles), ["model_type", "dataset"])
 
 
+def input_drift(bundle: Bundle, dev: DataFrame, later: Mapping[str, DataFrame]) -> DataFrame:
+    """The mean of each of the champion's prepared inputs in ``dev`` and in each later table.
+
+    Inputs are scaled, so ``shift`` is in standard deviations of the champion's training rows. It
+    also moves when gaps or unseen labels become more common, and it needs no labels.
+    """
+    preparation = bundle.model(bundle.champion).preparation
+    tables = {"dev": dev, **later}
+    for name, rows in tables.items():
+        preparation.check(rows, f"table {name}")
+    columns = sql.columns(preparation.names)
+    inputs = stack({name: rows.selectExpr(*columns) for name, rows in tables.items()}, "__table")
+    in_dev = F.expr("max(IF(dataset = 'dev', mean, NULL))").over(Window.partitionBy("slot"))
+    return (
+        preparation.vectors(inputs, [F.col("__table").alias("dataset")])
+        .selectExpr("dataset", "posexplode_outer(features) AS (slot, value)")
+        .groupBy("slot", "dataset")
+        .agg(F.avg("value").alias("mean"))
+        .withColumn("dev_mean", in_dev)
+        .where("dataset != 'dev'")
+        .selectExpr(
+            "dataset",
+            f"{sql.strings(preparation.names)}[slot] AS variable",
+            "dev_mean",
+            "mean",
+            "mean - dev_mean AS shift",
+        )
+    )
+
+
 def backtest_by_month(
     bundle: Bundle, rows: DataFrame, reports: DataFrame, roles: Roles, date: str, reported_at: str
 ) -> DataFrame:

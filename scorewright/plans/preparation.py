@@ -95,9 +95,9 @@ def export_prepared_files(
     ``tables`` holds ``dev`` and any out-of-time tables. Returns the folder of each dataset that
     has rows.
     """
+    tables, roles = splitting.with_key(tables, roles)
     keep = [roles.key, roles.target]
     for name, rows in tables.items():
-        require_columns(rows.columns, keep, f"table {name}")
         preparation.check(rows, f"table {name}")
     columns = sql.columns([*keep, *preparation.names])
     inputs = {

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import runtime
-from scorewright.config import Roles, require_known
+from scorewright.config import Roles
 from scorewright.functions import sql
 from scorewright.models.bundle import Bundle
 from scorewright.operators.columns import require_columns, stack
 from scorewright.operators.deciles import score_deciles
+from scorewright.operators.splitting import with_key
 from scorewright.operators.targets import labelled
 from scorewright.sources.keyed_table import KeyedTable
 from scorewright.sources.tables import Table, read_table, write_table
@@ -56,6 +57,7 @@ def score_labelled_tables(
     bundle: Bundle, tables: Mapping[str, DataFrame], roles: Roles, name_column: str = "dataset"
 ) -> DataFrame:
     """The labelled rows of all tables scored by all models, stored and ready to be evaluated."""
+    tables, roles = with_key(tables, roles)
     for name, rows in tables.items():
         for model in bundle.models.values():
             model.preparation.check(rows, f"table {name}")
@@ -78,9 +80,9 @@ def write_top_decile(
 
 @dataclass(frozen=True)
 class AccountScores:
-    """A table of each account's newest champion score, into which deliveries are merged.
+    """A table of each account's newest score, into which scored deliveries are merged.
 
-    The row with the latest ``time`` wins; ties go to the origin that comes later in ``origins``,
+    The row with the latest ``time`` wins; ties go to the ``origin`` that is later in ``origins``,
     then to the larger key. So neither the order of deliveries nor a repeated one changes anything.
     """
 
@@ -91,13 +93,10 @@ class AccountScores:
     time: str
     origins: Sequence[str]
 
-    def merge(self, bundle: Bundle, delivery: DataFrame, origin: str) -> None:
-        """Score a delivery and insert or update its accounts. Rows without one are ignored."""
-        require_known("origin", [origin], self.origins)
-        rows = delivery.where(F.col(self.account).isNotNull())
-        scored = bundle.score(rows, [self.account, self.key, self.time])
-        changes = scored.drop("model_type", "prediction").withColumn("origin", F.lit(origin))
-        self._table.upsert(changes)
+    def merge(self, delivery: DataFrame) -> None:
+        """Insert or update the accounts of scored rows. Rows without an account are ignored."""
+        rows = delivery.select(self.account, self.key, self.time, "score", "origin")
+        self._table.upsert(rows.where(F.col(self.account).isNotNull()))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

@@ -70,15 +70,14 @@ def verify_saved_models(
     spark = training.fields.sparkSession
     with examples_in(training) as examples:
         trained = train_all(model_types, examples)
-    slots = [f"features[{slot}]" for slot in range(len(training.features))]
     comparisons = []
     for model_type, classifier in trained.items():
         save_classifier(spark, classifier, output, model_type)
         comparisons.append(
             F.struct(
                 F.lit(model_type).alias("model_type"),
-                classifier.score(slots).alias("score_before"),
-                load_classifier(spark, output, model_type).score(slots).alias("score_after"),
+                classifier.score().alias("score_before"),
+                load_classifier(spark, output, model_type).score().alias("score_after"),
             )
         )
     vectors = holdout.vectors(training.features)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import runtime
@@ -61,6 +61,16 @@ def validate_models(
     return write("metrics", deciles.headline_metrics(summary, by, rounded=not signed))
 
 
+def read_ks_tables(spark: SparkSession, output: str) -> DataFrame:
+    """The KS tables of the groups in ``metrics``.
+
+    A rerun replaces KS tables folder by folder. If it no longer covers one of a model's datasets,
+    that folder stays behind, and is left out here.
+    """
+    tables, metrics = (spark.read.parquet(f"{output}/{name}") for name in ("ks_tables", "metrics"))
+    return tables.join(metrics, tables.drop(*deciles.KS_COLUMNS).columns, "left_semi")
+
+
 def spread_over_tasks(report: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Share out a small report of many folders, which one task would write one after another."""
     return report.repartition(report.sparkSession.sparkContext.defaultParallelism, *folders)

@@ -104,6 +104,11 @@ def signed_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.ks_statistic(summary, GROUP, rounded=False)
 
 
+def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What acting on the top deciles gains over chance, and whether scores match target rates."""
+    return deciles.lift_table(deciles.decile_summary(_scores(spark, data_dir), GROUP), GROUP)
+
+
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area, accuracy and KS within each service region, to find where a model is weak."""
     return validation.evaluate(load(spark, data_dir, "scored_rows"), [*GROUP, "service_region"])
@@ -144,6 +149,11 @@ def train_cutoff_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.training_bands(_scores(spark, data_dir), ["build_id"])
 
 
+def score_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One number per dataset for how far its scores have moved from those seen in training."""
+    return comparison.stability_index(train_cutoff_stability(spark, data_dir), ["build_id"])
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area to within 0.002, from one scan and without a sort."""
     return sketches.approx_roc_auc(_scores(spark, data_dir), GROUP)

@@ -131,6 +131,17 @@ KS_STATISTIC = _ks_statistic(_DECILES, "abs(gap)", ROUNDED_KS)
 
 SIGNED_KS = _ks_statistic(_QUANTILE_DECILES, "gap", "100 * max(gap) / max(pairs)")
 
+DECILE_LIFT = f"""
+SELECT {_GROUP}, decile, count(*) AS total, avg(score) AS mean_score, avg(actual) AS target_rate,
+    avg(actual) / max(overall_rate) AS lift, max(rate_so_far / overall_rate) AS cum_lift
+FROM (
+    SELECT *, nullif(avg(actual) OVER (PARTITION BY {_GROUP}), 0) AS overall_rate,
+        avg(actual) OVER (PARTITION BY {_GROUP} ORDER BY decile) AS rate_so_far
+    FROM {_DECILES}
+)
+GROUP BY ALL
+"""
+
 SEGMENT_METRICS = f"FROM {metrics(_SCORES, f'{_GROUP}, service_region')}"
 
 VALIDATE_MODELS = f"FROM {metrics(_SCORES, _GROUP)}"
@@ -198,3 +209,19 @@ SELECT {_GROUP}, band, count(*) AS total,
     count(*) / sum(count(*)) OVER (PARTITION BY {_GROUP}) AS row_share, avg(actual) AS target_rate
 FROM banded GROUP BY {_GROUP}, band
 """
+
+SCORE_STABILITY_INDEX = f"""
+WITH bands AS ({TRAIN_CUTOFF_STABILITY}),
+shares AS (
+    SELECT {_GROUP}, band, size, (coalesce(total, 0) + 0.5) / (size + 5) AS share
+    FROM (
+        SELECT {_GROUP}, sum(total)::BIGINT AS size, unnest(range(1, 11)) AS band
+        FROM bands GROUP BY {_GROUP}
+    ) LEFT JOIN bands USING ({_GROUP}, band)
+)
+SELECT build_id, model_type, later.dataset, later.size AS total,
+    sum((later.share - train.share) * ln(later.share / train.share)) AS psi
+FROM shares AS later JOIN shares AS train USING (build_id, model_type, band)
+WHERE train.dataset = 'train' AND later.dataset != 'train'
+GROUP BY ALL
+"""

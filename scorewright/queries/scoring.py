@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.config import OUT_OF_TIME
+from scorewright.operators.columns import stack
 from scorewright.plans import deep_network, monitoring, scoring
 from scorewright.queries.files import restore
 from scorewright.queries.tables import ROLES, load, saved_bundle, subscribers
 from scorewright.runtime import scratch_folder
+from scorewright.sources.tables import write_table
 
 
 def score_champion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def deep_network_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_bundle(spark, data_dir).model(deep_network.MODEL_TYPE)
     files = restore(spark, data_dir, "prepared_lines", "unlabelled")["unlabelled"]
     output = scratch_folder(spark, "deep-scores")
-    return deep_network.score_prepared_files(spark, model, files, ROLES, output)
+    return deep_network.score_prepared_files(spark, model, files, ROLES.key, output)
 
 
 def top_decile_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +50,17 @@ def upsert_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bundle, tables = saved_bundle(spark, data_dir), subscribers(spark, data_dir, "oot2", "feed")
     output = scratch_folder(spark, "account-scores")
+    rows = stack({origin: table.drop(ROLES.target) for origin, table in tables.items()}, "origin")
+    month = "year(extracted_at) * 100 + month(extracted_at)"
+    delivery = F.expr(f"IF(origin = 'feed', {month}, 0) AS delivery")
+    scored = bundle.score(rows, [*ROLES.id_columns, "extracted_at", "origin", delivery])
+    deliveries = write_table(scored, f"{output}/deliveries", ["delivery"])
+
     accounts = scoring.AccountScores(
-        spark, output, "account_id", ROLES.key, "extracted_at", origins=list(tables)
+        spark, f"{output}/accounts", "account_id", ROLES.key, "extracted_at", origins=list(tables)
     )
-    accounts.merge(bundle, tables["oot2"], "oot2")
-    month = F.trunc(F.to_date("extracted_at"), "month")
-    for (start,) in sorted(tables["feed"].select(month).distinct().collect()):
-        accounts.merge(bundle, tables["feed"].where(month == start), "feed")
+    for (number,) in sorted(deliveries.select("delivery").distinct().collect()):
+        accounts.merge(deliveries.where(F.col("delivery") == number))
     return accounts.read()
 
 
@@ -64,6 +70,13 @@ def revalidate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.revalidate(bundle, tables, ROLES).drop("positives")
 
 
+def champion_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the champion has moved since development, to explain a score shift."""
+    later = subscribers(spark, data_dir, *OUT_OF_TIME, "feed")
+    dev = load(spark, data_dir, "subscriber_dev")
+    return monitoring.input_drift(saved_bundle(spark, data_dir), dev, later)
+
+
 def backtest_champion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's quality on the feed month by month, as far as outcomes have come in."""
     feed, reports = load(spark, data_dir, "subscriber_feed"), load(spark, data_dir, "outcome_feed")

@@ -9,6 +9,7 @@ from scorewright.queries.tables_sql import (
     roc_areas,
     scores,
     scores_of_vectors,
+    slot_values,
 )
 
 SCORE_CHAMPION = f"""
@@ -59,6 +60,17 @@ WITH scored AS MATERIALIZED (
 SELECT * EXCLUDE (positives) FROM {metrics("scored", "model_type, dataset")}
 """
 
+CHAMPION_INPUT_DRIFT = f"""
+WITH means AS (
+    SELECT dataset, variable, avg(value) AS mean
+    FROM {slot_values(periods("dev", "oot1", "oot2", "feed", labelled=False), "is_champion")}
+    GROUP BY ALL
+)
+SELECT later.dataset, variable, dev.mean AS dev_mean, later.mean, later.mean - dev.mean AS shift
+FROM means AS later JOIN means AS dev USING (variable)
+WHERE dev.dataset = 'dev' AND later.dataset != 'dev'
+"""
+
 BACKTEST_CHAMPION_BY_MONTH = f"""
 WITH feed AS MATERIALIZED (
     SELECT date_trunc('month', snapshot_date)::DATE AS snapshot_month, score, prediction,

@@ -131,18 +131,25 @@ def scores_of_vectors(vectors: str) -> str:
     ))"""
 
 
-def scores(rows: str, models: str = "true") -> str:
-    """The scores of the distinct ``rows`` by the saved models that meet the condition."""
-    return scores_of_vectors(f"""(
-        SELECT model_type, dataset, row_id,
-            list(if(std = 0, 0, if(
+def slot_values(rows: str, models: str) -> str:
+    """The ``value`` of each input slot, for ``rows`` and the saved models that meet a condition."""
+    return f"""(
+        SELECT model_type, dataset, row_id, slot, variable,
+            if(std = 0, 0, if(
                 is_string,
                 coalesce(list_position(categories, label) - 1, len(categories)),
                 coalesce(number, fill_value)
-            ) / std) ORDER BY slot) AS x
-        FROM {cells(f"(SELECT DISTINCT * FROM {rows})")} JOIN {MODEL_INPUTS} USING (variable)
+            ) / std) AS value
+        FROM {cells(rows)} JOIN {MODEL_INPUTS} USING (variable)
         WHERE model_type IN (SELECT model_type FROM saved_models WHERE {models})
-        GROUP BY ALL
+    )"""
+
+
+def scores(rows: str, models: str = "true") -> str:
+    """The scores of the distinct ``rows`` by the saved models that meet a condition."""
+    return scores_of_vectors(f"""(
+        SELECT model_type, dataset, row_id, list(value ORDER BY slot) AS x
+        FROM {slot_values(f"(SELECT DISTINCT * FROM {rows})", models)} GROUP BY ALL
     )""")
 
 

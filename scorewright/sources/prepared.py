@@ -77,8 +77,8 @@ class PreparedFiles:
         )
 
     def _is_used(self) -> Column:
-        line = f"concat_ws(' ', {', '.join(map(sql.quoted, self.header))}, '')"
-        numbers = parsing.matches(line, f"(?:{parsing.NUMBER} ){{{len(self.header)}}}+")
+        line = f"concat_ws('|', {', '.join(map(sql.quoted, self.header))}, '')"
+        numbers = parsing.matches(line, f"(?:{parsing.NUMBER}[|]){{{len(self.header)}}}+")
         return F.expr(f"{numbers} AND {_MISFIT} IS NULL")
 
 

@@ -17,13 +17,13 @@ Table = str | DataFrame
 
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
-    """A catalog table, or a given DataFrame, with lower-case column names."""
+    """A catalog table, a Parquet path or a given DataFrame, with lower-case column names."""
     if isinstance(table, DataFrame):
         return lower_names(table)
     if not table:
         raise InputError("a table is required")
     try:
-        return lower_names(spark.table(table))
+        return lower_names(spark.read.parquet(table) if "/" in table else spark.table(table))
     except AnalysisException as error:
         raise InputError(f"cannot read table {table!r}: {error.getCondition()}") from error
 

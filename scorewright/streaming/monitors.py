@@ -1,4 +1,8 @@
-"""Running counts over streams. Their state has one small entry per group or week."""
+"""Running counts over streams. Their state has one small entry per group or week.
+
+A replayed batch is written again rather than skipped: that changes no result, and Spark commits
+the state only of batches that were read.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +31,7 @@ class ConfusionMonitor(StreamJob):
     def start(self, scored: DataFrame) -> StreamingQuery:
         """Follow a stream of scored rows."""
         counts = confusion_counts(with_valid_prediction(scored), self.by).drop("total")
-        return self._run(counts, self.table.upsert, "update")
+        return self._run(counts, lambda changed, _: self.table.upsert(changed), "update")
 
     @property
     def table(self) -> KeyedTable:
@@ -51,7 +55,7 @@ class MissingValueMonitor(StreamJob):
         week = F.trunc(F.to_date(self.time), "week").alias("week_start")
         profile = missing_counts(rows, feature_names(rows, self.roles), [week])
         flagged = profile.withColumn("is_sparse", F.col("missing_rate") > self.max_missing_rate)
-        return self._run(flagged, self.table.upsert, "update")
+        return self._run(flagged, lambda changed, _: self.table.upsert(changed), "update")
 
     @property
     def table(self) -> KeyedTable:
