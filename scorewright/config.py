@@ -37,17 +37,17 @@ def require_known(kind: str, values: Iterable[str], known: Sequence[str]) -> Non
 class Roles:
     """The columns that are never features. Names match without regard to case.
 
-    ``key`` identifies an observation; it decides the split and orders tied scores.
-    ``identifiers`` are further columns to pass through to scored output.
+    ``target`` may be left out for rows that are only scored. ``key`` identifies an observation; it
+    decides the split and orders tied scores. ``identifiers`` are passed through to scored output.
     """
 
-    target: str
+    target: str | None = None
     key: str | None = None
     identifiers: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         others = (name.strip().lower() for name in self.identifiers)
-        object.__setattr__(self, "target", self.target.strip().lower())
+        object.__setattr__(self, "target", self.target.strip().lower() if self.target else None)
         object.__setattr__(self, "key", self.key.strip().lower() if self.key else None)
         object.__setattr__(self, "identifiers", tuple(name for name in others if name))
 
@@ -157,6 +157,8 @@ class BuildConfig:
         object.__setattr__(self, "extra_features", tuple(map(str.lower, self.extra_features)))
         require_known("model type", self.models, MODEL_TYPES)
         require_known("fit_on", [self.fit_on], ("dev", "train"))
+        if not self.roles.target:
+            raise InputError("a build needs a target")
         if not self.models:
             raise InputError("no model is switched on")
         if not 0 <= self.max_missing_rate <= 1:

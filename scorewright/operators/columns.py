@@ -73,6 +73,9 @@ def require_columns(present: Iterable[str], needed: Iterable[str], source: str)
 
 
 def stack(tables: Mapping[str, DataFrame], name_column: str = "dataset") -> DataFrame:
-    """The rows of all ``tables``, with the name of their table in a new first column."""
+    """The rows of all ``tables``, with the name of their table in a new first column.
+
+    Columns are matched by name, and are null for a table that lacks them.
+    """
     named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, named)
+    return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), named)

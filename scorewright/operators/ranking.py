@@ -27,6 +27,7 @@ from scorewright import runtime
 
 MAX_SLICES = 8192
 SAMPLE_PER_SLICE = 20
+MAX_CUT_LENGTH = 256
 
 # A group within one core's share of all rows delays no one, and stays whole up to this many slices.
 MAX_SLICES_IN_ONE_TASK = 10
@@ -131,6 +132,9 @@ def _cut_points(rows: DataFrame, by: Sequence[str], sort_key: Sequence[str]) ->
     slices = min(math.ceil(total / size), MAX_SLICES)
     stride = min(SAMPLE_PER_SLICE, total // slices)
     sample = rows.select(*sort_key).sample(slices * stride / total, seed=1)
+    # Any text will do as a cut, so short ones are used to bound the sample in bytes as well.
+    texts = [name for name, data_type in sample.dtypes if data_type == "string"]
+    sample = sample.withColumns({name: F.substring(name, 1, MAX_CUT_LENGTH) for name in texts})
     ordered = F.sort_array(F.collect_list(F.struct(*sort_key)))
     cuts = F.filter(ordered, lambda _, place: place % stride == 0)
     return json.loads(sample.agg(F.to_json(cuts)).collect()[0][0])

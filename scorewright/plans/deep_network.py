@@ -92,7 +92,7 @@ def score_prepared_files(
     spark: SparkSession, model: Model, path: str, key: str | None, output: str
 ) -> DataFrame:
     """Write ``scores`` and ``line_counts`` for files whose values are slot values already."""
-    roles = Roles(target="__no_target", key=key)
+    roles = Roles(key=key)
     files = PreparedFiles.open(spark, path, roles)
     scored = _score(model, files.vectors(model.preparation.names), roles.key_columns)
     results = {"scores": scored, "line_counts": files.line_counts()}

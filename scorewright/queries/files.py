@@ -49,4 +49,5 @@ def read_prepared_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared files as vectors in one column order. Skipped lines are counted."""
     datasets = prepared.open_datasets(spark, restore(spark, data_dir, "prepared_lines"), ROLES)
     write_table(prepared.count_lines(datasets), scratch_folder(spark, "line-counts"))
-    return stack({name: files.vectors() for name, files in datasets.items()})
+    rows = stack({name: files.vectors() for name, files in datasets.items()})
+    return rows.select("dataset", "row_id", "churned", "features")

@@ -50,10 +50,10 @@ def upsert_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bundle, tables = saved_bundle(spark, data_dir), subscribers(spark, data_dir, "oot2", "feed")
     output = scratch_folder(spark, "account-scores")
-    rows = stack({origin: table.drop(ROLES.target) for origin, table in tables.items()}, "origin")
     month = "year(extracted_at) * 100 + month(extracted_at)"
     delivery = F.expr(f"IF(origin = 'feed', {month}, 0) AS delivery")
-    scored = bundle.score(rows, [*ROLES.id_columns, "extracted_at", "origin", delivery])
+    keep = [*ROLES.id_columns, "extracted_at", "origin", delivery]
+    scored = bundle.score(stack(tables, "origin"), keep)
     deliveries = write_table(scored, f"{output}/deliveries", ["delivery"])
 
     accounts = scoring.AccountScores(

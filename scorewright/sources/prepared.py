@@ -53,16 +53,14 @@ class PreparedFiles:
         return sorted(set(self.header) - {self.roles.target, *self.roles.id_columns})
 
     def vectors(self, features: Sequence[str] | None = None) -> DataFrame:
-        """The key, the target (null if the files have none) and ``features`` of each used line."""
+        """The key, the target if the files have one, and ``features`` of each used line."""
         features = self.features if features is None else features
         require_columns(self.header, [*self.roles.key_columns, *features], "the header")
-        target = self.roles.target
-        label = _whole_number(target) if target in self.header else F.lit(None)
+        whole = {self.roles.key: "bigint", self.roles.target: "int"}
         values = sql.array((f"double({sql.quoted(name)})" for name in features), "DOUBLE")
         return self.fields.where(self._is_used()).select(
-            *[_whole_number(key).alias(key) for key in self.roles.key_columns],
-            label.try_cast("int").alias(target),
-            F.expr(values).alias("features"),
+            *[_whole_number(name, kind) for name, kind in whole.items() if name in self.header],
+            F.expr(sql.unfused(values)).alias("features"),
         )
 
     def labelled_vectors(self) -> DataFrame:
@@ -101,6 +99,6 @@ def count_lines(datasets: Mapping[str, PreparedFiles]) -> DataFrame:
     return stack({dataset: files.line_counts() for dataset, files in datasets.items()})
 
 
-def _whole_number(name: str) -> Column:
+def _whole_number(name: str, kind: str) -> Column:
     """Tools that write every column as a float spell a whole number as ``1.0``."""
-    return F.regexp_replace(sql.quoted(name), r"\.0*\z", "").try_cast("bigint")
+    return F.regexp_replace(sql.quoted(name), r"\.0*\z", "").try_cast(kind).alias(name)

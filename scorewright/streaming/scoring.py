@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewright import runtime
+from scorewright.functions import sql
 from scorewright.models.bundle import Bundle
 from scorewright.plans.scoring import score_once
 from scorewright.sources import storage
@@ -35,7 +36,8 @@ class FeedScorer(StreamJob):
     def start(self, rows: DataFrame) -> StreamingQuery:
         """Follow a stream of raw rows."""
         self.bundle.model(self.bundle.champion).preparation.check(rows, "the stream")
-        return self._run(rows.select(*self._needed_columns()), self._append)
+        needed = dict.fromkeys([self.key, self.time, *self.keep, *self.bundle.feature_names()])
+        return self._run(rows.select(*sql.columns(needed)), self._score_batch)
 
     def read(self) -> DataFrame:
         """The rows scored so far."""
@@ -46,24 +48,27 @@ class FeedScorer(StreamJob):
     def _scores(self) -> str:
         return f"{self.output}/scores"
 
-    def _needed_columns(self) -> list[str]:
-        return list(dict.fromkeys([self.key, self.time, *self.keep, *self.bundle.feature_names()]))
-
-    def _append(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows that no earlier batch had, over those of a failed attempt."""
-        folders = {"week": F.trunc(F.to_date(self.time), "week"), "batch": F.lit(batch_id)}
+    def _score_batch(self, batch: DataFrame, batch_id: int) -> None:
+        week = F.coalesce(F.trunc(F.to_date(self.time), "week").cast("string"), F.lit("unknown"))
         scored = score_once(self.bundle, batch, self.key, [*self.keep, self.time])
-        fresh = runtime.materialize(scored.withColumns(folders))
-        touched = {f"week={week}" for (week,) in fresh.select("week").distinct().collect()}
-        if known := touched.intersection(storage.list_names(self.spark, self._scores)):
-            reader = self.spark.read.schema(fresh.schema).option("basePath", self._scores)
-            written = reader.parquet(*[f"{self._scores}/{week}" for week in known])
-            fresh = fresh.join(written.where(F.col("batch") < batch_id), self.key, "left_anti")
+        with runtime.cached(scored.withColumns({"week": week, "batch": F.lit(batch_id)})) as rows:
+            self._write(self._not_yet_written(rows, batch_id), batch_id)
+
+    def _not_yet_written(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        touched = {f"week={week}" for (week,) in rows.select("week").distinct().collect()}
+        known = touched.intersection(storage.list_names(self.spark, self._scores))
+        if not known:
+            return rows
+        reader = self.spark.read.schema(rows.schema).option("basePath", self._scores)
+        written = reader.parquet(*[f"{self._scores}/{week}" for week in known])
+        return rows.join(written.where(F.col("batch") < batch_id), self.key, "left_anti")
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        """Each batch has folders of its own, so a replay overwrites what a failed attempt left."""
         if batch_id == 0:
-            columns = {"columns": fresh.schema.toDDL()}
+            columns = {"columns": rows.schema.toDDL()}
             storage.write_json(self.spark, f"{self.output}/schema.json", columns)
-        write_table(fresh, self._scores, list(folders), keep_other_folders=True)
-        return fresh
+        write_table(rows, self._scores, ["week", "batch"], keep_other_folders=True)
 
 
 @dataclass(frozen=True)
@@ -79,13 +84,12 @@ class ScoreBandMonitor(FeedScorer):
         """The row count and the sum of scores of each day and band."""
         return self._table(add_up(["day", "band"]))
 
-    def _append(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = super()._append(batch, batch_id)
-        increments = fresh.select(
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        super()._write(rows, batch_id)
+        increments = rows.select(
             F.to_date(self.time).alias("day"),
             F.expr("least(int(floor(10 * score)), 9) AS band"),
             F.expr("1L AS total"),
             F.expr("score AS scores"),
         )
         self.table.upsert(increments, batch_id)
-        return fresh

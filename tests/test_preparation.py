@@ -120,7 +120,8 @@ def test_exported_files_are_scaled_by_train_and_read_back_exactly(spark, folder)
     assert fitted.names == ["plan", "note", "calls", "bill.change", "noise", "constant"]
     jobs.export_prepared_files(tables, fitted, ROLES, folder, Split(seed=1))
     paths = jobs.export_prepared_files(tables, fitted, ROLES, folder)
-    read = {n: values(f.vectors(fitted.names)) for n, f in open_datasets(spark, paths, ROLES).items()}
+    datasets = open_datasets(spark, paths, ROLES)
+    read = {name: values(files.vectors(fitted.names)) for name, files in datasets.items()}
 
     assert sorted(read["train"] + read["valid"] + read["test"]) == read["oot2"]
     unscaled = dict(values(fitted.vectors(tables["dev"].union(tables["oot1"]), ["id"])))

@@ -68,7 +68,7 @@ def test_the_label_filter_and_the_projection_reach_the_scan(spark, data_dir):
 
 def test_the_latest_valid_report_wins_and_one_wins_a_tie(spark):
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
-    rows = small_table(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d")], "id int, x string")
+    rows = small_table(spark, zip([1, 1, 2, 3, 4], "aabcd"), "id int, x string")
     reports = [(1, early, 1), (1, late, 0), (2, late, 0), (2, late, 1), (3, early, 0), (3, late, 9)]
     reports = small_table(spark, [*reports, (5, late, 1)], "id int, at timestamp_ntz, y int")
     assert values(targets.attach_target(rows, reports, "id", "y", "at")) == [

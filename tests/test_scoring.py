@@ -72,7 +72,8 @@ def test_a_backtest_keeps_unlabelled_rows_and_undated_ones(spark, any_scale):
     rows = small_table(spark, given, "id int, day date, calls int")
     reports = [(key, reported, key % 2) for key in range(10)]
     reports = small_table(spark, reports, "id int, at timestamp_ntz, y int")
-    months = monitoring.backtest_by_month(toy_bundle(), rows, reports, Roles("y", "id"), "day", "at")
+    roles = Roles("y", "id")
+    months = monitoring.backtest_by_month(toy_bundle(), rows, reports, roles, "day", "at")
     assert values(months) == [
         (None, 20, 0.625, 10, 5, 1.0, 1.0),
         (date(2024, 1, 1), 4, 0.625, 0, 0, None, None),

@@ -117,7 +117,8 @@ def test_each_upload_is_ingested_once(spark, tmp_path, stop_and_resume):
     job = UploadIngester(spark, str(tmp_path / "out"), schema, "y", "day")
 
     def start():
-        return job.start({name: str(path) for name, path in folders.items()}, {"oot1": ["Y", "day"]})
+        watched = {name: str(path) for name, path in folders.items()}
+        return job.start(watched, headers={"oot1": ["Y", "day"]})
 
     (folders["dev"] / "a.csv").write_text("Day,Y\n2024-03-11,1\n \n2024-02-30,9\n")
     start().awaitTermination()
