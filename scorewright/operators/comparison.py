@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright import runtime
-from scorewright.operators.deciles import score_deciles
+from scorewright.operators.deciles import decile_counts, score_deciles
 from scorewright.operators.lookup import lookup
 
 
@@ -47,12 +47,11 @@ def training_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     Equal scores share a band. Models with under ten training rows have no cutoffs and no rows.
     """
     model = [*by, "model_type"]
-    lowest = ", ".join(f"min(IF(decile = {decile}, score, NULL))" for decile in range(1, 10))
     cutoffs = runtime.materialize(
-        score_deciles(rows.where("dataset = 'train'"), model)
+        decile_counts(rows.where("dataset = 'train'"), model)
         .groupBy(*model)
-        .agg(F.expr(f"array({lowest}) AS cutoffs"), F.max("decile").alias("deciles"))
-        .where("deciles = 10")
+        .agg(F.sort_array(F.collect_list("lowest_score"), asc=False).alias("cutoffs"))
+        .where("size(cutoffs) = 10")
     )
     size = cutoffs.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
     band = " + ".join(f"int(cutoffs[{place}] > score)" for place in range(9))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions import scores
-from scorewright.operators.ranking import accumulate, rank_rows
+from scorewright.operators.ranking import accumulate, bucket_totals, rank_rows
 
 KS_COLUMNS = (
     "decile",
@@ -28,6 +28,14 @@ KS_COLUMNS = (
     "is_ks",
 )
 
+# What one row adds to the totals of its decile.
+_TALLIES = {
+    "total": "1",
+    "target": "int(actual = 1)",
+    "non_target": "int(actual = 0)",
+    "score_sum": "score",
+}
+
 
 def score_deciles(rows: DataFrame, by: Sequence[str], key: str = "row_id") -> DataFrame:
     """Rank by falling score, then rising ``key``, and cut into ten equal deciles.
@@ -52,37 +60,35 @@ def quantile_deciles(rows: DataFrame, by: Sequence[str], key: str = "row_id") ->
     )
 
 
-def decile_summary(rows: DataFrame, by: Sequence[str], signed: bool = False) -> DataFrame:
-    """At most ten rows per group, from which all the other results of this module follow.
+def decile_counts(rows: DataFrame, by: Sequence[str], signed: bool = False) -> DataFrame:
+    """At most ten rows per group, from which KS tables, KS statistics and lift tables follow.
 
     By default the deciles have equal counts and the gap between the classes is absolute. With
     ``signed`` they are quantile deciles and the gap keeps its sign, so that an inverted model
     earns nothing.
     """
+    decile = scores.quantile_decile if signed else scores.equal_count_decile
+    amounts = [F.expr(amount).alias(name) for name, amount in _TALLIES.items()]
+    tallies = rows.select(*by, "row_id", "score", *amounts)
+    counts = bucket_totals(tallies, by, "score", ["row_id"], not signed, decile, list(_TALLIES))
+    counts = counts.withColumnsRenamed({"bucket": "decile", "score": "lowest_score"})
+    return _with_gaps(counts, by, signed)
+
+
+def decile_summary(rows: DataFrame, by: Sequence[str], signed: bool = False) -> DataFrame:
+    """``decile_counts`` and what ``headline_metrics`` needs besides, which takes a full sort."""
     rows = rows.select(*by, "row_id", "actual", "score", "prediction")
     ranked = quantile_deciles(rows, by) if signed else score_deciles(rows, by)
     counts = ranked.groupBy(*by, "decile").agg(
-        F.expr("count(*) AS total"),
-        F.expr("count_if(actual = 1) AS target"),
-        F.expr("count_if(actual = 0) AS non_target"),
-        F.expr("count_if(prediction = actual) AS correct"),
+        *[F.expr(f"sum({amount}) AS {name}") for name, amount in _TALLIES.items()],
         F.expr("min(score) AS lowest_score"),
-        F.expr("avg(score) AS mean_score"),
+        F.expr("count_if(prediction = actual) AS correct"),
         F.expr("sum(lead * actual) AS target_lead"),
     )
-    group = Window.partitionBy(*by)
-    gap = scores.share_gap(
-        *map(F.col, ["cum_target", "all_target", "cum_non_target", "all_non_target"])
-    )
-    pairs = scores.exact_product(F.col("all_target"), F.col("all_non_target"))
-    return (
-        accumulate(counts, group.orderBy("decile"), ["target", "non_target"])
-        .withColumns({"gap": gap if signed else F.abs(gap), "pairs": pairs})
-        .withColumn("is_ks", (F.col("pairs") > 0) & (F.col("gap") == F.max("gap").over(group)))
-    )
+    return _with_gaps(counts, by, signed)
 
 
-def ks_table(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def ks_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per decile: class counts, their cumulative percentages, and the spread between those."""
     percentages = {
         "pct_target": F.expr("100 * target / total"),
@@ -90,26 +96,26 @@ def ks_table(summary: DataFrame, by: Sequence[str]) -> DataFrame:
         "dist_non_target": F.expr("try_divide(100 * cum_non_target, all_non_target)"),
         "spread": F.expr("try_divide(double(100 * gap), double(pairs))"),
     }
-    return summary.withColumns(percentages).select(*by, *KS_COLUMNS)
+    return counts.withColumns(percentages).select(*by, *KS_COLUMNS)
 
 
-def lift_table(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def lift_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per decile: the mean score beside the target rate, and that rate over the group's."""
     overall_rate = "all_target / (all_target + all_non_target)"
-    return summary.selectExpr(
+    return counts.selectExpr(
         *by,
         "decile",
         "total",
-        "mean_score",
+        "score_sum / total AS mean_score",
         "target / total AS target_rate",
         f"try_divide(target / total, {overall_rate}) AS lift",
         f"try_divide(cum_target / (cum_target + cum_non_target), {overall_rate}) AS cum_lift",
     )
 
 
-def ks_statistic(summary: DataFrame, by: Sequence[str], rounded: bool = True) -> DataFrame:
+def ks_statistic(counts: DataFrame, by: Sequence[str], rounded: bool = True) -> DataFrame:
     """The largest spread, the first decile that reaches it, and that decile's lowest score."""
-    return summary.groupBy(*by).agg(
+    return counts.groupBy(*by).agg(
         _largest_spread(rounded).alias("ks"),
         F.expr("min(decile) FILTER (WHERE is_ks) AS ks_decile"),
         F.expr("max(lowest_score) FILTER (WHERE is_ks) AS cutoff_score"),
@@ -132,6 +138,20 @@ def headline_metrics(summary: DataFrame, by: Sequence[str], rounded: bool = True
     )
 
 
+def _with_gaps(counts: DataFrame, by: Sequence[str], signed: bool) -> DataFrame:
+    """Add the exact ``gap`` between the classes' cumulative shares, in units of 1 / ``pairs``."""
+    group = Window.partitionBy(*by)
+    gap = scores.share_gap(
+        *map(F.col, ["cum_target", "all_target", "cum_non_target", "all_non_target"])
+    )
+    pairs = scores.exact_product(F.col("all_target"), F.col("all_non_target"))
+    return (
+        accumulate(counts, group.orderBy("decile"), ["target", "non_target"])
+        .withColumns({"gap": gap if signed else F.abs(gap), "pairs": pairs})
+        .withColumn("is_ks", (F.col("pairs") > 0) & (F.col("gap") == F.max("gap").over(group)))
+    )
+
+
 def _largest_spread(rounded: bool) -> Column:
     gap, pairs = F.max("gap"), F.max("pairs")
     if rounded:

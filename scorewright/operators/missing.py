@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +12,21 @@ from scorewright.config import MAX_MISSING_RATE
 from scorewright.functions import sql, values
 from scorewright.operators.columns import require_columns, stack
 
+# Spark counts a few dozen columns in vectorized, compiled code, but hundreds of them row by row.
+# A wide table is therefore scanned in groups of columns; in Parquet each is still read only once.
+COLUMNS_PER_SCAN = 48
+
 
 def missing_counts(
     rows: DataFrame, features: Sequence[str], by: Sequence[str | Column] = ()
 ) -> DataFrame:
-    """Nulls and NaNs per feature and group, from a single aggregation that also runs on streams."""
+    """Nulls and NaNs per feature and group, of a table or a stream."""
     require_columns(rows.columns, features, "the table")
-    counts = sql.array((f"count({values.present(rows.schema[c])})" for c in features), "BIGINT")
-    per_feature = f"map_from_arrays({sql.strings(features)}, counts)"
-    return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("size"), F.expr(counts).alias("counts"))
-        .selectExpr("*", f"explode({per_feature}) AS (variable, present)")
-        .selectExpr(
-            "* EXCEPT (size, counts, present)",
-            "size AS total",
-            "size - present AS missing_count",
-            "try_divide(size - present, size) AS missing_rate",
-        )
-    )
+    if rows.isStreaming or len(features) <= COLUMNS_PER_SCAN:
+        return _count_missing(rows, by, features)
+    starts = range(0, len(features), COLUMNS_PER_SCAN)
+    groups = [_count_missing(rows, by, features[at : at + COLUMNS_PER_SCAN]) for at in starts]
+    return reduce(DataFrame.unionByName, groups)
 
 
 def missing_profile(
@@ -69,3 +66,21 @@ def missing_rate_drift(
         "missing_rate",
         "is_kept != was_kept AS decision_changes",
     )
+
+
+def _count_missing(
+    rows: DataFrame, by: Sequence[str | Column], features: Sequence[str]
+) -> DataFrame:
+    counts = sql.array((f"count({values.present(rows.schema[c])})" for c in features), "BIGINT")
+    per_feature = f"map_from_arrays({sql.strings(features)}, counts)"
+    return (
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("size"), F.expr(counts).alias("counts"))
+        .selectExpr("*", f"explode({per_feature}) AS (variable, present)")
+        .selectExpr(
+            "* EXCEPT (size, counts, present)",
+            "size AS total",
+            "size - present AS missing_count",
+            "try_divide(size - present, size) AS missing_rate",
+        )
+    )

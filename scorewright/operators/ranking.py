@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
@@ -36,6 +36,7 @@ MAX_SLICES_IN_ONE_TASK = 10
 # cells treat null group values as equal, and lets it reuse the window's partitioning.
 _CELL = ["__cell_hash", "__cell"]
 _COPY = "__copy"
+_BYTES_PER_HASH = 32
 
 
 def rank_rows(
@@ -46,37 +47,55 @@ def rank_rows(
     Adds ``group_size``, ``rank`` (from 1, without gaps or repeats) and ``mid_rank`` (the mean rank
     of the rows with the same value).
     """
-    order = F.desc(value) if falling else F.asc(value)
-    cuts = _cut_points(rows, by, [value, *tie_break])
-    if not cuts:
-        group = Window.partitionBy(*by)
-        size = F.count("*").over(_whole(group.orderBy(order, *tie_break)))
-        return _with_ranks(rows.withColumn("group_size", size), group, order, tie_break)
-
-    if _COPY not in tie_break and any(cut == following for cut, following in pairwise(cuts)):
-        # Copies of one row fill a whole slice. Numbering them lets a cut fall between them.
-        numbered = runtime.materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
-        return rank_rows(numbered, by, value, [*tie_break, _COPY], falling).drop(_COPY)
-
-    in_cells = _with_cells(rows, by, value, cuts, _tie_part(rows, [value, *tie_break], cuts))
-    group, band = _cells_in_order(by, falling), _cells_in_order([*by, "__band"], falling)
-    tied_elsewhere = F.sum("count").over(_whole(band)) - F.col("count")
-    offsets = in_cells.groupBy(*_CELL).count()
-    offsets = offsets.select(
-        *_CELL,
-        _before("count", group).alias("__earlier"),
-        (tied_elsewhere / 2 - _before("count", band)).alias("__tie_shift"),
-        F.sum("count").over(_whole(group)).alias("group_size"),
+    in_cells, order = _cut_into_cells(rows, by, value, tie_break, falling)
+    if in_cells is None:
+        return _rank_whole_groups(rows, by, order)
+
+    band = _cells_in_order([*by, "__band"], falling)
+    tied_elsewhere = F.sum("__size").over(_whole(band)) - F.col("__size")
+    offsets = _cell_offsets(in_cells, by, falling).withColumn(
+        "__tie_shift", tied_elsewhere / 2 - _before("__size", band)
     )
-    ranked = _with_ranks(in_cells, Window.partitionBy(*_CELL), order, tie_break)
-    return _join_offsets(ranked, offsets).select(
+    return _rank_cells(in_cells, offsets, order).select(
         *rows.columns,
         "group_size",
-        F.expr("__earlier + rank AS rank"),
+        "rank",
         F.expr("__earlier + mid_rank + __tie_shift AS mid_rank"),
     )
 
 
+def bucket_totals(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    tie_break: Sequence[str],
+    falling: bool,
+    bucket: Callable[[str, str], Column],
+    sums: Sequence[str],
+) -> DataFrame:
+    """The lowest ``value`` and the totals of the columns ``sums``, per ``bucket`` of ranks.
+
+    ``bucket`` maps a rank and a group size to one of a few runs of ranks, such as a decile. Nearly
+    every cell lies within one bucket and is just added up. Only the few that straddle a boundary
+    are shuffled and sorted.
+    """
+    totals = [F.min(value).alias(value), *[F.sum(name).alias(name) for name in sums]]
+    in_cells, order = _cut_into_cells(rows, by, value, tie_break, falling)
+    if in_cells is None:
+        pieces = _rank_whole_groups(rows, by, order)
+    else:
+        cells = runtime.materialize(_cell_offsets(in_cells, by, falling, totals))
+        first, last = (bucket(f"(__earlier + {place})", "group_size") for place in (1, "__size"))
+        straddling = cells.where(first != last).select(*_CELL, "__earlier", "group_size")
+        if straddling.count() * _BYTES_PER_HASH <= runtime.broadcast_bytes(rows.sparkSession):
+            hashes = F.broadcast(straddling.select("__cell_hash"))
+            in_cells = in_cells.join(hashes, "__cell_hash", "left_semi")
+        inner = cells.where(first == last).selectExpr("*", "__cell.*", "__earlier + 1 AS rank")
+        ranked = _rank_cells(in_cells, straddling, order)
+        pieces = ranked.unionByName(inner, allowMissingColumns=True)
+    return pieces.groupBy(*by, bucket("rank", "group_size").alias("bucket")).agg(*totals)
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -122,6 +141,22 @@ def accumulate(rows: DataFrame, ordered: WindowSpec, names: Sequence[str]) -> Da
     )
 
 
+def _cut_into_cells(
+    rows: DataFrame, by: Sequence[str], value: str, tie_break: Sequence[str], falling: bool
+) -> tuple[DataFrame | None, list]:
+    """The rows with their cell key, or None if every group is small, and the order to rank by."""
+    sort_key = [value, *tie_break]
+    order = [F.desc(value) if falling else F.asc(value), *tie_break]
+    cuts = _cut_points(rows, by, sort_key)
+    if not cuts:
+        return None, order
+    if _COPY not in tie_break and any(cut == following for cut, following in pairwise(cuts)):
+        # Copies of one row fill a whole slice. Numbering them lets a cut fall between them.
+        rows = runtime.materialize_columnar(rows.withColumn(_COPY, F.monotonically_increasing_id()))
+        return _cut_into_cells(rows, by, value, [*tie_break, _COPY], falling)
+    return _with_cells(rows, by, value, cuts, _tie_part(rows, sort_key, cuts)), order
+
+
 def _cut_points(rows: DataFrame, by: Sequence[str], sort_key: Sequence[str]) -> list[dict]:
     """Rising sort keys that cut the rows into even slices; none if every group is small."""
     spark = rows.sparkSession
@@ -176,11 +211,31 @@ def _tie_part(rows: DataFrame, sort_key: Sequence[str], cuts: list[dict]) -> Col
     return F.when(is_split, F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
 
 
-def _with_ranks(
-    rows: DataFrame, partition: WindowSpec, order: Column, tie_break: Sequence[str]
+def _cell_offsets(
+    in_cells: DataFrame, by: Sequence[str], falling: bool, totals: Sequence[Column] = ()
 ) -> DataFrame:
-    rank = F.count("*").over(_so_far(partition.orderBy(order, *tie_break)))
-    by_value = partition.orderBy(order)
+    """One row per cell, with its size, its group's, and the rows in the group's earlier cells."""
+    group = _cells_in_order(by, falling)
+    cells = in_cells.groupBy(*_CELL).agg(F.count("*").alias("__size"), *totals)
+    return cells.withColumns(
+        {"__earlier": _before("__size", group), "group_size": F.sum("__size").over(_whole(group))}
+    )
+
+
+def _rank_whole_groups(rows: DataFrame, by: Sequence[str], order: list) -> DataFrame:
+    group = Window.partitionBy(*by)
+    size = F.count("*").over(_whole(group.orderBy(*order)))
+    return _with_ranks(rows.withColumn("group_size", size), group, order)
+
+
+def _rank_cells(in_cells: DataFrame, offsets: DataFrame, order: list) -> DataFrame:
+    within = _with_ranks(in_cells, Window.partitionBy(*_CELL), order)
+    return _join_offsets(within, offsets).withColumn("rank", F.expr("__earlier + rank"))
+
+
+def _with_ranks(rows: DataFrame, partition: WindowSpec, order: list) -> DataFrame:
+    rank = F.count("*").over(_so_far(partition.orderBy(*order)))
+    by_value = partition.orderBy(order[0])
     mid_rank = (F.rank().over(by_value) + F.count("*").over(by_value)) / 2
     # The finer order goes first, so that both windows are served by one sort.
     return rows.withColumn("rank", rank).withColumn("mid_rank", mid_rank)

@@ -72,7 +72,7 @@ def build_deep_network(
         F.col(sql.quoted(roles.target)).alias("actual"),
     ]
     vectors = stack({name: files.vectors() for name, files in datasets.items()})
-    scored = runtime.materialize(_score(bundle.model(MODEL_TYPE), vectors, keep))
+    scored = runtime.materialize_columnar(_score(bundle.model(MODEL_TYPE), vectors, keep))
 
     Bundle.withdraw(spark, f"{output}/bundle")
     reports = f"{output}/reports"

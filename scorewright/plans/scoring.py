@@ -65,7 +65,8 @@ def score_labelled_tables(
     inputs = {n: labelled(rows, roles.target).selectExpr(*columns) for n, rows in tables.items()}
     renamed = {"__table": name_column, roles.key: "row_id", roles.target: "actual"}
     keep = [F.col(sql.quoted(old)).alias(new) for old, new in renamed.items()]
-    return runtime.materialize(bundle.score(stack(inputs, "__table"), keep, list(bundle.models)))
+    scored = bundle.score(stack(inputs, "__table"), keep, list(bundle.models))
+    return runtime.materialize_columnar(scored)
 
 
 def write_top_decile(

@@ -81,32 +81,32 @@ def quantile_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KS decile tables with their largest spread marked, written one to a folder."""
-    summary = deciles.decile_summary(_scores(spark, data_dir), GROUP)
-    tables = materialize(deciles.ks_table(summary, GROUP))
+    counts = deciles.decile_counts(_scores(spark, data_dir), GROUP)
+    tables = materialize(deciles.ks_table(counts, GROUP))
     write_table(validation.spread_over_tasks(tables, GROUP), scratch_folder(spark, "ks"), GROUP)
     return tables
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decile KS to two places, with the decile and the score at which it is reached."""
-    return deciles.ks_statistic(deciles.decile_summary(_scores(spark, data_dir), GROUP), GROUP)
+    return deciles.ks_statistic(deciles.decile_counts(_scores(spark, data_dir), GROUP), GROUP)
 
 
 def signed_ks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS tables over quantile deciles whose spread keeps its sign, exposing inverted models."""
-    summary = deciles.decile_summary(_scores(spark, data_dir), GROUP, signed=True)
-    return deciles.ks_table(summary, GROUP)
+    counts = deciles.decile_counts(_scores(spark, data_dir), GROUP, signed=True)
+    return deciles.ks_table(counts, GROUP)
 
 
 def signed_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest signed spread, unrounded. It is 0 for a model that ranks backwards."""
-    summary = deciles.decile_summary(_scores(spark, data_dir), GROUP, signed=True)
-    return deciles.ks_statistic(summary, GROUP, rounded=False)
+    counts = deciles.decile_counts(_scores(spark, data_dir), GROUP, signed=True)
+    return deciles.ks_statistic(counts, GROUP, rounded=False)
 
 
 def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What acting on the top deciles gains over chance, and whether scores match target rates."""
-    return deciles.lift_table(deciles.decile_summary(_scores(spark, data_dir), GROUP), GROUP)
+    return deciles.lift_table(deciles.decile_counts(_scores(spark, data_dir), GROUP), GROUP)
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

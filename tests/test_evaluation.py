@@ -57,6 +57,18 @@ def test_metrics_equal_brute_force(spark, any_scale):
         assert widest[model] == pytest.approx(100 * max(gap_after(labels, e) for e in all_ends))
 
 
+@pytest.mark.parametrize("signed", [False, True])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_sorting_only_decile_boundaries_changes_nothing(spark, setting, signed, broadcast_bytes):
+    rows = scored(spark, smooth=random_pairs(407, 10**6), tied=random_pairs(323, 3), few=[(1, 0.5)])
+    copies = rows.where("row_id = 5").withColumn("copy", F.explode(F.lit([0] * 90))).drop("copy")
+    rows = runtime.materialize(rows.union(copies))
+    fully_sorted = values(deciles.ks_table(deciles.decile_summary(rows, BY, signed), BY))
+    setting(runtime.SLICE_ROWS, 8)
+    setting(runtime.BROADCAST_BYTES, broadcast_bytes)
+    assert values(deciles.ks_table(deciles.decile_counts(rows, BY, signed), BY)) == fully_sorted
+
+
 def test_degenerate_models(spark):
     rows = scored(
         spark,
