@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorewright import runtime
 from scorewright.config import MODEL_TYPES, require_known

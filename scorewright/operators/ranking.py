@@ -25,9 +25,10 @@ from pyspark.sql.types import ArrayType
 
 from scorewright import runtime
 
-MAX_SLICES = 8192
+# Together these bound the sample from which the cut points are picked, whatever the table's size.
+MAX_SLICES = 32_768
 SAMPLE_PER_SLICE = 20
-MAX_CUT_LENGTH = 256
+MAX_CUT_LENGTH = 128
 
 # A group within one core's share of all rows delays no one, and stays whole up to this many slices.
 MAX_SLICES_IN_ONE_TASK = 10

@@ -107,6 +107,6 @@ def export_prepared_files(
     train = inputs["dev"].where(splitting.split_name(roles.key, split) == "train")
     datasets = splitting.evaluation_sets(inputs, roles.key, split)
     exported = preparation.scaled_on(train).columns(datasets, ["dataset", *keep])
-    delimited.write_delimited(exported, output, prepared.DELIMITER, folder_by="dataset")
+    delimited.write_delimited(exported, output, prepared.DELIMITER, ["dataset"])
     written = storage.list_names(exported.sparkSession, output)
     return {name: f"{output}/dataset={name}" for name in DATASETS if f"dataset={name}" in written}

@@ -6,6 +6,8 @@ the fields are then converted one by one, so that an unfit field never costs the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Tim
 from scorewright.errors import InputError
 from scorewright.functions import parsing, sql
 from scorewright.operators.columns import require_columns
+from scorewright.sources import storage
 from scorewright.sources.tables import unique_lower_names
 
 
@@ -99,11 +102,11 @@ def read_delimited(
 
 
 def write_delimited(
-    rows: DataFrame, path: str, delimiter: str = ",", folder_by: str | None = None
+    rows: DataFrame, path: str, delimiter: str = ",", folders: Sequence[str] = ()
 ) -> None:
     """Write ``rows`` as files with a header, in place of earlier ones."""
+    storage.require_replaceable(rows.sparkSession, path, folders)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.partitionBy(folder_by) if folder_by else writer
-    writer.options(**dialect(delimiter)).csv(
+    writer.partitionBy(*folders).options(**dialect(delimiter)).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

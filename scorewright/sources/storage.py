@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
@@ -34,6 +35,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> None:
+    """Refuse an output path that holds anything but an earlier table, finished or not.
+
+    ``folders`` are the table's partition columns. This keeps a mistyped path from costing files.
+    """
+    own = ("_", ".", "part-", *[f"{column}=" for column in folders[:1]])
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
+    if foreign:
+        raise InputError(f"will not replace {path}: {foreign[0]} is not from an earlier run")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write ``document`` to ``path``, replacing an earlier one."""
     files, location = _locate(spark, path)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from scorewright.errors import InputError
 from scorewright.functions import sql
+from scorewright.sources import storage
 
 Table = str | DataFrame
 
@@ -51,6 +52,7 @@ def write_table(
     ``folders`` are the columns to partition by. With ``keep_other_folders``, only the partitions
     that occur in ``rows`` are replaced.
     """
+    storage.require_replaceable(rows.sparkSession, path, folders)
     mode = "dynamic" if keep_other_folders else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.parquet(path, partitionBy=list(folders) or None)

@@ -68,7 +68,8 @@ class FeedScorer(StreamJob):
         if batch_id == 0:
             columns = {"columns": rows.schema.toDDL()}
             storage.write_json(self.spark, f"{self.output}/schema.json", columns)
-        write_table(rows, self._scores, ["week", "batch"], keep_other_folders=True)
+        few_files = rows.hint("rebalance", "week")
+        write_table(few_files, self._scores, ["week", "batch"], keep_other_folders=True)
 
 
 @dataclass(frozen=True)

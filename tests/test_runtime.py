@@ -5,7 +5,7 @@ import pytest
 from scorewright import InputError, runtime
 from scorewright.functions import sql
 from scorewright.sources import storage
-from scorewright.sources.tables import read_table
+from scorewright.sources.tables import read_table, write_table
 
 
 def test_scratch_folders_are_distinct_and_shared(spark):
@@ -52,6 +52,17 @@ def test_journal_ignores_a_record_that_was_not_published(spark, tmp_path):
     assert journal.latest() == {"number": 6}
 
 
+def test_a_write_replaces_a_stopped_one_but_no_other_files(spark, tmp_path):
+    (tmp_path / "table/_temporary").mkdir(parents=True)
+    (tmp_path / "table/part-0.parquet").write_text("made-up remains of a stopped write")
+    assert write_table(spark.range(3), str(tmp_path / "table")).count() == 3
+    (tmp_path / "notes.txt").write_text("keep me")
+    for mistyped in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="will not replace"):
+            write_table(spark.range(3), str(mistyped))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_tables_are_read_by_name_or_path_with_lower_case_columns(spark, folder):
     rows = spark.sql("SELECT 1 AS Row_ID")
     rows.createOrReplaceTempView("mixed_case")
