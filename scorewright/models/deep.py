@@ -10,27 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright import runtime
 from scorewright.config import SEED
 from scorewright.errors import InputError
-from scorewright.models.dense_math import (
-    adam_step,
-    as_matrix,
-    forward,
-    initial_parameters,
-    layer_views,
-    loss_and_gradient,
-    total_loss,
-)
+from scorewright.models.dense_math import initial_parameters, layer_views
+from scorewright.models.epoch_task import RESULT_SCHEMA, SUMS, EpochTask
 from scorewright.models.examples import dealt
 from scorewright.models.networks import Layer, Network
 from scorewright.operators.preparation import slot_moments
@@ -163,46 +154,28 @@ def _start(rows: DataFrame, count: int, width: int, settings: DeepSettings, path
 
 def _sweep(shards: DataFrame, record: dict, settings: DeepSettings, epochs_done: int) -> _Sweep:
     """Judge the state in ``record`` on the held-out rows, and train it for one more epoch."""
-    start, centre, spread = (np.array(record[name]) for name in ("state", "centre", "spread"))
-    sizes, steps_done, batch_size = record["sizes"], record["steps"], settings.batch_size
     tasks = shards.rdd.getNumPartitions()
-    rate = settings.learning_rate * min(math.sqrt(tasks), MAX_RATE_FACTOR)
-    seed = [abs(settings.seed), epochs_done + 1]
-
-    def sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, steps, random = start.copy(), steps_done, np.random.default_rng(seed)
-        verdict, fit_rows, fit_loss = np.zeros(3), 0, 0.0
-
-        def fit_batches() -> Iterator[np.ndarray]:
-            pending = np.empty((0, sizes[0] + 1))
-            for batch in batches:
-                inputs = (as_matrix(batch["features"], sizes[0]) - centre) / spread
-                labels, held = batch["label"].to_numpy(), np.asarray(batch["held_out"])
-                log_odds = forward(start[0], sizes, inputs[held])[-1]
-                correct = np.sum((log_odds > 0) == labels[held])
-                verdict[:] += len(log_odds), total_loss(log_odds, labels[held]), correct
-                shuffled = random.permutation(np.column_stack([inputs, labels])[~held])
-                pending = np.concatenate([pending, shuffled])
-                while len(pending) >= batch_size:
-                    yield pending[:batch_size]
-                    pending = pending[batch_size:]
-            if len(pending):
-                yield pending
-
-        for fit in fit_batches():
-            loss, gradient = loss_and_gradient(state[0], sizes, fit[:, :-1], fit[:, -1])
-            steps, fit_rows, fit_loss = steps + 1, fit_rows + len(fit), fit_loss + loss
-            adam_step(state, gradient, steps, rate)
-        sums = np.r_[verdict, fit_rows, fit_loss, fit_rows * steps, fit_rows * state.ravel()]
-        yield pa.record_batch({"sums": pa.array([sums])})
-
-    sums = _add_up(shards.mapInArrow(sweep_partition, "sums array<double>"), tasks)
-    if not np.isfinite(sums).all():
+    task = EpochTask(
+        record["sizes"],
+        *(np.array(record[name]) for name in ("centre", "spread", "state")),
+        steps=record["steps"],
+        rate=settings.learning_rate * min(math.sqrt(tasks), MAX_RATE_FACTOR),
+        batch_size=settings.batch_size,
+        seed=[abs(settings.seed), epochs_done + 1],
+    )
+    totals = _add_up(shards.mapInArrow(task, RESULT_SCHEMA), tasks)
+    if not np.isfinite(totals).all():
         raise InputError("training diverged; check the features for infinite values")
-    held, held_loss, correct, fit, fit_loss, steps = sums[:6].tolist()
-    state = sums[6:].reshape(start.shape) / fit
+    sums = dict(zip(SUMS, totals.tolist()))
+    held, fit = sums["holdout_rows"], sums["fit_rows"]
     return _Sweep(
-        int(held), held_loss / held, correct / held, int(fit), fit_loss / fit, steps / fit, state
+        holdout_rows=int(held),
+        holdout_loss=sums["holdout_loss"] / held,
+        holdout_accuracy=sums["holdout_correct"] / held,
+        fit_rows=int(fit),
+        fit_loss=sums["fit_loss"] / fit,
+        steps=sums["row_steps"] / fit,
+        state=totals[len(SUMS) :].reshape(task.state.shape) / fit,
     )
 
 

@@ -76,4 +76,4 @@ def cached_examples(rows: DataFrame, count: int, features: Sequence[Feature]) ->
         raise InputError(f"cannot train on {count} labelled rows and {len(features)} features")
     rows = rows.selectExpr("double(label) AS label", "features")
     with runtime.cached(dealt(rows, count, len(features), MIN_ROWS_PER_TASK)) as kept:
-        yield Examples(kept, kept.count(), tuple(features))
+        yield Examples(kept, count, tuple(features))

@@ -29,7 +29,7 @@ WITH inferred AS (
     FROM (
         SELECT dataset, unnest(header) AS column_name,
             generate_subscripts(header, 1)::INT AS ordinal, unnest(fields[:len(header)]) AS text
-        FROM {UPLOAD_FIELDS} WHERE NOT is_blank
+        FROM {UPLOAD_FIELDS}
     )
     GROUP BY dataset, column_name, ordinal
 )

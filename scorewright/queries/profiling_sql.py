@@ -48,10 +48,11 @@ FROM {DEV_CELLS} GROUP BY variable
 MISSING_RATE_DRIFT = f"""
 SELECT dataset, variable, dev.missing_rate AS dev_missing_rate, later.missing_rate,
     (dev.missing_rate > 0.75) != (later.missing_rate > 0.75) AS decision_changes
-FROM (
+FROM (SELECT unnest(['oot1', 'oot2']) AS dataset, * FROM {DEV_MISSING_RATES}) AS dev
+LEFT JOIN (
     SELECT dataset, variable, avg(is_missing::INT) AS missing_rate
     FROM {cells(periods("oot1", "oot2"))} GROUP BY ALL
-) AS later JOIN {DEV_MISSING_RATES} AS dev USING (variable)
+) AS later USING (dataset, variable)
 """
 
 LABEL_DICTIONARY = f"FROM {DEV_LABELS}"

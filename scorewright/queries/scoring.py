@@ -50,8 +50,8 @@ def upsert_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bundle, tables = saved_bundle(spark, data_dir), subscribers(spark, data_dir, "oot2", "feed")
     output = scratch_folder(spark, "account-scores")
-    month = "year(extracted_at) * 100 + month(extracted_at)"
-    delivery = F.expr(f"IF(origin = 'feed', {month}, 0) AS delivery")
+    year_month = "year(extracted_at) * 100 + month(extracted_at)"
+    delivery = F.expr(f"IF(origin = 'feed', {year_month}, 0) AS delivery")
     keep = [*ROLES.id_columns, "extracted_at", "origin", delivery]
     scored = bundle.score(stack(tables, "origin"), keep)
     deliveries = write_table(scored, f"{output}/deliveries", ["delivery"])
@@ -59,7 +59,8 @@ def upsert_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = scoring.AccountScores(
         spark, f"{output}/accounts", "account_id", ROLES.key, "extracted_at", origins=list(tables)
     )
-    for (number,) in sorted(deliveries.select("delivery").distinct().collect()):
+    months = deliveries.where("delivery != 0").select("delivery").distinct().collect()
+    for number in [0, *sorted(month.delivery for month in months)]:
         accounts.merge(deliveries.where(F.col("delivery") == number))
     return accounts.read()
 

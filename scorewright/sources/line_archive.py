@@ -66,10 +66,9 @@ def read_headers(lines: DataFrame, delimiter: str) -> dict[str, list[str]]:
 
 
 def split_lines(lines: DataFrame, header: list[str], options: dict[str, str]) -> DataFrame:
-    """The text fields of the data lines of one dataset, as a reader of its files would see them."""
-    data = lines.where((F.col("line_no") > 1) & ~_is_blank())
+    """The text fields of every line after the header. Empty and absent fields are null."""
     # Filters stay above a generator, so each line is split once however many fields they test.
-    return data.select(F.inline(F.array(_fields(header, options))))
+    return lines.where("line_no > 1").select(F.inline(F.array(_fields(header, options))))
 
 
 def fields_by_dataset(lines: DataFrame, delimiter: str = ",") -> dict[str, DataFrame]:

@@ -69,7 +69,7 @@ class PreparedFiles:
         return labelled(self.vectors(), self.roles.target).selectExpr(label, "features")
 
     def line_counts(self) -> DataFrame:
-        """One row with the numbers of ``used`` and ``skipped`` lines, blank ones aside."""
+        """The numbers of ``used`` and ``skipped`` lines. Blank lines in files are in neither."""
         return self.fields.select(self._is_used().alias("used")).agg(
             F.count_if("used").alias("used"), F.count_if(~F.col("used")).alias("skipped")
         )

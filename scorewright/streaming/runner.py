@@ -37,13 +37,15 @@ class StreamJob:
 
     Started again, it resumes where it stopped. Spark then replays the unfinished batch, so every
     job writes in a way that can be repeated. With an ``interval`` such as ``"5 minutes"`` the job
-    runs on; without one it stops when it has caught up.
+    runs on; without one it stops when it has caught up. Its result table is compacted every
+    ``max_parts`` batches.
     """
 
     spark: SparkSession
     output: str
     _: KW_ONLY
     interval: str | None = None
+    max_parts: int = KeyedTable.max_parts
 
     def _run(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
@@ -58,4 +60,4 @@ class StreamJob:
         )
 
     def _table(self, merge: Merge) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/table", merge)
+        return KeyedTable(self.spark, f"{self.output}/table", merge, self.max_parts)

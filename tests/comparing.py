@@ -13,7 +13,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of ``data_dir`` as a view."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
     return connection
 
 

@@ -17,7 +17,9 @@ from scorewright import (
 from scorewright.config import DATASETS, MODEL_TYPES
 from scorewright.plans import build, requests
 from scorewright.queries import builds
+from scorewright.queries.preparation_sql import ATTACH_TARGET
 from scorewright.sources.tables import small_table
+from tests.comparing import connect
 from tests.rows import ROLES, customers, pairwise_roc, values
 
 LOGISTIC = BuildConfig(ROLES, models=("logistic",))
@@ -171,3 +173,16 @@ def test_all_six_families_compete(spark, data_dir):
     assert sorted(row.model_type for row in board) == sorted(MODEL_TYPES)
     assert all(row[f"roc_{name}"] > 0.6 for row in board for name in DATASETS)
     assert_ranked(board, "roc", "valid")
+
+
+def test_a_fresh_champion_predicts_outcomes_that_it_never_saw(spark, data_dir):
+    reported = connect(data_dir).sql(f"SELECT row_id, churned FROM ({ATTACH_TARGET})")
+    outcomes = dict(reported.fetchall())
+    scores = values(builds.build_then_score(spark, data_dir), "row_id", "score")
+    assert len(scores) > len(set(scores)) == len(dict(scores))
+    assert pairwise_roc((outcomes.get(key), score) for key, score in set(scores)) > 0.7
+
+
+def test_the_deep_network_build_holds_up_on_all_five_datasets(spark, data_dir):
+    areas = dict(values(builds.deep_network_build(spark, data_dir), "dataset", "roc"))
+    assert areas.keys() == set(DATASETS) and min(areas.values()) > 0.7

@@ -93,6 +93,12 @@ def test_coefficients_maximise_the_likelihood(examples, sample):
     assert [found[name] for name in [*NAMES, "(intercept)"]] == pytest.approx(best, rel=1e-6)
 
 
+def test_a_constant_or_copied_feature_still_gives_finite_coefficients(examples):
+    strong, weak, _ = examples.features
+    degenerate = examples.narrowed_and_scaled([strong, strong, weak, Feature("noise", std=0)])
+    assert np.isfinite(values(inspection.logistic_coefficients(degenerate), "coefficient")).all()
+
+
 def test_importance_is_repeatable_and_zero_for_a_constant(examples):
     with_constant = examples.narrowed_and_scaled([Feature("weak", std=0), *examples.features[::2]])
     importances = inspection.rank_features(with_constant)

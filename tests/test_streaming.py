@@ -13,7 +13,7 @@ from scorewright.streaming.ingest import UploadIngester
 from scorewright.streaming.labelling import TargetAttacher
 from scorewright.streaming.monitors import ConfusionMonitor, MissingValueMonitor
 from scorewright.streaming.runner import watch_parquet
-from scorewright.streaming.scoring import ScoreBandMonitor
+from scorewright.streaming.scoring import FeedScorer, ScoreBandMonitor
 from tests.rows import toy_bundle, values
 
 ROLES = Roles("y", "id")
@@ -56,7 +56,7 @@ def stop_and_resume(request, monkeypatch):
 def test_rows_are_scored_once_however_late_or_often(spark, folder, stop_and_resume):
     schema = "id int, at timestamp_ntz, calls int"
     feed = Inbox(spark, f"{folder}/in", schema, [(1, SUNDAY, 0), (1, SUNDAY, 0), (2, MONDAY, 9)])
-    job = ScoreBandMonitor(spark, f"{folder}/out", toy_bundle(), "id", "at")
+    job = ScoreBandMonitor(spark, f"{folder}/out", toy_bundle(), "id", "at", max_parts=1)
     job.start(feed.stream).awaitTermination()
     ancient = datetime(2019, 1, 1)
     feed.deliver((1, SUNDAY, 0), (3, SUNDAY, None), (4, ancient, 9))
@@ -69,10 +69,23 @@ def test_rows_are_scored_once_however_late_or_often(spark, folder, stop_and_resu
     ]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, folder):
+    feed = Inbox(spark, f"{folder}/in", "id int, at timestamp_ntz, calls int", [(1, None, 0)])
+    job = FeedScorer(spark, f"{folder}/out", toy_bundle(), "id", "at", interval="100 milliseconds")
+    query = job.start(feed.stream)
+    try:
+        query.processAllAvailable()
+        feed.deliver((1, None, 0), (2, MONDAY, 9))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.read(), "id", "prediction") == [(1, 0), (2, 1)]
+
+
 def test_confusion_counts_add_up_across_batches(spark, folder, stop_and_resume):
     schema = "model string, actual int, prediction double"
     scored = Inbox(spark, f"{folder}/in", schema, [("a", 1, 1.0), ("b", 0, 1.0), ("c", 1, None)])
-    job = ConfusionMonitor(spark, f"{folder}/out", ["model"])
+    job = ConfusionMonitor(spark, f"{folder}/out", ["model"], max_parts=1)
     job.start(scored.stream).awaitTermination()
     scored.deliver(("a", 1, 1.0), ("a", 1, 0.0), ("a", 0, 0.0), ("a", None, 0.0))
     stop_and_resume(lambda: job.start(scored.stream))
@@ -96,7 +109,7 @@ def test_outcomes_may_come_before_after_or_without_their_row(spark, folder, stop
     rows = Inbox(spark, f"{folder}/rows", "id int, x string", [(1, "a"), (2, "b"), (3, None)])
     first = [(1, MONDAY, 0), (2, SUNDAY, 0), (4, SUNDAY, 1), (5, SUNDAY, 1)]
     reports = Inbox(spark, f"{folder}/reports", "id int, at timestamp_ntz, y int", first)
-    job = TargetAttacher(spark, f"{folder}/out", ROLES, "at")
+    job = TargetAttacher(spark, f"{folder}/out", ROLES, "at", max_parts=1)
     job.start(rows.stream, reports.stream).awaitTermination()
     rows.deliver((1, "a"), (4, "d"))
     reports.deliver((1, SUNDAY, 1), (2, SUNDAY, 1), (3, MONDAY, 9), (4, MONDAY, None))
