@@ -18,6 +18,7 @@ from scorewright.config import DATASETS, MODEL_TYPES
 from scorewright.plans import build, requests
 from scorewright.queries import builds
 from scorewright.queries.preparation_sql import ATTACH_TARGET
+from scorewright.runtime import materialize_columnar
 from scorewright.sources.tables import small_table
 from tests.comparing import connect
 from tests.rows import ROLES, customers, pairwise_roc, values
@@ -27,7 +28,7 @@ LOGISTIC = BuildConfig(ROLES, models=("logistic",))
 
 @pytest.fixture(scope="module")
 def dev(spark):
-    customers(spark, 1500).createOrReplaceTempView("customers")
+    materialize_columnar(customers(spark, 1500)).createOrReplaceTempView("customers")
     return spark.table("customers")
 
 
