@@ -28,7 +28,7 @@ from scorewright import runtime
 # Together these bound the sample from which the cut points are picked, whatever the table's size.
 MAX_SLICES = 32_768
 SAMPLE_PER_SLICE = 20
-MAX_CUT_LENGTH = 128
+MAX_SAMPLE_CHARACTERS = 2**26
 
 # A group within one core's share of all rows delays no one, and stays whole up to this many slices.
 MAX_SLICES_IN_ONE_TASK = 10
@@ -168,9 +168,11 @@ def _cut_points(rows: DataFrame, by: Sequence[str], sort_key: Sequence[str]) ->
     slices = min(math.ceil(total / size), MAX_SLICES)
     stride = min(SAMPLE_PER_SLICE, total // slices)
     sample = rows.select(*sort_key).sample(slices * stride / total, seed=1)
-    # Any text will do as a cut, so short ones are used to bound the sample in bytes as well.
+    sample = sample.withColumn(sort_key[0], _as_double(sort_key[0]))
+    # Any text will do as a cut, so the sampled ones may be shortened to fit. Rows are not.
+    length = MAX_SAMPLE_CHARACTERS // (slices * stride)
     texts = [name for name, data_type in sample.dtypes if data_type == "string"]
-    sample = sample.withColumns({name: F.substring(name, 1, MAX_CUT_LENGTH) for name in texts})
+    sample = sample.withColumns({name: F.substring(name, 1, length) for name in texts})
     ordered = F.sort_array(F.collect_list(F.struct(*sort_key)))
     cuts = F.filter(ordered, lambda _, place: place % stride == 0)
     return json.loads(sample.agg(F.to_json(cuts)).collect()[0][0])
@@ -180,11 +182,10 @@ def _with_cells(
     rows: DataFrame, by: Sequence[str], value: str, cuts: list[dict], part: Column
 ) -> DataFrame:
     """Fold the row's band, part and group into the cell key. A cut value is a band to itself."""
-    values = {cut[value] + 0.0 for cut in cuts}
+    values = {cut[value] for cut in cuts}
     splits = sorted({-math.inf, *values, *(math.nextafter(v, math.inf) for v in values), math.inf})
     bands = Bucketizer(splits=splits, inputCol="__value", outputCol="__band")
-    # Adding zero turns -0.0, which the search would tell from 0.0, into 0.0.
-    banded = bands.transform(rows.withColumn("__value", F.col(value) + 0.0))
+    banded = bands.transform(rows.withColumn("__value", _as_double(value)))
     cell = F.struct(F.col("__band").cast("int").alias("__band"), part.alias("__part"), *by)
     in_cells = banded.withColumn("__cell", cell).drop("__value", "__band", *by)
     return in_cells.withColumn("__cell_hash", F.xxhash64("__cell"))
@@ -197,7 +198,8 @@ def _tie_part(rows: DataFrame, sort_key: Sequence[str], cuts: list[dict]) -> Col
     cuts = [cut for cut in cuts if spans[cut[value]] > 1]
     if not cuts:
         return F.lit(0)
-    keys = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*sort_key).schema))
+    key_type = rows.select(*sort_key).withColumn(value, _as_double(value)).schema
+    keys = F.from_json(F.lit(json.dumps(cuts)), ArrayType(key_type))
 
     def bisect(passed: Column, stride: Column) -> Column:
         reached = F.lit(True)
@@ -208,10 +210,15 @@ def _tie_part(rows: DataFrame, sort_key: Sequence[str], cuts: list[dict]) -> Col
         return F.when((passed + stride <= len(cuts)) & reached, passed + stride).otherwise(passed)
 
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    is_split = (F.col(value) + 0.0).isin({cut[value] + 0.0 for cut in cuts})
+    is_split = _as_double(value).isin({cut[value] for cut in cuts})
     return F.when(is_split, F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
 
 
+def _as_double(value: str) -> Column:
+    """Adding zero turns -0.0, which the search for a band would tell from 0.0, into 0.0."""
+    return F.col(value).cast("double") + 0.0
+
+
 def _cell_offsets(
     in_cells: DataFrame, by: Sequence[str], falling: bool, totals: Sequence[Column] = ()
 ) -> DataFrame:

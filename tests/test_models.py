@@ -6,10 +6,11 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from scorewright import InputError
 from scorewright.models import inspection, training
-from scorewright.models.examples import cached_examples
+from scorewright.models.examples import cached_examples, dealt
 from scorewright.models.trees import TreeEnsemble
 from scorewright.operators.preparation import Feature
 from scorewright.queries import training as queries
@@ -47,6 +48,17 @@ def assert_scores_as_mllib(model, classifier, examples):
     assert max(abs(theirs - ours) for theirs, ours in pairs) < 1e-12
 
 
+def test_a_lost_partition_of_examples_would_be_recomputed_the_same(spark):
+    def layout():
+        mostly_copies = "array(double(IF(id < 700, 0, id))) AS features"
+        rows = spark.range(0, 1000, 1, 3).selectExpr("0D AS label", mostly_copies)
+        return dealt(rows, 1000, 1, 100).select(F.spark_partition_id(), "features").collect()
+
+    first = layout()
+    assert first == layout()
+    assert np.bincount([task for task, _ in first]) == pytest.approx([250] * 4, abs=3)
+
+
 def test_exported_trees_score_as_mllib_does(examples):
     model = GBTClassifier(maxIter=3, seed=1).fit(examples.for_mllib())
     trees = tuple(map(training.tree_of, model.trees, model.treeWeights))

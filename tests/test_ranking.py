@@ -64,8 +64,13 @@ def test_no_rows_give_no_ranks(spark):
 
 @pytest.mark.parametrize(
     ("value", "key"),
-    [("id / 1e9", "id"), ("0.5D", "id"), ("0.5D", "7")],
-    ids=["crowded scores", "one tied score", "copies of one row"],
+    [
+        pytest.param("id / 1e9", "id", id="crowded scores"),
+        pytest.param("0.5D", "id", id="one tied score"),
+        pytest.param("0.1F", "id", id="one tied float"),
+        pytest.param("0.5D", "7", id="copies of one row"),
+        pytest.param("1L", "concat(repeat('x', 500), id)", id="texts that start alike"),
+    ],
 )
 def test_a_single_group_is_spread_over_all_tasks(spark, setting, value, key):
     setting(runtime.SLICE_ROWS, 100)
