@@ -1,4 +1,4 @@
-"""A left join against a lookup table of any size, safe when one key holds most rows."""
+"""Joins against a lookup table of any size, safe when one key holds most rows."""
 
 from __future__ import annotations
 
@@ -22,24 +22,40 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``.
 
-    The table is broadcast if its measured size ``table_bytes`` allows. Otherwise both sides are
-    shuffled, and the rows of frequent keys are spread over salted copies of their table row. Only
-    the ``SALTS`` most frequent keys need that: no other can hold more rows than a salt does.
+    The table is broadcast if its measured size ``table_bytes`` allows, and joined by
+    ``salted_join`` otherwise. ``key_source`` is a cheaper plan with the same keys as ``rows``, to
+    count them on.
+    """
+    if table_bytes <= runtime.broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    counted = rows if key_source is None else key_source
+    hot = _hot_keys(counted.groupBy(F.xxhash64(*keys)).count())
+    return _join_spreading(rows, table, keys, hot, "left")
+
 
-    ``key_source`` is a cheaper plan with the same keys as ``rows``, to count them on.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join by shuffling, with the rows of frequent keys spread over copies of their table rows.
+
+    ``counts`` holds the keys with the ``count`` of their rows. Only the ``SALTS`` most frequent
+    keys need spreading: no other can hold more rows than a salt does.
     """
-    keys, spark = list(keys), rows.sparkSession
-    if table_bytes <= runtime.broadcast_bytes(spark):
-        return rows.join(F.broadcast(table), keys, "left")
-
-    fingerprint = F.xxhash64(*keys)
-    counts = (rows if key_source is None else key_source).groupBy(fingerprint).count()
-    frequent = counts.where(F.col("count") > runtime.slice_rows(spark)).orderBy(F.desc("count"))
-    hot = [row[0] for row in frequent.take(SALTS)]
-    if not hot:
-        return rows.join(table.hint("merge"), keys, "left")
+    hot = _hot_keys(counts.select(F.xxhash64(*keys), "count"))
+    return _join_spreading(rows, table, keys, hot, how)
 
-    salts = F.when(fingerprint.isin(hot), SALTS).otherwise(1)
+
+def _hot_keys(counts: DataFrame) -> list[int]:
+    frequent = counts.where(F.col("count") > runtime.slice_rows(counts.sparkSession))
+    return [row[0] for row in frequent.orderBy(F.desc("count")).take(SALTS)]
+
+
+def _join_spreading(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int], how: str
+) -> DataFrame:
+    if not hot:
+        return rows.join(table.hint("merge"), list(keys), how)
+    salts = F.when(F.xxhash64(*keys).isin(hot), SALTS).otherwise(1)
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+    return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from scorewright.errors import InputError
+from scorewright.sources import storage
 
 SLICE_ROWS = "spark.scorewright.sliceRows"
 BROADCAST_BYTES = "spark.scorewright.broadcastBytes"
+LOCAL_SCRATCH = "SCOREWRIGHT_LOCAL_SCRATCH"
 
 T = TypeVar("T")
 
@@ -34,14 +36,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses the folder in the environment
+    variable ``SCOREWRIGHT_LOCAL_SCRATCH``, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="scorewright-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_SCRATCH) or f"{warehouse}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -60,11 +64,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_columnar(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: slower to write and much faster to scan many times."""
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A new folder for the intermediate tables of a ``with`` block, removed when the block ends.
+
+    Whatever is needed afterwards must be written elsewhere, for example by ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a Parquet table that outlives any executor."""
+        return _stored(rows, self.path())
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        files, location = storage.locate(self._spark, self._folder)
+        files.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the duration of a block."""

@@ -15,21 +15,27 @@ from scorewright.errors import InputError
 _UNFINISHED = {"status": "unfinished"}
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path, so that documents resolve exactly as tables do."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that every machine resolves it alike."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file rather than a folder or nothing."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -46,11 +52,16 @@ def require_replaceable(spark: SparkSession, path: str, folders: Sequence[str] =
         raise InputError(f"will not replace {path}: {foreign[0]} is not from an earlier run")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
+    files, location = locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(content)
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write ``document`` to ``path``, replacing an earlier one."""
-    files, location = _locate(spark, path)
-    with closing(files.create(location, True)) as stream:
-        stream.write(json.dumps(document).encode())
+    write_bytes(spark, path, json.dumps(document).encode())
 
 
 def mark_unfinished(spark: SparkSession, path: str) -> None:
@@ -60,7 +71,7 @@ def mark_unfinished(spark: SparkSession, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document, refusing one that is missing or whose writer did not finish."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.isFile(location):
         raise InputError(f"{path} does not exist")
     with closing(files.open(location)) as stream:
@@ -90,7 +101,7 @@ class Journal:
         """Publish ``record`` as the newest one."""
         path = self._path(self._count() + 1)
         write_json(self.spark, f"{path}.draft", record)
-        files, location = _locate(self.spark, path)
+        files, location = locate(self.spark, path)
         if not files.rename(location.suffix(".draft"), location):
             raise OSError(f"could not publish {path}; is another job writing there?")
 
