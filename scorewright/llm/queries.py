@@ -18,6 +18,7 @@ from scorewright.llm import capture_index, packing, quality, repeats, secret_sca
 from scorewright.llm.bpe import BytePairCodec
 from scorewright.llm.neighbours import NeighbourIndex
 from scorewright.llm.pieces import tokenize_pieces
+from scorewright.llm.toxicity import THRESHOLD, ToxicityModel
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -86,6 +87,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third is held out, so that the scores can be judged."""
+    docs = table(spark, data_dir, "documents")
+    score = fit_toxicity(docs, table(spark, data_dir, "labels")).score("text")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The toxicity model, learned without the labels of the held-out documents."""
+    return ToxicityModel.fit(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document, with counts and a digest for the base rules."""
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]

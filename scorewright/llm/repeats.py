@@ -68,6 +68,7 @@ def remove_repeats(
     search: RepeatSearch = RepeatSearch(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    as_text: bool = False,
 ) -> DataFrame:
     """Cut out each byte covered by a window that also starts elsewhere, in any document.
 
@@ -75,6 +76,8 @@ def remove_repeats(
     the maximal removed byte ranges; and ``kept``, the remaining bytes. Every occurrence goes, the
     first too, and overlapping ones count. Null texts are empty. Repeated rows are copies like any
     others, and ids, which are integers, may be null or repeat.
+
+    With ``as_text``, ``kept`` is a string, and a character that a span cuts through goes whole.
     """
     keyed = docs.select(
         F.coalesce(frames.named(id_col).cast("long"), F.xxhash64(frames.named(text_col))),
@@ -96,7 +99,8 @@ def remove_repeats(
     spans = tasks.column_function(F.col("ranges"), _maximal, "array<struct<start:int,end:int>>")
     marked = keyed.join(ranges.select(*_DOC, spans.alias("spans")).hint("merge"), _DOC, "left")
     marked = marked.select("doc", F.coalesce("spans", F.array()).alias("spans"))
-    return marked.withColumn("kept", F.arrow_udf(_kept_bytes, "binary")(content, "spans"))
+    keep = F.arrow_udf(_kept_text, "string") if as_text else F.arrow_udf(_kept_bytes, "binary")
+    return marked.withColumn("kept", keep(content, "spans"))
 
 
 def _candidates(texts: DataFrame, search: RepeatSearch, scratch: runtime.Scratch) -> DataFrame:
@@ -291,6 +295,12 @@ def _kept_bytes(contents: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.binary())
 
 
+def _kept_text(contents: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = (outside(text.as_py(), cut) for text, cut in zip(contents, _pairs(spans)))
+    kept = ("".join(part.decode(errors="ignore") for part in parts) for parts in rows)
+    return pa.array(kept, pa.string())
+
+
 def _pairs(spans: pa.ListArray) -> Iterator[list[tuple[int, int]]]:
     flat = list(zip(*(field.to_numpy().tolist() for field in spans.flatten().flatten())))
     bounds = arrays.offsets(spans.value_lengths().to_numpy()).tolist()
