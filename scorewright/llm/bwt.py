@@ -13,8 +13,10 @@ import numpy as np
 
 from scorewright.llm.arrays import changes, offsets
 
-_RANK_BITS = 21
-MAX_SHARD_ROWS = 2 ** (_RANK_BITS - 1)
+# Two ranks and a position must fit into one 64-bit sort key.
+MAX_SHARD_ROWS = 2**20
+
+_SEED_BYTES = 7
 
 
 class Shard(NamedTuple):
@@ -45,17 +47,20 @@ def transform(strings: Sequence[bytes]) -> Shard:
 
 
 def _suffix_array(ranks: np.ndarray) -> np.ndarray:
-    """Prefix doubling that sorts only the suffixes which are still tied."""
+    """Prefix doubling, with as many ranks in a key as fit, on the suffixes that are still tied."""
     order, tied, step = np.arange(len(ranks)), np.arange(len(ranks)), 1
+    place_bits, rank_bits = len(ranks).bit_length(), int(ranks.max() + 1).bit_length()
     while len(tied):
-        starts = order[tied]
-        pairs = ranks[starts] << _RANK_BITS | ranks.take(starts + step, mode="clip")
-        keys = np.sort(pairs << _RANK_BITS | starts)
-        starts, first = keys & (2**_RANK_BITS - 1), changes(keys >> _RANK_BITS)
+        starts, parts = order.take(tied), (63 - place_bits) // rank_bits
+        keys = ranks.take(starts)
+        for part in range(1, parts):
+            keys = keys << rank_bits | ranks.take(starts + part * step, mode="clip")
+        keys = np.sort(keys << place_bits | starts)
+        starts, first = keys & (2**place_bits - 1), changes(keys >> place_bits)
         order[tied] = starts
         ranks[starts] = np.maximum.accumulate(tied * first)
-        tied = tied[~(first & np.append(first[1:], True))]
-        step *= 2
+        tied = tied.compress(~(first & np.append(first[1:], True)))
+        step, rank_bits = step * parts, place_bits
     return order
 
 
@@ -68,56 +73,85 @@ def merge(shards: Sequence[Shard], depth: int) -> Suffixes:
     symbols = np.concatenate([shard.symbols for shard in shards])
     longer = np.concatenate([_last_to_first(*placed) for placed in zip(shards, bounds)])
     ends = np.concatenate([at + np.arange(len(shard.heads)) for shard, at in zip(shards, bounds)])
-    interleave, common = _refine(symbols, longer, depth)
     string, length = _locate(longer, ends)
+    interleave, common = _refine(symbols, longer, *_seed(symbols, longer, length, depth), depth)
     return Suffixes(string[interleave], length[interleave], common)
 
 
 def _last_to_first(shard: Shard, first_row: int) -> np.ndarray:
     """For each row, the row of the suffix that is one byte longer; -1 if there is none."""
-    longer = np.full(len(shard.symbols), -1, np.int32)
+    longer = np.full(len(shard.symbols), -1)
     rows = np.delete(np.arange(len(longer)), shard.heads)
     rows = rows[np.argsort(shard.symbols[rows], kind="stable")]
     longer[rows] = first_row + len(shard.heads) + np.arange(len(rows))
     return longer
 
 
-def _refine(symbols: np.ndarray, longer: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Refine the interleave by one byte in each pass (Holt and McMillan, 2014).
+def _seed(
+    symbols: np.ndarray, longer: np.ndarray, length: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The interleave by the first few bytes, and the common prefixes that end within them.
+
+    These bytes are read off the transforms. Each shard is in their order already, so the stable
+    sort only merges one run per shard.
+    """
+    keys, rows = np.zeros(len(longer), np.uint64), np.flatnonzero(longer >= 0)
+    shorter = np.arange(len(longer))
+    keys[longer[rows]], shorter[longer[rows]] = symbols[rows], rows
+    for bits in (8, 16, 32):
+        keys, shorter = keys << bits | keys.take(shorter), shorter.take(shorter)
+    keys = keys >> 8 << 8 | np.minimum(length, _SEED_BYTES).astype(np.uint64)
+
+    rows = keys.argsort(kind="stable")
+    keys = keys.take(rows)
+    differing, known = keys[1:] ^ keys[:-1], keys.astype(np.uint8)
+    equal = sum((differing < 1 << bits).view(np.uint8) for bits in range(8, 64, 8))
+    common = np.append(0, np.minimum(equal, np.minimum(known[1:], known[:-1])))
+    return rows, np.where(common < min(_SEED_BYTES, depth), common, depth)
+
+
+def _refine(
+    symbols: np.ndarray, longer: np.ndarray, rows: np.ndarray, common: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Refine the interleave ``rows`` by one byte in each pass (Holt and McMillan, 2014).
 
     Before pass h the rows stand in blocks that agree in h bytes. Dealing the rows out, in order, by
     the byte before them puts the longer suffixes in order of h + 1 bytes, and a boundary that first
-    appears then lies between suffixes with exactly h common bytes (Egidi and Manzini, 2017). A block
-    can split only if the block it extends split in the pass before, so no other is visited.
+    appears then lies between suffixes with exactly h common bytes (Egidi and Manzini, 2017). A
+    block can split only if the block it extends split in the pass before, so no other is visited.
     """
-    first_byte = np.zeros(len(symbols), np.uint16)
-    first_byte[longer[longer >= 0]] = symbols[longer >= 0].astype(np.uint16) + 1
-    interleave = np.argsort(first_byte, kind="stable").astype(np.int32)
-    opens = changes(first_byte[interleave]) | (first_byte[interleave] == 0)
-    common = np.where(opens, 0, depth).astype(np.int32)
-    counting = np.arange(len(symbols), dtype=np.int32)
-    block = np.empty_like(counting)
-    block[interleave] = np.maximum.accumulate(counting * opens)
-
-    rows = interleave
-    for agreed in range(1, depth):
-        rows = rows[longer[rows] >= 0]
+    block = np.empty(len(rows), np.int32)
+    block[rows] = np.maximum.accumulate(np.arange(len(rows)) * (common < depth))
+    with_previous = common >= _SEED_BYTES - 1
+    rows = rows.compress(with_previous | np.append(with_previous[1:], False))
+    sources = block.take(rows)
+    for agreed in range(_SEED_BYTES, depth):
+        dealt = symbols.take(rows).argsort(kind="stable")
+        rows = longer.take(rows).take(dealt)
+        rows, sources = rows[rows >= 0], sources.take(dealt[rows >= 0])
         if not len(rows):
             break
-        rows = rows[np.argsort(symbols[rows], kind="stable")]
-        extended, index = longer[rows], counting[: len(rows)]
-        home = block[extended]
-        opens = changes(home)
-        splits = changes(block[rows]) & ~opens
-        first_of_home = np.maximum.accumulate(index * opens)
-        places = home + index - first_of_home
-        interleave[places] = extended
-        block[extended] = np.maximum.accumulate(places * (opens | splits))
-        common[places[splits]] = agreed
-        has_split = np.zeros(len(rows), bool)
-        has_split[first_of_home[splits]] = True
-        rows = extended[has_split[first_of_home]]
-    return interleave, common
+        homes = block.take(rows)
+        opens = changes(homes)
+        parts = (opens | changes(sources)).nonzero()[0]
+        leads, sizes = opens.take(parts), np.append(parts[1:], len(rows)) - parts
+        places = homes.take(parts) + parts - np.maximum.accumulate(parts * leads)
+        common[places.compress(~leads)] = agreed
+        sources = places.astype(np.int32).repeat(sizes)
+        block[rows] = sources
+        has_split = ~(leads & np.append(leads[1:], True)).repeat(sizes)
+        rows, sources = rows[has_split], sources[has_split]
+    return _rows_by_block(block), common
+
+
+def _rows_by_block(block: np.ndarray) -> np.ndarray:
+    """Lay the rows out from the start of their block; within one, any order is right."""
+    sizes = np.bincount(block, minlength=len(block))
+    interleave = np.empty(len(block), np.intp)
+    interleave[block] = np.arange(len(block))
+    tied = np.flatnonzero(sizes[block] > 1)
+    interleave[sizes != 1] = tied[np.argsort(block[tied], kind="stable")]
+    return interleave
 
 
 def _locate(longer: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -50,7 +50,8 @@ class RepeatSearch:
     """What counts as a repeat, and the sizes of the work, which do not affect the result."""
 
     min_bytes: int = 200
-    bucket_fragments: int = 2048
+    bucket_fragments: int = 512
+    anchor_fragments: int = 1024
     shards: int = 4
 
     def __post_init__(self):
@@ -134,13 +135,13 @@ def _shared(fragments: DataFrame, scratch: runtime.Scratch) -> DataFrame:
 def _divide_crowded(
     fragments: DataFrame, search: RepeatSearch, scratch: runtime.Scratch
 ) -> tuple[DataFrame, int]:
-    """Fragments of which no anchor has more kinds than half a bucket, and the number of kinds.
+    """Fragments of which no anchor has over ``anchor_fragments`` kinds, and the number of kinds.
 
     A short line in a third of all documents is one anchor with a different fragment in each. Longer
     anchors reach beyond the line, and most of them then occur only once.
     """
     settled, distinct = [], 0
-    is_crowded = F.col("kinds") > search.bucket_fragments // 2
+    is_crowded = F.col("kinds") > search.anchor_fragments
     for anchor_length in search.anchor_lengths[1:]:
         copies = fragments.groupBy("anchor", "digest").count().groupBy("anchor")
         anchors = scratch.table(copies.agg(F.expr("count(*) kinds"), F.expr("sum(count) count")))

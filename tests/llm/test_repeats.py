@@ -78,7 +78,7 @@ def test_crowded_anchors_are_divided_without_loss(spark, setting, window):
     rng = random.Random(window)
     line = prose(5, 0)
     texts = ["".join(rng.choices(["a", "b", "é", line], [9, 9, 1, 1], k=40)) for _ in range(150)]
-    assert_exact(spark, texts + texts[:5], RepeatSearch(window, bucket_fragments=8, shards=3))
+    assert_exact(spark, texts + texts[:5], RepeatSearch(window, 8, anchor_fragments=4, shards=3))
 
 
 def test_null_and_repeated_ids_keep_their_own_spans_and_columns(spark):
