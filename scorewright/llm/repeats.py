@@ -59,9 +59,15 @@ class RepeatSearch:
             raise InputError(f"min_bytes must lie between 1 and {bwt.MAX_SHARD_ROWS // 2}")
 
     @property
-    def anchor_lengths(self) -> tuple[int, int, int]:
-        """From short to the whole window, where an anchor has only one kind of fragment left."""
-        return -(-self.min_bytes // 5), self.min_bytes - self.min_bytes // 12, self.min_bytes
+    def anchor_lengths(self) -> list[int]:
+        """From a fifth of a window to all of it, where an anchor has one kind of fragment left.
+
+        Each step quarters what is missing, and so cuts a fragment into only a few.
+        """
+        lengths = [-(-self.min_bytes // 5)]
+        while lengths[-1] < self.min_bytes:
+            lengths.append(self.min_bytes - (self.min_bytes - lengths[-1]) // 4)
+        return lengths
 
 
 def remove_repeats(
