@@ -34,13 +34,14 @@ from scorewright import runtime
 from scorewright.errors import InputError
 from scorewright.llm import arrays, bwt, frames, tasks
 from scorewright.llm.spans import merge_spans, outside
-from scorewright.operators.lookup import salted_join
+from scorewright.operators.lookup import lookup, salted_join
 
 # Rows with one id are told apart by a hash of their text.
 _DOC = ["doc_key", "text_key"]
 _PLACE = "doc_key long, text_key int, anchor long, start int"
 _FRAGMENT = f"{_PLACE}, content binary, digest binary"
 _DIGEST_BYTES = 16
+_ANCHOR_BYTES = 64
 _HASHED_AT_ONCE = 2**17
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -149,15 +150,16 @@ def _divide_crowded(
     settled, distinct = [], 0
     is_crowded = F.col("kinds") > search.anchor_fragments
     for anchor_length in search.anchor_lengths[1:]:
-        copies = fragments.groupBy("anchor", "digest").count().groupBy("anchor")
-        anchors = scratch.table(copies.agg(F.expr("count(*) kinds"), F.expr("sum(count) count")))
-        kinds = dict(anchors.groupBy(is_crowded).sum("kinds").collect())
-        distinct += kinds.get(False, 0)
-        if True not in kinds:
+        anchors = fragments.groupBy("anchor").agg(F.count_distinct("digest").alias("kinds"))
+        anchors = scratch.table(anchors)
+        totals = F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("kinds")))
+        crowded, other_kinds = anchors.agg(*totals).first()
+        distinct += other_kinds or 0
+        if not crowded:
             break
-        crowded = anchors.where(is_crowded)
-        settled.append(salted_join(fragments, crowded, ["anchor"], anchors, "left_anti"))
-        dividing = salted_join(fragments, crowded, ["anchor"], anchors, "left_semi")
+        marked = lookup(fragments, anchors.where(is_crowded), ["anchor"], crowded * _ANCHOR_BYTES)
+        settled.append(marked.where("kinds IS NULL").drop("kinds"))
+        dividing = marked.where("kinds IS NOT NULL")
         parts = scratch.table(_anchor_again(dividing, anchor_length, search))
         fragments = scratch.table(_shared(parts, scratch))
     else:
