@@ -3,7 +3,8 @@
 from scorewright.config import BuildConfig, ColumnRules, Roles, Selection, Split
 from scorewright.errors import InputError
 from scorewright.models.bundle import Bundle
-from scorewright.plans.build import BuildResult, auto_build, auto_build_from_files
+from scorewright.plans.build import auto_build, auto_build_from_files
+from scorewright.plans.runs import BuildResult, read_stage_log
 from scorewright.plans.scoring import score_table
 from scorewright.plans.validation import evaluate, validate_models
 
@@ -19,6 +20,7 @@ __all__ = [
     "auto_build",
     "auto_build_from_files",
     "evaluate",
+    "read_stage_log",
     "score_table",
     "validate_models",
 ]

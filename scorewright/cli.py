@@ -27,10 +27,15 @@ from scorewright.models.bundle import Bundle
 from scorewright.plans import (
     build,
     deep_network,
+    explanation,
     monitoring,
+    portable,
     preparation,
+    refresh,
     requests,
+    runs,
     scoring,
+    uploads,
     validation,
 )
 from scorewright.sources.tables import read_table, small_table, write_table
@@ -59,6 +64,38 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     return build.auto_build(*inputs).leaderboard
 
 
+def _log(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the stages that have ended in the latest build of the output folder."""
+    return runs.read_stage_log(spark, args.output)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild on the pooled tables, and publish the better of new and old champion."""
+    given = {"dev": args.dev, "oot1": args.oot1, "oot2": args.oot2}
+    periods = {name: read_table(spark, table) for name, table in given.items() if table}
+    incumbent, recent = Bundle.load(spark, args.bundle), read_table(spark, args.recent)
+    return refresh.refresh_champion(incumbent, periods, recent, _shared_config(args), args.output)
+
+
+def _export_models(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Save a build's preparation and models as plain Spark ML pipelines."""
+    kinds = portable.export_models(runs.BuildResult.open(spark, args.build), args.output)
+    return small_table(spark, zip(kinds), "model_type string")
+
+
+def _explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the inputs that raise each of the champion's scores most."""
+    bundle = Bundle.load(spark, args.bundle)
+    tables = read_table(spark, args.table), read_table(spark, args.typical)
+    model = bundle.model(bundle.champion)
+    return explanation.explain_scores(model, *tables, args.key.lower(), args.output)
+
+
+def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a folder of delimited files into one typed table."""
+    return uploads.merge_folder(spark, args.files, args.output, args.delimiter)
+
+
 def _run_requests(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run every build in a table of requests."""
     defaults = _shared_config(args)
@@ -153,6 +190,21 @@ def _parser() -> Parser:
     command("build", _build, _add_roles, _add_inputs, _add_build_choices)
     command("export", _export, _add_roles, _add_inputs)
 
+    command("log", _log)
+    command("export-models", _export_models).add_argument("--build", required=True, metavar="FOLDER")
+
+    options = command("refresh", _refresh, _add_bundle, _add_roles, _add_inputs)
+    options.add_argument("--recent", required=True, metavar="TABLE", help="labelled rows to judge on")
+
+    options = command("explain", _explain, _add_bundle)
+    options.add_argument("--table", required=True)
+    options.add_argument("--typical", required=True, metavar="TABLE", help="rows to compare with")
+    options.add_argument("--key", required=True, help="column that identifies a row")
+
+    options = command("merge", _merge)
+    options.add_argument("--files", required=True, metavar="FOLDER")
+    options.add_argument("--delimiter", default=",")
+
     options = command("run-requests", _run_requests, _add_roles, _add_inputs)
     options.add_argument("--requests", required=True, metavar="TABLE")
 

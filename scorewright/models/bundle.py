@@ -2,19 +2,24 @@
 
 ::
 
-    manifest.json                      champion, models and notes of the build; written last
-    models/<model_type>.json           trees or layers
-    preparations/<n>/preparation.json  feature order, short label lists, fill value, divisors
-    preparations/<n>/labels/           Parquet table of the long label lists
+    published/<number>.json                the newest record names the version in use
+    versions/<id>/manifest.json            champion, models and notes of the build
+        models/<model_type>.json           trees or layers
+        preparations/<n>/preparation.json  feature order, short label lists, fill value, divisors
+        preparations/<n>/labels/           Parquet table of the long label lists
+
+The folder of a version can be loaded on its own, for example to go back to it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewright import runtime
 from scorewright.config import MODEL_TYPES, require_known
@@ -22,9 +27,14 @@ from scorewright.errors import InputError
 from scorewright.functions import sql
 from scorewright.functions.scores import predicted_class
 from scorewright.models.networks import Layer, Network
-from scorewright.models.training import Classifier
+from scorewright.models.spark_models import Classifier
 from scorewright.models.trees import Node, Tree, TreeEnsemble
-from scorewright.operators.preparation import Feature, Preparation
+from scorewright.operators.preparation import (
+    MAX_LISTED_LABEL_BYTES,
+    MAX_LISTED_LABELS,
+    Feature,
+    Preparation,
+)
 from scorewright.sources import storage
 from scorewright.sources.tables import lower_names
 
@@ -88,25 +98,31 @@ class Bundle:
         return scored.withColumn("prediction", predicted_class("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save in place of an earlier bundle. Until that is done, ``path`` cannot be loaded."""
-        self.withdraw(spark, path)
+        """Save as a new version and publish it in one step. Until then the earlier one loads."""
+        version = uuid.uuid4().hex
+        self._write(spark, f"{path}/versions/{version}")
+        storage.Journal(spark, f"{path}/published").append({"version": version})
+
+    @staticmethod
+    def is_published(spark: SparkSession, path: str) -> bool:
+        """Whether a bundle has been saved at ``path``."""
+        return storage.Journal(spark, f"{path}/published").latest() is not None
+
+    def _write(self, spark: SparkSession, path: str) -> None:
         preparations = self._preparations(list(self.models))
         for number, preparation in enumerate(preparations):
             preparation.save(spark, f"{path}/preparations/{number}")
         for name, model in self.models.items():
-            save_classifier(spark, model.classifier, f"{path}/models", name)
+            storage.write_json(spark, f"{path}/models/{name}.json", asdict(model.classifier))
         numbers = {name: preparations.index(m.preparation) for name, m in self.models.items()}
         manifest = {"champion": self.champion, "preparation_of": numbers, "details": self.details}
         storage.write_json(spark, f"{path}/manifest.json", manifest)
 
-    @staticmethod
-    def withdraw(spark: SparkSession, path: str) -> None:
-        """Keep the bundle at ``path`` from being loaded until a new one has been saved there."""
-        storage.mark_unfinished(spark, f"{path}/manifest.json")
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Bundle:
         """Load a saved bundle, or a Parquet table of models as ``from_table`` describes it."""
+        if published := storage.Journal(spark, f"{path}/published").latest():
+            path = f"{path}/versions/{published['version']}"
         if not storage.is_file(spark, f"{path}/manifest.json"):
             try:
                 return cls.from_table(spark.read.parquet(path))
@@ -118,10 +134,10 @@ class Bundle:
             number: Preparation.load(spark, f"{path}/preparations/{number}")
             for number in set(numbers.values())
         }
-        models = {
-            name: Model(preparations[number], load_classifier(spark, f"{path}/models", name))
-            for name, number in numbers.items()
-        }
+        models = {}
+        for name, number in numbers.items():
+            record = storage.read_json(spark, f"{path}/models/{name}.json")
+            models[name] = Model(preparations[number], _classifier_from(name, record))
         return cls(models, manifest["champion"], manifest["details"])
 
     @classmethod
@@ -130,16 +146,18 @@ class Bundle:
 
         Its columns are ``model_type``, ``is_champion``, ``fill_value``, ``inputs`` (``variable``,
         ``categories`` and ``std`` of each slot), and ``layers`` and ``trees``, of which one is
-        empty and the other holds the fields of ``Layer`` or ``Tree``.
+        empty and the other holds the fields of ``Layer`` or ``Tree``. Long label lists are not
+        fetched; they become a dictionary table.
         """
         models, champions = {}, []
-        for row in runtime.collect_settings(table, "saved models", len(MODEL_TYPES)):
-            features = tuple(
-                Feature(slot.variable.lower(), categories=slot.categories, std=slot.std)
-                for slot in row.inputs
-            )
+        settings = table.withColumn("inputs", F.transform("inputs", _as_feature))
+        for row in runtime.collect_settings(settings, "saved models", len(MODEL_TYPES)):
+            features, dictionary = tuple(Feature(*slot) for slot in row.inputs), None
+            if any(feature.in_dictionary for feature in features):
+                dictionary = _dictionary_of(table.where(F.col("model_type") == row.model_type))
+            preparation = Preparation(features, row.fill_value, dictionary)
             classifier = _classifier_from(row.model_type, row.asDict(recursive=True))
-            models[row.model_type] = Model(Preparation(features, row.fill_value), classifier)
+            models[row.model_type] = Model(preparation, classifier)
             champions += [row.model_type] if row.is_champion else []
         if len(champions) != 1:
             raise InputError(f"expected one champion among the saved models, found {champions}")
@@ -149,17 +167,21 @@ class Bundle:
         return list(dict.fromkeys(self.model(name).preparation for name in model_types))
 
 
-def save_classifier(
-    spark: SparkSession, classifier: Classifier, folder: str, model_type: str
-) -> None:
-    """Save a classifier under its type, in place of an earlier one."""
-    require_known("model type", [model_type], MODEL_TYPES)
-    storage.write_json(spark, f"{folder}/{model_type}.json", asdict(classifier))
+def _as_feature(slot: Column) -> Column:
+    """The fields of a ``Feature``. A long list of labels is measured and left out."""
+    count = F.array_size(slot.categories)
+    size = F.octet_length(F.array_join(slot.categories, ""))
+    is_long = (count > MAX_LISTED_LABELS) | (size > MAX_LISTED_LABELS * MAX_LISTED_LABEL_BYTES)
+    listed, label_bytes = F.when(~is_long, slot.categories), F.when(is_long, size).otherwise(0)
+    return F.struct(F.lower(slot.variable), count, listed, label_bytes, slot.std)
 
 
-def load_classifier(spark: SparkSession, folder: str, model_type: str) -> Classifier:
-    """Load the classifier of that type. It scores exactly as the one that was saved."""
-    return _classifier_from(model_type, storage.read_json(spark, f"{folder}/{model_type}.json"))
+def _dictionary_of(model: DataFrame) -> DataFrame:
+    labels = model.selectExpr("inline(inputs)").selectExpr(
+        "lower(variable) AS variable", "posexplode(categories) AS (position, category)"
+    )
+    first_position = F.min("position").cast("bigint").alias("category_index")
+    return runtime.materialize(labels.groupBy("variable", "category").agg(first_position))
 
 
 def _classifier_from(model_type: str, record: dict) -> Classifier:

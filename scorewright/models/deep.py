@@ -1,15 +1,19 @@
 """Data-parallel training of a ReLU network with Adam and early stopping.
 
-MLlib has neither ReLU nor Adam. Here each epoch is one Spark job: every partition runs mini-batch
-Adam (Kingma and Ba, 2015) over its rows from the same starting point, and the results are averaged
-by row count (McMahan et al., 2017). Partitions are streamed, so a task holds one Arrow batch at a
-time, and only vectors of the size of the network are ever gathered.
+MLlib has neither ReLU nor Adam. Here the rows are stored once in shards of a fixed size, and each
+epoch is one Spark job: every shard runs mini-batch Adam (Kingma and Ba, 2015) from the same starting
+point, and the results are averaged by row count (McMahan et al., 2017). Only vectors of the size of
+the network are ever gathered.
+
+A row's shard, its place there and whether it is held out follow from seeded hashes of the row. So
+the network depends on the rows and the settings, not on their order or on the cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,23 +25,14 @@ from scorewright import runtime
 from scorewright.config import SEED
 from scorewright.errors import InputError
 from scorewright.models.dense_math import initial_parameters, layer_views
-from scorewright.models.epoch_task import RESULT_SCHEMA, SUMS, EpochTask
-from scorewright.models.examples import dealt
+from scorewright.models.epoch_task import RESULT_SCHEMA, SHARD_SCHEMA, SUMS, EpochTask, pack_shard
 from scorewright.models.networks import Layer, Network
-from scorewright.operators.preparation import slot_moments
 from scorewright.sources.storage import Journal
-from scorewright.sources.tables import write_table
-
-# Smaller partitions would take too few steps in an epoch to learn.
-MIN_ROWS_PER_TASK = 8192
 
-# Beyond this many partitions, their results are added up on the cluster before being fetched.
+# Beyond this many shards, their results are added up on the cluster before being fetched.
 MAX_FETCHED_RESULTS = 32
 
-# Averaging k partitions is like a k times larger batch, so the step grows with the root of k.
-MAX_RATE_FACTOR = 4.0
-
-_SHARD_SCHEMA = "label double, features array<double>, held_out boolean"
+_VALUES_PER_FILE = 2**23
 
 
 @dataclass(frozen=True)
@@ -50,6 +45,7 @@ class DeepSettings:
     max_epochs: int = 20
     patience: int = 3
     holdout_share: float = 0.2
+    shard_rows: int = 16_384
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -94,28 +90,33 @@ def train_network(
 
     Run again with the same rows, settings and folder, it goes on after the last finished epoch.
     """
-    spark = rows.sparkSession
     count, digest = rows.agg(F.count("*"), F.sum(F.hash("label", "features"))).collect()[0]
+    if count < 2 or not width:
+        raise InputError(f"cannot train on {count} labelled rows and {width} features")
     run = hashlib.sha256(repr((count, digest, settings)).encode()).hexdigest()[:16]
-    folder = f"{folder or runtime.scratch_folder(spark, 'deep-network')}/{run}"
-    journal = Journal(spark, f"{folder}/epochs")
-    record = journal.latest()
-    if record is None:
-        record = _start(rows, count, width, settings, f"{folder}/rows")
-        journal.append(record)
+    with runtime.Scratch(rows.sparkSession, "deep-network") as scratch:
+        folder = f"{folder}/{run}" if folder else scratch.path()
+        journal = Journal(rows.sparkSession, f"{folder}/epochs")
+        if journal.latest() is None:
+            journal.append(_start(rows, count, width, settings, folder))
+        return _go_on(journal, folder, settings)
 
+
+def _go_on(journal: Journal, folder: str, settings: DeepSettings) -> TrainedNetwork:
+    record, trained = journal.latest(), None
     curve = [Epoch(*point) for point in record["curve"]]
-    with runtime.cached(spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/rows")) as shards:
-        trained = None
-        while not is_finished(curve, settings):
-            # The pass that judges an epoch on the held-out rows already trains the next one.
-            trained = trained or _sweep(shards, record, settings, len(curve))
-            record |= {"state": trained.state.tolist(), "steps": trained.steps}
-            judged = _sweep(shards, record, settings, len(curve) + 1)
-            losses = trained.fit_loss, judged.holdout_loss, judged.holdout_accuracy
-            curve.append(Epoch(len(curve) + 1, trained.fit_rows, judged.holdout_rows, *losses))
-            journal.append(record | {"curve": curve})
-            trained = judged
+    shards = journal.spark.read.schema("matrix binary").parquet(f"{folder}/{record['shards']}")
+    while not is_finished(curve, settings):
+        # The pass that judges an epoch on the held-out rows already trains the next one, unless it
+        # may be the last.
+        trained = trained or _sweep(shards, record, settings, len(curve))
+        record |= {"state": trained.state.tolist(), "steps": trained.steps}
+        may_be_last = is_finished([*curve, Epoch(len(curve) + 1, 0, 0, 0, math.inf, 0)], settings)
+        judged = _sweep(shards, record, settings, len(curve) + 1, only_judge=may_be_last)
+        losses = trained.fit_loss, judged.holdout_loss, judged.holdout_accuracy
+        curve.append(Epoch(len(curve) + 1, trained.fit_rows, judged.holdout_rows, *losses))
+        journal.append(record | {"curve": curve})
+        trained = None if may_be_last else judged
     return TrainedNetwork(_network_of(record), curve)
 
 
@@ -125,45 +126,80 @@ def is_finished(curve: list[Epoch], settings: DeepSettings) -> bool:
     return len(curve) >= min(settings.max_epochs, best + settings.patience)
 
 
-def _start(rows: DataFrame, count: int, width: int, settings: DeepSettings, path: str) -> dict:
-    """Store the rows with their hold-out mark, so a restart keeps it, and draw the first state.
+def _start(rows: DataFrame, count: int, width: int, settings: DeepSettings, folder: str) -> dict:
+    """Store the shards and draw the first state.
 
     The network is trained on standardised inputs, which converges in far fewer steps.
     """
-    if count < 2 or not width:
-        raise InputError(f"cannot train on {count} labelled rows and {width} features")
-    place_in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    share = settings.holdout_share
-    marked = (
-        dealt(rows.select("label", "features"), count, width, MIN_ROWS_PER_TASK)
-        .withColumn("place", place_in_partition)
-        .withColumn("held_out", F.expr(f"ceil((place + 1) * {share}) > ceil(place * {share})"))
-    )
-    moments = slot_moments(write_table(marked.drop("place"), path), width)
+    shard_count, name = math.ceil(count / settings.shard_rows), f"shards-{uuid.uuid4().hex}"
+    placed = _place(rows, shard_count, settings.seed)
+    writer = placed.groupBy("shard").applyInArrow(pack_shard, SHARD_SCHEMA).write
+    per_file = max(1, _VALUES_PER_FILE // (settings.shard_rows * width))
+    writer.option("maxRecordsPerFile", per_file).parquet(f"{folder}/{name}")
+
+    centre, spread = _pooled_moments(rows.sparkSession.read.parquet(f"{folder}/{name}"))
     sizes = [width, *settings.hidden_units, 1]
     parameters = initial_parameters(sizes, np.random.default_rng(abs(settings.seed)))
     return {
+        "shards": name,
+        "shard_count": shard_count,
         "sizes": sizes,
-        "centre": moments.means,
-        "spread": [deviation or 1.0 for deviation in moments.deviations],
+        "centre": centre,
+        "spread": [deviation or 1.0 for deviation in spread],
         "state": [parameters.tolist(), *np.zeros((2, len(parameters))).tolist()],
         "steps": 0.0,
         "curve": [],
     }
 
 
-def _sweep(shards: DataFrame, record: dict, settings: DeepSettings, epochs_done: int) -> _Sweep:
+def _place(rows: DataFrame, shard_count: int, seed: int) -> DataFrame:
+    """Every row with its ``shard`` and a random ``draw``.
+
+    The copies of a row are counted and then dealt over the shards in turn, so that no task ever
+    holds them all.
+    """
+    content = f"{seed:d}L, label, features"
+    return (
+        rows.groupBy(F.col("label").cast("double").alias("label"), "features")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, least(count, {shard_count}) - 1)) AS turn")
+        .withColumn("shard", F.expr(f"pmod(hash({content}) + turn, {shard_count})"))
+        .repartition(shard_count, "shard")
+        .selectExpr("*", f"explode(sequence(turn, count - 1, {shard_count})) AS copy")
+        .selectExpr("shard", "label", "features", f"xxhash64({content}, copy) AS draw")
+    )
+
+
+def _pooled_moments(shards: DataFrame) -> tuple[list[float], list[float]]:
+    """The mean and the standard deviation of each slot over all shards."""
+    slots = shards.selectExpr("size", "posexplode(arrays_zip(means, variances)) AS (slot, of)")
+    pooled = slots.groupBy("slot").agg(
+        F.expr("sum(size * of.means) / sum(size)"),
+        F.expr("sqrt(sum(size * of.variances) / sum(size) + var_pop(of.means))"),
+    )
+    _, means, deviations = zip(*sorted(pooled.collect()))
+    return list(means), list(deviations)
+
+
+def _sweep(
+    shards: DataFrame,
+    record: dict,
+    settings: DeepSettings,
+    epochs_done: int,
+    only_judge: bool = False,
+) -> _Sweep:
     """Judge the state in ``record`` on the held-out rows, and train it for one more epoch."""
-    tasks = shards.rdd.getNumPartitions()
     task = EpochTask(
         record["sizes"],
         *(np.array(record[name]) for name in ("centre", "spread", "state")),
         steps=record["steps"],
-        rate=settings.learning_rate * min(math.sqrt(tasks), MAX_RATE_FACTOR),
+        rate=settings.learning_rate,
         batch_size=settings.batch_size,
+        holdout_share=settings.holdout_share,
         seed=[abs(settings.seed), epochs_done + 1],
+        only_judge=only_judge,
     )
-    totals = _add_up(shards.mapInArrow(task, RESULT_SCHEMA), tasks)
+    totals = _add_up(shards.mapInArrow(task, RESULT_SCHEMA), record["shard_count"])
     if not np.isfinite(totals).all():
         raise InputError("training diverged; check the features for infinite values")
     sums = dict(zip(SUMS, totals.tolist()))
@@ -179,9 +215,9 @@ def _sweep(shards: DataFrame, record: dict, settings: DeepSettings, epochs_done:
     )
 
 
-def _add_up(results: DataFrame, tasks: int) -> np.ndarray:
+def _add_up(results: DataFrame, shard_count: int) -> np.ndarray:
     """The element-wise sum of the array column ``sums``, which has one row per task."""
-    if tasks > MAX_FETCHED_RESULTS:
+    if shard_count > MAX_FETCHED_RESULTS:
         results = (
             results.selectExpr("posexplode(sums) AS (position, value)")
             .groupBy("position")

@@ -1,7 +1,8 @@
-"""What one Spark task does in an epoch of the deep network."""
+"""What Spark tasks do for the deep network: pack the rows into shards, and train on each shard."""
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,14 +21,28 @@ from scorewright.models.dense_math import (
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task returns these sums, followed by its trained state times its fit rows. All add up.
+# A shard is a matrix with the label as its last column, and the moments of its other columns.
+SHARD_SCHEMA = "matrix binary, size long, means array<double>, variances array<double>"
+
+# A task returns these sums, followed by its trained states times their fit rows. All add up.
 SUMS = ("holdout_rows", "holdout_loss", "holdout_correct", "fit_rows", "fit_loss", "row_steps")
 RESULT_SCHEMA = "sums array<double>"
 
 
+def pack_shard(rows: pa.Table) -> pa.Table:
+    """One row that holds the ``features`` and ``label`` of all ``rows``, ordered by ``draw``."""
+    features = as_matrix(rows["features"].combine_chunks(), len(rows["features"][0]))
+    matrix = np.column_stack([features, rows["label"]])[np.argsort(rows["draw"].to_numpy())]
+    # Measured from the first row, a constant column has a variance of exactly 0.
+    shifted = matrix[:, :-1] - matrix[0, :-1]
+    means, variances = matrix[0, :-1] + shifted.mean(axis=0), shifted.var(axis=0)
+    shard = {"matrix": matrix.tobytes(), "size": len(matrix), "means": means, "variances": variances}
+    return pa.Table.from_pylist([shard])
+
+
 @dataclass(frozen=True)
 class EpochTask:
-    """Judges ``state`` on a partition's held-out rows, and trains a copy of it on the others."""
+    """Judges ``state`` on the first rows of each shard, and trains a copy of it on the others."""
 
     sizes: Sequence[int]
     centre: np.ndarray
@@ -36,37 +51,29 @@ class EpochTask:
     steps: float
     rate: float
     batch_size: int
+    holdout_share: float
     seed: Sequence[int]
+    only_judge: bool
 
     def __call__(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, steps, sums = self.state.copy(), self.steps, dict.fromkeys(SUMS, 0.0)
-        for batch in self._in_batches(self._judge(chunk, sums) for chunk in chunks):
-            loss, gradient = loss_and_gradient(state[0], self.sizes, batch[:, :-1], batch[:, -1])
-            steps += 1
-            adam_step(state, gradient, steps, self.rate)
-            sums["fit_rows"] += len(batch)
-            sums["fit_loss"] += loss
-        sums["row_steps"] = sums["fit_rows"] * steps
-        result = np.concatenate([list(sums.values()), sums["fit_rows"] * state.ravel()])
-        yield pa.record_batch({"sums": pa.array([result])})
+        totals = np.zeros(len(SUMS) + self.state.size)
+        for chunk in chunks:
+            for shard in chunk["matrix"]:
+                totals += self._run(np.frombuffer(shard.as_py()).reshape(-1, self.sizes[0] + 1))
+        yield pa.record_batch({"sums": pa.array([totals])})
 
-    def _judge(self, chunk: pa.RecordBatch, sums: dict[str, float]) -> np.ndarray:
-        """Add the held-out rows to ``sums``. Return the others, with the label as last column."""
-        inputs = (as_matrix(chunk["features"], self.sizes[0]) - self.centre) / self.spread
-        labels, held = chunk["label"].to_numpy(), np.asarray(chunk["held_out"])
-        log_odds = forward(self.state[0], self.sizes, inputs[held])[-1]
-        sums["holdout_rows"] += len(log_odds)
-        sums["holdout_loss"] += total_loss(log_odds, labels[held])
-        sums["holdout_correct"] += np.sum((log_odds > 0) == labels[held])
-        return np.column_stack([inputs, labels])[~held]
+    def _run(self, shard: np.ndarray) -> np.ndarray:
+        inputs, labels = (shard[:, :-1] - self.centre) / self.spread, shard[:, -1]
+        held = math.ceil(len(shard) * self.holdout_share)
+        log_odds = forward(self.state[0], self.sizes, inputs[:held])[-1]
+        verdict = total_loss(log_odds, labels[:held]), np.sum((log_odds > 0) == labels[:held])
 
-    def _in_batches(self, chunks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-        """Shuffle each chunk and deal out full batches; only the very last may be smaller."""
-        random, pending = np.random.default_rng(self.seed), np.empty((0, self.sizes[0] + 1))
-        for chunk in chunks:
-            pending = np.concatenate([pending, random.permutation(chunk)])
-            while len(pending) >= self.batch_size:
-                yield pending[: self.batch_size]
-                pending = pending[self.batch_size :]
-        if len(pending):
-            yield pending
+        order = held + np.random.default_rng(self.seed).permutation(len(shard) - held)
+        state, steps, fit_loss = self.state.copy(), self.steps, 0.0
+        for start in range(0, 0 if self.only_judge else len(order), self.batch_size):
+            batch = order[start : start + self.batch_size]
+            loss, gradient = loss_and_gradient(state[0], self.sizes, inputs[batch], labels[batch])
+            steps, fit_loss = steps + 1, fit_loss + loss
+            adam_step(state, gradient, steps, self.rate)
+        sums = [held, *verdict, len(order), fit_loss, len(order) * steps]
+        return np.concatenate([sums, len(order) * state.ravel()])

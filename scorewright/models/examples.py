@@ -16,7 +16,7 @@ from scorewright.errors import InputError
 from scorewright.functions import sql
 from scorewright.operators.preparation import Feature
 
-MIN_ROWS_PER_TASK = 2048
+ROWS_PER_SQUARED_TASK = 900
 MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -40,40 +40,40 @@ class Examples:
         rows = self.rows.withColumn("features", F.expr(sql.unfused(sql.array(values, "DOUBLE"))))
         return Examples(rows, self.count, tuple(features))
 
-    def for_mllib(self, max_categories: int = 0) -> DataFrame:
+    def for_mllib(self) -> DataFrame:
         """The rows as MLlib reads them, with metadata that spares it two passes over them.
 
-        Unscaled label indexes with at most ``max_categories`` values are declared unordered.
+        Every slot is an ordered number, label indexes too, however many labels there are.
         """
-        nominal = [
-            {"idx": slot, "num_vals": feature.label_count + 1}
-            for slot, feature in enumerate(self.features)
-            if feature.label_count and feature.label_count < max_categories
-        ]
-        slots = {"num_attrs": len(self.features), "attrs": {"nominal": nominal} if nominal else {}}
+        slots = {"num_attrs": len(self.features), "attrs": {}}
         return self.rows.select(
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             array_to_vector("features").alias("features", metadata={"ml_attr": slots}),
         )
 
 
-def dealt(rows: DataFrame, count: int, width: int, min_rows_per_task: int) -> DataFrame:
-    """Deal the rows evenly over the cluster, in a scrambled but repeatable order.
+def dealt(rows: DataFrame, count: int, width: int) -> DataFrame:
+    """Deal the rows evenly over tasks, in a scrambled but repeatable order.
 
-    Dealing in turn rather than by key also spreads the copies of one row.
+    Forests draw their samples task by task, so the number of tasks follows from the rows alone and
+    not from the cluster. Dealing in turn rather than by key also spreads the copies of one row.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        min(cores, count // min_rows_per_task), math.ceil(count * width / MAX_VALUES_PER_TASK)
+        math.isqrt(count // ROWS_PER_SQUARED_TASK), math.ceil(count * width / MAX_VALUES_PER_TASK)
     )
     return rows.repartition(tasks).sortWithinPartitions(F.xxhash64("features", "label"))
 
 
 @contextmanager
-def cached_examples(rows: DataFrame, count: int, features: Sequence[Feature]) -> Iterator[Examples]:
-    """Keep ``count`` rows of ``label`` and ``features`` on the executors for a block."""
+def cached_examples(
+    rows: DataFrame, count: int, features: Sequence[Feature], deal: bool = True
+) -> Iterator[Examples]:
+    """Keep ``count`` rows of ``label`` and ``features`` on the executors for a block.
+
+    Without ``deal`` they stay where they are, which suits models that do not depend on their order.
+    """
     if not count or not features:
         raise InputError(f"cannot train on {count} labelled rows and {len(features)} features")
     rows = rows.selectExpr("double(label) AS label", "features")
-    with runtime.cached(dealt(rows, count, len(features), MIN_ROWS_PER_TASK)) as kept:
+    with runtime.cached(dealt(rows, count, len(features)) if deal else rows) as kept:
         yield Examples(kept, count, tuple(features))

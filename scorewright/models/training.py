@@ -8,106 +8,63 @@ most of the ranking when positives are rare.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
-    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
+from scorewright import runtime
 from scorewright.config import MODEL_TYPES, SEED, require_known
+from scorewright.models import spark_models
 from scorewright.models.deep import DeepSettings, train_network
-from scorewright.models.dense_math import layer_views
 from scorewright.models.examples import Examples
-from scorewright.models.networks import Layer, Network
-from scorewright.models.trees import Node, Tree, TreeEnsemble
-
-Classifier = TreeEnsemble | Network
+from scorewright.models.spark_models import Classifier
 
 # Depth of all trees, and a least gain that keeps rounding noise from counting as a split.
 TREE_GROWTH = {"maxDepth": 5, "minInfoGain": 1e-12}
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
+def train(
+    model_type: str, examples: Examples, seed: int = SEED, folder: str | None = None
+) -> Classifier:
+    """Train a model of one of the ``MODEL_TYPES``.
 
-def train(model_type: str, examples: Examples, seed: int = SEED) -> Classifier:
-    """Train a model of one of the ``MODEL_TYPES``."""
+    All but the deep network are also saved in ``folder``, if given, in Spark ML's own format.
+    """
     require_known("model type", [model_type], MODEL_TYPES)
-    return _TRAINERS[model_type](examples, seed)
-
-
-def tree_of(model: DecisionTreeRegressionModel, weight: float = 1.0) -> Tree:
-    """The nodes of a fitted tree, which MLlib lists in pre-order and at full precision."""
-
-    def read(listed: Iterator[tuple[str, str, str]], position: int) -> list[Node]:
-        slot, threshold, leaf_value = next(listed)
-        if leaf_value:
-            return [Node(leaf_value=float(leaf_value))]
-        left = read(listed, position + 1)
-        right = read(listed, position + 1 + len(left))
-        split = Node(int(slot), float(threshold), position + 1, position + 1 + len(left))
-        return [split, *left, *right]
-
-    return Tree(weight, tuple(read(iter(_NODE.findall(model.toDebugString)), 0)))
-
-
-def network_of(model: MultilayerPerceptronClassificationModel) -> Network:
-    """The layers of a fitted perceptron: sigmoid ones and a final softmax."""
-    views = layer_views(model.weights.toArray(), model.getLayers())
-    activations = ["sigmoid"] * (len(views) - 1) + ["softmax"]
-    layers = zip(activations, views)
-    return Network(tuple(Layer(name, w.T.tolist(), b.tolist()) for name, (w, b) in layers))
+    if model_type not in spark_models.KINDS:
+        return train_network(examples.rows, len(examples.features), DeepSettings(seed=seed)).network
+    spark, model = examples.rows.sparkSession, fit(model_type, examples, seed)
+    with runtime.Scratch(spark, "model") as scratch:
+        path = spark_models.save(spark, model, folder or scratch.path(), model_type)
+        return spark_models.as_classifier(spark, model, path)
 
 
-def _logistic(examples: Examples, _seed: int) -> Network:
-    model = LogisticRegression(maxIter=10, family="binomial").fit(examples.for_mllib())
-    return Network((Layer("sigmoid", [model.coefficients.toArray().tolist()], [model.intercept]),))
+def fit(model_type: str, examples: Examples, seed: int = SEED) -> Model:
+    """Fit one of the five families that Spark ML has."""
+    require_known("model type", [model_type], list(spark_models.KINDS))
+    return _estimator(model_type, len(examples.features), seed).fit(examples.for_mllib())
 
 
-def _random_forest(examples: Examples, seed: int) -> TreeEnsemble:
-    forest = RandomForestRegressor(
-        numTrees=10, featureSubsetStrategy="sqrt", seed=seed, **TREE_GROWTH
+def random_forest(trees: int, seed: int) -> RandomForestRegressor:
+    """A forest whose splits each choose among the square root of the number of features."""
+    return RandomForestRegressor(
+        numTrees=trees, featureSubsetStrategy="sqrt", seed=seed, **TREE_GROWTH
     )
-    trees = forest.fit(examples.for_mllib()).trees
-    return TreeEnsemble(tuple(tree_of(tree, 1 / len(trees)) for tree in trees))
-
-
-def _gradient_boosting(examples: Examples, seed: int) -> TreeEnsemble:
-    booster = GBTClassifier(maxIter=10, stepSize=0.1, seed=seed, **TREE_GROWTH)
-    model = booster.fit(examples.for_mllib())
-    return TreeEnsemble(tuple(map(tree_of, model.trees, model.treeWeights)), boosted=True)
-
-
-def _decision_tree(examples: Examples, seed: int) -> TreeEnsemble:
-    model = DecisionTreeRegressor(seed=seed, **TREE_GROWTH).fit(examples.for_mllib())
-    return TreeEnsemble((tree_of(model),))
-
-
-def _perceptron(examples: Examples, seed: int) -> Network:
-    width = len(examples.features)
-    perceptron = MultilayerPerceptronClassifier(
-        layers=[width, 3 * width, 2 * width, 2], maxIter=100, blockSize=512, seed=seed
-    )
-    return network_of(perceptron.fit(examples.for_mllib()))
-
-
-def _deep_network(examples: Examples, seed: int) -> Network:
-    return train_network(examples.rows, len(examples.features), DeepSettings(seed=seed)).network
 
 
-_TRAINERS = {
-    "logistic": _logistic,
-    "randomForest": _random_forest,
-    "gradientBoosting": _gradient_boosting,
-    "decisionTree": _decision_tree,
-    "neuralNetwork": _perceptron,
-    "deepNetwork": _deep_network,
-}
+def _estimator(model_type: str, width: int, seed: int) -> Estimator:
+    match model_type:
+        case "logistic":
+            return LogisticRegression(maxIter=10, family="binomial")
+        case "randomForest":
+            return random_forest(10, seed)
+        case "gradientBoosting":
+            return GBTClassifier(maxIter=10, stepSize=0.1, seed=seed, **TREE_GROWTH)
+        case "decisionTree":
+            return DecisionTreeRegressor(seed=seed, **TREE_GROWTH)
+    layers = [width, 3 * width, 2 * width, 2]
+    return MultilayerPerceptronClassifier(layers=layers, maxIter=100, blockSize=512, seed=seed)

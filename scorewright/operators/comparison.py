@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright import runtime
@@ -68,23 +68,29 @@ def training_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def stability_index(bands: DataFrame, by: Sequence[str]) -> DataFrame:
     """The population stability index of each dataset's ``training_bands`` against ``train``.
 
-    Half a row is added to each of the ten bands, so that an empty one keeps the index finite. As a
-    rule of thumb, an index below 0.1 is stable and one above 0.25 calls for a new build.
+    Bands that are empty on both sides are left out. One that is empty on one side counts as half a
+    row there, which keeps the index finite. As a rule of thumb, an index below 0.1 is stable and one
+    above 0.25 calls for a new build.
     """
+
+    def term(now: Column, before: Column) -> Column:
+        share = F.greatest(now, F.lit(0.5)) / F.col("later.size")
+        expected = F.greatest(before, F.lit(0.5)) / F.col("train.size")
+        return F.when(now + before > 0, (share - expected) * F.log(share / expected)).otherwise(0.0)
+
     model = [*by, "model_type"]
-    counts = [f"sum(IF(band = {band}, total, 0))" for band in range(1, 11)]
-    shares = ", ".join(f"({count} + 0.5D) / (sum(total) + 5)" for count in counts)
-    in_train = F.expr("max(IF(dataset = 'train', shares, NULL))").over(Window.partitionBy(*model))
-    terms = "zip_with(shares, expected, (share, before) -> (share - before) * ln(share / before))"
+    counts = ", ".join(f"sum(IF(band = {band}, total, 0))" for band in range(1, 11))
+    in_train = F.expr("max(IF(dataset = 'train', later, NULL))").over(Window.partitionBy(*model))
+    terms = F.zip_with("later.counts", "train.counts", term)
     return (
         bands.groupBy(*model, "dataset")
-        .agg(F.sum("total").alias("size"), F.expr(f"array({shares}) AS shares"))
-        .withColumn("expected", in_train)
+        .agg(F.expr(f"struct(sum(total) AS size, array({counts}) AS counts) AS later"))
+        .withColumn("train", in_train)
         .where("dataset != 'train'")
-        .selectExpr(
+        .select(
             *model,
             "dataset",
-            "size AS total",
-            f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
+            F.col("later.size").alias("total"),
+            F.aggregate(terms, F.lit(0.0), lambda total, one: total + one).alias("psi"),
         )
     )

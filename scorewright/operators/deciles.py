@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright import runtime
 from scorewright.functions import scores
+from scorewright.operators.lookup import lookup
 from scorewright.operators.ranking import accumulate, bucket_totals, rank_rows
 
 KS_COLUMNS = (
@@ -88,6 +90,52 @@ def decile_summary(rows: DataFrame, by: Sequence[str], signed: bool = False) ->
     return _with_gaps(counts, by, signed)
 
 
+def summary_from_levels(
+    levels: DataFrame, rows: DataFrame, by: Sequence[str], signed: bool, scratch: runtime.Scratch
+) -> DataFrame:
+    """``decile_summary`` without another sort, from the stored score ``levels`` of ``rows``.
+
+    The levels count their ``correct`` predictions too. Nearly all lie within one decile; only the
+    rows that are tied across a boundary are ranked.
+    """
+    decile = scores.quantile_decile if signed else scores.equal_count_decile
+    levels = levels.selectExpr(
+        "*",
+        "positives + negatives AS total",
+        "all_positives + all_negatives AS group_size",
+        "cum_positives + cum_negatives - positives - negatives AS higher",
+        "all_positives + all_negatives - cum_positives - cum_negatives AS lower",
+    ).withColumns({"earlier": F.col("lower" if signed else "higher"), "lead": F.expr("lower - higher")})
+    first, last = (decile(f"(earlier + {place})", "group_size") for place in (1, "total"))
+    whole = levels.where(first == last).withColumn("decile", first)
+
+    level = F.struct(*by, "score").alias("level")
+    divided = levels.where(first != last).select(level, "earlier", "lead", F.expr("group_size size"))
+    size = divided.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
+    if size:
+        keyed = rows.select(level, "row_id", "actual", "prediction")
+        tied = lookup(keyed, divided, ["level"], size).where("earlier IS NOT NULL")
+        tied = scratch.table(tied.select("*", "level.*").drop("level"))
+        single = {
+            "decile": decile("(earlier + rank)", "size"),
+            "positives": F.expr("int(actual = 1)"),
+            "total": F.lit(1),
+            "correct": F.expr("int(prediction <=> actual)"),
+        }
+        ranked = rank_rows(tied, [*by, "earlier"], "score", ["row_id"]).withColumns(single)
+        whole = whole.unionByName(ranked, allowMissingColumns=True)
+    counts = whole.groupBy(*by, "decile").agg(
+        F.expr("sum(total) AS total"),
+        F.expr("sum(positives) AS target"),
+        F.expr("sum(total - positives) AS non_target"),
+        F.expr("sum(total * score) AS score_sum"),
+        F.expr("min(score) AS lowest_score"),
+        F.expr("sum(correct) AS correct"),
+        F.expr("sum(double(lead) * positives) AS target_lead"),
+    )
+    return _with_gaps(counts, by, signed)
+
+
 def ks_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per decile: class counts, their cumulative percentages, and the spread between those."""
     percentages = {

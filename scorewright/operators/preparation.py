@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from scorewright.sources.tables import small_table, write_table
 MAX_LISTED_LABELS = 64
 MAX_LISTED_LABEL_BYTES = 256
 _LOOKUP_BYTES_PER_LABEL = 64
+_LABEL_SCHEMA = "variable string, category string, category_index bigint"
 
 
 @dataclass(frozen=True)
@@ -135,11 +138,21 @@ class Preparation:
         named = [f"{slot} AS {sql.quoted(name)}" for slot, name in zip(slots, self.names)]
         return joined.selectExpr(*sql.columns(keep), *named)
 
+    def labels(self, spark: SparkSession) -> DataFrame:
+        """One row per label of every string feature, with its index. Any number of labels fits."""
+        entries = [
+            (feature.name, category, index)
+            for feature in self.features
+            for index, category in enumerate(feature.categories or ())
+        ]
+        listed, dictionary = small_table(spark, entries, _LABEL_SCHEMA), self._needed_dictionary()
+        return listed if dictionary is None else listed.unionByName(dictionary)
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its slot, all its labels in one array, fill value and divisor.
 
         This is a listing for people. It needs each feature's labels to fit into a single row,
-        which fitting, saving and applying the preparation do not.
+        which ``labels`` and fitting, saving and applying the preparation do not.
         """
         entries = [
             (f.name, slot, f.categories, self.fill_value if f.role == NUMERIC else None, f.std)
@@ -181,8 +194,7 @@ class Preparation:
         features = tuple(Feature(**entry) for entry in document["features"])
         dictionary = None
         if any(feature.in_dictionary for feature in features):
-            schema = "variable string, category string, category_index bigint"
-            dictionary = spark.read.schema(schema).parquet(f"{path}/labels")
+            dictionary = spark.read.schema(_LABEL_SCHEMA).parquet(f"{path}/labels")
         return cls(features, document["fill_value"], dictionary)
 
     def _slots(self, rows: DataFrame, prefix: str) -> tuple[DataFrame, list[str]]:
@@ -225,15 +237,12 @@ class Moments(NamedTuple):
 
 def slot_moments(vectors: DataFrame, width: int) -> Moments:
     """Moments of the array column ``features``. A constant slot has a deviation of exactly 0."""
-    summary = (
-        vectors.selectExpr("posexplode_outer(features) AS (slot, value)")
-        .groupBy("slot")
-        .agg(F.avg("value"), F.expr("IF(min(value) < max(value), stddev_samp(value), 0D)"))
-    )
-    moments = Moments([0.0] * width, [0.0] * width)
-    for slot, mean, deviation in summary.where("slot IS NOT NULL").collect():
-        moments.means[slot], moments.deviations[slot] = mean, deviation
-    return moments
+    summary = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector("features"))
+    # Grouping by a constant gives no row for an empty table, which cannot be summarised.
+    for _, slots in vectors.groupBy(F.lit(True)).agg(summary).collect() if width else []:
+        varies = slots.min.toArray() < slots.max.toArray()
+        return Moments(slots.mean.tolist(), (slots.std.toArray() * varies).tolist())
+    return Moments([0.0] * width, [0.0] * width)
 
 
 def _describe_labels(dictionary: DataFrame) -> list[Feature]:

@@ -39,10 +39,15 @@ def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_curve(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point for every distinct score of each group, and the origin, whose threshold is null."""
+    return curve_of_levels(score_levels(rows, by), by)
+
+
+def curve_of_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_curve`` for score levels that are at hand."""
     point = "struct(score AS threshold, cum_positives AS true_pos, cum_negatives AS false_pos)"
     origin = "struct(double(NULL) AS threshold, 0L AS true_pos, 0L AS false_pos)"
     is_highest = "cum_positives + cum_negatives = positives + negatives"
-    points = score_levels(rows, by).selectExpr(
+    points = levels.selectExpr(
         "*", f"inline(IF({is_highest}, array({origin}, {point}), array({point})))"
     )
     return points.select(

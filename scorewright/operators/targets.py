@@ -11,6 +11,8 @@ from pyspark.sql.types import NumericType
 from scorewright.functions import sql
 from scorewright.operators.columns import require_columns, stack
 
+TARGET_KINDS = ("positives", "negatives", "unlabelled", "invalid")
+
 
 def labelled(rows: DataFrame, target: str) -> DataFrame:
     """The rows whose target is 0 or 1, with the target as an integer."""
@@ -23,21 +25,29 @@ def with_invalid_target(rows: DataFrame, target: str) -> DataFrame:
     return rows.where(_is_invalid(rows, target))
 
 
+def target_kind(rows: DataFrame, target: str) -> Column:
+    """The one of ``TARGET_KINDS`` that a row counts as."""
+    value = _as_number(rows, target)
+    kinds = F.when(value == 1, "positives").when(value == 0, "negatives")
+    return kinds.when(F.isnull(sql.quoted(target)), "unlabelled").otherwise("invalid")
+
+
 def audit_targets(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Per table: its rows by kind of target, the target rate, and whether both classes occur."""
 
     def count(rows: DataFrame) -> DataFrame:
-        value = _as_number(rows, target)
-        return rows.agg(
-            F.count("*").alias("total"),
-            F.count_if(value == 1).alias("positives"),
-            F.count_if(value == 0).alias("negatives"),
-            F.count_if(F.isnull(sql.quoted(target))).alias("unlabelled"),
-            F.count_if(_is_invalid(rows, target)).alias("invalid"),
-        )
-
-    return stack({name: count(rows) for name, rows in tables.items()}).selectExpr(
-        "*",
+        kind = target_kind(rows, target)
+        return rows.agg(*[F.count_if(kind == name).alias(name) for name in TARGET_KINDS])
+
+    return audit_of(stack({name: count(rows) for name, rows in tables.items()}))
+
+
+def audit_of(counts: DataFrame) -> DataFrame:
+    """``audit_targets`` for rows of a ``dataset`` and its count of each kind of target."""
+    return counts.selectExpr(
+        "dataset",
+        f"{' + '.join(TARGET_KINDS)} AS total",
+        *TARGET_KINDS,
         "try_divide(positives, positives + negatives) AS target_rate",
         "positives > 0 AND negatives > 0 AS is_usable",
     )

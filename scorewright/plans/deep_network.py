@@ -18,6 +18,7 @@ from scorewright.models.deep import DeepSettings, train_network
 from scorewright.operators import selection
 from scorewright.operators.columns import require_columns, stack
 from scorewright.operators.preparation import Feature, Preparation
+from scorewright.plans.runs import Run
 from scorewright.plans.training import describe_roles
 from scorewright.plans.validation import validate_models
 from scorewright.sources.prepared import PreparedFiles, count_lines, open_datasets
@@ -54,7 +55,7 @@ def build_deep_network(
     """Train on ``paths["train"]``, validate on all five datasets and save the network.
 
     Returns the metrics of each dataset. KS is signed and taken over quantile deciles. As in an
-    automatic build, ``output`` is complete exactly when its ``bundle`` can be loaded.
+    automatic build, bundle and reports replace the earlier ones together, in one last step.
     """
     reused = {"oot2": "oot1"} if oot2_reuses_oot1 else {}
     needed = [name for name in DATASETS if name not in reused]
@@ -64,7 +65,9 @@ def build_deep_network(
     for name, files in datasets.items():
         require_columns(files.header, [roles.target], f"dataset {name!r}")
 
-    bundle, curve = _train(datasets["train"], settings)
+    run, width = Run(spark, output), len(datasets["train"].features)
+    with run.stage("fit", MODEL_TYPE, features=width):
+        bundle, curve = _train(datasets["train"], settings)
     keep = [
         F.lit(MODEL_TYPE).alias("model_type"),
         F.col("dataset"),
@@ -72,19 +75,16 @@ def build_deep_network(
         F.col(sql.quoted(roles.target)).alias("actual"),
     ]
     vectors = stack({name: files.vectors() for name, files in datasets.items()})
-    scored = runtime.materialize_columnar(_score(bundle.model(MODEL_TYPE), vectors, keep))
-
-    Bundle.withdraw(spark, f"{output}/bundle")
-    reports = f"{output}/reports"
-    options = {"signed": True, "keep_other_models": False, "reused": reused}
-    writes = [
-        partial(validate_models, scored, reports, **options),
-        partial(write_table, curve, f"{reports}/learning_curve"),
-        partial(write_table, count_lines(datasets), f"{reports}/line_counts"),
-    ]
-    metrics, *_ = runtime.concurrently(spark, writes)
-    write_table(selection.leaderboard(metrics, ["model_type"]), f"{reports}/leaderboard")
-    bundle.save(spark, f"{output}/bundle")
+    with run.stage("validate", MODEL_TYPE, features=width), runtime.Scratch(spark, "deep") as scratch:
+        scored = scratch.table(_score(bundle.model(MODEL_TYPE), vectors, keep))
+        writes = [
+            partial(validate_models, scored, run.reports, signed=True, reused=reused),
+            partial(write_table, curve, f"{run.reports}/learning_curve"),
+            partial(write_table, count_lines(datasets), f"{run.reports}/line_counts"),
+        ]
+        metrics, *_ = runtime.concurrently(spark, writes)
+        write_table(selection.leaderboard(metrics, ["model_type"]), f"{run.reports}/leaderboard")
+    run.publish(bundle)
     return metrics.drop("model_type")
 
 

@@ -19,7 +19,8 @@ from scorewright.plans.validation import evaluate
 
 def revalidate(bundle: Bundle, tables: Mapping[str, DataFrame], roles: Roles) -> DataFrame:
     """The headline metrics of every model in the bundle on each of the newer labelled tables."""
-    return evaluate(score_labelled_tables(bundle, tables, roles), ["model_type", "dataset"])
+    scored = runtime.materialize_columnar(score_labelled_tables(bundle, tables, roles))
+    return evaluate(scored, ["model_type", "dataset"])
 
 
 def input_drift(bundle: Bundle, dev: DataFrame, later: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,11 +14,11 @@ from scorewright.config import Roles
 from scorewright.functions import sql
 from scorewright.models.bundle import Bundle
 from scorewright.operators.columns import require_columns, stack
-from scorewright.operators.deciles import score_deciles
+from scorewright.operators.ranking import rank_rows
 from scorewright.operators.splitting import with_key
 from scorewright.operators.targets import labelled
-from scorewright.sources.keyed_table import KeyedTable
-from scorewright.sources.tables import Table, read_table, write_table
+from scorewright.sources.keyed_table import KEY_BUCKETS, KeyedTable, hash_bucket
+from scorewright.sources.tables import Table, read_table, replace_folders, write_table
 
 
 def score_table(
@@ -31,8 +32,8 @@ def score_table(
     """Score a raw table with a bundle, or the one saved at a path, into one folder per model.
 
     Without ``model_types`` the champion scores, and its rows replace everything in ``output``.
-    Named models replace only their own folders. ``identifiers`` are copied to the result; by
-    default they are those of the build that the table has.
+    Named models replace only their own folders, also if the table is empty. ``identifiers`` are
+    copied to the result; by default they are those of the build that the table has.
     """
     bundle = Bundle.load(spark, bundle) if isinstance(bundle, str) else bundle
     rows = read_table(spark, table)
@@ -41,8 +42,10 @@ def score_table(
     identifiers = [name.lower() for name in identifiers]
     require_columns(rows.columns, identifiers, "the table")
     scored = bundle.score(rows, identifiers, model_types)
-    written = write_table(scored, output, ["model_type"], keep_other_folders=bool(model_types))
-    return written.where(F.col("model_type").isin(*(model_types or [bundle.champion])))
+    if not model_types:
+        return write_table(scored, output, ["model_type"])
+    written = replace_folders(scored, output, ["model_type"], zip(model_types), owners=1)
+    return written.where(F.col("model_type").isin(*model_types))
 
 
 def score_once(bundle: Bundle, rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +59,7 @@ def score_once(bundle: Bundle, rows: DataFrame, key: str, keep: Sequence[str] =
 def score_labelled_tables(
     bundle: Bundle, tables: Mapping[str, DataFrame], roles: Roles, name_column: str = "dataset"
 ) -> DataFrame:
-    """The labelled rows of all tables scored by all models, stored and ready to be evaluated."""
+    """The labelled rows of all tables scored by all models. Store them to evaluate them."""
     tables, roles = with_key(tables, roles)
     for name, rows in tables.items():
         for model in bundle.models.values():
@@ -65,18 +68,23 @@ def score_labelled_tables(
     inputs = {n: labelled(rows, roles.target).selectExpr(*columns) for n, rows in tables.items()}
     renamed = {"__table": name_column, roles.key: "row_id", roles.target: "actual"}
     keep = [F.col(sql.quoted(old)).alias(new) for old, new in renamed.items()]
-    scored = bundle.score(stack(inputs, "__table"), keep, list(bundle.models))
-    return runtime.materialize_columnar(scored)
+    return bundle.score(stack(inputs, "__table"), keep, list(bundle.models))
 
 
 def write_top_decile(
     bundle: Bundle, rows: DataFrame, key: str, keep: Sequence[str], output: str
 ) -> DataFrame:
-    """Write the highest-scoring tenth of the distinct rows, with their ``score_rank``."""
-    scored = runtime.materialize(score_once(bundle, rows, key, keep))
-    top = score_deciles(scored, by=[], key=key).where("decile = 1")
-    listed = top.select(F.col("rank").alias("score_rank"), *sql.columns([key, *keep]), "score")
-    return write_table(listed, output)
+    """Write the highest-scoring tenth of the distinct rows, with their ``score_rank``.
+
+    Only the rows above a quantile that is known to lie just below the tenth are sorted.
+    """
+    with runtime.Scratch(rows.sparkSession, "top-decile") as scratch:
+        scored = scratch.table(score_once(bundle, rows, key, keep))
+        count, floor = scored.agg(F.count("*"), F.percentile_approx("score", 0.89)).collect()[0]
+        ranked = rank_rows(scored.where(F.col("score") >= floor), [], "score", [key])
+        top = ranked.where(F.col("rank") <= math.ceil(count / 10))
+        listed = top.select(F.col("rank").alias("score_rank"), *sql.columns([key, *keep]), "score")
+        return write_table(listed, output)
 
 
 @dataclass(frozen=True)
@@ -85,6 +93,7 @@ class AccountScores:
 
     The row with the latest ``time`` wins; ties go to the ``origin`` that is later in ``origins``,
     then to the larger key. So neither the order of deliveries nor a repeated one changes anything.
+    The accounts are kept in ``buckets``, each of which is compacted on its own.
     """
 
     spark: SparkSession
@@ -93,6 +102,7 @@ class AccountScores:
     key: str
     time: str
     origins: Sequence[str]
+    buckets: int = KEY_BUCKETS
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the accounts of scored rows. Rows without an account are ignored."""
@@ -105,7 +115,8 @@ class AccountScores:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, self._newest)
+        bucket = hash_bucket(self.account, self.buckets)
+        return KeyedTable(self.spark, self.path, self._newest, bucket=bucket)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         precedence = F.expr(f"array_position({sql.strings(self.origins)}, origin)")

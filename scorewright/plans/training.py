@@ -12,22 +12,31 @@ from pyspark.sql import functions as F
 from scorewright import runtime
 from scorewright.config import SEED, Roles
 from scorewright.functions import sql
-from scorewright.models.bundle import Bundle, Model, load_classifier, save_classifier
+from scorewright.models import spark_models
+from scorewright.models.bundle import Bundle, Model
 from scorewright.models.examples import Examples, cached_examples
-from scorewright.models.training import Classifier, train
+from scorewright.models.training import fit, train
 from scorewright.operators.preparation import Feature, Preparation, slot_moments
 from scorewright.operators.targets import labelled
 from scorewright.plans.preparation import fit_preparation
 from scorewright.sources.prepared import PreparedFiles
 
+# A logistic model is the same in any order of the rows, and the deep network lays them out itself.
+_INDIFFERENT_TO_LAYOUT = ("logistic", "deepNetwork")
+
 
 def examples_of(
-    rows: DataFrame, preparation: Preparation, target: str
+    rows: DataFrame, preparation: Preparation, target: str, deal: bool = True
 ) -> AbstractContextManager[Examples]:
     """The labelled rows of a raw table as training examples, cached for a block."""
     rows = labelled(rows, target)
-    vectors = preparation.vectors(rows, [F.col(sql.quoted(target)).alias("label")])
-    return cached_examples(vectors, rows.count(), preparation.features)
+    vectors = labelled_vectors(rows, preparation, target)
+    return cached_examples(vectors, rows.count(), preparation.features, deal)
+
+
+def labelled_vectors(rows: DataFrame, preparation: Preparation, target: str) -> DataFrame:
+    """The ``label`` and the ``features`` of rows that are known to be labelled."""
+    return preparation.vectors(rows, [F.col(sql.quoted(target)).alias("label")])
 
 
 def examples_in(files: PreparedFiles) -> AbstractContextManager[Examples]:
@@ -36,23 +45,20 @@ def examples_in(files: PreparedFiles) -> AbstractContextManager[Examples]:
     return cached_examples(parsed, parsed.count(), [Feature(name) for name in files.features])
 
 
-def train_all(
-    model_types: Sequence[str], examples: Examples, seed: int = SEED
-) -> dict[str, Classifier]:
-    """Train several models side by side on the same examples."""
-    tasks = [partial(train, model_type, examples, seed) for model_type in model_types]
-    return dict(zip(model_types, runtime.concurrently(examples.rows.sparkSession, tasks)))
-
-
 def train_model(
     rows: DataFrame, roles: Roles, model_type: str, output: str, seed: int = SEED
 ) -> Bundle:
-    """Prepare all labelled rows, train one model on them and save it as a bundle."""
+    """Prepare all labelled rows, train one model on them and save it as a bundle.
+
+    Its folder ``spark_models`` holds the model in Spark ML's own format as well.
+    """
     preparation = fit_preparation(rows, roles)
-    with examples_of(rows, preparation, roles.target) as examples:
+    deal = model_type not in _INDIFFERENT_TO_LAYOUT
+    with examples_of(rows, preparation, roles.target, deal) as examples:
         moments = slot_moments(examples.rows, len(examples.features))
         preparation = preparation.scaled_by(moments.deviations)
-        classifier = train(model_type, examples.narrowed_and_scaled(preparation.features), seed)
+        scaled = examples.narrowed_and_scaled(preparation.features)
+        classifier = train(model_type, scaled, seed, f"{output}/spark_models")
     bundle = Bundle({model_type: Model(preparation, classifier)}, model_type, describe_roles(roles))
     bundle.save(rows.sparkSession, output)
     return bundle
@@ -68,17 +74,19 @@ def verify_saved_models(
 ) -> DataFrame:
     """Train and save each model, then score ``holdout`` with it as trained and as reloaded."""
     spark = training.fields.sparkSession
+
+    def save_and_reload(examples: Examples, model_type: str) -> dict:
+        model = fit(model_type, examples)
+        spark_models.save(spark, model, output, model_type)
+        return {"before": model, "after": spark_models.load(output, model_type)}
+
     with examples_in(training) as examples:
-        trained = train_all(model_types, examples)
-    comparisons = []
-    for model_type, classifier in trained.items():
-        save_classifier(spark, classifier, output, model_type)
-        comparisons.append(
-            F.struct(
-                F.lit(model_type).alias("model_type"),
-                classifier.score().alias("score_before"),
-                load_classifier(spark, output, model_type).score().alias("score_after"),
-            )
-        )
-    vectors = holdout.vectors(training.features)
-    return vectors.select(*sql.columns(holdout.roles.key_columns), F.inline(F.array(*comparisons)))
+        tasks = [partial(save_and_reload, examples, model_type) for model_type in model_types]
+        versions = runtime.concurrently(spark, tasks)
+    rows = holdout.vectors(training.features)
+    for model_type, models in zip(model_types, versions):
+        for moment, model in models.items():
+            rows = spark_models.with_score(model, rows, f"__{model_type}_{moment}")
+    entries = ", ".join(f"'{name}', __{name}_before, __{name}_after" for name in model_types)
+    scores = f"stack({len(model_types)}, {entries}) AS (model_type, score_before, score_after)"
+    return rows.selectExpr(*sql.columns(holdout.roles.key_columns), scores)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright import runtime
 from scorewright.operators import confusion, deciles, roc
 from scorewright.operators.scored import count_left_out, with_valid_score
-from scorewright.sources.tables import write_table
+from scorewright.sources.tables import replace_folders
 
 
 def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -25,50 +25,42 @@ def validate_models(
     output: str,
     model: Sequence[str] = ("model_type",),
     signed: bool = False,
-    keep_other_models: bool = True,
     reused: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the reports of every model on every dataset, and return the metrics as written.
 
     The reports are ``ks_tables``, ``roc_points``, ``confusion``, ``left_out`` and, written last,
-    ``metrics``. Each is partitioned by the columns ``model``, so that a rerun for some models
-    replaces only theirs unless ``keep_other_models`` is off. ``signed`` chooses quantile deciles
-    and an unrounded, signed KS. ``reused`` maps a dataset that was not scored to the one whose
-    reports it shares.
-    """
-    by, usable = [*model, "dataset"], with_valid_score(scored)
-
-    def write(name: str, report: DataFrame, folders: Sequence[str] = model) -> DataFrame:
-        report = _with_reused_datasets(report, reused or {})
-        return write_table(report, f"{output}/{name}", folders, keep_other_models)
-
-    def write_ks_tables() -> DataFrame:
-        summary = runtime.materialize(deciles.decile_summary(usable, by, signed))
-        write("ks_tables", spread_over_tasks(deciles.ks_table(summary, by), by), by)
-        return summary
-
-    def write_roc_points() -> None:
-        write("roc_points", roc.roc_curve(usable, by))
-
-    outcomes = confusion.with_precision_and_recall(confusion.confusion_counts(usable, by))
-    reports = [
-        write_ks_tables,
-        write_roc_points,
-        partial(write, "confusion", outcomes),
-        partial(write, "left_out", count_left_out(scored, by)),
-    ]
-    summary, *_ = runtime.concurrently(scored.sparkSession, reports)
-    return write("metrics", deciles.headline_metrics(summary, by, rounded=not signed))
-
-
-def read_ks_tables(spark: SparkSession, output: str) -> DataFrame:
-    """The KS tables of the groups in ``metrics``.
+    ``metrics``. Each is partitioned by the columns ``model``. A rerun replaces all reports of every
+    model in ``scored``, even if none of its rows can be evaluated, and keeps those of other models.
 
-    A rerun replaces KS tables folder by folder. If it no longer covers one of a model's datasets,
-    that folder stays behind, and is left out here.
+    ``signed`` chooses quantile deciles and an unrounded, signed KS. ``reused`` maps a dataset that
+    was not scored to the one whose reports it shares. The scores are sorted once for all reports.
     """
-    tables, metrics = (spark.read.parquet(f"{output}/{name}") for name in ("ks_tables", "metrics"))
-    return tables.join(metrics, tables.drop(*deciles.KS_COLUMNS).columns, "left_semi")
+    spark, by, usable = scored.sparkSession, [*model, "dataset"], with_valid_score(scored)
+    with runtime.Scratch(spark, "validation") as scratch:
+        levels = roc.score_levels(usable, by, F.expr("count_if(prediction = actual) AS correct"))
+        tables = [partial(scratch.table, rows) for rows in (levels, count_left_out(scored, by))]
+        levels, left_out = runtime.concurrently(spark, tables)
+        groups = left_out.select(*[F.col(name).cast("string") for name in by]).collect()
+
+        def write(name: str, report: DataFrame, folders: Sequence[str] = model) -> DataFrame:
+            report = _with_reused_datasets(report, reused or {})
+            return replace_folders(report, f"{output}/{name}", folders, groups, len(model))
+
+        def write_ks_tables() -> DataFrame:
+            summary = scratch.table(deciles.summary_from_levels(levels, usable, by, signed, scratch))
+            write("ks_tables", spread_over_tasks(deciles.ks_table(summary, by), by), by)
+            return summary
+
+        outcomes = confusion.with_precision_and_recall(confusion.confusion_counts(usable, by))
+        reports = [
+            write_ks_tables,
+            partial(write, "roc_points", roc.curve_of_levels(levels, by)),
+            partial(write, "confusion", outcomes),
+            partial(write, "left_out", left_out),
+        ]
+        summary, *_ = runtime.concurrently(spark, reports)
+        return write("metrics", deciles.headline_metrics(summary, by, rounded=not signed))
 
 
 def spread_over_tasks(report: DataFrame, folders: Sequence[str]) -> DataFrame:

@@ -213,7 +213,7 @@ FROM banded GROUP BY {_GROUP}, band
 SCORE_STABILITY_INDEX = f"""
 WITH bands AS ({TRAIN_CUTOFF_STABILITY}),
 shares AS (
-    SELECT {_GROUP}, band, size, (coalesce(total, 0) + 0.5) / (size + 5) AS share
+    SELECT {_GROUP}, band, size, total, coalesce(total, 0.5) / size AS share
     FROM (
         SELECT {_GROUP}, sum(total)::BIGINT AS size, unnest(range(1, 11)) AS band
         FROM bands GROUP BY {_GROUP}
@@ -223,5 +223,6 @@ SELECT build_id, model_type, later.dataset, later.size AS total,
     sum((later.share - train.share) * ln(later.share / train.share)) AS psi
 FROM shares AS later JOIN shares AS train USING (build_id, model_type, band)
 WHERE train.dataset = 'train' AND later.dataset != 'train'
+    AND coalesce(later.total, train.total) IS NOT NULL
 GROUP BY ALL
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewright.operators.columns import stack
+from scorewright.plans import uploads
 from scorewright.queries.tables import ROLES, UPLOAD_SCHEMA, load
 from scorewright.runtime import concurrently, scratch_folder
 from scorewright.sources import delimited, line_archive, prepared
@@ -30,6 +31,13 @@ def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(typed, scratch_folder(spark, "uploads"), ["dataset"])
 
 
+def merge_upload_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploads of all datasets by column name, and report what each file contributed."""
+    folder, output = scratch_folder(spark, "upload-folder"), scratch_folder(spark, "merged")
+    line_archive.restore_together(load(spark, data_dir, "upload_lines"), folder)
+    return uploads.merge_folder(spark, folder, output, ",", line_archive.archived_name)
+
+
 def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each dataset's uploads, and whether they agree with those of dev."""
     datasets = line_archive.fields_by_dataset(load(spark, data_dir, "upload_lines"))

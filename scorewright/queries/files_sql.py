@@ -37,6 +37,31 @@ SELECT inferred.*, dev.dataset IS NOT NULL AS matches_dev
 FROM inferred LEFT JOIN (FROM inferred WHERE dataset = 'dev') AS dev USING (column_name, data_type)
 """
 
+_AS_ITS_TYPE = " ".join(
+    f"WHEN '{kind}' THEN ({typed('text', kind)}{' + 0' * (kind == 'double')})::VARCHAR"
+    for kind in ("int", "bigint", "double", "boolean")
+)
+
+MERGE_UPLOAD_FOLDER = f"""
+WITH cells AS MATERIALIZED (
+    SELECT file_name, unnest(header) AS column_name, unnest(fields[:len(header)]) AS text
+    FROM {UPLOAD_FIELDS} WHERE NOT is_blank
+),
+types AS (
+    SELECT column_name, CASE WHEN count(text) = 0 THEN NULL {_FIRST_FITTING_TYPE} END AS kind
+    FROM cells GROUP BY column_name
+),
+headers AS (
+    SELECT file_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS ordinal
+    FROM (SELECT *, string_split(lower(line_text), ',') AS names FROM upload_lines WHERE line_no = 1)
+)
+SELECT file_name, column_name, ordinal, coalesce(kind, 'string') AS data_type,
+    count(cells.file_name) AS row_count, count(text) AS value_count,
+    count(DISTINCT CASE kind {_AS_ITS_TYPE} ELSE text END) AS distinct_count
+FROM headers LEFT JOIN cells USING (file_name, column_name) LEFT JOIN types USING (column_name)
+GROUP BY ALL
+"""
+
 AUDIT_UPLOAD_LINES = f"""
 SELECT file_name, line_no, dataset,
     CASE

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from scorewright.config import OUT_OF_TIME
 from scorewright.operators.columns import stack
-from scorewright.plans import deep_network, monitoring, scoring
+from scorewright.plans import deep_network, explanation, monitoring, scoring
 from scorewright.queries.files import restore
-from scorewright.queries.tables import ROLES, load, saved_bundle, subscribers
+from scorewright.queries.tables import ROLES, labelled, load, saved_bundle, subscribers
 from scorewright.runtime import scratch_folder
 from scorewright.sources.tables import write_table
 
@@ -36,6 +36,13 @@ def deep_network_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return deep_network.score_prepared_files(spark, model, files, ROLES.key, output)
 
 
+def explain_champion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three inputs that raise each feed score most, against a typical development row."""
+    bundle, feed = saved_bundle(spark, data_dir), load(spark, data_dir, "subscriber_feed")
+    dev, output = labelled(spark, data_dir, "dev"), scratch_folder(spark, "reasons")
+    return explanation.explain_scores(bundle.model(bundle.champion), feed, dev, ROLES.key, output)
+
+
 def top_decile_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tenth of the feed that is most likely to churn, ranked, as a list to act on."""
     bundle, feed = saved_bundle(spark, data_dir), load(spark, data_dir, "subscriber_feed")

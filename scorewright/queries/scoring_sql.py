@@ -3,6 +3,7 @@
 from scorewright.queries.tables_sql import (
     CHAMPION_FEED,
     LATEST_OUTCOMES,
+    MODEL_INPUTS,
     PREPARED_FIELDS,
     metrics,
     periods,
@@ -34,6 +35,41 @@ SELECT line_key AS row_id, score, prediction
 FROM lines JOIN {scores_of_vectors("lines")} USING (row_id)
 """
 
+_DISTINCT_FEED = f"(SELECT DISTINCT * FROM {periods('feed', labelled=False)})"
+
+EXPLAIN_CHAMPION_SCORES = f"""
+WITH levels AS (
+    SELECT model_type, slot, variable, value, count(*) AS size,
+        sum(count(*)) OVER (PARTITION BY slot ORDER BY value) AS so_far,
+        sum(count(*)) OVER (PARTITION BY slot) AS in_all
+    FROM {slot_values(periods("dev"), "is_champion")} GROUP BY model_type, slot, variable, value
+),
+typical AS (
+    SELECT model_type, slot, variable, if(
+        bool_or(categories IS NOT NULL),
+        first(value ORDER BY size DESC, value),
+        min(value) FILTER (2 * so_far >= in_all)
+    ) AS usual
+    FROM levels JOIN {MODEL_INPUTS} USING (model_type, slot, variable) GROUP BY ALL
+),
+changed AS MATERIALIZED (
+    SELECT model_type, variable AS dataset, row_id, x[:slot - 1] || [usual] || x[slot + 1:] AS x
+    FROM (
+        SELECT model_type, row_id, list(value ORDER BY slot) AS x
+        FROM {slot_values(_DISTINCT_FEED, "is_champion")} GROUP BY ALL
+    ) JOIN typical USING (model_type)
+),
+effects AS (
+    SELECT row_id, other.dataset AS variable, own.score, own.score - other.score AS effect
+    FROM {CHAMPION_FEED} AS own JOIN {scores_of_vectors("changed")} AS other USING (row_id)
+)
+SELECT row_id,
+    (row_number() OVER (PARTITION BY row_id ORDER BY round(effect, 9) DESC, variable))::INT
+        AS reason_rank,
+    variable, score, effect
+FROM effects WHERE round(effect, 9) > 0 QUALIFY reason_rank <= 3
+"""
+
 TOP_DECILE_LIST = f"""
 SELECT row_number() OVER (ORDER BY score DESC, row_id) AS score_rank, row_id, account_id, score
 FROM {CHAMPION_FEED} QUALIFY score_rank <= ceil(count(*) OVER () / 10)

@@ -6,18 +6,24 @@ the fields are then converted one by one, so that an unfit field never costs the
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
+from scorewright import runtime
 from scorewright.errors import InputError
 from scorewright.functions import parsing, sql
 from scorewright.operators.columns import require_columns
+from scorewright.operators.lookup import lookup
 from scorewright.sources import storage
-from scorewright.sources.tables import unique_lower_names
+from scorewright.sources.tables import small_table, unique_lower_names
+
+MAX_HEADERS = 1000
 
 
 def dialect(delimiter: str, quote: str = '"') -> dict[str, str]:
@@ -47,13 +53,96 @@ def read_header(spark: SparkSession, path: str, delimiter: str) -> list[str]:
     return unique_lower_names(names)
 
 
-def read_fields(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """One row of text fields per line that is not blank.
+def unescaped(text: Column) -> Column:
+    """``text`` with its percent escapes resolved, as in the paths that Spark reports."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
 
-    Empty fields and those that a short line lacks are null. Extra fields are ignored.
+@dataclass(frozen=True)
+class DelimitedFiles:
+    """Files that each name their columns in their own first line, in any order and case.
+
+    ``first_lines`` has the ``file`` and its ``header`` line, and ``layouts`` the names in each line.
     """
-    schema = text_schema(read_header(spark, path, delimiter))
-    return spark.read.schema(schema).options(**file_options(delimiter)).csv(path)
+
+    paths: Sequence[str]
+    delimiter: str
+    first_lines: DataFrame
+    layouts: dict[str, list[str]]
+    listing_bytes: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DelimitedFiles:
+        """Find the header of every file, in one pass on the cluster that parses nothing."""
+        try:
+            lines = spark.read.text(list(paths), recursiveFileLookup=True)
+        except AnalysisException as error:
+            raise InputError(f"cannot read {paths[0]}: {error.getCondition()}") from error
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+        filled = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).groupBy("file")
+        first_lines = runtime.materialize(filled.agg(F.expr("lower(min_by(value, place)) AS header")))
+
+        size = F.sum(F.octet_length("file") + 4 * F.octet_length("header"))
+        kinds = runtime.collect_settings(first_lines.groupBy("header").agg(size), "headers", MAX_HEADERS)
+        layouts = {line: _column_names(line, delimiter) for line, _ in sorted(kinds)}
+        return cls(paths, delimiter, first_lines, layouts, sum(size for _, size in kinds))
+
+    @property
+    def columns(self) -> list[str]:
+        """The names that occur in any header."""
+        return list(dict.fromkeys(name for names in self.layouts.values() for name in names))
+
+    def headers(self) -> DataFrame:
+        """The ``column_name`` and its ``ordinal`` for each file's ``path``."""
+        listed = self._per_file(self.layouts, "array<string>")
+        named = listed.select("file", F.posexplode("layout").alias("place", "column_name"))
+        path = unescaped(F.col("file")).alias("path")
+        return named.select(path, "column_name", F.expr("place + 1 AS ordinal"))
+
+    def fields(self, path_column: str | None = None) -> DataFrame:
+        """One row of text fields per line that is not blank, if asked with the path of its file.
+
+        Empty fields and those that a line or a file lacks are null. Extra fields are ignored.
+        """
+        if not self.layouts:
+            raise InputError(f"{self.paths[0]} has no header")
+        places = [f"field{place}" for place in range(max(map(len, self.layouts.values())))]
+        options = file_options(self.delimiter) | {"enforceSchema": "true"}
+        reader = self.first_lines.sparkSession.read.schema(text_schema(places)).options(**options)
+        rows = reader.csv(list(self.paths)).select("*", F.col("_metadata.file_path").alias("file"))
+        values = list(map(F.col, places))
+        if len(self.layouts) > 1:
+            positions = {
+                line: [names.index(name) if name in names else None for name in self.columns]
+                for line, names in self.layouts.items()
+            }
+            layouts = self._per_file(positions, "array<int>")
+            rows = rows.select("file", F.array(*places).alias("fields"))
+            rows = lookup(rows, layouts, ["file"], self.listing_bytes)
+            values = [F.expr(f"get(fields, layout[{place}])") for place in range(len(self.columns))]
+        named = [value.alias(name) for value, name in zip(values, self.columns)]
+        path = [unescaped(F.col("file")).alias(path_column)] if path_column else []
+        return rows.select(*named, *path)
+
+    def _per_file(self, by_header: dict[str, list], kind: str) -> DataFrame:
+        spark, schema = self.first_lines.sparkSession, f"header string, layout {kind}"
+        at_most_max_headers = F.broadcast(small_table(spark, by_header.items(), schema))
+        return self.first_lines.join(at_most_max_headers, "header").drop("header")
+
+
+def _column_names(header: str, delimiter: str) -> list[str]:
+    """A column without a name is called as Spark's reader calls it."""
+    # Python's parser takes only delimiters of one character.
+    separator = "\t" if delimiter == r"\t" else delimiter
+    names = next(csv.reader([header.replace(separator, "\x1f")], delimiter="\x1f"))
+    names = [name.replace("\x1f", separator) or f"_c{place}" for place, name in enumerate(names)]
+    return unique_lower_names(names)
+
+
+def read_fields(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """The text fields of the file, or the files, at ``path``, matched by the names in each header."""
+    return DelimitedFiles.open(spark, [path], delimiter).fields()
 
 
 def apply_schema(fields: DataFrame, schema: StructType) -> DataFrame:
@@ -86,10 +175,11 @@ def profile_types(
     )
 
 
-def infer_schema(fields: DataFrame) -> StructType:
+def infer_schema(
+    fields: DataFrame, tried: tuple[DataType, ...] = (*parsing.INFERRED_TYPES, TimestampNTZType())
+) -> StructType:
     """The schema that fits every line. Timestamps are recognised so as not to become features."""
-    profile = profile_types(fields, (*parsing.INFERRED_TYPES, TimestampNTZType()))
-    types = dict(profile.select("column_name", "data_type").collect())
+    types = dict(profile_types(fields, tried).select("column_name", "data_type").collect())
     return StructType.fromDDL(", ".join(f"{sql.quoted(c)} {types[c]}" for c in fields.columns))
 
 

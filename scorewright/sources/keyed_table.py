@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,68 +10,135 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewright.errors import InputError
+from scorewright.functions import sql
 from scorewright.sources import storage
 from scorewright.sources.tables import write_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# The parts of each bucket as [part, rows], oldest first.
+Parts = dict[str, list[list[int]]]
+
+KEY_BUCKETS = 16
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
+
+def hash_bucket(key: str, buckets: int) -> str:
+    """SQL for one of ``buckets`` equal shares of the keys."""
+    return f"pmod(xxhash64({sql.quoted(key)}), {buckets:d})"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, for a single writer.
 
     An upsert writes only the changed keys, as a new part, and then records that part in a journal.
-    Until the record appears, readers see the previous table. ``merge`` reduces rows to one per key
-    and is applied across the parts on reading; it may use the column ``part``, which rises with
-    every upsert. Beyond ``max_parts``, an upsert folds all parts into one.
+    Until the record appears, readers see the previous table. ``merge`` reduces rows to one per key;
+    it may use the column ``part``, which rises with every upsert.
+
+    The SQL expression ``bucket`` gives each key a whole number. A bucket that reaches ``max_parts``
+    folds its recent parts into the next one, and takes in an older part only once they have grown
+    to half its size. So a row is rewritten a logarithmic number of times, and an upsert rewrites at
+    most an eighth of the buckets in full. Files are sorted by ``order``, so that filters on these
+    columns skip most of them.
     """
 
     spark: SparkSession
     path: str
     merge: Merge
-    max_parts: int = 32
+    max_parts: int = 8
+    bucket: str = "0"
+    order: Sequence[str] = ()
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``changes`` into the table. A stream's replay of its last batch is ignored."""
-        state = self._journal.latest() or {"parts": [], "batch_id": None}
+        state = self._state()
         if batch_id is not None and batch_id == state["batch_id"]:
             return
-        parts = state["parts"]
-        part = max(parts, default=0) + 1
+        part, folded = state["part"] + 1, self._due_for_folding(state["parts"])
         changes = changes.withColumn("part", F.lit(part))
-        if len(parts) >= self.max_parts:
-            changes, parts = self._read_parts(state).unionByName(changes), []
-        stored = write_table(self.merge(changes), self._folder(part))
-        self._journal.append(
-            {"parts": [*parts, part], "batch_id": batch_id, "schema": stored.schema.jsonValue()}
-        )
+        if folded:
+            changes = self._read_parts(folded, state).unionByName(changes)
+        merged = self.merge(changes)
+        placed = merged.withColumn("bucket", F.expr(f"bigint({self.bucket})"))
+        placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.order)
+        stored = write_table(placed, self._folder(part), ["bucket"], options=_SMALL_PAGES)
+
+        parts = {
+            bucket: [entry for entry in entries if entry not in folded.get(bucket, [])]
+            for bucket, entries in state["parts"].items()
+        }
+        for bucket, rows in stored.groupBy("bucket").count().collect():
+            parts.setdefault(str(bucket), []).append([part, rows])
+        news = {"part": part, "batch_id": batch_id, "schema": merged.schema.jsonValue()}
+        self._journal.append(state | news | {"parts": parts})
+
+    def ends_with(self, batch_id: int) -> bool:
+        """Whether the last finished upsert was that of this batch."""
+        return self._state()["batch_id"] == batch_id
 
     def read(self) -> DataFrame:
-        """The table as of the last finished upsert."""
-        state = self._journal.latest()
-        if state is None:
+        """The table as of the last finished upsert. Only buckets of several parts are regrouped."""
+        state = self._state()
+        if not state["part"]:
             raise InputError(f"nothing has been written to {self.path} yet")
-        rows = self._read_parts(state)
-        return self.merge(rows) if len(state["parts"]) > 1 else rows.drop("part")
+        changed = {bucket: parts for bucket, parts in state["parts"].items() if len(parts) > 1}
+        settled = {bucket: parts for bucket, parts in state["parts"].items() if len(parts) == 1}
+        rows = self._read_parts(settled, state).drop("part")
+        return rows.unionByName(self.merge(self._read_parts(changed, state))) if changed else rows
+
+    def unmerged(self, buckets: Iterable[int]) -> DataFrame | None:
+        """The stored rows of some buckets, perhaps several for a key; None if there are none."""
+        state = self._state()
+        parts = {name: state["parts"][name] for name in map(str, buckets) if name in state["parts"]}
+        return self._read_parts(parts, state).drop("part") if parts else None
 
     def superseded_folders(self) -> list[str]:
-        """Parts that were folded into a later one, and that a retention job may remove."""
-        state = self._journal.latest()
-        names = storage.list_names(self.spark, f"{self.path}/rows") if state else []
-        parts = sorted(int(name.removeprefix("part=")) for name in names)
-        return [self._folder(part) for part in parts if part < state["parts"][0]]
+        """Folders that were folded into a later part, and that a retention job may remove."""
+        state = self._state()
+        written = (
+            f"{self._folder(part)}/{name}"
+            for part in range(1, state["part"])
+            for name in storage.list_names(self.spark, self._folder(part))
+            if name.startswith("bucket=")
+        )
+        in_use = set(self._folders(state["parts"]))
+        return [folder for folder in written if folder not in in_use]
 
     @property
     def _journal(self) -> storage.Journal:
         return storage.Journal(self.spark, f"{self.path}/journal")
 
+    def _state(self) -> dict:
+        fresh = {"bucket": self.bucket, "part": 0, "parts": {}, "batch_id": None}
+        state = self._journal.latest() or fresh
+        if state.get("bucket") != self.bucket:
+            raise InputError(f"{self.path} was written with other buckets: {state.get('bucket')}")
+        return state
+
+    def _due_for_folding(self, parts: Parts) -> Parts:
+        due, rewrites_left = {}, max(1, len(parts) // 8)
+        for bucket, entries in sorted(parts.items(), key=lambda item: -len(item[1])):
+            if len(entries) < self.max_parts:
+                break
+            first = len(entries) - 1
+            while first and entries[first - 1][1] <= 2 * sum(rows for _, rows in entries[first:]):
+                first -= 1
+            if first or rewrites_left:
+                due[bucket], rewrites_left = entries[first:], rewrites_left - (first == 0)
+        return due
+
     def _folder(self, part: int) -> str:
         return f"{self.path}/rows/part={part}"
 
-    def _read_parts(self, state: dict) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add("part", "integer")
+    def _folders(self, parts: Parts) -> list[str]:
+        return [f"{self._folder(part)}/bucket={name}" for name in parts for part, _ in parts[name]]
+
+    def _read_parts(self, parts: Parts, state: dict) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add("part", "integer").add("bucket", "long")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
-        return reader.parquet(*map(self._folder, state["parts"]))
+        return reader.parquet(*self._folders(parts)).drop("bucket")
 
 
 def newest_wins(keys: Sequence[str]) -> Merge:

@@ -19,7 +19,7 @@ from scorewright.errors import InputError
 from scorewright.functions import sql
 from scorewright.operators.columns import require_columns
 from scorewright.sources import storage
-from scorewright.sources.delimited import dialect
+from scorewright.sources.delimited import dialect, unescaped
 from scorewright.sources.tables import unique_lower_names
 
 MAX_DATASETS = 1000
@@ -30,8 +30,27 @@ def restore_files(lines: DataFrame, folder: str) -> dict[str, str]:
 
     A long file is cut into pieces that each start with its header, so no task writes it whole.
     """
-    spark = lines.sparkSession
-    pieces = lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {runtime.slice_rows(spark)}"))
+    _write_pieces(lines, folder, ["dataset", "file"])
+    return {
+        unquote(name.removeprefix("dataset=")): f"{folder}/{name}"
+        for name in storage.list_names(lines.sparkSession, folder)
+        if name.startswith("dataset=")
+    }
+
+
+def restore_together(lines: DataFrame, folder: str) -> None:
+    """Like ``restore_files``, but with the files of all datasets side by side."""
+    _write_pieces(lines, folder, ["file"])
+
+
+def archived_name(path: Column) -> Column:
+    """The ``file_name`` of which the restored file at ``path`` is a piece."""
+    return unescaped(F.regexp_extract(path, r"/file=([^/]*)\.\d+/[^/]*$", 1))
+
+
+def _write_pieces(lines: DataFrame, folder: str, levels: list[str]) -> None:
+    piece = F.expr(f"(line_no - 1) DIV {runtime.slice_rows(lines.sparkSession)}")
+    pieces = lines.withColumn("piece", piece)
     headers = lines.where("line_no = 1").join(
         pieces.select("file_name", "piece").distinct(), "file_name"
     )
@@ -39,17 +58,12 @@ def restore_files(lines: DataFrame, folder: str) -> dict[str, str]:
         pieces.where("line_no > 1")
         .unionByName(headers)
         .withColumn("file", F.concat_ws(".", "file_name", "piece"))
-        .repartition("dataset", "file")
-        .sortWithinPartitions("dataset", "file", "line_no")
-        .select("dataset", "file", "line_text")
-        .write.partitionBy("dataset", "file")
+        .repartition(*levels)
+        .sortWithinPartitions(*levels, "line_no")
+        .select(*levels, "line_text")
+        .write.partitionBy(*levels)
         .text(folder)
     )
-    return {
-        unquote(name.removeprefix("dataset=")): f"{folder}/{name}"
-        for name in storage.list_names(spark, folder)
-        if name.startswith("dataset=")
-    }
 
 
 def read_headers(lines: DataFrame, delimiter: str) -> dict[str, list[str]]:

@@ -41,6 +41,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def partition_folder(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name of the folder in which Spark puts the rows with that value of a partition column."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(column, value)
+
+
 def require_replaceable(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> None:
     """Refuse an output path that holds anything but an earlier table, finished or not.
 
@@ -97,6 +103,10 @@ class Journal:
         count = self._count()
         return read_json(self.spark, self._path(count)) if count else None
 
+    def records(self) -> list[dict]:
+        """All records, oldest first."""
+        return [read_json(self.spark, self._path(number + 1)) for number in range(self._count())]
+
     def append(self, record: dict) -> None:
         """Publish ``record`` as the newest one."""
         path = self._path(self._count() + 1)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -45,7 +46,11 @@ def unique_lower_names(names: Iterable[str]) -> list[str]:
 
 
 def write_table(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), keep_other_folders: bool = False
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str] = (),
+    keep_other_folders: bool = False,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier table and return the table as stored.
 
@@ -54,12 +59,42 @@ def write_table(
     """
     storage.require_replaceable(rows.sparkSession, path, folders)
     mode = "dynamic" if keep_other_folders else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=mode, **(options or {}))
     writer.parquet(path, partitionBy=list(folders) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(sql.quoted, rows.columns)) if folders else stored
 
 
+def replace_folders(
+    rows: DataFrame, path: str, folders: Sequence[str], expected: Iterable[Sequence], owners: int
+) -> DataFrame:
+    """Replace some partitions of a table in full, even with no rows, and keep all others.
+
+    ``expected`` lists values of the partition columns ``folders``, as text. Whatever shares the
+    first ``owners`` values with one of them is replaced. An expected partition without rows gets an
+    empty file, so that the table can still be read.
+    """
+    spark = rows.sparkSession
+    storage.require_replaceable(spark, path, folders)
+    name = cache(partial(storage.partition_folder, spark))
+    leaves = {tuple(map(name, folders, values)) for values in expected}
+
+    def empty(folder: tuple[str, ...]) -> None:
+        nothing = rows.limit(0).drop(*folders[: len(folder)])
+        write_table(nothing, "/".join([path, *folder]), folders[len(folder) :])
+
+    def exists(folder: tuple[str, ...]) -> bool:
+        return bool(storage.list_names(spark, "/".join([path, *folder])))
+
+    for folder in filter(exists, {leaf[:owners] for leaf in leaves}):
+        empty(folder)
+    stored = write_table(rows, path, folders, keep_other_folders=True)
+    for leaf in leaves:
+        if not exists(leaf):
+            empty(leaf)
+    return stored
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of per-column or per-model results, sent as Arrow to spare Python workers."""
     struct, records = StructType.fromDDL(schema), list(rows)

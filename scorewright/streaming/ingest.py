@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -12,12 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorewright import runtime
-from scorewright.operators.columns import stack
+from scorewright.operators.columns import require_columns, stack
 from scorewright.sources import delimited
 from scorewright.sources.keyed_table import KeyedTable, add_up
-from scorewright.sources.tables import unique_lower_names, write_table
+from scorewright.sources.tables import write_table
 from scorewright.streaming.runner import StreamJob, file_stream
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_PATTERN_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 @dataclass(frozen=True)
 class UploadIngester(StreamJob):
@@ -28,16 +32,14 @@ class UploadIngester(StreamJob):
     date: str
     delimiter: str = ","
 
-    def start(
-        self, folders: Mapping[str, str], headers: Mapping[str, list[str]] | None = None
-    ) -> StreamingQuery:
-        """Watch one folder per dataset.
+    def start(self, folders: Mapping[str, str]) -> StreamingQuery:
+        """Watch one folder per dataset. Each file names its columns in its own first line.
 
-        A dataset's column order is taken from ``headers``, or else from a file in its folder.
+        The stream carries only the paths of new files, which a batch then reads in splits.
         """
-        watchers = [partial(self._watch, folders[n], (headers or {}).get(n)) for n in folders]
-        streams = dict(zip(folders, runtime.concurrently(self.spark, watchers)))
-        return self._run(stack(streams), self._append)
+        reader = file_stream(self.spark, _FILE_SCHEMA).option("recursiveFileLookup", True)
+        files = {name: reader.load(folder, "binaryFile") for name, folder in folders.items()}
+        return self._run(stack(files).select("dataset", "path"), self._append)
 
     def read(self) -> DataFrame:
         """The typed rows so far."""
@@ -48,14 +50,21 @@ class UploadIngester(StreamJob):
         """The numbers of all, labelled and positive rows for each dataset and date."""
         return self._table(add_up(["dataset", self.date]))
 
-    def _watch(self, folder: str, header: list[str] | None) -> DataFrame:
-        header = header or delimited.read_header(self.spark, folder, self.delimiter)
-        reader = file_stream(self.spark, delimited.text_schema(unique_lower_names(header)))
-        fields = reader.options(**delimited.file_options(self.delimiter)).csv(folder)
-        return delimited.apply_schema(fields, self.schema)
+    def _typed(self, paths: list[str]) -> DataFrame:
+        literal = [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        files = delimited.DelimitedFiles.open(self.spark, literal, self.delimiter)
+        if not files.layouts:
+            return self.spark.createDataFrame([], self.schema)
+        for names in files.layouts.values():
+            require_columns(names, [name.lower() for name in self.schema.names], "a header")
+        return delimited.apply_schema(files.fields(), self.schema)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        rows = write_table(batch, f"{self.output}/rows/batch={batch_id}")
+        uploads = dict(batch.groupBy("dataset").agg(F.collect_list("path")).collect())
+        if not uploads:
+            return
+        typed = runtime.concurrently(self.spark, [partial(self._typed, new) for new in uploads.values()])
+        rows = write_table(stack(dict(zip(uploads, typed))), f"{self.output}/rows/batch={batch_id}")
         counts = rows.groupBy("dataset", self.date).agg(
             F.count("*").alias("total"),
             F.count_if(F.col(self.target).isin(0, 1)).alias("labelled"),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewright.config import Roles
 from scorewright.functions import sql
 from scorewright.operators.targets import labelled
-from scorewright.sources.keyed_table import KeyedTable
+from scorewright.sources.keyed_table import KEY_BUCKETS, KeyedTable, hash_bucket
 from scorewright.streaming.runner import StreamJob
 
 
@@ -21,11 +21,13 @@ class TargetAttacher(StreamJob):
 
     Outcomes may precede their row or follow it by months, which no join watermark would cover.
     Both streams are therefore merged by key into the table itself, where an early outcome waits,
-    unseen by readers, until its row arrives.
+    unseen by readers, until its row arrives. The keys are kept in ``buckets``, each of which is
+    compacted on its own.
     """
 
     roles: Roles
     reported_at: str
+    buckets: int = KEY_BUCKETS
 
     def start(self, rows: DataFrame, reports: DataFrame) -> StreamingQuery:
         """Follow both streams. Rows that share a key are copies."""
@@ -45,7 +47,7 @@ class TargetAttacher(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """The ``row`` and the winning ``outcome`` of each key, either of which may be null."""
-        return self._table(self._merge)
+        return self._table(self._merge, hash_bucket(self.roles.key, self.buckets))
 
     def _merge(self, events: DataFrame) -> DataFrame:
         return events.groupBy(self.roles.key).agg(

@@ -37,8 +37,8 @@ class StreamJob:
 
     Started again, it resumes where it stopped. Spark then replays the unfinished batch, so every
     job writes in a way that can be repeated. With an ``interval`` such as ``"5 minutes"`` the job
-    runs on; without one it stops when it has caught up. Its result table is compacted every
-    ``max_parts`` batches.
+    runs on; without one it stops when it has caught up. A bucket of its tables is compacted when
+    it has ``max_parts`` parts.
     """
 
     spark: SparkSession
@@ -59,5 +59,5 @@ class StreamJob:
             .start()
         )
 
-    def _table(self, merge: Merge) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/table", merge, self.max_parts)
+    def _table(self, merge: Merge, bucket: str = "0", name: str = "table") -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/{name}", merge, self.max_parts, bucket)

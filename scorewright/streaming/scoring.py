@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,20 @@ from scorewright.sources.keyed_table import KeyedTable, add_up
 from scorewright.sources.tables import write_table
 from scorewright.streaming.runner import StreamJob
 
+_MINUTES_PER_DAY = 1440
+
+# The minutes that a batch touches are looked up as at most this many ranges.
+_MAX_RANGES = 64
+
 
 @dataclass(frozen=True)
 class FeedScorer(StreamJob):
     """Appends scored rows to ``scores``. A row that is delivered again is not written again.
 
     Dropping copies in Spark's state would need either a watermark, which loses late rows, or state
-    that grows for ever. But copies share their ``time``. The output is therefore partitioned by
-    week, and a batch is checked against the keys of just the weeks that it touches.
+    that grows for ever. But copies share their ``time``. The written keys are therefore kept in a
+    compacted index by day and minute, of which a batch reads only the days and minutes that it
+    touches. The scores themselves are never read again.
     """
 
     bundle: Bundle
@@ -48,28 +55,50 @@ class FeedScorer(StreamJob):
     def _scores(self) -> str:
         return f"{self.output}/scores"
 
+    @property
+    def _index(self) -> KeyedTable:
+        day = f"floor(minute / {_MINUTES_PER_DAY})"
+        keys = self._table(lambda rows: rows.drop("part"), day, "keys")
+        return replace(keys, order=["minute"])
+
     def _score_batch(self, batch: DataFrame, batch_id: int) -> None:
-        week = F.coalesce(F.trunc(F.to_date(self.time), "week").cast("string"), F.lit("unknown"))
+        """The index is written last, so a batch that it knows is complete."""
+        if self._index.ends_with(batch_id):
+            return
+        time = f"CAST({sql.quoted(self.time)} AS TIMESTAMP_NTZ)"
+        minute = F.expr(f"coalesce(timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', {time}), 0)")
         scored = score_once(self.bundle, batch, self.key, [*self.keep, self.time])
-        with runtime.cached(scored.withColumns({"week": week, "batch": F.lit(batch_id)})) as rows:
-            self._write(self._not_yet_written(rows, batch_id), batch_id)
-
-    def _not_yet_written(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        touched = {f"week={week}" for (week,) in rows.select("week").distinct().collect()}
-        known = touched.intersection(storage.list_names(self.spark, self._scores))
-        if not known:
+        with (
+            runtime.cached(scored.withColumn("__minute", minute)) as rows,
+            runtime.cached(self._not_yet_written(rows)) as new,
+        ):
+            self._write(new.drop("__minute"), batch_id)
+            keys = new.select(sql.quoted(self.key), "__minute").toDF("key", "minute")
+            self._index.upsert(keys, batch_id)
+
+    def _not_yet_written(self, rows: DataFrame) -> DataFrame:
+        minutes = sorted(minute for (minute,) in rows.select("__minute").distinct().collect())
+        known = self._index.unmerged({minute // _MINUTES_PER_DAY for minute in minutes})
+        if known is None:
             return rows
-        reader = self.spark.read.schema(rows.schema).option("basePath", self._scores)
-        written = reader.parquet(*[f"{self._scores}/{week}" for week in known])
-        return rows.join(written.where(F.col("batch") < batch_id), self.key, "left_anti")
+        ranges = " OR ".join(f"minute >= {low} AND minute <= {high}" for low, high in _cover(minutes))
+        return rows.join(known.where(ranges).select("key").toDF(self.key), self.key, "left_anti")
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        """Each batch has folders of its own, so a replay overwrites what a failed attempt left."""
+        """Each batch has a folder of its own, so a replay overwrites what a failed attempt left."""
         if batch_id == 0:
-            columns = {"columns": rows.schema.toDDL()}
+            columns = {"columns": f"{rows.schema.toDDL()}, batch long, week string"}
             storage.write_json(self.spark, f"{self.output}/schema.json", columns)
-        few_files = rows.hint("rebalance", "week")
-        write_table(few_files, self._scores, ["week", "batch"], keep_other_folders=True)
+        week = F.coalesce(F.trunc(F.to_date(self.time), "week").cast("string"), F.lit("unknown"))
+        few_files = rows.withColumn("week", week).hint("rebalance", "week")
+        write_table(few_files, f"{self._scores}/batch={batch_id}", ["week"])
+
+
+def _cover(values: list[int]) -> list[tuple[int, int]]:
+    """A few ranges that hold all the rising ``values`` and leave out the widest gaps between them."""
+    gaps = sorted(pairwise(values), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = [values[0], *(end for gap in sorted(gaps) if gap[1] - gap[0] > 1 for end in gap), values[-1]]
+    return list(zip(ends[::2], ends[1::2]))
 
 
 @dataclass(frozen=True)

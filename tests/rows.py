@@ -6,6 +6,7 @@ import contextlib
 import io
 import math
 import random
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame
 
@@ -63,9 +64,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def pairwise_roc(labelled_scores) -> float | None:
-    """The ROC area of (label, score) pairs, by comparing every positive with every negative."""
+    """The ROC area of (label, score) pairs, by counting the negatives below each positive."""
     pairs = list(labelled_scores)
     positives = [score for label, score in pairs if label == 1]
-    negatives = [score for label, score in pairs if label == 0]
-    wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    negatives = sorted(score for label, score in pairs if label == 0)
+    wins = sum(bisect_left(negatives, p) + bisect_right(negatives, p) for p in positives) / 2
     return wins / len(positives) / len(negatives) if positives and negatives else None

@@ -1,27 +1,35 @@
+import os
 import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from scorewright import (
     BuildConfig,
+    BuildResult,
     Bundle,
     ColumnRules,
     InputError,
     Roles,
     auto_build,
     auto_build_from_files,
+    read_stage_log,
     score_table,
 )
 from scorewright.config import DATASETS, MODEL_TYPES
-from scorewright.plans import build, requests
+from scorewright.operators import targets
+from scorewright.operators.missing import missing_profile
+from scorewright.plans import build, portable, refresh, requests
 from scorewright.queries import builds
 from scorewright.queries.preparation_sql import ATTACH_TARGET
-from scorewright.runtime import materialize_columnar
+from scorewright.queries.tables_sql import CHAMPION_FEED, LATEST_OUTCOMES, metrics
+from scorewright.runtime import BROADCAST_BYTES, materialize_columnar
 from scorewright.sources.tables import small_table
 from tests.comparing import connect
-from tests.rows import ROLES, customers, pairwise_roc, values
+from tests.rows import ROLES, customers, pairwise_roc, toy_bundle, values
 
 LOGISTIC = BuildConfig(ROLES, models=("logistic",))
 
@@ -66,25 +74,57 @@ def test_a_copied_bundle_reproduces_the_reported_metrics(spark, dev, tmp_path):
     assert pairwise_roc(rescored) == pytest.approx(champion.roc_oot2) and champion.roc_oot2 > 0.75
 
 
-def test_a_stopped_rerun_cannot_be_loaded_and_the_next_one_replaces_it(
-    spark, dev, folder, monkeypatch
-):
-    def fail(*_):
+def test_a_rerun_replaces_the_result_in_one_step_or_not_at_all(spark, dev, folder, monkeypatch):
+    def in_use():
+        result = BuildResult.open(spark, folder)
+        assert result.bundle.score(dev).count() == 1500
+        return list(result.bundle.models), values(result.leaderboard, "model_type")
+
+    def logged():
+        return values(read_stage_log(spark, folder), "stage", "subject", "failure")
+
+    def look_around_and_fail(*_):
+        assert in_use() == earlier
+        assert logged() == [("load", "dev", None), ("prepare", "dev", None), ("select", "train", None)]
         raise OSError("made-up outage")
 
-    auto_build(spark, replace(LOGISTIC, models=("decisionTree",)), folder, dev)
+    auto_build(spark, replace(LOGISTIC, models=("decisionTree",), max_candidates=3), folder, dev, dev)
+    earlier = in_use()
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(build, "train_all", fail)
+        patch.setattr(build, "train", look_around_and_fail)
         auto_build(spark, LOGISTIC, folder, dev)
-    with pytest.raises(InputError, match="unfinished"):
-        Bundle.load(spark, f"{folder}/bundle")
+    assert logged()[0] == ("fit", "logistic", "OSError: made-up outage")
+    with pytest.raises(InputError, match="table oot1 lacks the columns calls"):
+        auto_build(spark, LOGISTIC, folder, dev, dev.drop("calls"))
+    assert in_use() == earlier == (["decisionTree"], [("decisionTree",)])
 
     result = auto_build(spark, LOGISTIC, folder, dev)
     (row,) = result.leaderboard.collect()
-    assert list(result.bundle.models) == ["logistic"] and row.ks_oot1 == row.ks_oot2
+    assert in_use() == (["logistic"], [("logistic",)]) and row.ks_oot1 == row.ks_oot2
+    assert os.listdir(f"{result.folder}/spark_models") == ["logistic"]
     for report in ("ks_tables", "roc_points", "confusion", "metrics"):
         found = result.report(report).select("model_type", "dataset").distinct()
         assert values(found) == [("logistic", name) for name in sorted(DATASETS)]
+    for report in ("screened_variables", "invalid_targets/oot1"):
+        with pytest.raises(InputError, match="wrote no report"):
+            result.report(report)
+
+
+def test_a_build_scans_dev_five_times_and_counts_as_the_operators_do(spark, dev, folder):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    plain = dev.withColumnRenamed("bill.change", "change")
+    result = auto_build(spark, LOGISTIC, folder, plain.mapInArrow(count, plain.schema), plain)
+    assert seen.value <= 5 * 1500
+    audit = targets.audit_targets({"dev": plain, "oot1": plain}, "left")
+    profile = missing_profile(targets.labelled(plain, "left"), result.bundle.details["candidates"])
+    assert values(result.report("target_audit")) == values(audit)
+    assert values(result.report("missing_profile")) == values(profile)
 
 
 def test_a_variable_list_replaces_the_rules_and_a_long_one_is_screened(spark, dev, folder):
@@ -132,6 +172,7 @@ def test_each_request_is_built_or_rejected_on_its_own(spark, dev, tmp_path):
         (5, "bad_metric", "", "lift", True),
         (6, "no_model", "", "", False),
         (7, "too_sparse", "sparse", "", True),
+        (8, "gone_later", "note", "", True),
     ]
     schema = "build_id long, model_prefix string, include_vars string, selection_metric string"
     blank = ["include_prefix", "include_suffix", "exclude_vars", "exclude_prefix", "exclude_suffix"]
@@ -139,7 +180,7 @@ def test_each_request_is_built_or_rejected_on_its_own(spark, dev, tmp_path):
         {name: F.lit("") for name in [*blank, "baseline_dataset"]}
         | {name: F.lit(False) for name in requests.SWITCHES if name != "run_tree"}
     )
-    inputs = build.Inputs.open(spark, ROLES, dev)
+    inputs = build.Inputs.open(spark, ROLES, dev, dev.drop("note"))
     outcomes = requests.run_build_requests(table, inputs, LOGISTIC, str(tmp_path))
     built = outcomes.where("status = 'built'")
     assert values(built, "build_id", "features", "champion", "selection_metric") == [
@@ -148,11 +189,101 @@ def test_each_request_is_built_or_rejected_on_its_own(spark, dev, tmp_path):
     ]
     reasons = dict(values(outcomes.where("status = 'rejected'"), "build_id", "reason"))
     hints = {3: "model_prefix", 4: "no feature", 5: "lift", 6: "no model", 7: "too sparse"}
+    hints[8] = "table oot1 lacks the columns note"
     assert reasons.keys() == hints.keys() and all(hints[n] in reasons[n] for n in hints)
     assert Bundle.load(spark, f"{tmp_path}/builds/same.1/bundle").feature_names() == ["calls"]
     assert not (tmp_path / "escape").exists()
 
 
+def test_a_refresh_publishes_the_candidate_only_if_it_is_better(spark, dev, folder, monkeypatch):
+    def run(recent):
+        comparison = refresh.refresh_champion(toy_bundle(), {"a": dev, "b": dev}, recent, LOGISTIC, folder)
+        return values(comparison, "model_role", "pooled_rows", "total", "is_live")
+
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    recent = customers(spark, 400, seed=1)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(refresh, "auto_build", fail)
+        run(recent)
+    assert Bundle.load(spark, f"{folder}/live") == toy_bundle()
+    assert run(recent) == [("candidate", 2940, 392, True), ("incumbent", 2940, 392, False)]
+    assert Bundle.load(spark, f"{folder}/live").champion == "logistic"
+    assert Bundle.load(spark, f"{folder}/incumbent") == toy_bundle()
+    assert run(recent.limit(0)) == [("candidate", 2940, 0, False), ("incumbent", 2940, 0, True)]
+    assert Bundle.load(spark, f"{folder}/live") == toy_bundle()
+
+
+def test_a_copied_export_scores_raw_rows_with_spark_ml_alone(spark, dev, tmp_path, setting):
+    result = auto_build(spark, replace(LOGISTIC, models=("decisionTree",)), f"{tmp_path}/build", dev)
+    (tmp_path / "export/models/logistic").mkdir(parents=True)
+    portable.export_models(result, f"{tmp_path}/export")
+    copy = shutil.copytree(tmp_path / "export", tmp_path / "copy")
+    assert os.listdir(copy / "models") == ["decisionTree"]
+
+    gaps = {"plan": "IF(id % 3 = 0, 'unseen', plan)", "noise": "IF(id % 2 = 0, double('NaN'), NULL)"}
+    rows = dev.withColumns({name: F.expr(value) for name, value in gaps.items()})
+    prepared = PipelineModel.load(f"{copy}/preparation").transform(rows)
+    scored = PipelineModel.load(f"{copy}/models/decisionTree").transform(prepared)
+    exported = scored.select("id", vector_to_array("probability")[1], "prediction")
+    assert values(exported) == values(result.bundle.score(rows, ["id"]), "id", "score", "prediction")
+    with pytest.raises(InputError, match="will not replace"):
+        portable.export_models(result, str(tmp_path))
+    setting(BROADCAST_BYTES, 1000)
+    with pytest.raises(InputError, match="note has too many labels"):
+        portable.export_models(result, f"{tmp_path}/export")
+
+
+def test_exported_models_score_as_the_build_does(spark, data_dir):
+    scores = builds.export_portable_models(spark, data_dir).toArrow().to_pandas()
+    assert len(scores) == 5 * 1500 and ((scores.score - scores.exported_score).abs() < 1e-10).all()
+    for _, rows in scores.groupby("model_type"):
+        assert pairwise_roc(zip(rows.churned, rows.exported_score)) > 0.6
+
+
+def test_the_stage_log_accounts_for_rows_and_time(spark, data_dir):
+    log = {row[:2]: row for row in builds.build_stage_log(spark, data_dir).collect()}
+    used = "SELECT count(*) FROM subscriber_{} WHERE churned IN (0, 1)"
+    loads = {name: connect(data_dir).sql(used.format(name)).fetchall()[0][0] for name in ("dev", "oot1", "oot2")}
+    train = log["select", "train"].row_count
+    expected = {("load", name): (rows, 44) for name, rows in loads.items()}
+    expected |= {("prepare", "dev"): (loads["dev"], 41), ("select", "train"): (train, 30)}
+    for model in ("logistic", "randomForest"):
+        expected |= {("fit", model): (train, 30), ("validate", model): (sum(loads.values()), 30)}
+        order = [("select", "train"), ("fit", model), ("validate", model), ("publish", "bundle")]
+        assert sorted(order, key=lambda key: log[key].end_seconds) == order
+    assert {key: row[2:4] for key, row in log.items()} == expected | {("publish", "bundle"): (None, 30)}
+    assert abs(train - 0.4 * loads["dev"]) < 2.5 * loads["dev"] ** 0.5
+    assert all(0 <= row.start_seconds <= row.end_seconds for row in log.values())
+
+
+def test_the_refreshed_champion_is_judged_on_reported_outcomes(spark, data_dir):
+    new, old = builds.refresh_champion(spark, data_dir).orderBy("model_role").collect()
+    judged = f"""(
+        SELECT 1 AS one, row_id, score, prediction, churned AS actual
+        FROM {CHAMPION_FEED} JOIN {LATEST_OUTCOMES} USING (row_id)
+    )"""
+    stated = connect(data_dir).sql(f"SELECT total, positives, roc, ks FROM {metrics(judged, 'one')}")
+    assert old[3:7] == pytest.approx(stated.fetchall()[0]) and new[2:5] == old[2:5]
+    assert new.roc > 0.7 and new.is_live == (new.ks > old.ks) != old.is_live
+
+
+def test_the_champions_ks_table_has_ten_deciles(spark, data_root):
+    rows = builds.champion_ks_table(spark, f"{data_root}/sf0.001").collect()
+    assert [row.decile for row in rows] == list(range(1, 11))
+    assert rows[-1].dist_target == rows[-1].dist_non_target == 100
+
+
+def test_every_submitted_request_has_an_outcome(spark, data_root):
+    outcomes = builds.run_build_requests(spark, f"{data_root}/sf0.001").collect()
+    assert len({row.build_id for row in outcomes}) == 16
+    assert {(row.status, bool(row.champion), bool(row.reason)) for row in outcomes} == {
+        ("built", True, False),
+        ("rejected", False, True),
+    }
+
+
 @pytest.mark.parametrize(
     ("query", "least_roc"),
     [

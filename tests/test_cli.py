@@ -1,8 +1,8 @@
-from scorewright import Bundle
+from scorewright import BuildResult, Bundle
 from scorewright.cli import main
 from scorewright.config import DATASETS
 from scorewright.sources.delimited import write_delimited
-from tests.rows import customers, values
+from tests.rows import customers, toy_bundle, values
 
 ROLES = "--target LEFT --key id --identifiers owner"
 
@@ -25,10 +25,24 @@ def test_build_from_files_then_score_and_revalidate(spark, folder, capsys):
     run(f"score --bundle {bundle} --table {folder}/table --output {folder}/scores")
     assert spark.read.parquet(f"{folder}/scores").count() == 600
     run(f"revalidate --bundle {bundle} --tables {folder}/table {ROLES} --output {folder}/again")
-    reported = values(spark.read.parquet(f"{folder}/build/reports/leaderboard"), "roc_oot1")
+    reported = values(BuildResult.open(spark, f"{folder}/build").leaderboard, "roc_oot1")
     assert values(spark.read.parquet(f"{folder}/again"), "roc") == reported
 
 
+def test_merge_refresh_explain_and_export(spark, folder, capsys):
+    write_delimited(customers(spark, 300), f"{folder}/upload", ";")
+    toy_bundle().save(spark, f"{folder}/old")
+    table, roles = f"{folder}/table", f"{ROLES} file_name"
+    run(f"merge --files {folder}/upload --delimiter ; --output {table}")
+    run(f"refresh --bundle {folder}/old --dev {table} --recent {table} {roles} --output {folder}")
+    run(f"log --output {folder}/candidate")
+    assert "publish" in capsys.readouterr().out
+    run(f"export-models --build {folder}/candidate --output {folder}/export")
+    inputs = f"--table {table} --typical {table} --key ID"
+    run(f"explain --bundle {folder}/live {inputs} --output {folder}/reasons")
+    assert ("calls",) in values(spark.read.parquet(f"{folder}/reasons"), "variable")
+
+
 def test_export_feeds_the_deep_network(spark, folder):
     customers(spark, 300).write.parquet(f"{folder}/table")
     run(f"export --dev {folder}/table {ROLES} --output {folder}/files")

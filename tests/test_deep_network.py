@@ -1,8 +1,11 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from scorewright import Bundle, InputError, Roles
+from scorewright import BuildResult, Bundle, InputError, Roles
 from scorewright.models import deep, dense_math
+from scorewright.models.epoch_task import EpochTask
 from scorewright.plans import deep_network
 from scorewright.queries.training import deep_network_early_stopping
 from scorewright.sources.storage import Journal
@@ -60,11 +63,39 @@ def test_training_stops_after_three_epochs_without_a_new_low(losses, finished):
     assert deep.is_finished(curve, deep.DeepSettings()) == finished
 
 
-def test_averaging_over_partitions_learns_an_interaction(rows, monkeypatch):
-    monkeypatch.setattr(deep, "MIN_ROWS_PER_TASK", 500)
+def test_the_network_does_not_depend_on_how_the_work_is_divided(rows, setting):
+    def train(given, partition_bytes):
+        setting("spark.sql.files.minPartitionNum", 1)
+        setting("spark.sql.files.maxPartitionBytes", partition_bytes)
+        network, curve = deep.train_network(given, 2, replace(QUICK, shard_rows=500))
+        return np.array(curve), np.array(rows.select(network.score()).collect())
+
+    copies = rows.limit(1).selectExpr("*", "explode(sequence(1, 1000))").select(rows.columns)
+    one_task, many_tasks = train(rows.union(copies), 2**30), train(copies.union(rows).repartition(7), 4096)
+    assert one_task[0] == pytest.approx(many_tasks[0], abs=1e-9)
+    assert one_task[1] == pytest.approx(many_tasks[1], abs=1e-9)
+    assert one_task[0][0, 1:3].sum() == 3000
+
+
+def test_copies_spread_evenly_over_the_shards(rows):
+    copies = rows.limit(1).selectExpr("*", "explode(sequence(1, 1000))")
+    placed = deep._place(copies, 4, seed=1)
+    assert values(placed.groupBy("shard").count()) == [(shard, 250) for shard in range(4)]
+    assert placed.select("draw").distinct().count() == 1000
+
+
+def test_averaging_over_shards_learns_an_interaction_at_the_given_step(rows, monkeypatch):
+    def record_rate(*state, **settings):
+        rates.add(settings["rate"])
+        return EpochTask(*state, **settings)
+
+    rates = set()
+    monkeypatch.setattr(deep, "EpochTask", record_rate)
     monkeypatch.setattr(deep, "MAX_FETCHED_RESULTS", 2)
-    network, curve = deep.train_network(rows, 2, QUICK)
-    assert [point[:3] for point in curve] == [(epoch, 1600, 400) for epoch in (1, 2, 3, 4)]
+    network, curve = deep.train_network(rows, 2, replace(QUICK, shard_rows=500))
+    (held,) = {point.holdout_rows for point in curve}
+    assert [point[:2] for point in curve] == [(epoch, 2000 - held) for epoch in (1, 2, 3, 4)]
+    assert 400 <= held < 404 and rates == {QUICK.learning_rate}
     assert pairwise_roc(rows.select("label", network.score()).collect()) > 0.95
 
 
@@ -98,8 +129,8 @@ def test_build_from_prepared_files_then_score_in_another_column_order(spark, tmp
     metrics = {row.dataset: row for row in result.collect()}
     assert len(metrics) == 5 and metrics["oot2"][1:] == metrics["oot1"][1:]
     assert all(row.total == 600 and row.roc > 0.95 and row.ks > 70 for row in metrics.values())
-    assert values(spark.read.parquet(f"{output}/reports/line_counts"), "skipped") == [(1,)] * 4
-    assert len(spark.read.parquet(f"{output}/reports/leaderboard").first()) == 16
+    assert values(BuildResult.open(spark, output).report("line_counts"), "skipped") == [(1,)] * 4
+    assert len(BuildResult.open(spark, output).leaderboard.first()) == 16
 
     model, new = Bundle.load(spark, f"{output}/bundle").model("deepNetwork"), tmp_path / "new"
     new.write_text("b|id|a\n150|1|101\n150|2|99\n")

@@ -9,7 +9,6 @@ from scorewright import evaluate, runtime, validate_models
 from scorewright.functions import scores
 from scorewright.operators import comparison, confusion, deciles, roc
 from scorewright.operators.scored import count_left_out
-from scorewright.plans.validation import read_ks_tables
 from scorewright.sources.tables import small_table
 from tests.rows import pairwise_roc, values
 
@@ -162,6 +161,36 @@ def test_training_bands_and_their_stability_index(spark, any_scale):
     assert index["oot1"].psi == 0 and index["oot2"].psi > 0.25
 
 
+def test_equal_shares_are_stable_whatever_the_sizes(spark):
+    rows = scored(spark, model=[(0, 0.3)] * 5000).union(scored(spark, "oot1", model=[(0, 0.3)] * 50))
+    assert comparison.stability_index(comparison.training_bands(rows, []), []).first().psi == 0
+
+
+@pytest.mark.parametrize("signed", [False, True])
+def test_deciles_from_score_levels_equal_those_from_ranking_every_row(spark, any_scale, signed):
+    models = {f"m{levels}": random_pairs(97, levels) for levels in (1, 7, 500)}
+    rows = scored(spark, tiny=[(1, 0.5)], **models).union(scored(spark, None, m7=models["m7"]))
+    levels = roc.score_levels(rows, BY, F.expr("count_if(prediction = actual) AS correct"))
+    with runtime.Scratch(spark, "levels") as scratch:
+        found = deciles.summary_from_levels(scratch.table(levels), rows, BY, signed, scratch)
+        expected = deciles.decile_summary(rows, BY, signed)
+        assert values(found.drop("score_sum")) == values(expected.drop("score_sum"))
+
+
+def test_a_broken_model_keeps_none_of_its_earlier_reports(spark, folder):
+    def models_in(report):
+        return {row.model_type for row in spark.read.parquet(f"{folder}/{report}").collect()}
+
+    perfect, broken = [(0, 0.1), (1, 0.9)], [(0, math.nan), (1, math.nan)]
+    validate_models(scored(spark, **{"a": perfect, "b/c": perfect}), folder)
+    for model, others in (("b/c", {"a"}), ("a", set())):
+        metrics = validate_models(scored(spark, **{model: broken}), folder)
+        assert {row.model_type for row in metrics.collect()} == others
+        for report in ("metrics", "ks_tables", "roc_points", "confusion"):
+            assert models_in(report) == others
+    assert values(spark.read.parquet(f"{folder}/left_out"), "bad_score") == [(2,), (2,)]
+
+
 def test_a_rerun_replaces_the_reports_of_its_model_only(spark, folder):
     good, bad = [(0, 0.1), (1, 0.9)], [(0, 0.9), (1, 0.1)]
     validate_models(scored(spark, a=good, b=good).union(scored(spark, "test", b=good)), folder)
@@ -169,6 +198,6 @@ def test_a_rerun_replaces_the_reports_of_its_model_only(spark, folder):
     assert values(metrics, *BY, "roc", "accuracy") == [("a", "train", 1, 1), ("b", "train", 0, 0)]
     written = spark.read.parquet(f"{folder}/confusion")
     assert values(written, *BY, "accuracy") == values(metrics, *BY, "accuracy")
-    marked = read_ks_tables(spark, folder).where("is_ks")
+    marked = spark.read.parquet(f"{folder}/ks_tables").where("is_ks")
     assert values(marked, *BY, "spread") == values(metrics, *BY, "ks")
     assert spark.read.parquet(f"{folder}/roc_points").count() == 6

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from scorewright import InputError, Roles, runtime
+from scorewright.plans import uploads
 from scorewright.sources import delimited, line_archive, prepared
 from scorewright.sources.tables import small_table
 from tests.rows import values
@@ -86,11 +87,26 @@ def test_missing_files_and_columns_are_refused(spark, tmp_path):
         delimited.read_delimited(spark, path, ",", StructType.fromDDL("a int, b int"))
 
 
-def test_a_file_with_another_header_is_never_misread(spark, tmp_path):
-    write(tmp_path / "first.csv", "a,b", "1,2")
-    write(tmp_path / "second.csv", "b,a", "2,1")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        delimited.read_fields(spark, str(tmp_path)).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 64)
+    (folder := tmp_path / "uploads").mkdir()
+    write(folder / "first.csv", "\ufeffa,b", *["1,0.0", "+1,-0.0"] * 20)
+    write(folder / "50% + more.csv", " ", 'B,"c,d",A', "2,x,3,extra", "NaN")
+    write(folder / "bare.csv", "a")
+    report = uploads.merge_folder(spark, str(folder), f"{tmp_path}/merged")
+    assert values(report, "file_name", "ordinal", "column_name", *report.columns[3:]) == [
+        ("50% + more.csv", 1, "b", "double", 2, 2, 2),
+        ("50% + more.csv", 2, "c,d", "string", 2, 1, 1),
+        ("50% + more.csv", 3, "a", "int", 2, 1, 1),
+        ("bare.csv", 1, "a", "int", 0, 0, 0),
+        ("first.csv", 1, "a", "int", 40, 40, 1),
+        ("first.csv", 2, "b", "double", 40, 40, 1),
+    ]
+    fields = delimited.read_fields(spark, str(folder)).where("b IN ('2', 'NaN')")
+    assert values(fields) == [(None, "NaN", None), ("3", "2", "x")]
+
+
+def test_an_archived_dataset_must_have_one_header(spark):
     with pytest.raises(InputError, match="different headers"):
         line_archive.read_headers(archive(spark, first=["a,b"], second=["b,a"]), ",")
 

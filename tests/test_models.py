@@ -1,17 +1,12 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    MultilayerPerceptronClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from scorewright import InputError
-from scorewright.models import inspection, training
+from scorewright.models import inspection, spark_models, training
 from scorewright.models.examples import cached_examples, dealt
-from scorewright.models.trees import TreeEnsemble
 from scorewright.operators.preparation import Feature
 from scorewright.queries import training as queries
 from scorewright.queries.files_sql import READ_PREPARED_FILES
@@ -42,33 +37,58 @@ def examples(spark, sample):
         yield cached
 
 
-def assert_scores_as_mllib(model, classifier, examples):
-    scored = model.transform(examples.for_mllib()).withColumn("x", vector_to_array("features"))
-    pairs = scored.select(vector_to_array("probability")[1], classifier.score("x")).collect()
-    assert max(abs(theirs - ours) for theirs, ours in pairs) < 1e-12
-
-
 def test_a_lost_partition_of_examples_would_be_recomputed_the_same(spark):
     def layout():
-        mostly_copies = "array(double(IF(id < 700, 0, id))) AS features"
-        rows = spark.range(0, 1000, 1, 3).selectExpr("0D AS label", mostly_copies)
-        return dealt(rows, 1000, 1, 100).select(F.spark_partition_id(), "features").collect()
+        mostly_copies = "array(double(IF(id < 11200, 0, id))) AS features"
+        rows = spark.range(0, 16_000, 1, 3).selectExpr("0D AS label", mostly_copies)
+        return dealt(rows, 16_000, 1).select(F.spark_partition_id(), "features").collect()
 
     first = layout()
     assert first == layout()
-    assert np.bincount([task for task, _ in first]) == pytest.approx([250] * 4, abs=3)
-
-
-def test_exported_trees_score_as_mllib_does(examples):
-    model = GBTClassifier(maxIter=3, seed=1).fit(examples.for_mllib())
-    trees = tuple(map(training.tree_of, model.trees, model.treeWeights))
-    assert_scores_as_mllib(model, TreeEnsemble(trees, boosted=True), examples)
-
-
-def test_exported_layers_score_as_mllib_does(examples):
-    perceptron = MultilayerPerceptronClassifier(layers=[3, 9, 6, 2], maxIter=5, seed=1)
-    model = perceptron.fit(examples.for_mllib())
-    assert_scores_as_mllib(model, training.network_of(model), examples)
+    assert np.bincount([task for task, _ in first]) == pytest.approx([4000] * 4, abs=3)
+
+
+@pytest.mark.parametrize("model_type", spark_models.KINDS)
+def test_bundled_models_score_as_the_saved_spark_models_do(examples, folder, model_type):
+    classifier = training.train(model_type, examples, folder=folder)
+    scored = spark_models.with_score(spark_models.load(folder, model_type), examples.rows, "theirs")
+    assert max(abs(a - b) for a, b in scored.select("theirs", classifier.score()).collect()) < 1e-12
+
+
+def test_importance_is_the_share_of_the_whole_forests_gini_reduction(
+    spark, examples, sample, folder, monkeypatch
+):
+    def forest(trees, seed):
+        return training.random_forest(trees, seed).setBootstrap(False).setFeatureSubsetStrategy("1")
+
+    def impurity(rows):
+        return 2 * labels[rows].var() * rows.sum()
+
+    def reductions(nodes, position, rows):
+        node, found = nodes[position], np.zeros(len(NAMES))
+        if not node.is_leaf:
+            left = features[:, node.slot] <= node.threshold
+            found[node.slot] = impurity(rows) - impurity(rows & left) - impurity(rows & ~left)
+            found += reductions(nodes, node.left_node, rows & left)
+            found += reductions(nodes, node.right_node, rows & ~left)
+        return found
+
+    # Without bootstrapping, every tree sees all rows, so they can be sent down it again here.
+    monkeypatch.setattr(inspection, "random_forest", forest)
+    (features, labels), model = sample, forest(20, 7).fit(examples.for_mllib())
+    trees = spark_models.as_classifier(spark, model, spark_models.save(spark, model, folder, "m")).trees
+    by_tree = np.array([reductions(tree.nodes, 0, np.ones(len(labels), bool)) for tree in trees])
+    assert by_tree.sum(axis=1).max() > 1.5 * by_tree.sum(axis=1).min()
+    expected = dict(zip(NAMES, by_tree.sum(axis=0) / by_tree.sum()))
+    assert inspection.rank_features(examples, 7) == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_number_of_labels_does_not_change_how_a_column_is_treated(examples):
+    def importances(label_count):
+        features = [Feature("strong", label_count), *examples.features[1:]]
+        return inspection.rank_features(examples.narrowed_and_scaled(features))
+
+    assert importances(31) == importances(33) == importances(None)
 
 
 def test_the_tree_predicts_the_classes_of_a_gini_tree(examples):

@@ -130,3 +130,11 @@ def test_exported_files_are_scaled_by_train_and_read_back_exactly(spark, folder)
         expected = [x / spread if spread else 0 for x, spread in zip(unscaled[key], spreads)]
         assert features == pytest.approx(expected, rel=1e-12)
     assert len(read["oot1"]) == 98
+
+
+def test_the_export_holds_the_rows_of_the_five_datasets(spark, data_dir):
+    exported = queries.export_prepared_files(spark, data_dir)
+    split = values(queries.split_dataset(spark, data_dir), "row_id", "dataset")
+    assert values(exported.where("origin = 'dev'"), "row_id", "dataset") == split
+    later = exported.where("origin != 'dev'").selectExpr("origin", "dataset", "size(features)")
+    assert values(later.distinct()) == [("oot1", "oot1", 41), ("oot2", "oot2", 41)]

@@ -14,6 +14,14 @@ def test_scratch_folders_are_distinct_and_shared(spark):
     assert first.startswith(runtime.shared_folder(spark))
 
 
+def test_scratch_tables_are_removed_even_after_a_failure(spark):
+    with pytest.raises(OSError), runtime.Scratch(spark, "job") as scratch:
+        (stored,) = scratch.table(spark.range(3).coalesce(1)).inputFiles()
+        assert storage.is_file(spark, stored)
+        raise OSError("made-up outage")
+    assert not storage.is_file(spark, stored)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(

@@ -1,14 +1,17 @@
+import itertools
 import math
+import re
 from datetime import date, datetime
 
 import pytest
 
 from scorewright import Bundle, InputError, Roles, score_table
 from scorewright.plans import monitoring, scoring
+from scorewright.plans.explanation import explain_scores
 from scorewright.queries.tables import saved_bundle
-from scorewright.sources.keyed_table import KeyedTable, add_up, newest_wins
+from scorewright.sources.keyed_table import KeyedTable, add_up, hash_bucket, newest_wins
 from scorewright.sources.storage import Journal
-from scorewright.sources.tables import small_table
+from scorewright.sources.tables import lower_names, small_table
 from tests.rows import plan_of, toy_bundle, values
 
 
@@ -49,6 +52,8 @@ def test_a_rerun_replaces_only_the_named_models(spark, rows, folder):
     score_table(spark, toy_bundle(), rows, folder, ["ID"], ["decisionTree", "logistic"])
     score_table(spark, toy_bundle(), rows.where("id = 1"), folder, ["id"], ["logistic"])
     assert written() == [("decisionTree", 3), ("logistic", 1)]
+    assert score_table(spark, toy_bundle(), rows.limit(0), folder, ["id"], ["logistic"]).isEmpty()
+    assert written() == [("decisionTree", 3)]
     score_table(spark, toy_bundle(), rows.where("id > 1"), folder, ["id"])
     assert written() == [("decisionTree", 2)]
 
@@ -112,4 +117,55 @@ def test_a_keyed_table_folds_its_parts_and_ignores_a_replay(spark, folder, merge
         changes = [(None, batch), (f"only in {batch}", 1)]
         table.upsert(small_table(spark, changes, "key string, value bigint"), batch)
     assert values(table.read()) == [(None, value), *[(f"only in {n}", 1) for n in (1, 2, 3, 4)]]
-    assert table.superseded_folders() == [f"{folder}/rows/part={part}" for part in (1, 2)]
+    assert table.superseded_folders() == [f"{folder}/rows/part={part}/bucket=0" for part in (1, 2)]
+
+
+def test_upserts_cost_what_the_changes_cost(spark, folder):
+    def upsert(start, end):
+        table.upsert(spark.range(start, end).selectExpr("id AS key", "1L AS value"))
+        return spark.read.parquet(f"{folder}/rows/part={next(parts)}").count()
+
+    table = KeyedTable(spark, folder, add_up(["key"]), max_parts=4, bucket=hash_bucket("key", 4))
+    parts = itertools.count(1)
+    upsert(0, 20_000)
+    assert "Exchange" not in plan_of(table.read())
+    upsert(0, 1)
+    assert re.findall(r"(\d+) paths", plan_of(table.read())) == ["3", "2"]
+    small = [upsert(20 * step, 20 * step + 20) for step in range(40)]
+    assert max(small) <= 800 and sum(small) < 8 * 800
+    large = [upsert(5000 * step, 5000 * step + 5000) for step in (0, 1, 2, 3, 0, 1, 2, 3)]
+    assert 5000 < max(large) < 20_000
+    totals = table.read().selectExpr("count(*)", "sum(value)")
+    assert values(totals) == [(20_000, 20_000 + 1 + 800 + 40_000)]
+    with pytest.raises(InputError, match="other buckets"):
+        KeyedTable(spark, folder, add_up(["key"])).read()
+
+
+def test_a_long_saved_label_list_becomes_a_dictionary(spark, any_scale, folder):
+    labels = "transform(sequence(0, 49999), n -> concat('label ', n))"
+    table = spark.sql(f"""
+        SELECT 'logistic' AS model_type, true AS is_champion, 0D AS fill_value, array() AS trees,
+            array(struct('Plan' AS variable, {labels} AS categories, 1e4 AS std)) AS inputs,
+            array(struct('sigmoid' AS activation, array(array(1D)) AS weights, array(0D) AS biases))
+                AS layers
+    """)
+    Bundle.from_table(table).save(spark, folder)
+    bundle = Bundle.load(spark, folder)
+    preparation = bundle.model("logistic").preparation
+    assert preparation.features[0].categories is None and preparation.labels(spark).count() == 50_000
+    rows = small_table(spark, [("label 0",), ("label 30000",), (None,)], "plan string")
+    scores = [score for (score,) in values(bundle.score(rows), "score")]
+    assert scores == pytest.approx([1 / (1 + math.exp(-value)) for value in (0, 3, 5)])
+
+
+def test_reasons_compare_with_the_lower_median_and_the_commonest_label(spark, any_scale, rows, folder):
+    def reasons(model_type, baseline):
+        model = toy_bundle().model(model_type)
+        return values(explain_scores(model, lower_names(rows.union(rows)), baseline, "id", folder))
+
+    typical = [(0, "monthly"), (2, "yearly"), (3, "monthly"), (9, "yearly")] * 5
+    baseline = small_table(spark, typical, "calls int, plan string")
+    assert reasons("decisionTree", baseline) == [(2, 1, "calls", 1.0, 0.75)]
+    effects = [effect + 1 / (1 + math.e) - score for *_, score, effect in reasons("logistic", baseline)]
+    assert effects == pytest.approx([0, 0, 0])
+    assert reasons("logistic", baseline.limit(0)) == []

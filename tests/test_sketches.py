@@ -8,7 +8,8 @@ import pytest
 from scorewright import runtime
 from scorewright.operators import sketches
 from scorewright.operators.scored import with_valid_score
-from scorewright.queries.tables import load
+from scorewright.queries import evaluation
+from scorewright.queries.tables import GROUP, load
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,17 @@ def test_decile_cutoffs(rows, classes):
         assert list(group.decile) == list(range(1, 10)) and set(group.total) == {len(scores)}
         wanted = len(scores) * group.decile / 10
         assert_cut_near(scores, group.cutoff_score, wanted, len(scores) / sketches.ACCURACY + 1)
+
+
+def test_the_quick_queries_agree_with_the_exact_ones(spark, data_dir):
+    def run(query):
+        return query(spark, data_dir).toArrow().to_pandas().set_index(GROUP).sort_index()
+
+    assert (run(evaluation.approx_roc_auc).roc - run(evaluation.roc_auc).roc).abs().max() <= 0.002
+    assert (run(evaluation.approx_ks).ks - run(evaluation.exact_ks).ks).abs().max() <= 0.5
+    curve = run(evaluation.roc_curve).set_index("threshold", append=True)
+    points = run(evaluation.approx_roc_curve).set_index("threshold", append=True)
+    rates = ["tpr", "fpr"]
+    assert np.abs(points[rates].to_numpy() - curve.loc[points.index, rates].to_numpy()).max() <= 0.002
+    cutoffs = run(evaluation.approx_decile_cutoffs).set_index("cutoff_score", append=True)
+    assert cutoffs.index.isin(curve.index).all()

@@ -1,6 +1,8 @@
 """Each job gets its made-up input in two deliveries, and is stopped once during the second."""
 
-from datetime import date, datetime
+import statistics
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +71,37 @@ def test_rows_are_scored_once_however_late_or_often(spark, folder, stop_and_resu
     ]
 
 
+def test_a_batch_reads_only_the_keys_near_its_own_times(spark, folder):
+    def records_read():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+        stages = {stage for job in jobs for stage in job.stageIds} - counted
+        counted.update(stages)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    def delivery(number):
+        return [(100 * number + key, MONDAY + timedelta(minutes=5 * number), 0) for key in range(100)]
+
+    feed = Inbox(spark, f"{folder}/in", "id int, at timestamp_ntz, calls int", delivery(0))
+    job = FeedScorer(spark, f"{folder}/out", toy_bundle(), "id", "at", interval="10 milliseconds")
+    query, counted, reads = job.start(feed.stream), set(), []
+    try:
+        for number in range(1, 22):
+            query.processAllAvailable()
+            reads.append(records_read())
+            late = (-number, MONDAY - timedelta(hours=number), 0)
+            feed.deliver(*delivery(number), late, delivery(number - 1)[0])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    feed.deliver(*delivery(3), late)
+    replace(job, interval=None).start(feed.stream).awaitTermination()
+    assert [key for (key,) in values(job.read(), "id")] == list(range(-21, 2200))
+    assert 100 <= statistics.median(reads[-8:]) <= 1.5 * statistics.median(reads[1:9]) + 200
+
+
 def test_a_job_with_an_interval_keeps_running(spark, folder):
     feed = Inbox(spark, f"{folder}/in", "id int, at timestamp_ntz, calls int", [(1, None, 0)])
     job = FeedScorer(spark, f"{folder}/out", toy_bundle(), "id", "at", interval="100 milliseconds")
@@ -131,11 +164,12 @@ def test_each_upload_is_ingested_once(spark, tmp_path, stop_and_resume):
 
     def start():
         watched = {name: str(path) for name, path in folders.items()}
-        return job.start(watched, headers={"oot1": ["Y", "day"]})
+        return job.start(watched)
 
     (folders["dev"] / "a.csv").write_text("Day,Y\n2024-03-11,1\n \n2024-02-30,9\n")
     start().awaitTermination()
-    (folders["dev"] / "b.csv").write_text("Day,Y\n2024-03-11,0\n2024-03-11\n")
+    (folders["dev"] / "b.csv").write_text("Day,Y\n2024-03-11\n")
+    (folders["dev"] / "b [2].csv").write_text("Y,Day\n0,2024-03-11\n")
     (folders["oot1"] / "c.csv").write_text("y,DAY\n1,2024-03-11,extra\n")
     stop_and_resume(start)
     assert job.read().count() == 5
