@@ -37,6 +37,7 @@ _WORDWISE_SPLITTERS = [
 ]
 
 _IDS = pa.list_(pa.uint32())
+_MARK = "\0"
 
 
 def tokenize_pieces(
@@ -99,6 +100,16 @@ class _Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode the words as one text with a mark after each, which costs far less than singly."""
+        mark, ids = self._encode_each([_MARK, f" {_MARK} ".join([*words, ""])])
+        ids = np.array(ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return pa.array(self._encode_each(words), _IDS)
+        bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+
     @cached_property
     def _is_wordwise(self) -> bool:
         spec = json.loads(self.definition)
@@ -122,4 +133,4 @@ class _Encoder:
 
     @cached_property
     def _known_words(self) -> tasks.WordTable:
-        return tasks.WordTable(self._encode_each, _IDS)
+        return tasks.WordTable(self._encode_words, _IDS)

@@ -81,7 +81,7 @@ def test_configurations_solve_the_worst_case_of_best_fit():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, name):
-    tricky = ["It's <|endoftext|>x <|ENDOFTEXT|> e ́ é J̌ 12.5", "one"]
+    tricky = ["It's <|endoftext|>x <|ENDOFTEXT|> e ́ é J̌ 12.5", "one", "a \0 b"]
     texts = [*ODD_TEXTS, *tricky, *(" ".join("a" * words) for words in (14, 15, 16, 31)), prose(9000, 1)]
     path = queries.tokenizer_file(name)
     rows = tokenize_pieces(documents(spark, texts), path, 16, 0).collect()
