@@ -89,7 +89,8 @@ def _places(layouts: list[Layout]) -> Iterator[tuple]:
 def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is numbered in many slices."""
     spark = rows.sparkSession
-    slice_rows = runtime.slice_rows(spark)
+    task_share = sum(histogram.values()) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(1, min(runtime.slice_rows(spark), task_share // 2))
     needed = [(length, -(-count // slice_rows)) for length, count in histogram.items()]
     sliced = rows.join(F.broadcast(small_table(spark, needed, "length long, slices long")), "length")
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("serial"), F.col("slices")))
