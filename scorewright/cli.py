@@ -191,10 +191,14 @@ def _parser() -> Parser:
     command("export", _export, _add_roles, _add_inputs)
 
     command("log", _log)
-    command("export-models", _export_models).add_argument("--build", required=True, metavar="FOLDER")
+    command("export-models", _export_models).add_argument(
+        "--build", required=True, metavar="FOLDER"
+    )
 
     options = command("refresh", _refresh, _add_bundle, _add_roles, _add_inputs)
-    options.add_argument("--recent", required=True, metavar="TABLE", help="labelled rows to judge on")
+    options.add_argument(
+        "--recent", required=True, metavar="TABLE", help="labelled rows to judge on"
+    )
 
     options = command("explain", _explain, _add_bundle)
     options.add_argument("--table", required=True)

@@ -1,9 +1,9 @@
 """Data-parallel training of a ReLU network with Adam and early stopping.
 
 MLlib has neither ReLU nor Adam. Here the rows are stored once in shards of a fixed size, and each
-epoch is one Spark job: every shard runs mini-batch Adam (Kingma and Ba, 2015) from the same starting
-point, and the results are averaged by row count (McMahan et al., 2017). Only vectors of the size of
-the network are ever gathered.
+epoch is one Spark job: every shard runs mini-batch Adam (Kingma and Ba, 2015) from the same
+starting point, and the results are averaged by row count (McMahan et al., 2017). Only vectors of
+the size of the network are ever gathered.
 
 A row's shard, its place there and whether it is held out follow from seeded hashes of the row. So
 the network depends on the rows and the settings, not on their order or on the cluster.

@@ -36,7 +36,9 @@ def pack_shard(rows: pa.Table) -> pa.Table:
     # Measured from the first row, a constant column has a variance of exactly 0.
     shifted = matrix[:, :-1] - matrix[0, :-1]
     means, variances = matrix[0, :-1] + shifted.mean(axis=0), shifted.var(axis=0)
-    shard = {"matrix": matrix.tobytes(), "size": len(matrix), "means": means, "variances": variances}
+    shard = {
+        "matrix": matrix.tobytes(), "size": len(matrix), "means": means, "variances": variances
+    }
     return pa.Table.from_pylist([shard])
 
 

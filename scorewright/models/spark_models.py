@@ -59,7 +59,9 @@ def gives_probabilities(model: Model) -> bool:
 
 def with_score(model: Model, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` with Spark ML's probability of class 1 for their array column ``features``."""
-    vectors = rows.withColumns({"__array": F.col("features"), "features": array_to_vector("features")})
+    vectors = rows.withColumns(
+        {"__array": F.col("features"), "features": array_to_vector("features")}
+    )
     score = vector_to_array("probability")[1] if gives_probabilities(model) else F.col("prediction")
     scored = model.transform(vectors).withColumn("features", F.col("__array"))
     return scored.select(*sql.columns(rows.columns), score.alias(name))

@@ -69,8 +69,8 @@ def stability_index(bands: DataFrame, by: Sequence[str]) -> DataFrame:
     """The population stability index of each dataset's ``training_bands`` against ``train``.
 
     Bands that are empty on both sides are left out. One that is empty on one side counts as half a
-    row there, which keeps the index finite. As a rule of thumb, an index below 0.1 is stable and one
-    above 0.25 calls for a new build.
+    row there, which keeps the index finite. As a rule of thumb, an index below 0.1 is stable and
+    one above 0.25 calls for a new build.
     """
 
     def term(now: Column, before: Column) -> Column:

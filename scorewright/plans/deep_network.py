@@ -75,7 +75,10 @@ def build_deep_network(
         F.col(sql.quoted(roles.target)).alias("actual"),
     ]
     vectors = stack({name: files.vectors() for name, files in datasets.items()})
-    with run.stage("validate", MODEL_TYPE, features=width), runtime.Scratch(spark, "deep") as scratch:
+    with (
+        run.stage("validate", MODEL_TYPE, features=width),
+        runtime.Scratch(spark, "scores") as scratch,
+    ):
         scored = scratch.table(_score(bundle.model(MODEL_TYPE), vectors, keep))
         writes = [
             partial(validate_models, scored, run.reports, signed=True, reused=reused),

@@ -43,11 +43,14 @@ def explain_scores(
     ``baseline``. Rows that share a key are copies. A row that nothing raises has no reasons.
     """
     preparation, classifier = model.preparation, model.classifier
-    typical = F.expr(sql.array(map(sql.double, typical_values(preparation, baseline) or []), "DOUBLE"))
+    typical = F.expr(
+        sql.array(map(sql.double, typical_values(preparation, baseline) or []), "DOUBLE")
+    )
     vectors = preparation.vectors(rows, [F.col(sql.quoted(key)).alias("key")])
     scored = vectors.dropDuplicates(["key"]).withColumn("score", classifier.score())
 
-    changed = "concat(slice(features, 1, slot), array(usual), slice(features, slot + 2, size(features)))"
+    later_slots = "slice(features, slot + 2, size(features))"
+    changed = f"concat(slice(features, 1, slot), array(usual), {later_slots})"
     effects = (
         scored.select("*", F.posexplode(typical).alias("slot", "usual"))
         .where("features[slot] != usual")

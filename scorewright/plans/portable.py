@@ -55,13 +55,15 @@ def export_models(result: BuildResult, output: str) -> list[str]:
 
     save_preparation = partial(PipelineModel(preparation).save, f"{output}/preparation")
     runtime.concurrently(spark, [save_preparation, *(partial(save_model, kind) for kind in kinds)])
-    manifest = {"models": kinds, "champion": bundle.champion, "features": bundle.feature_names(kinds)}
+    manifest = {
+        "models": kinds, "champion": bundle.champion, "features": bundle.feature_names(kinds)
+    }
     storage.write_json(spark, f"{output}/{_MANIFEST}", manifest)
     return kinds
 
 
 def with_exported_scores(rows: DataFrame, export: str, model_types: Sequence[str]) -> DataFrame:
-    """``rows`` with a column ``<model_type>_score`` per model, from the export and Spark ML alone."""
+    """``rows`` with a column ``<model_type>_score`` per model, from the export alone."""
     paths = [f"{export}/preparation", *(f"{export}/models/{name}" for name in model_types)]
     loaders = [partial(PipelineModel.load, path) for path in paths]
     preparation, *models = runtime.concurrently(rows.sparkSession, loaders)
@@ -74,7 +76,10 @@ def with_exported_scores(rows: DataFrame, export: str, model_types: Sequence[str
 
 def _preparation_stages(spark: SparkSession, preparation: Preparation) -> list[Transformer]:
     """Dividing in SQL rounds as the build did, so that no value changes sides at a threshold."""
-    sizes = {f.name: f.label_bytes + _BYTES_PER_LABEL * (f.label_count or 0) for f in preparation.features}
+    sizes = {
+        feature.name: feature.label_bytes + _BYTES_PER_LABEL * (feature.label_count or 0)
+        for feature in preparation.features
+    }
     if sum(sizes.values()) > runtime.broadcast_bytes(spark):
         raise InputError(f"{max(sizes, key=sizes.get)} has too many labels to export")
     labels = {}

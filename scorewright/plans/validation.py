@@ -48,7 +48,9 @@ def validate_models(
             return replace_folders(report, f"{output}/{name}", folders, groups, len(model))
 
         def write_ks_tables() -> DataFrame:
-            summary = scratch.table(deciles.summary_from_levels(levels, usable, by, signed, scratch))
+            summary = scratch.table(
+                deciles.summary_from_levels(levels, usable, by, signed, scratch)
+            )
             write("ks_tables", spread_over_tasks(deciles.ks_table(summary, by), by), by)
             return summary
 

@@ -53,7 +53,8 @@ types AS (
 ),
 headers AS (
     SELECT file_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS ordinal
-    FROM (SELECT *, string_split(lower(line_text), ',') AS names FROM upload_lines WHERE line_no = 1)
+    FROM (SELECT *, string_split(lower(line_text), ',') AS names FROM upload_lines)
+    WHERE line_no = 1
 )
 SELECT file_name, column_name, ordinal, coalesce(kind, 'string') AS data_type,
     count(cells.file_name) AS row_count, count(text) AS value_count,

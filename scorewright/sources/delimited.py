@@ -62,7 +62,8 @@ def unescaped(text: Column) -> Column:
 class DelimitedFiles:
     """Files that each name their columns in their own first line, in any order and case.
 
-    ``first_lines`` has the ``file`` and its ``header`` line, and ``layouts`` the names in each line.
+    ``first_lines`` has the ``file`` and its ``header`` line, and ``layouts`` the names in each
+    line.
     """
 
     paths: Sequence[str]
@@ -72,19 +73,27 @@ class DelimitedFiles:
     listing_bytes: int
 
     @classmethod
-    def open(cls, spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DelimitedFiles:
+    def open(
+        cls, spark: SparkSession, paths: Sequence[str], delimiter: str = ","
+    ) -> DelimitedFiles:
         """Find the header of every file, in one pass on the cluster that parses nothing."""
         try:
             lines = spark.read.text(list(paths), recursiveFileLookup=True)
         except AnalysisException as error:
             raise InputError(f"cannot read {paths[0]}: {error.getCondition()}") from error
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+        lines = lines.select(
+            F.col("_metadata.file_path").alias("file"), "value", place.alias("place")
+        )
         filled = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).groupBy("file")
-        first_lines = runtime.materialize(filled.agg(F.expr("lower(min_by(value, place)) AS header")))
+        first_lines = runtime.materialize(
+            filled.agg(F.expr("lower(min_by(value, place)) AS header"))
+        )
 
         size = F.sum(F.octet_length("file") + 4 * F.octet_length("header"))
-        kinds = runtime.collect_settings(first_lines.groupBy("header").agg(size), "headers", MAX_HEADERS)
+        kinds = runtime.collect_settings(
+            first_lines.groupBy("header").agg(size), "headers", MAX_HEADERS
+        )
         layouts = {line: _column_names(line, delimiter) for line, _ in sorted(kinds)}
         return cls(paths, delimiter, first_lines, layouts, sum(size for _, size in kinds))
 
@@ -141,7 +150,7 @@ def _column_names(header: str, delimiter: str) -> list[str]:
 
 
 def read_fields(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """The text fields of the file, or the files, at ``path``, matched by the names in each header."""
+    """The text fields of the file, or the files, at ``path``, matched by name."""
     return DelimitedFiles.open(spark, [path], delimiter).fields()
 
 

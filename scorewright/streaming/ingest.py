@@ -63,7 +63,9 @@ class UploadIngester(StreamJob):
         uploads = dict(batch.groupBy("dataset").agg(F.collect_list("path")).collect())
         if not uploads:
             return
-        typed = runtime.concurrently(self.spark, [partial(self._typed, new) for new in uploads.values()])
+        typed = runtime.concurrently(
+            self.spark, [partial(self._typed, new) for new in uploads.values()]
+        )
         rows = write_table(stack(dict(zip(uploads, typed))), f"{self.output}/rows/batch={batch_id}")
         counts = rows.groupBy("dataset", self.date).agg(
             F.count("*").alias("total"),

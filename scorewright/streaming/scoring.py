@@ -81,7 +81,9 @@ class FeedScorer(StreamJob):
         known = self._index.unmerged({minute // _MINUTES_PER_DAY for minute in minutes})
         if known is None:
             return rows
-        ranges = " OR ".join(f"minute >= {low} AND minute <= {high}" for low, high in _cover(minutes))
+        ranges = " OR ".join(
+            f"minute >= {low} AND minute <= {high}" for low, high in _cover(minutes)
+        )
         return rows.join(known.where(ranges).select("key").toDF(self.key), self.key, "left_anti")
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
@@ -95,9 +97,11 @@ class FeedScorer(StreamJob):
 
 
 def _cover(values: list[int]) -> list[tuple[int, int]]:
-    """A few ranges that hold all the rising ``values`` and leave out the widest gaps between them."""
+    """A few ranges that hold all the rising ``values`` and leave out the widest gaps."""
     gaps = sorted(pairwise(values), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    ends = [values[0], *(end for gap in sorted(gaps) if gap[1] - gap[0] > 1 for end in gap), values[-1]]
+    ends = [
+        values[0], *(end for gap in sorted(gaps) if gap[1] - gap[0] > 1 for end in gap), values[-1]
+    ]
     return list(zip(ends[::2], ends[1::2]))
 
 

@@ -25,7 +25,7 @@ from scorewright.operators.missing import missing_profile
 from scorewright.plans import build, portable, refresh, requests
 from scorewright.queries import builds
 from scorewright.queries.preparation_sql import ATTACH_TARGET
-from scorewright.queries.tables_sql import CHAMPION_FEED, LATEST_OUTCOMES, metrics
+from scorewright.queries.tables_sql import CHAMPION_FEED, LATEST_OUTCOMES, metrics, periods
 from scorewright.runtime import BROADCAST_BYTES, materialize_columnar
 from scorewright.sources.tables import small_table
 from tests.comparing import connect
@@ -85,10 +85,14 @@ def test_a_rerun_replaces_the_result_in_one_step_or_not_at_all(spark, dev, folde
 
     def look_around_and_fail(*_):
         assert in_use() == earlier
-        assert logged() == [("load", "dev", None), ("prepare", "dev", None), ("select", "train", None)]
+        assert logged() == [
+            ("load", "dev", None), ("prepare", "dev", None), ("select", "train", None)
+        ]
         raise OSError("made-up outage")
 
-    auto_build(spark, replace(LOGISTIC, models=("decisionTree",), max_candidates=3), folder, dev, dev)
+    auto_build(
+        spark, replace(LOGISTIC, models=("decisionTree",), max_candidates=3), folder, dev, dev
+    )
     earlier = in_use()
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(build, "train", look_around_and_fail)
@@ -197,7 +201,9 @@ def test_each_request_is_built_or_rejected_on_its_own(spark, dev, tmp_path):
 
 def test_a_refresh_publishes_the_candidate_only_if_it_is_better(spark, dev, folder, monkeypatch):
     def run(recent):
-        comparison = refresh.refresh_champion(toy_bundle(), {"a": dev, "b": dev}, recent, LOGISTIC, folder)
+        comparison = refresh.refresh_champion(
+            toy_bundle(), {"a": dev, "b": dev}, recent, LOGISTIC, folder
+        )
         return values(comparison, "model_role", "pooled_rows", "total", "is_live")
 
     def fail(*_):
@@ -216,18 +222,24 @@ def test_a_refresh_publishes_the_candidate_only_if_it_is_better(spark, dev, fold
 
 
 def test_a_copied_export_scores_raw_rows_with_spark_ml_alone(spark, dev, tmp_path, setting):
-    result = auto_build(spark, replace(LOGISTIC, models=("decisionTree",)), f"{tmp_path}/build", dev)
+    result = auto_build(
+        spark, replace(LOGISTIC, models=("decisionTree",)), f"{tmp_path}/build", dev
+    )
     (tmp_path / "export/models/logistic").mkdir(parents=True)
     portable.export_models(result, f"{tmp_path}/export")
     copy = shutil.copytree(tmp_path / "export", tmp_path / "copy")
     assert os.listdir(copy / "models") == ["decisionTree"]
 
-    gaps = {"plan": "IF(id % 3 = 0, 'unseen', plan)", "noise": "IF(id % 2 = 0, double('NaN'), NULL)"}
+    gaps = {
+        "plan": "IF(id % 3 = 0, 'unseen', plan)", "noise": "IF(id % 2 = 0, double('NaN'), NULL)"
+    }
     rows = dev.withColumns({name: F.expr(value) for name, value in gaps.items()})
     prepared = PipelineModel.load(f"{copy}/preparation").transform(rows)
     scored = PipelineModel.load(f"{copy}/models/decisionTree").transform(prepared)
     exported = scored.select("id", vector_to_array("probability")[1], "prediction")
-    assert values(exported) == values(result.bundle.score(rows, ["id"]), "id", "score", "prediction")
+    assert values(exported) == values(
+        result.bundle.score(rows, ["id"]), "id", "score", "prediction"
+    )
     with pytest.raises(InputError, match="will not replace"):
         portable.export_models(result, str(tmp_path))
     setting(BROADCAST_BYTES, 1000)
@@ -244,8 +256,8 @@ def test_exported_models_score_as_the_build_does(spark, data_dir):
 
 def test_the_stage_log_accounts_for_rows_and_time(spark, data_dir):
     log = {row[:2]: row for row in builds.build_stage_log(spark, data_dir).collect()}
-    used = "SELECT count(*) FROM subscriber_{} WHERE churned IN (0, 1)"
-    loads = {name: connect(data_dir).sql(used.format(name)).fetchall()[0][0] for name in ("dev", "oot1", "oot2")}
+    used = f"SELECT dataset, count(*) FROM {periods('dev', 'oot1', 'oot2')} GROUP BY ALL"
+    loads = dict(connect(data_dir).sql(used).fetchall())
     train = log["select", "train"].row_count
     expected = {("load", name): (rows, 44) for name, rows in loads.items()}
     expected |= {("prepare", "dev"): (loads["dev"], 41), ("select", "train"): (train, 30)}
@@ -253,7 +265,8 @@ def test_the_stage_log_accounts_for_rows_and_time(spark, data_dir):
         expected |= {("fit", model): (train, 30), ("validate", model): (sum(loads.values()), 30)}
         order = [("select", "train"), ("fit", model), ("validate", model), ("publish", "bundle")]
         assert sorted(order, key=lambda key: log[key].end_seconds) == order
-    assert {key: row[2:4] for key, row in log.items()} == expected | {("publish", "bundle"): (None, 30)}
+    expected["publish", "bundle"] = (None, 30)
+    assert {key: row[2:4] for key, row in log.items()} == expected
     assert abs(train - 0.4 * loads["dev"]) < 2.5 * loads["dev"] ** 0.5
     assert all(0 <= row.start_seconds <= row.end_seconds for row in log.values())
 
@@ -264,7 +277,9 @@ def test_the_refreshed_champion_is_judged_on_reported_outcomes(spark, data_dir):
         SELECT 1 AS one, row_id, score, prediction, churned AS actual
         FROM {CHAMPION_FEED} JOIN {LATEST_OUTCOMES} USING (row_id)
     )"""
-    stated = connect(data_dir).sql(f"SELECT total, positives, roc, ks FROM {metrics(judged, 'one')}")
+    stated = connect(data_dir).sql(
+        f"SELECT total, positives, roc, ks FROM {metrics(judged, 'one')}"
+    )
     assert old[3:7] == pytest.approx(stated.fetchall()[0]) and new[2:5] == old[2:5]
     assert new.roc > 0.7 and new.is_live == (new.ks > old.ks) != old.is_live
 

@@ -71,7 +71,9 @@ def test_the_network_does_not_depend_on_how_the_work_is_divided(rows, setting):
         return np.array(curve), np.array(rows.select(network.score()).collect())
 
     copies = rows.limit(1).selectExpr("*", "explode(sequence(1, 1000))").select(rows.columns)
-    one_task, many_tasks = train(rows.union(copies), 2**30), train(copies.union(rows).repartition(7), 4096)
+    one_task, many_tasks = train(rows.union(copies), 2**30), train(
+        copies.union(rows).repartition(7), 4096
+    )
     assert one_task[0] == pytest.approx(many_tasks[0], abs=1e-9)
     assert one_task[1] == pytest.approx(many_tasks[1], abs=1e-9)
     assert one_task[0][0, 1:3].sum() == 3000

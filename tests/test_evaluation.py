@@ -162,7 +162,9 @@ def test_training_bands_and_their_stability_index(spark, any_scale):
 
 
 def test_equal_shares_are_stable_whatever_the_sizes(spark):
-    rows = scored(spark, model=[(0, 0.3)] * 5000).union(scored(spark, "oot1", model=[(0, 0.3)] * 50))
+    rows = scored(spark, model=[(0, 0.3)] * 5000).union(
+        scored(spark, "oot1", model=[(0, 0.3)] * 50)
+    )
     assert comparison.stability_index(comparison.training_bands(rows, []), []).first().psi == 0
 
 

@@ -30,7 +30,9 @@ def test_builds(spark, tables, query, least_roc):
 
 
 def test_the_deep_network_predicts_churn(spark, tables):
-    assert pairwise_roc(values(training.train_deep_network(spark, tables), "churned", "score")) > 0.78
+    assert pairwise_roc(
+        values(training.train_deep_network(spark, tables), "churned", "score")
+    ) > 0.78
     assert min(values(builds.deep_network_build(spark, tables), "roc")) > (0.75,)
 
 

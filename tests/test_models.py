@@ -76,7 +76,9 @@ def test_importance_is_the_share_of_the_whole_forests_gini_reduction(
     # Without bootstrapping, every tree sees all rows, so they can be sent down it again here.
     monkeypatch.setattr(inspection, "random_forest", forest)
     (features, labels), model = sample, forest(20, 7).fit(examples.for_mllib())
-    trees = spark_models.as_classifier(spark, model, spark_models.save(spark, model, folder, "m")).trees
+    trees = spark_models.as_classifier(
+        spark, model, spark_models.save(spark, model, folder, "m")
+    ).trees
     by_tree = np.array([reductions(tree.nodes, 0, np.ones(len(labels), bool)) for tree in trees])
     assert by_tree.sum(axis=1).max() > 1.5 * by_tree.sum(axis=1).min()
     expected = dict(zip(NAMES, by_tree.sum(axis=0) / by_tree.sum()))

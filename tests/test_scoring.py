@@ -152,13 +152,14 @@ def test_a_long_saved_label_list_becomes_a_dictionary(spark, any_scale, folder):
     Bundle.from_table(table).save(spark, folder)
     bundle = Bundle.load(spark, folder)
     preparation = bundle.model("logistic").preparation
-    assert preparation.features[0].categories is None and preparation.labels(spark).count() == 50_000
+    assert preparation.features[0].categories is None
+    assert preparation.labels(spark).count() == 50_000
     rows = small_table(spark, [("label 0",), ("label 30000",), (None,)], "plan string")
     scores = [score for (score,) in values(bundle.score(rows), "score")]
     assert scores == pytest.approx([1 / (1 + math.exp(-value)) for value in (0, 3, 5)])
 
 
-def test_reasons_compare_with_the_lower_median_and_the_commonest_label(spark, any_scale, rows, folder):
+def test_reasons_compare_with_the_lower_median_or_the_mode(spark, any_scale, rows, folder):
     def reasons(model_type, baseline):
         model = toy_bundle().model(model_type)
         return values(explain_scores(model, lower_names(rows.union(rows)), baseline, "id", folder))
@@ -166,6 +167,8 @@ def test_reasons_compare_with_the_lower_median_and_the_commonest_label(spark, an
     typical = [(0, "monthly"), (2, "yearly"), (3, "monthly"), (9, "yearly")] * 5
     baseline = small_table(spark, typical, "calls int, plan string")
     assert reasons("decisionTree", baseline) == [(2, 1, "calls", 1.0, 0.75)]
-    effects = [effect + 1 / (1 + math.e) - score for *_, score, effect in reasons("logistic", baseline)]
+    effects = [
+        effect + 1 / (1 + math.e) - score for *_, score, effect in reasons("logistic", baseline)
+    ]
     assert effects == pytest.approx([0, 0, 0])
     assert reasons("logistic", baseline.limit(0)) == []

@@ -114,6 +114,8 @@ def test_the_quick_queries_agree_with_the_exact_ones(spark, data_dir):
     curve = run(evaluation.roc_curve).set_index("threshold", append=True)
     points = run(evaluation.approx_roc_curve).set_index("threshold", append=True)
     rates = ["tpr", "fpr"]
-    assert np.abs(points[rates].to_numpy() - curve.loc[points.index, rates].to_numpy()).max() <= 0.002
+    assert np.abs(
+        points[rates].to_numpy() - curve.loc[points.index, rates].to_numpy()
+    ).max() <= 0.002
     cutoffs = run(evaluation.approx_decile_cutoffs).set_index("cutoff_score", append=True)
     assert cutoffs.index.isin(curve.index).all()

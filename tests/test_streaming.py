@@ -82,7 +82,9 @@ def test_a_batch_reads_only_the_keys_near_its_own_times(spark, folder):
         return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
     def delivery(number):
-        return [(100 * number + key, MONDAY + timedelta(minutes=5 * number), 0) for key in range(100)]
+        return [
+            (100 * number + key, MONDAY + timedelta(minutes=5 * number), 0) for key in range(100)
+        ]
 
     feed = Inbox(spark, f"{folder}/in", "id int, at timestamp_ntz, calls int", delivery(0))
     job = FeedScorer(spark, f"{folder}/out", toy_bundle(), "id", "at", interval="10 milliseconds")
