@@ -53,7 +53,9 @@ class Automaton:
         states, rows = visited.T.flatten(), self._rows
         view = memoryview(states)
         for place in range(_LANE_BYTES, len(data), _LANE_BYTES):
-            while place < len(data) and (true := rows[view[place - 1]][classes[place]]) != view[place]:
+            while place < len(data) and (
+                true := rows[view[place - 1]][classes[place]]
+            ) != view[place]:
                 view[place] = true
                 place += 1
         return states[: len(data)]

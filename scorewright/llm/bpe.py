@@ -230,7 +230,9 @@ def _word_patterns() -> tuple[str, str]:
     """
     narrow, wide = {}, dict.fromkeys(_CLASSES, "")
     for first in range(0, sys.maxunicode, _PLANE):
-        plane = "".join(chr(code) for code in range(first, first + _PLANE) if code not in _SURROGATES)
+        plane = "".join(
+            chr(code) for code in range(first, first + _PLANE) if code not in _SURROGATES
+        )
         for name, members in _CLASSES.items():
             keep_members = tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{members}]+"), "")
             wide[name] += _as_ranges(keep_members.normalize_str(plane))

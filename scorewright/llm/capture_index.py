@@ -1,8 +1,9 @@
 """One ordered index of all captures in a set of web archives, by an external merge.
 
 Each archive is read once, and its captures are sorted into *runs* that are kept as a table. Spark
-cuts all runs at the same keys into ranges of bounded size, and a task merges the pieces of one range
-with a loser tree. The key ends in the record's own place, so even one URL can span many ranges.
+cuts all runs at the same keys into ranges of bounded size, and a task merges the pieces of one
+range with a loser tree. The key ends in the record's own place, so even one URL can span many
+ranges.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def _capture(record: warc.Record) -> tuple:
 
 
 def url_key(url: str | None) -> str:
-    """A URL in the form that sorts by site: ``https://www.Example.org/a?y&x`` is ``org,example)/a?x&y``.
+    """A URL as it sorts by site: ``https://www.Example.org/a?y&x`` is ``org,example)/a?x&y``.
 
     Scheme, user, default port and fragment go. Anything but a web URL is only lower-cased.
     """

@@ -37,8 +37,8 @@ class Turn:
 class ChatTemplate:
     """A finite-state machine that reads roles and writes segments.
 
-    ``transitions`` maps a state and a role to the next state, beginning at ``START``. Any other step
-    leads to ``INVALID`` for good, but is still written. A conversation is complete in one of
+    ``transitions`` maps a state and a role to the next state, beginning at ``START``. Any other
+    step leads to ``INVALID`` for good, but is still written. A conversation is complete in one of
     ``final_states``. A role that ``turns`` lacks is written between the three ``other`` markers,
     followed by its text.
     """
@@ -56,7 +56,9 @@ class ChatTemplate:
         if any(role not in self.turns or state not in self.transitions for role, state in steps):
             raise InputError("transitions name a role or a state that the template does not define")
         if any(not marker or re.search(r"^[\d#;]|&", marker) for marker in self.control_strings):
-            raise InputError("markers must not be blank, hold '&' or start with a digit, '#' or ';'")
+            raise InputError(
+                "markers must not be blank, hold '&' or start with a digit, '#' or ';'"
+            )
         openings = [turn.opening for turn in self.turns.values()] + [self.other[0]]
         if any(sum(other.startswith(one) for other in openings) > 1 for one in openings):
             raise InputError("no role's opening marker may begin with that of another")
@@ -64,7 +66,9 @@ class ChatTemplate:
     @cached_property
     def control_strings(self) -> frozenset[str]:
         """The markers without their surrounding white space. No escaped text holds one."""
-        markers = [marker for turn in self.turns.values() for marker in (turn.opening, turn.closing)]
+        markers = [
+            marker for turn in self.turns.values() for marker in (turn.opening, turn.closing)
+        ]
         return frozenset(map(str.strip, [*markers, *self.other, *filter(None, [self.begin])]))
 
     def advance(self, state: str, role: str) -> str:

@@ -11,10 +11,10 @@ from scorewright.operators.lookup import salted_join
 
 
 def connected_components(links: DataFrame, scratch: runtime.Scratch) -> DataFrame:
-    """Turn links (node, parent) with parent < node into one link per node, to the smallest reachable.
+    """Turn links (node, parent) with parent < node into one per node, to the smallest reachable.
 
-    Large-star and small-star steps alternate until nothing moves (Kiveris et al., 2014), which takes
-    a number of passes logarithmic in the length of a chain. Each pass ends in a table.
+    Large-star and small-star steps alternate until nothing moves (Kiveris et al., 2014), which
+    takes a number of passes logarithmic in the length of a chain. Each pass ends in a table.
     """
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     links = scratch.table(links.distinct())

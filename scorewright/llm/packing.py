@@ -1,7 +1,8 @@
 """Pack pieces of documents into as few fixed-length training sequences as possible.
 
-Pieces of one length are interchangeable. So one plan for the whole corpus is made from the histogram
-of lengths, and the n-th piece of a length takes the n-th place that the plan has for that length.
+Pieces of one length are interchangeable. So one plan for the whole corpus is made from the
+histogram of lengths, and the n-th piece of a length takes the n-th place that the plan has for that
+length.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def pack(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """The training rows for packed ``tokenize_pieces``: ``ids``, and each piece's document and offset.
+    """The training rows for packed pieces: their ``ids``, and each piece's document and offset.
 
     A sequence has at most ``capacity`` pieces, so the groups are small.
     """
@@ -92,7 +93,9 @@ def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame
     task_share = sum(histogram.values()) // int(spark.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(1, min(runtime.slice_rows(spark), task_share // 2))
     needed = [(length, -(-count // slice_rows)) for length, count in histogram.items()]
-    sliced = rows.join(F.broadcast(small_table(spark, needed, "length long, slices long")), "length")
+    sliced = rows.join(
+        F.broadcast(small_table(spark, needed, "length long, slices long")), "length"
+    )
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("serial"), F.col("slices")))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")

@@ -81,9 +81,9 @@ def judge_quality(
     )
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
-    ratios = [F.expr(measure) / limit for measure, limit in rules.items()]
+    severity = F.greatest(F.lit(0.0), *[F.expr(rule) / limit for rule, limit in rules.items()])
     measured = runtime.materialize_columnar(measured).withColumns(
-        {"base_failed": (words < MIN_WORDS) | repetitive, "severity": F.greatest(F.lit(0.0), *ratios)}
+        {"base_failed": (words < MIN_WORDS) | repetitive, "severity": severity}
     )
 
     label = frames.named(label_col).try_cast("double")

@@ -45,7 +45,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = quality.judge_quality(docs, labels, stratum="lang")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "stratum", "severity", "cutoff")
+    return verdicts.select(
+        "doc_id", *counts, "base_failed", "kept", "stratum", "severity", "cutoff"
+    )
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 200-byte string that occurs twice, and report what each document loses."""
     removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
-    return repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
         "doc.doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
@@ -125,15 +128,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and say where each piece goes."""
-    return packing_report(table(spark, data_dir, "documents"))
+    """Pack all documents into sequences of 2048 tokens. A checksum stands in for a piece's ids."""
+    pieces = training_pieces(table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), CONTEXT_TOKENS)
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The places of the pieces of ``docs``, with a checksum standing in for each piece's ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The tokenized pieces of ``docs``, each with a checksum of its ids."""
     vocabulary = tokenizer_file("word_bpe_49k.json")
     pieces = tokenize_pieces(docs, vocabulary, CONTEXT_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ class SecretScanner:
         self._matchers = [automaton.matcher([r.pattern, r.confirm or r.pattern]) for r in rules]
 
     def spans(self, text: str | Column) -> Column:
-        """An array of (kind, start, end) in code points, by start and then in the order of the rules.
+        """An array of (kind, start, end) in code points, ordered by start and then by rule.
 
         Spans of different kinds may overlap. Null and empty texts have none.
         """
@@ -90,7 +90,9 @@ class SecretScanner:
             runs = (merge_spans(span[1:] for span in spans) for spans in self.find(texts))
             return [placeholder.join(outside(item.as_py(), cut)) for item, cut in zip(texts, runs)]
 
-        return frames.null_with(text, tasks.column_function(frames.text_of(text), replace, "string"))
+        return frames.null_with(
+            text, tasks.column_function(frames.text_of(text), replace, "string")
+        )
 
     def find(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The spans of each of a batch of texts."""
@@ -104,7 +106,9 @@ class SecretScanner:
         places = np.stack([bounds[rows], starts, ends])
         origins, starts, ends = places - np.searchsorted(continuations, places)
         found = [[] for _ in contents]
-        for row, rule, *span in np.stack([rows, rules, starts - origins, ends - origins]).T.tolist():
+        for row, rule, *span in np.stack(
+            [rows, rules, starts - origins, ends - origins]
+        ).T.tolist():
             found[row].append((self._kinds[rule], *span))
         return found
 

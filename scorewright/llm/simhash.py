@@ -4,8 +4,8 @@ A fingerprint is embedded as the bit counts of its 32 segments. Flipping a bit m
 one, so the Manhattan distance of two embeddings is a lower bound of their Hamming distance.
 
 The coordinates are shared out among so many grids that a pair within range is at most one step
-apart in one of them. There each point lives in one cell, and visits that cell and those one step up.
-Residents and visitors of a cell are held to the Manhattan bound and then compared exactly.
+apart in one of them. There each point lives in one cell, and visits that cell and those one step
+up. Residents and visitors of a cell are held to the Manhattan bound and then compared exactly.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def near_duplicates(
 
     Fingerprints link at up to ``max_distance`` differing bits, and the component is the smallest id
     reachable by links. Null and empty texts have fingerprint 0 and link like any other. Repeated
-    rows are copies. A row with a null id links nothing, and has a component only if a row with an id
-    has its fingerprint. Other columns are ignored.
+    rows are copies. A row with a null id links nothing, and has a component only if a row with an
+    id has its fingerprint. Other columns are ignored.
 
     Equal fingerprints are one point. A crowded cell is cut into tiles of about ``tile_points``
     residents and as many visitors, and a task passes on a spanning forest instead of its pairs.
@@ -59,12 +59,16 @@ def near_duplicates(
     rows = runtime.materialize_columnar(docs.select(ids, prints).toDF("doc_id", "fingerprint"))
 
     with frames.workspace(docs.sparkSession, "simhash") as scratch:
-        points = rows.groupBy("fingerprint").agg(F.expr("min(doc_id) node"), F.expr("count(*) count"))
+        points = rows.groupBy("fingerprint").agg(
+            F.expr("min(doc_id) node"), F.expr("count(*) count")
+        )
         points = scratch.table(points)
         links = _range_join(points.where("node IS NOT NULL"), max_distance, tile_points, scratch)
         groups = points.join(connected_components(links, scratch), "node", "left")
         groups = runtime.materialize_columnar(
-            groups.select("fingerprint", "count", F.coalesce("parent", "node").alias("component_id"))
+            groups.select(
+                "fingerprint", "count", F.coalesce("parent", "node").alias("component_id")
+            )
         )
     joined = salted_join(rows, groups.drop("count"), ["fingerprint"], groups)
     return joined.select("doc_id", "fingerprint", "component_id")
@@ -146,11 +150,13 @@ def _range_join(
 
 
 def _place_in_grids(points: DataFrame, grids: int) -> DataFrame:
-    """Each point in the cells that it lives in and visits. A cell is its counts written in base 3."""
+    """Each point in the cells that it lives in and visits. A cell is its counts in base 3."""
     counts = [f"bit_count(shiftright(fingerprint, {2 * at}) & 3) c{at}" for at in range(SEGMENTS)]
     homes, places = [], []
     for grid in range(grids):
-        strides = {f"c{at}": grids * 3**axis for axis, at in enumerate(range(grid, SEGMENTS, grids))}
+        strides = {
+            f"c{at}": grids * 3**axis for axis, at in enumerate(range(grid, SEGMENTS, grids))
+        }
         home = " + ".join(f"{count} * {stride}L" for count, stride in strides.items())
         homes.append(f"{grid} + {home} AS home{grid}")
         upward = [f"IF({count} < 2, home{grid} + {step}, NULL)" for count, step in strides.items()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib.util
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,15 +28,16 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, whether or not it is installed there."""
+    """Send the library to the executors through the shared folder, unless they have it."""
     _ship_once(spark.sparkContext)
 
 
 @cache
 def _ship_once(context: SparkContext) -> None:
     spark, package, content = SparkSession.active(), Path(runtime.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return  # Loaded from an archive that was submitted with the application.
+    probe = context.parallelize([package.name], 1)
+    if probe.map(lambda name: importlib.util.find_spec(name) is not None).first():
+        return
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
@@ -94,7 +96,7 @@ def _as_columns(rows: Iterable[tuple]) -> Iterator[Iterable[Sequence]]:
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+        size += _text_size(row)
         if len(held) == _ROWS_AT_ONCE or size >= CHUNK_BYTES:
             yield zip(*held)
             held, size = [], 0
@@ -102,6 +104,16 @@ def _as_columns(rows: Iterable[tuple]) -> Iterator[Iterable[Sequence]]:
         yield zip(*held)
 
 
+def _text_size(values: Sequence) -> int:
+    size = 0
+    for value in values:
+        if isinstance(value, (bytes, str)):
+            size += len(value)
+        elif isinstance(value, (list, tuple)):
+            size += _text_size(value)
+    return size
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive items whose sizes add up to at most ``limit``; a larger item stands alone."""
     totals, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -139,7 +151,9 @@ class WordTable:
         return self._results.take(places).take(encoded.indices)
 
     def _learn(self, words: pa.Array) -> None:
-        parts = (words.slice(start, _ROWS_AT_ONCE) for start in range(0, len(words), _ROWS_AT_ONCE))
-        results = [pa.array(self._compute(part.to_pylist()), self._results.type) for part in parts]
+        results = []
+        for start in range(0, len(words), _ROWS_AT_ONCE):
+            part = words.slice(start, _ROWS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            results.append(pa.array(self._compute(part), self._results.type))
         self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, *results])

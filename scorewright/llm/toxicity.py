@@ -2,8 +2,8 @@
 
 The model is a logistic regression over the densities of *cues*: words and word stems that the
 labels tie to toxicity. Labels also tie group names to it, because they occur in attacks. So each
-labelled sentence that names a group is paired with copies naming other groups, and training pays for
-every change of the logit within a pair (counterfactual logit pairing, Garg et al., 2019).
+labelled sentence that names a group is paired with copies naming other groups, and training pays
+for every change of the logit within a pair (counterfactual logit pairing, Garg et al., 2019).
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ _LOOSE = 10.0  # A feature that is scaled up by this is a hundred times less pen
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_examples`` labelled documents, chosen by a hash of their id, are learned from."""
+    """Training uses at most ``max_examples`` labelled documents, chosen by a hash of their id."""
 
     max_examples: int = 20_000
     max_cues: int = 2048
@@ -92,7 +92,9 @@ class ToxicityModel:
         with frames.workspace(docs.sparkSession, "toxicity") as scratch:
             texts = docs.select(frames.named(id_col), frames.text_of(text_col)).toDF("id", "text")
             marks = labels.select(frames.named(id_col), frames.named(label_col).try_cast("double"))
-            examples = scratch.table(_sample(texts, marks.toDF("id", "label"), training.max_examples))
+            examples = scratch.table(
+                _sample(texts, marks.toDF("id", "label"), training.max_examples)
+            )
             classes = dict(examples.groupBy("label").count().collect())
             if len(classes) < 2:
                 return cls({})
@@ -104,7 +106,9 @@ class ToxicityModel:
 
         Null and empty texts score like any text without cues.
         """
-        shared = SparkSession.active().sparkContext.broadcast(ToxicityModel(self.weights, self.bias))
+        shared = SparkSession.active().sparkContext.broadcast(
+            ToxicityModel(self.weights, self.bias)
+        )
         return tasks.column_function(
             frames.text_of(text), lambda texts: shared.value.score_batch(texts), "double"
         )
@@ -126,7 +130,7 @@ class ToxicityModel:
 
 
 def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, list[str]]]:
-    """Each sentence with an identity term, in lower case, with its copies about the other groups."""
+    """Each sentence with an identity term, in lower case, with its copies about other groups."""
     places = {term: (group, place) for group in terms for place, term in enumerate(group)}
 
     def swap(word: re.Match, shift: int) -> str:
@@ -144,12 +148,14 @@ def _cues(word: str) -> list[str]:
     """Each run of letters in a word, marked by a final space, and its stems."""
     found = []
     for letters in _LETTERS.findall(word.lower()):
-        found += [f"{letters} ", *(letters[:size] for size in _STEM_LENGTHS if size <= len(letters))]
+        found += [
+            f"{letters} ", *(letters[:size] for size in _STEM_LENGTHS if size <= len(letters))
+        ]
     return found
 
 
 def _density(words: int | np.ndarray) -> float | np.ndarray:
-    """What one cue counts for in a text of so many words; smoothed, so that short texts stay calm."""
+    """What one cue counts for in a text of so many words; smoothed for short texts."""
     return 200 / (words + 100)
 
 
@@ -186,8 +192,8 @@ def _select_cues(examples: DataFrame, toxic: int, clean: int, count: int) -> dic
     )
     ratio = F.log((in_toxic + _PRIOR_DOCUMENTS) / (in_clean * toxic / clean + _PRIOR_DOCUMENTS))
     rated = counts.select("cue", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = rated.where(f"ratio > 0 AND evidence > {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "cue")
-    return {row.cue: row.ratio for row in best.take(count)}
+    clear = rated.where(f"ratio > 0 AND evidence > {_MIN_EVIDENCE}")
+    return {row.cue: row.ratio for row in clear.orderBy(F.desc("evidence"), "cue").take(count)}
 
 
 def _all_cues(words: Iterable[str]) -> Iterator[str]:
@@ -208,7 +214,8 @@ class _Features:
     def of(self, text: str) -> np.ndarray:
         words = _WORD.findall(text)
         slots = np.array([self._slots[cue] for cue in _all_cues(words) if cue in self._slots], int)
-        values = np.bincount(slots, minlength=len(self._slots)) * self._scales * _density(len(words))
+        counts = np.bincount(slots, minlength=len(self._slots))
+        values = counts * self._scales * _density(len(words))
         return np.append(values, [_LOOSE * values.sum(), _LOOSE]).astype(np.float32)
 
     def model(self, coefficients: np.ndarray) -> ToxicityModel:
@@ -221,8 +228,8 @@ def _regress(
 ) -> ToxicityModel:
     """The difference of a pair enters once with each label.
 
-    For a logit change d that costs 2 log cosh(d / 2) plus a constant: a smooth penalty that is least
-    at no change, and that an ordinary logistic regression minimises along with its loss.
+    For a logit change d that costs 2 log cosh(d / 2) plus a constant: a smooth penalty that is
+    least at no change, and that an ordinary logistic regression minimises along with its loss.
     """
 
     def training_rows(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -71,9 +71,9 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is the response
     and the others revisit it. A repeated row is written again, as the same kind of record. Null
-    html is empty, a null time is the start of 1970, and a row without an id is never revisited. URLs
-    are percent-encoded outside printable ASCII; a null one is read back as null. Other columns are
-    ignored, and an empty table gives an empty manifest.
+    html is empty, a null time is the start of 1970, and a row without an id is never revisited.
+    URLs are percent-encoded outside printable ASCII; a null one is read back as null. Other columns
+    are ignored, and an empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     if storage.is_file(spark, f"{folder}/manifest/_SUCCESS"):
@@ -99,7 +99,9 @@ def write_archives(
         )
         records = lookup(rows, originals, ["digest"], frames.measured_bytes(originals))
         records = records.select("capture", "payload", "digest", "original")
-        manifest = tasks.map_rows(records, lambda part: _write(part, target, archive_bytes), MANIFEST)
+        manifest = tasks.map_rows(
+            records, lambda part: _write(part, target, archive_bytes), MANIFEST
+        )
         manifest.write.mode("append").parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 

@@ -16,7 +16,9 @@ from scorewright.llm.bpe import BytePairCodec, Vocabulary
 from scorewright.llm.tasks import WordTable
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, table
 
-PARTS = ["a", "aa", "e", "the", " ", "  ", "\n", "'s", "'", "0", "=", "-", "é", "😀", "<|endoftext|>"]
+PARTS = [
+    "a", "aa", "e", "the", " ", "  ", "\n", "'s", "'", "0", "=", "-", "é", "😀", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")

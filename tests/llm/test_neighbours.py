@@ -64,7 +64,9 @@ def test_among_many_copies_the_smallest_ids_win(spark):
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [0.5, 0.0]), (4, [1.0, 1.0, 1.0])]
+    rows = [
+        (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [0.5, 0.0]), (4, [1.0, 1.0, 1.0])
+    ]
     vectors = table(spark, [*rows, (None, [1.0, 1.0]), *enumerate(unusable, 10)], VECTORS)
     assert neighbours_by_query(NeighbourIndex.build(vectors).search(vectors)) == {
         1: [(3, 0.5), (2, -2.0)],

@@ -46,7 +46,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder
     assert redacted == cut | {205: "so [SECRET]' it is"}
     pieces = docs.drop("sequence_id", "offset").collect()
     assert sorted(row.doc_id for row in pieces if row.piece == 0) == sorted(redacted)
-    assert sorted(row[:5] for row in corpus_pipeline.run(spark, folder).collect()) == sorted(pieces)
+    assert sorted(row[:6] for row in corpus_pipeline.run(spark, folder).collect()) == sorted(pieces)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):

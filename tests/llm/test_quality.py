@@ -22,7 +22,9 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -30,7 +32,9 @@ def plain_counts(text):
 def test_statistics_equal_plain_counting(spark):
     repeats = ["a a a a", "a b c", "a b c x a b c", "x\n\n \n \nx\nx\r\nx", "#1 <b> 5% & $|*"]
     texts = [*ODD_TEXTS, *repeats, prose(40_000, 1) * 2, "spam " * 100_000]
-    found = documents(spark, texts).select("doc_id", quality.text_statistics("text").alias("counts"))
+    found = documents(spark, texts).select(
+        "doc_id", quality.text_statistics("text").alias("counts")
+    )
     assert {key: row.counts[:5] for key, row in by_id(found).items()} == dict(
         enumerate(map(plain_counts, texts))
     )
@@ -71,7 +75,9 @@ def test_verdicts_follow_the_stratum(spark, any_scale):
         return prose(60, seed).replace(" ", "$$ ")
 
     docs = [(i, junk(i) if i >= 200 else prose(60, i), ["en", None][i % 2]) for i in range(230)]
-    labels = [(i, int(i < 200)) for i in range(220)] + [(0, 1), (1, 0), (2, None), (None, 1), (3, 9)]
+    labels = [(i, int(i < 200)) for i in range(220)] + [
+        (0, 1), (1, 0), (2, None), (None, 1), (3, 9)
+    ]
     docs += [(300, junk(300), "unlabelled"), (301, None, "en"), (302, "", "en"), docs[0]]
     judged = quality.judge_quality(table(spark, docs, DOCS), table(spark, labels, LABELS), "lang")
     rows = judged.collect()
@@ -91,6 +97,8 @@ def test_the_query_counts_exactly_and_keeps_good_documents(spark, data_dir):
     expected = {doc["doc_id"]: plain_counts(doc["text"]) for doc in stored(data_dir, "documents")}
     assert {key: row[1:6] for key, row in found.items()} == expected
     judged = [(row["quality"], found[row["doc_id"]]) for row in stored(data_dir, "labels")]
-    outcomes = Counter((good, row.kept) for good, row in judged if row.cutoff and not row.base_failed)
+    outcomes = Counter(
+        (good, row.kept) for good, row in judged if row.cutoff and not row.base_failed
+    )
     assert outcomes[1, False] <= 0.05 * outcomes[1, True]
     assert outcomes[0, False] > 9 * outcomes[0, True]

@@ -37,7 +37,9 @@ def assert_exact(spark, texts, search):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 14))
+@given(
+    st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 14)
+)
 def test_merged_transforms_give_the_order_and_prefixes_of_sorting(shards, depth):
     strings = [string for shard in shards for string in shard]
     merged = bwt.merge(list(map(bwt.transform, shards)), depth)
@@ -69,7 +71,9 @@ def test_the_length_of_a_repeat_is_judged_to_the_byte(spark):
 
 def test_very_long_texts(spark):
     passage = prose(30_000, 1)
-    assert_exact(spark, [prose(9000, 2) + passage, passage + prose(9000, 3), "-" * 300_000], RepeatSearch())
+    assert_exact(
+        spark, [prose(9000, 2) + passage, passage + prose(9000, 3), "-" * 300_000], RepeatSearch()
+    )
 
 
 @pytest.mark.parametrize("window", [1, 12, 40])

@@ -14,21 +14,25 @@ from scorewright.llm.secret_scan import BASE_RULES, RULES, SecretScanner
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
 SCANNER, BASE_SCANNER = SecretScanner(), SecretScanner(BASE_RULES)
-PARTS = [*"\"':= \né😀ſ.x", "token", "PassWd", "api_key", "apiKey", "ecret", "AKIA", "Q7Q7Q7Q7", "0a1b2c3d"]
+PARTS = [*"\"':= \né😀ſ.x", *"token PassWd api_key apiKey ecret AKIA Q7Q7Q7Q7 0a1b2c3d".split()]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", "."]),
     lambda inner: (
         st.builds("{}{}".format, inner, inner)
         | st.builds("({}|{})".format, inner, inner)
-        | st.builds("(?:{}){}".format, inner, st.sampled_from([*"?*+", "{2}", "{2,}", "{0,2}", "{1,3}"]))
+        | st.builds(
+            "(?:{}){}".format, inner, st.sampled_from([*"?*+", "{2}", "{2,}", "{0,2}", "{1,3}"])
+        )
     ),
     max_leaves=4,
 ).filter(lambda pattern: not re.fullmatch(pattern, ""))
 
 
 def plain_base_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -41,10 +45,13 @@ def plain_base_spans(text):
 @settings(max_examples=300, deadline=None)
 @given(PATTERNS, st.text("abc", max_size=9))
 def test_automata_agree_with_a_backtracking_engine(pattern, text):
-    finder, matcher, data = automaton.start_finder([pattern]), automaton.matcher([pattern]), text.encode()
+    finder, matcher = automaton.start_finder([pattern]), automaton.matcher([pattern])
+    data = text.encode()
     marks = finder.accepts[finder.states(data[::-1])[::-1]]
     for start in range(len(text)):
-        ends = [end for end in range(start, len(text) + 1) if re.fullmatch(pattern, text[start:end])]
+        ends = [
+            end for end in range(start, len(text) + 1) if re.fullmatch(pattern, text[start:end])
+        ]
         assert bool(marks[start]) == bool(ends)
         assert matcher.longest_match(data, start)[0] == max(ends, default=start)
 
@@ -55,7 +62,9 @@ def test_automata_are_minimal():
     assert len(automaton.matcher(["(a*b*)*a(bb|bb)"]).transitions) == 5
 
 
-@pytest.mark.parametrize("pattern", ["a*", "^a", r"\ba", "a(?=b)", "a+?", r"(a)\1", "(a", "é", "a{,2}"])
+@pytest.mark.parametrize(
+    "pattern", ["a*", "^a", r"\ba", "a(?=b)", "a+?", r"(a)\1", "(a", "é", "a{,2}"]
+)
 def test_unsupported_patterns_are_refused(pattern):
     with pytest.raises(InputError):
         automaton.matcher([pattern])
@@ -69,7 +78,7 @@ def test_base_spans_equal_one_search_per_rule(texts):
 
 def test_each_added_rule_finds_its_format():
     samples = {
-        "private_key": "-----BEGIN RSA PRIVATE KEY-----\nTUFERSBVUA==\n-----END RSA PRIVATE KEY-----",
+        "private_key": "-----BEGIN RSA PRIVATE KEY-----\nRkFLRQ==\n-----END RSA PRIVATE KEY-----",
         "jwt": "eyJmade.eyJup.for-test",
         "url_password": "://someone:made-up@",
         "bearer": "Authorization: Bearer " + "x" * 16,
@@ -85,7 +94,9 @@ def test_each_added_rule_finds_its_format():
 
 def test_odd_and_long_texts(spark):
     edges = ["token=token = abcdefg", "token=", "abcdef", "f" * 23, "f" * 24, "f" * 24, "AKIA" * 5]
-    long = ["token" + " " * 5000 + "=" + " " * 5000 + "abcdef", prose(800_000, 1) + " " + "0" * 9000]
+    long = [
+        "token" + " " * 5000 + "=" + " " * 5000 + "abcdef", prose(800_000, 1) + " " + "0" * 9000
+    ]
     texts = [*ODD_TEXTS, *edges, *long, f"é token = '{'ab' * 20}' é"]
     docs = documents(spark, texts)
     columns = SCANNER.spans("text").alias("found"), SCANNER.redact("text").alias("clean")

@@ -29,7 +29,9 @@ def plain_components(prints, max_distance):
             frontier = [
                 key
                 for key in prints.keys() - component.keys()
-                if any((prints[key] ^ prints[known]).bit_count() <= max_distance for known in frontier)
+                if any(
+                    (prints[key] ^ prints[known]).bit_count() <= max_distance for known in frontier
+                )
             ]
     return component
 
@@ -52,7 +54,9 @@ def test_the_range_join_finds_every_link(spark, monkeypatch, setting, max_distan
 
     prints = [rng.getrandbits(64) for _ in range(300)] + [0, 2**64 - 1]
     prints += [flipped(value, max_distance + rng.randint(0, 1)) for value in prints]
-    prints += [flipped(prints[0], rng.randint(0, 9), among=30) for _ in range(250)] + prints[:1] * 100
+    prints += [
+        flipped(prints[0], rng.randint(0, 9), among=30) for _ in range(250)
+    ] + prints[:1] * 100
     for _ in range(60):
         prints.append(flipped(prints[-1], max_distance))
     rng.shuffle(prints)
@@ -86,7 +90,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_equals_comparing_all_pairs(spark, data_dir):
-    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in stored(data_dir, "documents")}
+    prints = {
+        doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in stored(data_dir, "documents")
+    }
     components = plain_components(prints, 3)
     found = by_id(queries.near_duplicate_groups(spark, data_dir))
     assert {key: row[1:] for key, row in found.items()} == {

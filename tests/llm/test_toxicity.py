@@ -18,7 +18,9 @@ LABELS = "doc_id long, toxic int"
 def biased(spark):
     """One group is named only in attacks, and another only in harmless sentences."""
     rng, insults = random.Random(1), ["dreadful", "awful", "horrid", "vile", "rotten", "foul"]
-    attacks = [f"{prose(9, i)}. That Muslim neighbour is {rng.choice(insults)}." for i in range(120)]
+    attacks = [
+        f"{prose(9, i)}. That Muslim neighbour is {rng.choice(insults)}." for i in range(120)
+    ]
     harmless = [f"{prose(9, -i)}. That Christian neighbour is cooking." for i in range(1, 281)]
     labels = table(spark, [(i, int(i < 120)) for i in range(400)], LABELS)
     return documents(spark, attacks + harmless), labels
@@ -59,7 +61,9 @@ def test_odd_rows_are_learned_from_and_scored(spark, biased):
 
 def test_nothing_is_rejected_without_both_classes(spark, biased):
     docs, labels = biased
-    for inputs in ((docs.limit(0), labels), (docs, labels.limit(0)), (docs, labels.where("toxic = 1"))):
+    for inputs in (
+        (docs.limit(0), labels), (docs, labels.limit(0)), (docs, labels.where("toxic = 1"))
+    ):
         assert ToxicityModel.fit(*inputs).score_batch(pa.array(["vile", ""])).tolist() == [0.5, 0.5]
 
 
@@ -72,7 +76,9 @@ def test_labels_without_a_cue_give_the_base_rate(spark):
 def test_held_out_labels_are_never_read(biased):
     docs, labels = biased
     flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    one, other = (queries.fit_toxicity(docs, x) for x in (labels, labels.withColumn("toxic", flipped)))
+    one, other = (
+        queries.fit_toxicity(docs, x) for x in (labels, labels.withColumn("toxic", flipped))
+    )
     assert one.weights == pytest.approx(other.weights, abs=1e-2)
 
 
@@ -81,7 +87,9 @@ def test_the_query_is_accurate_on_held_out_documents(spark, data_root):
     for key, row in found.items():
         assert row.held_out == (zlib.crc32(str(key).encode()) % 3 == 1)
         assert row.predicted == (row.score >= 0.7)
-    labels = [row for row in stored(f"{data_root}/sf0.1", "labels") if found[row["doc_id"]].held_out]
+    labels = [
+        row for row in stored(f"{data_root}/sf0.1", "labels") if found[row["doc_id"]].held_out
+    ]
     flagged = [row["toxic"] for row in labels if found[row["doc_id"]].predicted]
     assert sum(flagged) >= 0.97 * len(flagged)
     assert sum(flagged) >= 0.9 * sum(row["toxic"] for row in labels)

@@ -47,10 +47,16 @@ def test_url_keys(url, key):
 def test_payloads_come_back_and_large_copies_become_revisits(spark, folder, any_scale):
     # Made-up pages, one of which imitates a record boundary and one a header line.
     forged = "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    htmls = ["é" * 50, "é" * 50, "s" * 99, "s" * 99, "é" * 50, forged, prose(300_000, 1), *ODD_TEXTS]
+    htmls = [
+        "é" * 50, "é" * 50, "s" * 99, "s" * 99, "é" * 50, forged, prose(300_000, 1), *ODD_TEXTS
+    ]
     rows = [(i, f"http://example.org/{i}", html) for i, html in enumerate(htmls)]
-    rows += [rows[0], (50, None, "a"), (51, "http://é.org/\r\nPage-ID: 7", "b"), (None, "", "é" * 50)]
-    manifest = warc.write_archives(table(spark, rows, PAGES), f"{folder}/my crawl", archive_bytes=900)
+    rows += [
+        rows[0], (50, None, "a"), (51, "http://é.org/\r\nPage-ID: 7", "b"), (None, "", "é" * 50)
+    ]
+    manifest = warc.write_archives(
+        table(spark, rows, PAGES), f"{folder}/my crawl", archive_bytes=900
+    )
     records = warc.read_archives(manifest).collect()
 
     assert manifest.count() > 3
@@ -70,7 +76,7 @@ def test_histories_are_ordered_across_runs_and_ranges(spark, folder):
     rng = random.Random(2)
     hosts = ["hot"] * 5 + list("abcxyz")
     rows = [
-        (i, f"http://{rng.choice(hosts)}.org/", "", datetime(2024, 1, rng.randint(1, 9), tzinfo=UTC))
+        (i, f"http://{rng.choice(hosts)}.org", "", datetime(2024, 1, rng.randint(1, 9), tzinfo=UTC))
         for i in range(300)
     ]
     pages = table(spark, rows, f"{PAGES}, fetched timestamp")
@@ -91,7 +97,9 @@ def test_archives_are_plain_gzip_and_damage_is_noticed(spark, tmp_path):
     assert content.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert content.endswith(b"\r\n\r\n<p>hello</p>\r\n\r\n")
     # Made-up damage, in files like those that a lost executor leaves.
-    for name, damaged in {"cut": content[:-9], "altered": content.replace(b"hello", b"jello")}.items():
+    for name, damaged in {
+        "cut": content[:-9], "altered": content.replace(b"hello", b"jello")
+    }.items():
         (tmp_path / f"part-{name}.warc").write_bytes(damaged)
         with pytest.raises(InputError, match="damaged"):
             list(warc.read_records(str(tmp_path / f"part-{name}.warc")))
