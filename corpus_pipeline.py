@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its
 result is written as Parquet and read again by the next, so a lost executor costs part of one stage.
-All stages but the last return the columns that they were given. Null texts stay null, an empty table
-stays empty, and columns other than ``doc_id``, ``text`` and ``n_chars`` pass through untouched.
+All stages but the last return the columns that they were given. Null texts stay null, an empty
+table stays empty, and columns other than ``doc_id``, ``text`` and ``n_chars`` pass through
+untouched.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import runtime
-from scorewright.llm import queries, repeats, simhash
+from scorewright.llm import packing, queries, repeats, simhash
 from scorewright.llm.secret_scan import SecretScanner
 from scorewright.llm.toxicity import THRESHOLD
 
@@ -41,8 +42,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and give each piece its place in a sequence of 2048 tokens."""
-    return queries.packing_report(docs)
+    """Tokenize what is left and give each piece its place in a sequence of 2048 tokens.
+
+    The pieces carry their ids, so ``packing.assemble_sequences`` turns them into training rows.
+    """
+    return packing.pack(queries.training_pieces(docs), queries.CONTEXT_TOKENS)
 
 
 STAGES = [
@@ -61,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with runtime.Scratch(spark, "corpus") as scratch:
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
-        return runtime.materialize_columnar(last(spark, docs, sf_dir))
+        # Packing stores its pieces, so its result does not read these tables again.
+        return last(spark, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
