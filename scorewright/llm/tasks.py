@@ -35,8 +35,12 @@ def ship_library(spark: SparkSession) -> None:
 @cache
 def _ship_once(context: SparkContext) -> None:
     spark, package, content = SparkSession.active(), Path(runtime.__file__).parent, io.BytesIO()
-    probe = context.parallelize([package.name], 1)
-    if probe.map(lambda name: importlib.util.find_spec(name) is not None).first():
+
+    def look_for_it(batches: Batches) -> Batches:
+        for _ in batches:
+            yield pa.record_batch({"found": [importlib.util.find_spec(package.name) is not None]})
+
+    if spark.range(0, 1, 1, 1).mapInArrow(look_for_it, "found boolean").collect()[0].found:
         return
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
