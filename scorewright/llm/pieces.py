@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,26 +19,23 @@ from tokenizers import Tokenizer
 from scorewright.errors import InputError
 from scorewright.llm import arrays, frames, tasks
 
-# Steps of a tokenizer file that never look across white space: normalisers, and first splitters
-# that also drop the white space.
+# The steps of a tokenizer with word ends, which drops white space and never looks across it.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
 _WORDWISE_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Within Latin-1, normalising only lower-cases, and all versions of Unicode agree on the classes.
+_BEYOND_LATIN = "[^!-~À-ÿ]"
+_LATIN_SPLIT = re.compile(_SPLIT.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
+
 _IDS = pa.list_(pa.uint32())
-_MARK = "\0"
 
 
 def tokenize_pieces(
@@ -51,9 +49,9 @@ def tokenize_pieces(
     """Each document's ids and then ``end_id``, cut only if they exceed ``capacity``.
 
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and
-    ``ids`` as little-endian unsigned 32-bit numbers. All pieces of a document but the last are full.
-    A null or empty text is one piece of the end id. Every row is a document, also if it is repeated
-    or has a null id. Other columns are ignored.
+    ``ids`` as little-endian unsigned 32-bit numbers. All pieces of a document but the last are
+    full. A null or empty text is one piece of the end id. Every row is a document, also if it is
+    repeated or has a null id. Other columns are ignored.
     """
     if capacity < 1:
         raise InputError("capacity must be positive")
@@ -101,25 +99,37 @@ class _Encoder:
         return [encoding.ids for encoding in encodings]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        """Encode the words as one text with a mark after each, which costs far less than singly."""
-        mark, ids = self._encode_each([_MARK, f" {_MARK} ".join([*words, ""])])
-        ids = np.array(ids, np.uint32)
-        ends = np.flatnonzero(np.isin(ids, mark))
-        if len(mark) != 1 or len(ends) != len(words):
-            return pa.array(self._encode_each(words), _IDS)
-        bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+        """Latin words go straight to the model, since the general steps before it cost far more."""
+        ids, bounds = [], [0]
+        tokenize, is_unusual = self._tokenizer.model.tokenize, self._unusual_finder.search
+        for word in words:
+            if is_unusual(word):
+                ids += self._encode_each([word])[0]
+            else:
+                for part in _LATIN_SPLIT.findall(word.lower()):
+                    spelled = part if part.isascii() else part.translate(self._byte_spellings)
+                    ids += [token.id for token in tokenize(spelled)]
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.uint32))
+
+    @cached_property
+    def _unusual_finder(self) -> re.Pattern:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        options = [_BEYOND_LATIN, *(f"(?i:{re.escape(token.content)})" for token in added)]
+        return re.compile("|".join(options))
+
+    @cached_property
+    def _byte_spellings(self) -> list[str]:
+        spell = self._tokenizer.pre_tokenizer[1].pre_tokenize_str
+        return [spell(chr(code))[0][0] for code in range(256)]
 
     @cached_property
     def _is_wordwise(self) -> bool:
         spec = json.loads(self.definition)
-        normalizer, splitter = spec["normalizer"] or {"normalizers": []}, spec["pre_tokenizer"] or {}
-        first, *later = splitter.get("pretokenizers") or [splitter]
         return (
-            all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-            and first in _WORDWISE_SPLITTERS
-            and all(step["type"] == "ByteLevel" for step in later)
-            and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
+            (spec["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+            and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
+            and not any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
             and not spec["model"].get("dropout")
         )
 

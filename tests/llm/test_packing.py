@@ -1,8 +1,10 @@
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 from scorewright import InputError
 from scorewright.llm import packing_plan, queries
 from scorewright.llm.packing import assemble_sequences, pack
-from scorewright.llm.pieces import tokenize_pieces
+from scorewright.llm.pieces import _Encoder, tokenize_pieces
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, table
 
 
@@ -82,7 +84,9 @@ def test_configurations_solve_the_worst_case_of_best_fit():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, name):
     tricky = ["It's <|endoftext|>x <|ENDOFTEXT|> e ́ é J̌ 12.5", "one", "a \0 b"]
-    texts = [*ODD_TEXTS, *tricky, *(" ".join("a" * words) for words in (14, 15, 16, 31)), prose(9000, 1)]
+    texts = [
+        *ODD_TEXTS, *tricky, *(" ".join("a" * words) for words in (14, 15, 16, 31)), prose(9000, 1)
+    ]
     path = queries.tokenizer_file(name)
     rows = tokenize_pieces(documents(spark, texts), path, 16, 0).collect()
     assert sorted((row[:4], row.ids) for row in rows) == sorted(
@@ -90,6 +94,20 @@ def test_pieces_hold_the_ids_of_the_library(spark, name):
     )
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    return _Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text() | st.text(st.characters(max_codepoint=0x17F)) | st.text("'stReVdl É×ß1.<|>"))
+def test_encoding_word_by_word_changes_no_id(encoders, text):
+    ours, library = encoders
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert ours.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_sequences_hold_each_piece_at_its_offset(spark, any_scale):
     docs = documents(spark, [None] * 90 + [prose(i % 25, i) for i in range(200)])
     pieces = tokenize_pieces(docs.union(docs), queries.tokenizer_file("word_bpe_49k.json"), 64, 0)
@@ -116,5 +134,7 @@ def test_the_query_packs_within_a_percent_of_the_lower_bound(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(data_dir, "documents")}
     expected = plain_pieces(texts, queries.tokenizer_file("word_bpe_49k.json"), 2048)
     rows = queries.packed_pieces(spark, data_dir).collect()
-    assert sorted(row[:5] for row in rows) == sorted((*k, zlib.crc32(v)) for k, v in expected.items())
+    assert sorted(row[:5] for row in rows) == sorted(
+        (*k, zlib.crc32(v)) for k, v in expected.items()
+    )
     assert count_gapless_sequences(rows, 2048) <= 1.01 * sum(row.length for row in rows) / 2048
