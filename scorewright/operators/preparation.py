@@ -7,7 +7,7 @@ labels as rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from scorewright.errors import InputError
 from scorewright.functions import sql, values
 from scorewright.operators.columns import CATEGORICAL, NUMERIC, require_columns, type_role
 from scorewright.operators.labels import label_dictionary
-from scorewright.operators.lookup import lookup
+from scorewright.operators.lookup import lookup, salted_join
 from scorewright.sources import storage
 from scorewright.sources.tables import small_table, write_table
 
@@ -62,6 +62,11 @@ class Feature:
         """Whether the labels must be looked up in a table."""
         return self.role == CATEGORICAL and self.categories is None
 
+    @property
+    def lookup_bytes(self) -> int:
+        """The memory that a lookup table of the labels takes."""
+        return self.label_bytes + _LOOKUP_BYTES_PER_LABEL * (self.label_count or 0)
+
     def scaled(self, value: str) -> str:
         """The SQL expression ``value`` divided by this feature's spread."""
         if self.std == 1:
@@ -200,17 +205,38 @@ class Preparation:
     def _slots(self, rows: DataFrame, prefix: str) -> tuple[DataFrame, list[str]]:
         """``rows`` joined to the dictionary where needed, and a SQL expression for each slot."""
         self.check(rows)
-        joined, slots = rows, []
+        indexes, slots = {}, []
         for position, feature in enumerate(self.features):
             if feature.in_dictionary:
-                joined = self._join_index(joined, rows, feature, f"{prefix}_{position}")
+                indexes[f"{prefix}_{position}"] = feature
                 value = f"double(coalesce({prefix}_{position}, {feature.label_count}))"
             elif feature.role == CATEGORICAL:
                 value = _listed_index(feature)
             else:
                 value = values.filled(rows.schema[feature.name], self.fill_value)
             slots.append(feature.scaled(value))
-        return joined, slots
+        return self._join_indexes(rows, indexes), slots
+
+    def _join_indexes(self, rows: DataFrame, indexes: Mapping[str, Feature]) -> DataFrame:
+        """Add a column for each of ``indexes``, shuffling the whole rows at most once.
+
+        If several dictionaries are too large to broadcast, they are joined to the distinct
+        combinations of their labels, and that narrow table is joined back.
+        """
+        limit, joined = runtime.broadcast_bytes(rows.sparkSession), rows
+        large = {index: f for index, f in indexes.items() if f.lookup_bytes > limit}
+        if len(large) > 1:
+            labels = F.struct(*sql.columns({f.name: f for f in large.values()})).alias("__labels")
+            resolved = narrow = rows.select(labels).distinct().select("*", "__labels.*")
+            for index, feature in large.items():
+                resolved = self._join_index(resolved, narrow, feature, index)
+            table = resolved.select("__labels", *large)
+            counts = rows.groupBy(labels).count()
+            joined = salted_join(rows.select("*", labels), table, ["__labels"], counts, "left")
+        for index, feature in indexes.items():
+            if index not in joined.columns:
+                joined = self._join_index(joined, rows, feature, index)
+        return joined.drop("__labels")
 
     def _needed_dictionary(self) -> DataFrame | None:
         names = [feature.name for feature in self.features if feature.in_dictionary]
@@ -223,9 +249,8 @@ class Preparation:
         table = self.dictionary.where(F.col("variable") == feature.name).selectExpr(
             "category AS __label", f"category_index AS {index}"
         )
-        size = feature.label_bytes + _LOOKUP_BYTES_PER_LABEL * feature.label_count
         rows, key_source = joined.selectExpr("*", label), source.selectExpr(label)
-        return lookup(rows, table, ["__label"], size, key_source).drop("__label")
+        return lookup(rows, table, ["__label"], feature.lookup_bytes, key_source).drop("__label")
 
 
 class Moments(NamedTuple):

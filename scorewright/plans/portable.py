@@ -28,7 +28,6 @@ from scorewright.plans.runs import BuildResult
 from scorewright.sources import storage
 
 _MANIFEST = "export.json"
-_BYTES_PER_LABEL = 64
 
 
 def export_models(result: BuildResult, output: str) -> list[str]:
@@ -76,10 +75,7 @@ def with_exported_scores(rows: DataFrame, export: str, model_types: Sequence[str
 
 def _preparation_stages(spark: SparkSession, preparation: Preparation) -> list[Transformer]:
     """Dividing in SQL rounds as the build did, so that no value changes sides at a threshold."""
-    sizes = {
-        feature.name: feature.label_bytes + _BYTES_PER_LABEL * (feature.label_count or 0)
-        for feature in preparation.features
-    }
+    sizes = {feature.name: feature.lookup_bytes for feature in preparation.features}
     if sum(sizes.values()) > runtime.broadcast_bytes(spark):
         raise InputError(f"{max(sizes, key=sizes.get)} has too many labels to export")
     labels = {}

@@ -3,7 +3,7 @@ import statistics
 
 import pytest
 
-from scorewright import InputError, Split
+from scorewright import InputError, Split, runtime
 from scorewright.operators import splitting
 from scorewright.operators.preparation import Preparation
 from scorewright.plans import preparation as jobs
@@ -50,6 +50,18 @@ def test_many_or_long_labels_stay_a_table_and_survive_saving(spark, any_scale, f
     assert prepared(Preparation.load(spark, folder), later) == expected
 
 
+def test_several_large_dictionaries_shuffle_the_whole_rows_once(spark, setting):
+    labels = [f"IF(id % 3 = 0, NULL, string(id % {n})) AS label{n}" for n in (101, 103, 107)]
+    rows = runtime.materialize(spark.range(900).selectExpr("id", "-id AS payload", *labels))
+    fitted = Preparation.fit(rows, rows.columns[1:])
+    broadcast = values(fitted.vectors(rows, ["id"]))
+    setting(runtime.BROADCAST_BYTES, 0)
+    setting(runtime.SLICE_ROWS, 100)
+    shuffled = fitted.vectors(rows, ["id"])
+    assert plan_of(shuffled).partition("Scan ExistingRDD")[0].count("Exchange") == 1
+    assert values(shuffled) == broadcast
+
+
 def test_a_column_without_labels_has_only_the_unknown_index(spark):
     rows = numbered(spark, "string", [None, None])
     assert prepared(Preparation.fit(rows, ["x"]), numbered(spark, "string", [None, "a"])) == [0, 0]
