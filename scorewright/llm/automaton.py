@@ -52,12 +52,12 @@ class Automaton:
 
         states, rows = visited.T.flatten(), self._rows
         view = memoryview(states)
-        for place in range(_LANE_BYTES, len(data), _LANE_BYTES):
-            while place < len(data) and (
-                true := rows[view[place - 1]][classes[place]]
-            ) != view[place]:
-                view[place] = true
-                place += 1
+        for lane_start in range(_LANE_BYTES, len(data), _LANE_BYTES):
+            for place in range(lane_start, len(data)):
+                true_state = rows[view[place - 1]][classes[place]]
+                if true_state == view[place]:
+                    break
+                view[place] = true_state
         return states[: len(data)]
 
     def longest_match(self, data: bytes, start: int) -> tuple[int, int]:

@@ -90,9 +90,8 @@ class SecretScanner:
             runs = (merge_spans(span[1:] for span in spans) for spans in self.find(texts))
             return [placeholder.join(outside(item.as_py(), cut)) for item, cut in zip(texts, runs)]
 
-        return frames.null_with(
-            text, tasks.column_function(frames.text_of(text), replace, "string")
-        )
+        redacted = tasks.column_function(frames.text_of(text), replace, "string")
+        return frames.null_with(text, redacted)
 
     def find(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The spans of each of a batch of texts."""
@@ -105,10 +104,9 @@ class SecretScanner:
         continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
         places = np.stack([bounds[rows], starts, ends])
         origins, starts, ends = places - np.searchsorted(continuations, places)
+        entries = np.column_stack([rows, rules, starts - origins, ends - origins])
         found = [[] for _ in contents]
-        for row, rule, *span in np.stack(
-            [rows, rules, starts - origins, ends - origins]
-        ).T.tolist():
+        for row, rule, *span in entries.tolist():
             found[row].append((self._kinds[rule], *span))
         return found
 

@@ -60,16 +60,13 @@ def near_duplicates(
 
     with frames.workspace(docs.sparkSession, "simhash") as scratch:
         points = rows.groupBy("fingerprint").agg(
-            F.expr("min(doc_id) node"), F.expr("count(*) count")
+            F.min("doc_id").alias("node"), F.count("*").alias("count")
         )
         points = scratch.table(points)
         links = _range_join(points.where("node IS NOT NULL"), max_distance, tile_points, scratch)
         groups = points.join(connected_components(links, scratch), "node", "left")
-        groups = runtime.materialize_columnar(
-            groups.select(
-                "fingerprint", "count", F.coalesce("parent", "node").alias("component_id")
-            )
-        )
+        component = F.coalesce("parent", "node").alias("component_id")
+        groups = runtime.materialize_columnar(groups.select("fingerprint", "count", component))
     joined = salted_join(rows, groups.drop("count"), ["fingerprint"], groups)
     return joined.select("doc_id", "fingerprint", "component_id")
 

@@ -89,12 +89,11 @@ class ToxicityModel:
         Other labels, null ids and other columns are ignored. Repeated rows count once, and of
         conflicting labels the toxic one. Unless both classes occur, nothing is learned.
         """
+        texts = docs.select(frames.named(id_col), frames.text_of(text_col)).toDF("id", "text")
+        marks = labels.select(frames.named(id_col), frames.named(label_col).try_cast("double"))
+        sample = _sample(texts, marks.toDF("id", "label"), training.max_examples)
         with frames.workspace(docs.sparkSession, "toxicity") as scratch:
-            texts = docs.select(frames.named(id_col), frames.text_of(text_col)).toDF("id", "text")
-            marks = labels.select(frames.named(id_col), frames.named(label_col).try_cast("double"))
-            examples = scratch.table(
-                _sample(texts, marks.toDF("id", "label"), training.max_examples)
-            )
+            examples = scratch.table(sample)
             classes = dict(examples.groupBy("label").count().collect())
             if len(classes) < 2:
                 return cls({})
@@ -106,9 +105,8 @@ class ToxicityModel:
 
         Null and empty texts score like any text without cues.
         """
-        shared = SparkSession.active().sparkContext.broadcast(
-            ToxicityModel(self.weights, self.bias)
-        )
+        without_cache = ToxicityModel(self.weights, self.bias)
+        shared = SparkSession.active().sparkContext.broadcast(without_cache)
         return tasks.column_function(
             frames.text_of(text), lambda texts: shared.value.score_batch(texts), "double"
         )
@@ -148,9 +146,8 @@ def _cues(word: str) -> list[str]:
     """Each run of letters in a word, marked by a final space, and its stems."""
     found = []
     for letters in _LETTERS.findall(word.lower()):
-        found += [
-            f"{letters} ", *(letters[:size] for size in _STEM_LENGTHS if size <= len(letters))
-        ]
+        found.append(f"{letters} ")
+        found += [letters[:size] for size in _STEM_LENGTHS if size <= len(letters)]
     return found
 
 
