@@ -8,9 +8,9 @@ which each part begins. Only roles travel for that; the texts are shuffled once.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,15 @@ from scorewright.llm.chat_template import INSTRUCT, INVALID, START, ChatTemplate
 
 _PART = ["conv_id", "part"]
 _LAST_PART = 2**63 - 1
+_HELD_TURNS = 256
+_FORMATTED = (
+    "conv_id long, position long, is_last boolean, state string, "
+    "segments array<struct<text:string,loss:boolean>>"
+)
+_AUDIT = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, in_order boolean, complete boolean"
+)
 
 
 def format_conversations(
@@ -32,7 +41,7 @@ def format_conversations(
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per turn: ``conv_id``, ``position`` from 0, ``state`` after it, and its ``segments``.
+    """One row per turn: ``conv_id``, ``position``, ``is_last``, next ``state`` and ``segments``.
 
     The segments, each a ``text`` with a ``loss`` flag, spell the conversation in order of position.
     From the first turn that is out of order the state is ``invalid``; nothing is dropped.
@@ -47,7 +56,7 @@ def format_conversations(
         frames.text_of(role_col),
         frames.text_of(text_col),
     ).toDF("conv_id", "turn", "role", "text")
-    rows = rows.withColumn("part", F.coalesce(F.expr(f"turn div {part_turns:d}"), F.lit(_LAST_PART)))
+    rows = rows.withColumn("part", F.expr(f"coalesce(turn div {part_turns:d}, {_LAST_PART})"))
 
     roles = rows.select(*_PART, "turn", "role").repartition(*_PART)
     reports = tasks.map_rows(
@@ -58,18 +67,15 @@ def format_conversations(
     entries = tasks.map_rows(
         reports.repartition("conv_id").sortWithinPartitions(*_PART),
         partial(_chain_parts, template),
-        "conv_id long, part long, state string, position long",
+        "conv_id long, part long, state string, position long, goes_on boolean",
     )
     ordered = (
         rows.unionByName(entries, allowMissingColumns=True)
         .repartition(*_PART)
         .sortWithinPartitions(*_PART, F.col("state").isNull(), "turn", "role", "text")
     )
-    return tasks.map_rows(
-        ordered.select(*_PART, "state", "position", "role", "text"),
-        partial(_write_parts, template),
-        "conv_id long, position long, state string, segments array<struct<text:string,loss:boolean>>",
-    )
+    ordered = ordered.select(*_PART, "state", "position", "goes_on", "role", "text")
+    return tasks.map_rows(ordered, partial(_write_parts, template), _FORMATTED)
 
 
 def _report_parts(template: ChatTemplate, roles: Iterator[tuple]) -> Iterator[tuple]:
@@ -83,23 +89,24 @@ def _report_parts(template: ChatTemplate, roles: Iterator[tuple]) -> Iterator[tu
 def _chain_parts(template: ChatTemplate, reports: Iterator[tuple]) -> Iterator[tuple]:
     for conversation, rows in groupby(reports, itemgetter(0)):
         state, position = START, 0
-        for _, part, turns, exits in rows:
-            if position:
-                yield conversation, part, state, position
+        for (_, part, turns, exits), following in pairwise(chain(rows, [None])):
+            if position or following:
+                yield conversation, part, state, position, following is not None
             state = dict(zip(template.transitions, exits)).get(state, INVALID)
             position += turns
 
 
 def _write_parts(template: ChatTemplate, ordered: Iterator[tuple]) -> Iterator[tuple]:
-    """Any part but a conversation's first is led by a row with its state and position."""
+    """The parts of a divided conversation are each led by a row that says where they begin."""
     for (conversation, _), rows in groupby(ordered, itemgetter(0, 1)):
-        state, position = START, 0
-        for *_, entry_state, entry_position, role, text in rows:
-            if entry_state is not None:
-                state, position = entry_state, entry_position
+        state, position, goes_on = START, 0, False
+        for (_, _, *entry, role, text), following in pairwise(chain(rows, [None])):
+            if role is None:
+                state, position, goes_on = entry
                 continue
             state = template.advance(state, role)
-            yield conversation, position, state, template.segments(role, text, position == 0)
+            segments = template.segments(role, text, is_first=position == 0)
+            yield conversation, position, not (following or goes_on), state, segments
             position += 1
 
 
@@ -110,29 +117,43 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
     a line break; the code points and SHA-256 of the unescaped text under the loss mask; the length
     as formatted; whether the turns are ``in_order``, and whether the conversation is ``complete``.
 
-    SHA-256 is sequential, so one task streams each conversation, holding one turn at a time.
+    A short conversation that lies in one piece is read where it is. Any other is brought into
+    order, and since SHA-256 is sequential, one task then streams it, holding one turn at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return tasks.map_rows(
-        ordered.select("conv_id", "state", "segments.text", "segments.loss"),
-        partial(_read_back, template),
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, in_order boolean, complete boolean",
+    turns = formatted.select(
+        "conv_id", "position", "is_last", "state", "segments.text", "segments.loss"
     )
-
-
-def _read_back(template: ChatTemplate, ordered: Iterator[tuple]) -> Iterator[tuple]:
-    for conversation, rows in groupby(ordered, itemgetter(0)):
-        spoken, learned = hashlib.sha256(), hashlib.sha256()
-        turns = loss_chars = formatted_chars = 0
-        for _, state, texts, losses in rows:
-            formatted = "".join(texts)
-            for role, text in template.parse(formatted):
-                spoken.update(f"{role}\n{text}\n".encode())
-                turns += 1
-            masked = "".join(template.unescape(text) for text, loss in zip(texts, losses) if loss)
-            learned.update(masked.encode())
-            loss_chars, formatted_chars = loss_chars + len(masked), formatted_chars + len(formatted)
-        digests = turns, spoken.hexdigest(), loss_chars, learned.hexdigest()
-        verdict = state != INVALID, state in template.final_states
-        yield conversation, *digests, formatted_chars, *verdict
+    schema = f"audit struct<{_AUDIT}>, {turns.schema.toDDL()}"
+    rest = tasks.map_rows(turns, partial(_audit_in_place, template), schema)
+    ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return tasks.map_rows(ordered, partial(_audit_the_rest, template), f"conv_id long, {_AUDIT}")
+
+
+def _audit_in_place(template: ChatTemplate, turns: Iterator[tuple]) -> Iterator[tuple]:
+    for conversation, rows in groupby(turns, itemgetter(0)):
+        held = list(islice(rows, _HELD_TURNS))
+        _, positions, is_last, *_ = zip(*held)
+        if is_last[-1] and positions == tuple(range(len(held))):
+            yield _read_back(template, held), conversation, *[None] * 5
+        else:
+            yield from ((None, *row) for row in chain(held, rows))
+
+
+def _audit_the_rest(template: ChatTemplate, ordered: Iterator[tuple]) -> Iterator[tuple]:
+    for (audit, conversation), rows in groupby(ordered, itemgetter(0, 1)):
+        yield conversation, *(audit.values() if audit else _read_back(template, rows))
+
+
+def _read_back(template: ChatTemplate, rows: Iterable[tuple]) -> tuple:
+    spoken, learned = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = formatted_chars = 0
+    for *_, state, texts, losses in rows:
+        formatted = "".join(texts)
+        for role, text in template.parse(formatted):
+            spoken.update(f"{role}\n{text}\n".encode())
+            turns += 1
+        masked = "".join(template.unescape(text) for text, loss in zip(texts, losses) if loss)
+        learned.update(masked.encode())
+        loss_chars, formatted_chars = loss_chars + len(masked), formatted_chars + len(formatted)
+    verdict = state != INVALID, state in template.final_states
+    return turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, *verdict

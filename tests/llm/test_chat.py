@@ -22,7 +22,9 @@ FENCED = replace(
     begin="",
     turns={role: Turn(f"@@{role}\n", "==\n", role == "assistant", True) for role in INSTRUCT.turns},
 )
-PARTS = [*INSTRUCT.control_strings, *FENCED.control_strings, *"&#;<[/=@\n a", "&#60;", "s>", "INST]"]
+PARTS = [
+    *INSTRUCT.control_strings, *FENCED.control_strings, *"&#;<[/=@\n a", "&#60;", "s>", "INST]"
+]
 HOSTILE = st.lists(st.sampled_from(sorted(PARTS)), max_size=8).map("".join)
 
 
@@ -41,7 +43,9 @@ def plain_audit(turns):
 def test_no_text_or_role_can_forge_a_turn(template, turns):
     written = [template.segments(*turn, place == 0) for place, turn in enumerate(turns)]
     assert list(template.parse("".join(part.text for turn in written for part in turn))) == turns
-    assert not any(marker in text.text for _, text, _ in written for marker in template.control_strings)
+    assert not any(
+        marker in text.text for _, text, _ in written for marker in template.control_strings
+    )
 
 
 def test_ordinary_text_is_not_escaped():
@@ -78,11 +82,12 @@ def test_a_long_conversation_is_formatted_in_parts_as_if_whole(spark):
     roles[333] = "system"
     rows = [(1, 3 * place - 50, role, str(place)) for place, role in enumerate(roles)]
     random.Random(1).shuffle(rows)
-    parts, whole = (
-        format_conversations(table(spark, rows, TURNS), part_turns=size).orderBy("position").collect()
-        for size in (7, 10_000)
-    )
+    formatted = [format_conversations(table(spark, rows, TURNS), part_turns=n) for n in (7, 10_000)]
+    parts, whole = (each.orderBy("position").collect() for each in formatted)
     assert parts == whole
+    assert [row.position for row in parts if row.is_last] == [399]
+    (audit,) = audit_conversations(formatted[0].repartition(5)).collect()
+    assert audit[1:5] == plain_audit([(role, str(place)) for place, role in enumerate(roles)])
     assert [row.position for row in parts if row.state == INVALID] == list(range(333, 400))
 
 
@@ -92,7 +97,9 @@ def test_odd_rows_are_all_formatted_and_flagged(spark):
     rows += [(2, None, "assistant", "last"), (2, 0, None, "who"), (2, 1, "tool", "42")]
     rows += [(3, 0, "user", "again")] * 2 + [(None, 0, "user", "lost")]
     found = by_id(audit_conversations(format_conversations(table(spark, rows, TURNS))), "conv_id")
-    assert found[1][1:5] == plain_audit([(role, text or "") for _, _, role, text in rows[: len(texts)]])
+    assert found[1][1:5] == plain_audit(
+        [(role, text or "") for _, _, role, text in rows[: len(texts)]]
+    )
     assert found[2][1:5] == plain_audit([("", "who"), ("tool", "42"), ("assistant", "last")])
     assert found[3][1:5] == plain_audit([("user", "again")] * 2)
     verdicts = {key: (row.in_order, row.complete) for key, row in found.items()}
