@@ -78,9 +78,9 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _export_models(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Save a build's preparation and models as plain Spark ML pipelines."""
-    kinds = portable.export_models(runs.BuildResult.open(spark, args.build), args.output)
-    return small_table(spark, zip(kinds), "model_type string")
+    """Save a build's preparation and models as a plain Spark ML pipeline."""
+    path = portable.export_models(runs.BuildResult.open(spark, args.build), args.output)
+    return small_table(spark, [(path,)], "pipeline string")
 
 
 def _explain(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -191,9 +191,9 @@ def _parser() -> Parser:
     command("export", _export, _add_roles, _add_inputs)
 
     command("log", _log)
-    command("export-models", _export_models).add_argument(
-        "--build", required=True, metavar="FOLDER"
-    )
+
+    options = command("export-models", _export_models)
+    options.add_argument("--build", required=True, metavar="FOLDER")
 
     options = command("refresh", _refresh, _add_bundle, _add_roles, _add_inputs)
     options.add_argument(

@@ -105,15 +105,13 @@ def summary_from_levels(
         "all_positives + all_negatives AS group_size",
         "cum_positives + cum_negatives - positives - negatives AS higher",
         "all_positives + all_negatives - cum_positives - cum_negatives AS lower",
-    ).withColumns(
-        {"earlier": F.col("lower" if signed else "higher"), "lead": F.expr("lower - higher")}
-    )
+    ).selectExpr("*", f"{'lower' if signed else 'higher'} AS earlier", "lower - higher AS lead")
     first, last = (decile(f"(earlier + {place})", "group_size") for place in (1, "total"))
     whole = levels.where(first == last).withColumn("decile", first)
 
     level = F.struct(*by, "score").alias("level")
     divided = levels.where(first != last).select(
-        level, "earlier", "lead", F.expr("group_size size")
+        level, "earlier", "lead", F.col("group_size").alias("size")
     )
     size = divided.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
     if size:

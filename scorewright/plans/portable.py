@@ -1,22 +1,17 @@
-"""Export a build as Spark ML pipelines, for jobs in any language that do not have this library.
+"""Export a build as one Spark ML pipeline, for jobs in any language that lack this library.
 
-::
-
-    preparation/          raw columns to the vector ``features``
-    models/<model_type>/  ``features`` to ``probability`` and ``prediction``
-
-Both are loaded with ``PipelineModel.load`` and hold only stages that come with Spark.
+``PipelineModel.load(path).transform(raw_rows)`` adds the vector ``features``, and for each model
+the columns ``<model_type>_probability`` and ``<model_type>_prediction``. Spark computes only those
+that are then selected. All stages come with Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from scorewright import runtime
 from scorewright.errors import InputError
@@ -25,52 +20,24 @@ from scorewright.models import spark_models
 from scorewright.operators.columns import NUMERIC
 from scorewright.operators.preparation import Preparation
 from scorewright.plans.runs import BuildResult
-from scorewright.sources import storage
 
-_MANIFEST = "export.json"
 
+def export_models(result: BuildResult, output: str) -> str:
+    """Export all models of a build but the deep network, and return the path of the pipeline.
 
-def export_models(result: BuildResult, output: str) -> list[str]:
-    """Export the build's models but for the deep network, in place of an earlier export.
-
-    A Spark ML indexer holds all its labels in memory, so features with more labels than can be
-    broadcast are refused; exclude them from the build. Returns the exported model types.
+    It is the folder ``pipeline`` in ``output`` and replaces an earlier one. A Spark ML indexer
+    holds all its labels in memory, so features with more labels than can be broadcast are refused;
+    exclude them from the build.
     """
     spark, bundle = result.spark, result.bundle
     kinds = [name for name in bundle.models if name in spark_models.KINDS]
     if not kinds:
         raise InputError("the build has no model that Spark ML can hold")
-    preparation = _preparation_stages(spark, bundle.model(kinds[0]).preparation)
-
-    own = ("_", ".", "preparation", "models", _MANIFEST)
-    if foreign := [name for name in storage.list_names(spark, output) if not name.startswith(own)]:
-        raise InputError(f"will not replace {output}: {foreign[0]} is not from an earlier export")
-    nothing = spark.range(0).selectExpr("id", "id AS part")
-    nothing.write.option("partitionOverwriteMode", "static").parquet(output, "overwrite", "part")
-
-    def save_model(kind: str) -> None:
-        model = spark_models.load(f"{result.folder}/spark_models", kind)
-        PipelineModel(_scoring_stages(model)).save(f"{output}/models/{kind}")
-
-    save_preparation = partial(PipelineModel(preparation).save, f"{output}/preparation")
-    runtime.concurrently(spark, [save_preparation, *(partial(save_model, kind) for kind in kinds)])
-    manifest = {
-        "models": kinds, "champion": bundle.champion, "features": bundle.feature_names(kinds)
-    }
-    storage.write_json(spark, f"{output}/{_MANIFEST}", manifest)
-    return kinds
-
-
-def with_exported_scores(rows: DataFrame, export: str, model_types: Sequence[str]) -> DataFrame:
-    """``rows`` with a column ``<model_type>_score`` per model, from the export alone."""
-    paths = [f"{export}/preparation", *(f"{export}/models/{name}" for name in model_types)]
-    loaders = [partial(PipelineModel.load, path) for path in paths]
-    preparation, *models = runtime.concurrently(rows.sparkSession, loaders)
-    rows = preparation.transform(rows)
-    for name, model in zip(model_types, models):
-        score = vector_to_array("probability")[1].alias(f"{name}_score")
-        rows = model.transform(rows).select(*sql.columns(rows.columns), score)
-    return rows.drop("features")
+    stages = _preparation_stages(spark, bundle.model(kinds[0]).preparation)
+    loaders = [partial(spark_models.load, f"{result.folder}/spark_models", kind) for kind in kinds]
+    for kind, model in zip(kinds, runtime.concurrently(spark, loaders)):
+        stages += _scoring_stages(model, f"{kind}_probability", f"{kind}_prediction")
+    return spark_models.save(spark, PipelineModel(stages), output, "pipeline")
 
 
 def _preparation_stages(spark: SparkSession, preparation: Preparation) -> list[Transformer]:
@@ -103,14 +70,15 @@ def _preparation_stages(spark: SparkSession, preparation: Preparation) -> list[T
     ]
 
 
-def _scoring_stages(model: Transformer) -> list[Transformer]:
+def _scoring_stages(model: Transformer, probability: str, prediction: str) -> list[Transformer]:
     """Regression trees predict the score itself, and are given the outputs of a classifier."""
     if spark_models.gives_probabilities(model):
-        return [model]
+        model.setRawPredictionCol("")
+        return [model.setProbabilityCol(probability).setPredictionCol(prediction)]
     return [
         model.setPredictionCol("__score"),
-        _select("*", "1 - __score AS __rest", "double(__score > 0.5) AS prediction"),
-        VectorAssembler(inputCols=["__rest", "__score"], outputCol="probability"),
+        _select("*", "1 - __score AS __rest", f"double(__score > 0.5) AS {prediction}"),
+        VectorAssembler(inputCols=["__rest", "__score"], outputCol=probability),
         _select("* EXCEPT (__rest, __score)"),
     ]
 

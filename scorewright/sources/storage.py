@@ -41,6 +41,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> set[str]:
+    """The data files of a table or of one of its partitions."""
+    found = set()
+    for name in list_names(spark, folder):
+        if name.startswith("part-"):
+            found.add(f"{folder}/{name}")
+        elif "=" in name:
+            found |= list_files(spark, f"{folder}/{name}")
+    return found
+
+
 def partition_folder(spark: SparkSession, column: str, value: str | None) -> str:
     """The name of the folder in which Spark puts the rows with that value of a partition column."""
     naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")

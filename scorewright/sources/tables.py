@@ -9,6 +9,7 @@ from functools import cache, partial
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorewright.errors import InputError
@@ -75,24 +76,29 @@ def replace_folders(
     empty file, so that the table can still be read.
     """
     spark = rows.sparkSession
-    storage.require_replaceable(spark, path, folders)
     name = cache(partial(storage.partition_folder, spark))
-    leaves = {tuple(map(name, folders, values)) for values in expected}
 
-    def empty(folder: tuple[str, ...]) -> None:
-        nothing = rows.limit(0).drop(*folders[: len(folder)])
-        write_table(nothing, "/".join([path, *folder]), folders[len(folder) :])
-
-    def exists(folder: tuple[str, ...]) -> bool:
-        return bool(storage.list_names(spark, "/".join([path, *folder])))
-
-    for folder in filter(exists, {leaf[:owners] for leaf in leaves}):
-        empty(folder)
-    stored = write_table(rows, path, folders, keep_other_folders=True)
+    def folder_of(values: Sequence) -> str:
+        return "/".join([path, *map(name, folders, values)])
+
+    def write_partition(part: DataFrame, values: Sequence) -> None:
+        for column, value in zip(folders, values):
+            part = part.where(F.col(column).cast("string").eqNullSafe(value)).drop(column)
+        write_table(part, folder_of(values), folders[len(values) :])
+
+    # One write serves all partitions that have rows. It passes over the others, so an owner that
+    # still shows an earlier file then gets its result, which may be empty, written on its own.
+    leaves = set(map(tuple, expected))
+    replaced = {leaf[:owners] for leaf in leaves}
+    earlier = {owner: storage.list_files(spark, folder_of(owner)) for owner in replaced}
+    write_table(rows, path, folders, keep_other_folders=True)
+    for owner, files in earlier.items():
+        if files and files & storage.list_files(spark, folder_of(owner)):
+            write_partition(rows, owner)
     for leaf in leaves:
-        if not exists(leaf):
-            empty(leaf)
-    return stored
+        if not storage.list_names(spark, folder_of(leaf)):
+            write_partition(rows.limit(0), leaf)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*map(sql.quoted, rows.columns))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

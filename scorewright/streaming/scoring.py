@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,10 +98,9 @@ class FeedScorer(StreamJob):
 
 def _cover(values: list[int]) -> list[tuple[int, int]]:
     """A few ranges that hold all the rising ``values`` and leave out the widest gaps."""
-    gaps = sorted(pairwise(values), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    ends = [
-        values[0], *(end for gap in sorted(gaps) if gap[1] - gap[0] > 1 for end in gap), values[-1]
-    ]
+    gaps = [(low, high) for low, high in pairwise(values) if high - low > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = [values[0], *chain.from_iterable(sorted(widest)), values[-1]]
     return list(zip(ends[::2], ends[1::2]))
 
 

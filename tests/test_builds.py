@@ -225,23 +225,23 @@ def test_a_copied_export_scores_raw_rows_with_spark_ml_alone(spark, dev, tmp_pat
     result = auto_build(
         spark, replace(LOGISTIC, models=("decisionTree",)), f"{tmp_path}/build", dev
     )
-    (tmp_path / "export/models/logistic").mkdir(parents=True)
-    portable.export_models(result, f"{tmp_path}/export")
-    copy = shutil.copytree(tmp_path / "export", tmp_path / "copy")
-    assert os.listdir(copy / "models") == ["decisionTree"]
+    (tmp_path / "export/pipeline/stages/earlier").mkdir(parents=True)
+    copy = shutil.copytree(portable.export_models(result, f"{tmp_path}/export"), tmp_path / "copy")
+    assert not (copy / "stages/earlier").exists()
 
     gaps = {
         "plan": "IF(id % 3 = 0, 'unseen', plan)", "noise": "IF(id % 2 = 0, double('NaN'), NULL)"
     }
     rows = dev.withColumns({name: F.expr(value) for name, value in gaps.items()})
-    prepared = PipelineModel.load(f"{copy}/preparation").transform(rows)
-    scored = PipelineModel.load(f"{copy}/models/decisionTree").transform(prepared)
-    exported = scored.select("id", vector_to_array("probability")[1], "prediction")
+    scored = PipelineModel.load(str(copy)).transform(rows)
+    score = vector_to_array("decisionTree_probability")[1]
+    exported = scored.select("id", score, "decisionTree_prediction")
     assert values(exported) == values(
         result.bundle.score(rows, ["id"]), "id", "score", "prediction"
     )
+    (tmp_path / "export/pipeline/notes.txt").write_text("keep me")
     with pytest.raises(InputError, match="will not replace"):
-        portable.export_models(result, str(tmp_path))
+        portable.export_models(result, f"{tmp_path}/export")
     setting(BROADCAST_BYTES, 1000)
     with pytest.raises(InputError, match="note has too many labels"):
         portable.export_models(result, f"{tmp_path}/export")
