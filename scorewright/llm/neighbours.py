@@ -31,7 +31,8 @@ _TASK = ["dimensions", "shard", "block"]
 class ForestSettings:
     """Each forest opens as many leaves as it needs for ``recall`` of a point's ``neighbours``.
 
-    That number is measured against brute force on 100 vectors of each shard; all are indexed.
+    That number is measured against brute force, for the shard's share of the neighbours, on at most
+    2000 vectors of each shard. All vectors are indexed.
     """
 
     neighbours: int = 20
@@ -43,9 +44,10 @@ class ForestSettings:
     seed: int = 42
 
     def __post_init__(self):
-        sizes = (self.neighbours, self.trees, self.leaf_size - 1, self.shard_rows, self.block_queries)
-        if min(sizes) < 1 or not 0 < self.recall <= 1:
-            raise InputError("sizes must be positive, leaves hold two or more, recall lies in (0, 1]")
+        if min(self.neighbours, self.trees, self.shard_rows, self.block_queries) < 1:
+            raise InputError("neighbours, trees, shard_rows and block_queries must be positive")
+        if self.leaf_size < 2 or not 0 < self.recall <= 1:
+            raise InputError("leaf_size must be at least 2, and recall must lie in (0, 1]")
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,9 @@ class NeighbourIndex:
         def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             seed = settings.seed + key[1].as_py()
             forest = Forest.grow(*_as_arrays(rows), settings.trees, settings.leaf_size, seed)
-            forest = forest.calibrated(settings.neighbours, settings.recall, seed)
-            return pa.table({"dimensions": key[:1], "shard": key[1:], "forest": [forest.to_bytes()]})
+            share = -(-settings.neighbours // shards)
+            content = forest.calibrated(share, settings.recall, seed).to_bytes()
+            return pa.table({"dimensions": key[:1], "shard": key[1:], "forest": [content]})
 
         tasks.ship_library(vectors.sparkSession)
         rows, shards = _deal(_usable(vectors, id_col, vector_col), settings.shard_rows, "shard")
@@ -91,7 +94,8 @@ class NeighbourIndex:
         candidates than neighbours, all are returned. ``exhaustive`` compares with every vector.
         """
         count = self.settings.neighbours
-        rows, blocks = _deal(_usable(queries, id_col, vector_col), self.settings.block_queries, "block")
+        rows = _usable(queries, id_col, vector_col)
+        rows, blocks = _deal(rows, self.settings.block_queries, "block")
         rows = rows.withColumn("shard", F.expr(f"explode(sequence(0L, {self.shards - 1}))"))
         forests = self.forests.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
         sides = [side.repartition(self.shards * blocks, *_TASK) for side in (rows, forests)]
@@ -125,7 +129,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _deal(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """``rows`` in parts of about ``size``, numbered in the column ``name``, and the number of parts."""
+    """``rows`` in parts of about ``size``, numbered in the column ``name``, and their count."""
     parts = max(1, -(-rows.count() // size))
     return rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts))), parts
 

@@ -10,19 +10,20 @@ from __future__ import annotations
 import heapq
 import io
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
 
 from scorewright.llm import arrays
 
-_CALIBRATION_QUERIES = 100
+_CALIBRATION_NEIGHBOURS = 2000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Equal vectors are one point, whose ids are ``ids[id_bounds[point] : id_bounds[point + 1]]``."""
+    """Equal vectors are one point. Its ids lie in ``ids`` between two of the ``id_bounds``."""
 
     points: np.ndarray
     ids: np.ndarray
@@ -39,33 +40,31 @@ class Forest:
         """A forest over all given vectors. Until it is calibrated, a search opens every leaf."""
         points, point = np.unique(vectors, axis=0, return_inverse=True)
         point, ids = np.unique(np.column_stack([point, ids]), axis=0).T
-        scaled = points / np.abs(points).max()
-        squares = np.square(scaled).sum(axis=1)
-        sphere = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        scaled = _in_unit_ball(points)
+        rest = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
+        sphere = np.column_stack([scaled, rest])
         depth = ((len(points) - 1) // leaf_size).bit_length()
         random = np.random.default_rng(seed)
-        grown = [_grow_tree(sphere.astype(np.float32), depth, random) for _ in range(trees)]
+        grown = [_grow_tree(sphere, depth, random) for _ in range(trees)]
         normals, thresholds, leaves = map(np.stack, zip(*grown))
         id_bounds = arrays.offsets(np.bincount(point))
         return cls(points, ids, id_bounds, normals, thresholds, leaves, trees << depth)
 
     def calibrated(self, count: int, recall: float, seed: int) -> Forest:
-        """This forest with the fewest leaves per search that reach ``recall`` of ``count`` neighbours.
+        """This forest, opening just enough leaves to find ``recall`` of ``count`` neighbours.
 
-        A hundred of the points serve as queries and are answered by brute force. The leaves that
-        hold such a query itself are not counted as finds of it.
+        Some of the points serve as queries, until brute force has given 2000 true neighbours.
         """
-        random = np.random.default_rng(seed)
-        needed = []
-        for probe in random.permutation(len(self.points))[:_CALIBRATION_QUERIES]:
-            scores = self.points @ _unit(self.points[probe])
+        count, needed = min(count, len(self.points) - 1), []
+        probes = np.random.default_rng(seed).permutation(len(self.points))
+        for probe in probes[: -(-_CALIBRATION_NEIGHBOURS // count)] if count else []:
+            scores = self._coarse @ _unit(self.points[probe])
             scores[probe] = -np.inf
             missing = np.zeros(len(scores), bool)
-            missing[np.argpartition(-scores, min(count, len(scores) - 1))[:count]] = True
-            missing[probe] = False
-            wanted = len(needed) + missing.sum()
+            missing[np.argpartition(-scores, count)[:count]] = True
+            wanted = len(needed) + count
             for opened, leaf in enumerate(self._leaves_by_promise(self.points[probe]), 1):
-                if len(found := leaf[missing[leaf]]):
+                if len(found := leaf[missing.take(leaf)]):
                     needed += [opened] * len(set(found))
                     missing[found] = False
                 if len(needed) == wanted:
@@ -74,7 +73,7 @@ class Forest:
         return replace(self, leaf_budget=int(max(budget, len(self.leaves))))
 
     def search(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact inner products of the best ``count`` vectors in the most promising leaves."""
+        """Ids and exact scores of the best ``count`` vectors in the most promising leaves."""
         leaves, seen = self._leaves_by_promise(query), np.zeros(len(self.points), bool)
         seen[np.concatenate(list(islice(leaves, int(self.leaf_budget))))] = True
         while np.count_nonzero(seen) < min(count, len(seen)):
@@ -84,12 +83,16 @@ class Forest:
     def rerank(
         self, query: np.ndarray, candidates: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``count`` ids among candidate points, ties to the smaller id, with their scores."""
+        """The best ``count`` ids among candidate points, ties to the smaller, with their scores.
+
+        Single precision first rules out the points that trail by more than its error can be.
+        """
+        if len(candidates) > count:
+            rough = self._coarse.take(candidates, axis=0) @ _unit(query)
+            error = (len(query) + 2) * np.finfo(np.float32).eps
+            candidates = candidates[rough >= np.partition(rough, -count)[-count] - 2 * error]
         # Unlike a matrix product, this rounds a vector's score alike wherever the vector stands.
-        scores = np.einsum("ij,j->i", self.points[candidates], query)
-        if len(scores) > count:
-            best = ~(scores < np.partition(scores, -count)[-count])
-            candidates, scores = candidates[best], scores[best]
+        scores = np.cumsum(self.points[candidates] * query, axis=1)[:, -1]
         first = self.id_bounds[candidates]
         owner, copy = arrays.expand(np.minimum(self.id_bounds[candidates + 1] - first, count))
         ids, scores = self.ids[first[owner] + copy], scores[owner]
@@ -97,8 +100,8 @@ class Forest:
         return ids[order], scores[order]
 
     def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """All trees share one queue, ordered by the squared margins crossed on the way to a node."""
-        direction, first_leaf = _unit(query).astype(np.float32), self.leaves.shape[1]
+        """All trees share one queue, ordered by the squared margins crossed to reach a node."""
+        direction, first_leaf = _unit(query), self.leaves.shape[1]
         queue = [(0.0, tree, 1) for tree in range(len(self.leaves))]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -109,10 +112,14 @@ class Forest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield self.leaves[tree, node - first_leaf]
 
+    @cached_property
+    def _coarse(self) -> np.ndarray:
+        return _in_unit_ball(self.points)
+
     def to_bytes(self) -> bytes:
         """The forest as a NumPy archive."""
         content = io.BytesIO()
-        np.savez(content, **vars(self))
+        np.savez(content, **{field.name: getattr(self, field.name) for field in fields(self)})
         return content.getvalue()
 
     @classmethod
@@ -121,9 +128,14 @@ class Forest:
         return cls(**np.load(io.BytesIO(content)))
 
 
+def _in_unit_ball(points: np.ndarray) -> np.ndarray:
+    """All points scaled alike so that the longest has length 1, in single precision."""
+    scaled = points / np.abs(points).max()
+    return (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
+
+
 def _unit(vector: np.ndarray) -> np.ndarray:
-    scaled = vector / np.abs(vector).max()
-    return scaled / np.linalg.norm(scaled)
+    return _in_unit_ball(vector[None])[0]
 
 
 def _grow_tree(sphere: np.ndarray, depth: int, random: np.random.Generator) -> tuple:
