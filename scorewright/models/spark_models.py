@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections import defaultdict
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -35,6 +35,10 @@ KINDS = {
 
 # What the folder of a saved Spark ML model or pipeline holds.
 _SAVED_PARTS = {"metadata", "data", "treesMetadata", "stages"}
+_NODE_FIELDS = (
+    "id int, prediction double, impurityStats array<double>, gain double, leftChild int,"
+    " rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"
+)
 
 
 def save(spark: SparkSession, model: Model, folder: str, name: str) -> str:
@@ -69,11 +73,13 @@ def with_score(model: Model, rows: DataFrame, name: str) -> DataFrame:
 
 def saved_nodes(spark: SparkSession, path: str) -> list[list[Row]]:
     """The nodes of each tree of a saved tree model, in the order of their ids."""
-    nodes = spark.read.parquet(f"{path}/data")
-    if "treeID" not in nodes.columns:
-        nodes = nodes.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
-    rows = sorted(nodes.collect(), key=lambda row: (row.treeID, row.nodeData.id))
-    return [[row.nodeData for row in tree] for _, tree in groupby(rows, lambda row: row.treeID)]
+    # An ensemble nests its nodes beside the number of their tree, and a single tree does not.
+    schema = f"treeID int, nodeData struct<{_NODE_FIELDS}>, {_NODE_FIELDS}"
+    saved = spark.read.schema(schema).parquet(f"{path}/data").collect()
+    trees = defaultdict(list)
+    for row in sorted(saved, key=lambda row: (row.treeID or 0, (row.nodeData or row).id)):
+        trees[row.treeID].append(row.nodeData or row)
+    return list(trees.values())
 
 
 def as_classifier(spark: SparkSession, model: Model, path: str) -> Classifier:

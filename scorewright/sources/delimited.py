@@ -81,19 +81,16 @@ class DelimitedFiles:
             lines = spark.read.text(list(paths), recursiveFileLookup=True)
         except AnalysisException as error:
             raise InputError(f"cannot read {paths[0]}: {error.getCondition()}") from error
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = lines.select(
-            F.col("_metadata.file_path").alias("file"), "value", place.alias("place")
-        )
-        filled = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).groupBy("file")
-        first_lines = runtime.materialize(
-            filled.agg(F.expr("lower(min_by(value, place)) AS header"))
-        )
+        in_first_split = F.col("_metadata.file_block_start") == 0
+        filled = lines.where(in_first_split & F.col("value").rlike(r"[^\x00-\x20]"))
+        numbered = filled.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+        by_file = numbered.toDF("file", "line", "place").groupBy("file")
+        header = F.lower(F.min_by("line", "place")).alias("header")
+        first_lines = runtime.materialize(by_file.agg(header))
 
         size = F.sum(F.octet_length("file") + 4 * F.octet_length("header"))
-        kinds = runtime.collect_settings(
-            first_lines.groupBy("header").agg(size), "headers", MAX_HEADERS
-        )
+        distinct = first_lines.groupBy("header").agg(size)
+        kinds = runtime.collect_settings(distinct, "different headers", MAX_HEADERS)
         layouts = {line: _column_names(line, delimiter) for line, _ in sorted(kinds)}
         return cls(paths, delimiter, first_lines, layouts, sum(size for _, size in kinds))
 
