@@ -75,7 +75,7 @@ class NeighbourIndex:
             content = forest.calibrated(share, settings.recall, seed).to_bytes()
             return pa.table({"dimensions": key[:1], "shard": key[1:], "forest": [content]})
 
-        tasks.ship_library(vectors.sparkSession)
+        tasks.prepare_workers(vectors.sparkSession)
         rows, shards = _deal(_usable(vectors, id_col, vector_col), settings.shard_rows, "shard")
         groups = rows.repartition(shards, "shard").groupBy("dimensions", "shard")
         forests = groups.applyInArrow(grow, "dimensions int, shard long, forest binary")

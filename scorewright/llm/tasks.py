@@ -23,12 +23,19 @@ from scorewright.sources import storage
 
 CHUNK_BYTES = 4 * 2**20
 _ROWS_AT_ONCE = 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors through the shared folder, unless they have it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors unless they have it, and keep Arrow batches small.
+
+    A batch is held several times over, outside the heap and in the worker, and Spark's default size
+    suits short rows rather than documents. A size that the session sets itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES * 7 // 8)  # A batch ends just past this size.
     _ship_once(spark.sparkContext)
 
 
@@ -57,7 +64,7 @@ def column_function(
 
     ``work`` returns one value of the SQL type ``result`` for each input. No value is ever cut.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -65,6 +72,7 @@ def column_function(
         measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
         sizes = measure(batch).fill_null(0).to_numpy()
         parts = [work(batch[part]) for part in slices(sizes, chunk_bytes)]
+        _release_memory()
         return pa.concat_arrays([pa.array(part, arrow_type) for part in parts or [[]]])
 
     return F.arrow_udf(in_chunks, result_type)(values)
@@ -72,13 +80,14 @@ def column_function(
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``work`` that yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def as_batches(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(as_batches, struct)
 
@@ -90,6 +99,12 @@ def map_rows(
     return map_batches(rows, lambda batches: _as_columns(work(_as_tuples(batches))), schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_tuples(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -159,5 +174,7 @@ class WordTable:
         for start in range(0, len(words), _ROWS_AT_ONCE):
             part = words.slice(start, _ROWS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
             results.append(pa.array(self._compute(part), self._results.type))
+        _release_memory()
         self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, *results])
+        _release_memory()

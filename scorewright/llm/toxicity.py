@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
 from itertools import chain
@@ -19,14 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorewright import runtime
 from scorewright.llm import frames, tasks
-from scorewright.sources.tables import small_table
 
 THRESHOLD = 0.7
 
@@ -50,6 +49,7 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LETTERS = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
 _STEM_LENGTHS = range(4, 9)
+_REMEMBERED_WORDS = 2**16
 _MIN_EVIDENCE = 10.8  # The G statistic at p = 0.001.
 _PRIOR_DOCUMENTS = 0.1
 _LOOSE = 10.0  # A feature that is scaled up by this is a hundred times less penalised.
@@ -141,7 +141,6 @@ def counterfactuals(text: str, terms: Sequence[Sequence[str]]) -> Iterator[tuple
             yield sentence, [_LETTERS.sub(partial(swap, shift=shift), sentence) for shift in shifts]
 
 
-@lru_cache(2**16)
 def _cues(word: str) -> list[str]:
     """Each run of letters in a word, marked by a final space, and its stems."""
     found = []
@@ -166,11 +165,13 @@ def _select_cues(examples: DataFrame, toxic: int, clean: int, count: int) -> dic
     """The cues most clearly more common in toxic documents, with the log ratio of their shares."""
 
     def count_documents(batches: tasks.Batches) -> Iterator[list]:
+        cues_of = lru_cache(_REMEMBERED_WORDS)(_cues)
         for batch in batches:
             for part in tasks.slices(pc.binary_length(batch["text"]).to_numpy(), tasks.CHUNK_BYTES):
                 by_label = [Counter(), Counter()]
                 for text, label in zip(*batch[part].to_pydict().values()):
-                    by_label[int(label)].update(set(_all_cues(set(_WORD.findall(text)))))
+                    cues = set().union(*map(cues_of, set(_WORD.findall(text))))
+                    by_label[int(label)].update(cues)
                 for label, counts in enumerate(by_label):
                     yield [list(counts), np.full(len(counts), label), list(counts.values())]
 
@@ -193,10 +194,6 @@ def _select_cues(examples: DataFrame, toxic: int, clean: int, count: int) -> dic
     return {row.cue: row.ratio for row in clear.orderBy(F.desc("evidence"), "cue").take(count)}
 
 
-def _all_cues(words: Iterable[str]) -> Iterator[str]:
-    return chain.from_iterable(map(_cues, words))
-
-
 class _Features:
     """A vector of each cue's density scaled by its log ratio, then their sum, then a constant.
 
@@ -210,10 +207,20 @@ class _Features:
 
     def of(self, text: str) -> np.ndarray:
         words = _WORD.findall(text)
-        slots = np.array([self._slots[cue] for cue in _all_cues(words) if cue in self._slots], int)
+        slots = np.fromiter(chain.from_iterable(map(self._slots_of, words)), int)
         counts = np.bincount(slots, minlength=len(self._slots))
         values = counts * self._scales * _density(len(words))
-        return np.append(values, [_LOOSE * values.sum(), _LOOSE]).astype(np.float32)
+        return np.append(values, [_LOOSE * values.sum(), _LOOSE])
+
+    @cached_property
+    def _slots_of(self) -> Callable[[str], tuple[int, ...]]:
+        slots = self._slots
+
+        @lru_cache(_REMEMBERED_WORDS)
+        def slots_of(word: str) -> tuple[int, ...]:
+            return tuple(slots[cue] for cue in _cues(word) if cue in slots)
+
+        return slots_of
 
     def model(self, coefficients: np.ndarray) -> ToxicityModel:
         weights = (coefficients[:-2] + _LOOSE * coefficients[-2]) * self._scales
@@ -231,29 +238,34 @@ def _regress(
 
     def training_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, label in rows:
-            yield features.of(text), label, 1.0
+            vector = features.of(text)
+            yield label, 1.0, _stored(vector)
+            # Differences have no intercept, so the bias is a feature. MLlib ignores a feature that
+            # never varies; rows of zeros, which no coefficient affects, make this one vary.
+            yield label, 1.0, _stored(0 * vector)
             for sentence, swapped in counterfactuals(text, training.identity_terms):
                 for change in (features.of(other) - features.of(sentence) for other in swapped):
                     weight = training.counterfactual_weight / len(swapped)
                     if weight and change.any():
-                        yield from ((change, 0.0, weight), (change, 1.0, weight))
-
-    schema = "features array<float>, label double, weight double"
-    rows = scratch.table(tasks.map_rows(examples, training_rows, schema))
-    total = rows.agg(F.sum("weight")).first()[0]
-    # Differences have no intercept, so the bias is a feature. MLlib ignores a feature that never
-    # varies; a heavy row of zeros, which no coefficient affects, makes this one vary.
-    zeros = (np.zeros_like(features.of("")).tolist(), 0.0, total)
-    rows = rows.union(small_table(rows.sparkSession, [zeros], schema))
+                        yield from ((side, weight, _stored(change)) for side in (0.0, 1.0))
+
+    path, scalars = scratch.path(), "label double, weight double"
+    layout = f"{scalars}, features {VectorUDT.sqlType().simpleString()}"
+    tasks.map_rows(examples, training_rows, layout).write.parquet(path)
+    schema = StructType.fromDDL(scalars).add("features", VectorUDT())
+    rows = examples.sparkSession.read.schema(schema).parquet(path)
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=training.ridge / (2 * total),
+        regParam=training.ridge / rows.agg(F.sum("weight")).first()[0],
         maxIter=training.iterations,
         tol=1e-9,
         fitIntercept=False,
         standardization=False,
     )
-    # The assembler stores the mostly empty vectors sparsely.
-    sparse = VectorAssembler(inputCols=["dense"], outputCol="features")
-    vectors = rows.select(array_to_vector("features").alias("dense"), "label", "weight")
-    return features.model(regression.fit(sparse.transform(vectors)).coefficients.toArray())
+    return features.model(regression.fit(rows).coefficients.toArray())
+
+
+def _stored(vector: np.ndarray) -> tuple:
+    """A mostly empty vector as the struct in which Spark ML stores it."""
+    slots = np.flatnonzero(vector)
+    return VectorUDT().serialize(SparseVector(len(vector), slots, vector[slots]))
