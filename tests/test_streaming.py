@@ -79,7 +79,9 @@ def test_a_batch_reads_only_the_keys_near_its_own_times(spark, folder):
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
         stages = {stage for job in jobs for stage in job.stageIds} - counted
         counted.update(stages)
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        # A long session forgets skipped stages first; they read nothing.
+        known = filter(tracker.getStageInfo, stages)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
 
     def delivery(number):
         return [
