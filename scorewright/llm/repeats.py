@@ -187,7 +187,7 @@ def _fragments(texts: pa.Array, anchor_length: int, search: RepeatSearch) -> Ite
     """Arrays of the row, anchor, start, length and sites of the fragments of ``texts``.
 
     Every window lies in exactly one fragment, of at most ``min_bytes`` windows. ``sites`` is 2 if
-    the anchor occurs again within the fragment, which can then repeat itself, and otherwise 1.
+    the anchor occurs twice so closely that the fragment could repeat itself, and otherwise 1.
     """
     window, sizes = search.min_bytes, pc.binary_length(texts).to_numpy()
     for part in tasks.slices(sizes, _HASHED_AT_ONCE):
@@ -195,7 +195,8 @@ def _fragments(texts: pa.Array, anchor_length: int, search: RepeatSearch) -> Ite
         bounds = arrays.offsets(sizes[part])
         last_starts = bounds[1:] - window
         for base in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
-            hashes = _rolling_hashes(data[base : base + _HASHED_AT_ONCE + window - 1], anchor_length)
+            stretch = data[base : base + _HASHED_AT_ONCE + window - 1]
+            hashes = _rolling_hashes(stretch, anchor_length)
             anchors = _sliding_minimum(hashes, window - anchor_length + 1)
             opens = arrays.changes(anchors)
             edges = np.concatenate([bounds, last_starts + 1]) - base
@@ -209,16 +210,23 @@ def _fragments(texts: pa.Array, anchor_length: int, search: RepeatSearch) -> Ite
             inside = base + starts <= last_starts[rows]
             rows, starts, lengths = rows[inside], starts[inside], lengths[inside]
 
-            owners, steps = arrays.expand(lengths - anchor_length + 1)
-            is_site = hashes[starts[owners] + steps] == anchors[starts][owners]
-            sites = np.minimum(np.bincount(owners[is_site], minlength=len(starts)), 2)
+            sites = 1 + np.isin(anchors[starts], _recurring(hashes, anchors.max(), 2 * window))
             keys = anchors[starts].view(np.int64)
             yield part.start + rows, keys, base + starts - bounds[rows], lengths, sites
 
 
+def _recurring(hashes: np.ndarray, largest: np.uint64, distance: int) -> np.ndarray:
+    """The hashes up to ``largest`` that occur twice within ``distance``."""
+    places = np.flatnonzero(hashes <= largest)
+    places = places[np.argsort(hashes[places], kind="stable")]
+    return hashes[places[~arrays.changes(hashes[places]) & (np.diff(places, prepend=0) < distance)]]
+
+
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each substring of ``length`` bytes, built by doubling."""
-    hashes, covered = data.astype(np.uint64) + 1, 1
+    """A hash of each substring of ``length`` bytes, built by doubling from overlapping words."""
+    covered = 4 if length >= 4 else 1
+    words = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1)
+    hashes = words.astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
         hashes = hashes[:-step] * np.uint64(pow(_ODD_MULTIPLIER, covered, 2**64)) + hashes[step:]
