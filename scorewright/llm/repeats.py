@@ -119,18 +119,27 @@ def _candidates(texts: DataFrame, search: RepeatSearch, scratch: runtime.Scratch
             for rows, *found in _fragments(batch["content"], search.anchor_lengths[0], search):
                 yield [*batch.select(_DOC).take(rows).columns, *found]
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *doc, content, anchors, starts, lengths in rows:
-            for key, start, length in zip(anchors, starts, lengths):
-                piece = content[start : start + length]
-                yield *doc, key, start, piece, xxhash.xxh3_128_digest(piece)
+    def cut(batches: tasks.Batches) -> Iterator[list]:
+        for batch in batches:
+            rows = batch["at"].value_parent_indices().to_numpy()
+            anchors, starts, lengths = map(np.asarray, batch["at"].flatten().flatten())
+            pieces = _cut_out(batch["content"].to_pylist(), rows, starts, lengths)
+            yield [*batch.select(_DOC).take(rows).columns, anchors, starts, *pieces]
 
     places = scratch.table(tasks.map_batches(texts, anchor, f"{_PLACE}, length int, sites int"))
     place = F.struct("anchor", "start", "length")
     wanted = _shared(places, scratch).groupBy(*_DOC).agg(F.collect_set(place).alias("at"))
     located = texts.join(wanted.hint("merge"), _DOC)
-    located = located.select(*_DOC, "content", "at.anchor", "at.start", "at.length")
-    return scratch.table(tasks.map_rows(located, cut, _FRAGMENT))
+    return scratch.table(tasks.map_batches(located, cut, _FRAGMENT))
+
+
+def _cut_out(
+    contents: list[bytes], rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[list[bytes], list[bytes]]:
+    """The bytes of fragments, and the 128-bit digests by which results find their way back."""
+    places = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
+    pieces = [contents[row][start:end] for row, start, end in places]
+    return pieces, list(map(xxhash.xxh3_128_digest, pieces))
 
 
 def _shared(fragments: DataFrame, scratch: runtime.Scratch) -> DataFrame:
@@ -173,12 +182,10 @@ def _anchor_again(fragments: DataFrame, anchor_length: int, search: RepeatSearch
             contents = batch["content"].to_pylist()
             for found in _fragments(batch["content"], anchor_length, search):
                 rows, anchors, starts, lengths, sites = found
-                places = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
-                pieces = [contents[row][start:end] for row, start, end in places]
-                digests = list(map(xxhash.xxh3_128_digest, pieces))
+                pieces = _cut_out(contents, rows, starts, lengths)
                 starts = starts + batch["start"].to_numpy()[rows]
                 docs = batch.select(_DOC).take(rows).columns
-                yield [*docs, anchors, starts, pieces, digests, sites]
+                yield [*docs, anchors, starts, *pieces, sites]
 
     return tasks.map_batches(fragments, divide, f"{_FRAGMENT}, sites int")
 
@@ -268,7 +275,9 @@ def _repeated_ranges(fragments: DataFrame, distinct: int, search: RepeatSearch)
 def _transform_shards(kinds: Iterator[tuple]) -> Iterator[tuple]:
     for (bucket, _), rows in groupby(kinds, itemgetter(0, 1)):
         _, _, contents, counts = zip(*rows)
-        for part in tasks.slices(np.array([len(text) + 1 for text in contents]), bwt.MAX_SHARD_ROWS):
+        for part in tasks.slices(
+            np.array([len(text) + 1 for text in contents]), bwt.MAX_SHARD_ROWS
+        ):
             symbols, heads = bwt.transform(contents[part])
             digests = b"".join(map(xxhash.xxh3_128_digest, contents[part]))
             copies = np.array(counts[part], np.int64)
