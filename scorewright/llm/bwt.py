@@ -117,31 +117,54 @@ def _refine(
 
     Before pass h the rows stand in blocks that agree in h bytes. Dealing the rows out, in order, by
     the byte before them puts the longer suffixes in order of h + 1 bytes, and a boundary that first
-    appears then lies between suffixes with exactly h common bytes (Egidi and Manzini, 2017). A
-    block can split only if the block it extends split in the pass before, so no other is visited.
+    appears then lies between suffixes with exactly h common bytes (Egidi and Manzini, 2017).
+
+    A block can split only if the block it extends split in the pass before, and one part of each
+    split need not be dealt at all: its rows are those that the other parts leave behind (Hopcroft,
+    1971). ``side`` says whether a part lies before (-1) or after (1) the one that stays (0).
     """
-    block = np.empty(len(rows), np.int32)
-    block[rows] = np.maximum.accumulate(np.arange(len(rows)) * (common < depth))
-    with_previous = common >= _SEED_BYTES - 1
-    rows = rows.compress(with_previous | np.append(with_previous[1:], False))
-    sources = block.take(rows)
+    low, high, block = np.empty((3, len(rows)), np.int32)
+    start = np.flatnonzero(common < depth)
+    sizes, blocks = np.diff(start, append=len(rows)), len(start)
+    leads = common[start] < _SEED_BYTES - 1
+    low[:blocks], high[:blocks], block[rows] = start, start + sizes, np.arange(blocks).repeat(sizes)
+    side = _side_of_largest(sizes, leads.nonzero()[0], leads.cumsum() - 1)
+    moving = side.nonzero()[0]
+    rows, sources = rows.compress(side.astype(bool).repeat(sizes)), moving.repeat(sizes[moving])
+
     for agreed in range(_SEED_BYTES, depth):
         dealt = symbols.take(rows).argsort(kind="stable")
         rows = longer.take(rows).take(dealt)
-        rows, sources = rows[rows >= 0], sources.take(dealt[rows >= 0])
+        rows, sources = rows[rows >= 0], sources.take(dealt)[rows >= 0]
         if not len(rows):
             break
         homes = block.take(rows)
         opens = changes(homes)
         parts = (opens | changes(sources)).nonzero()[0]
-        leads, sizes = opens.take(parts), np.append(parts[1:], len(rows)) - parts
-        places = homes.take(parts) + parts - np.maximum.accumulate(parts * leads)
-        common[places.compress(~leads)] = agreed
-        sources = places.astype(np.int32).repeat(sizes)
-        block[rows] = sources
-        has_split = ~(leads & np.append(leads[1:], True)).repeat(sizes)
-        rows, sources = rows[has_split], sources[has_split]
-    return _rows_by_block(block), common
+        sizes, leads = np.concatenate([parts[1:], [len(rows)]]) - parts, opens.take(parts)
+        firsts, run, homes = leads.nonzero()[0], leads.cumsum() - 1, homes[opens].astype(np.intp)
+
+        staying = (high.take(homes) - low.take(homes) - np.add.reduceat(sizes, firsts)).take(run)
+        side = side.take(sources.take(parts))
+        start = (low.take(homes) - parts.take(firsts)).take(run) + parts + staying * (side > 0)
+        side = np.where(staying, side, _side_of_largest(sizes, firsts, run))
+        in_front, moving = sizes * (side < 0), side.nonzero()[0]
+        common[(start + in_front).take(moving)] = agreed
+        low[homes] += np.add.reduceat(in_front, firsts)
+        high[homes] -= np.add.reduceat(sizes * (side > 0), firsts)
+
+        rows, sizes = rows.compress(side.astype(bool).repeat(sizes)), sizes.take(moving)
+        new, blocks = np.arange(blocks, blocks + len(moving)), blocks + len(moving)
+        low[new], high[new] = start.take(moving), start.take(moving) + sizes
+        block[rows], sources = new.repeat(sizes), moving.repeat(sizes)
+    return _rows_by_block(low.take(block)), common
+
+
+def _side_of_largest(sizes: np.ndarray, firsts: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """For runs of parts that begin at ``firsts``: each part's side of the largest in its run."""
+    number = np.arange(len(sizes))
+    largest = np.maximum.reduceat(sizes << 32 | number, firsts) & (2**32 - 1)
+    return np.sign(number - largest.take(run))
 
 
 def _rows_by_block(block: np.ndarray) -> np.ndarray:
@@ -156,10 +179,10 @@ def _rows_by_block(block: np.ndarray) -> np.ndarray:
 
 def _locate(longer: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's string and suffix length, by walking all strings backwards from their ends."""
-    string, length = np.empty_like(longer), np.empty_like(longer)
-    rows, walking, steps = ends, np.arange(len(ends)), 0
+    found = np.empty(len(longer), np.int64)
+    rows, walks = ends, np.arange(len(ends)) << 32
     while len(rows):
-        string[rows], length[rows] = walking, steps
-        rows = longer[rows]
-        rows, walking, steps = rows[rows >= 0], walking[rows >= 0], steps + 1
-    return string, length
+        found[rows] = walks
+        rows = longer.take(rows)
+        rows, walks = rows[rows >= 0], walks[rows >= 0] + 1
+    return (found >> 32).astype(np.int32), found.astype(np.int32)

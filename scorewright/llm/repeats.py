@@ -51,9 +51,9 @@ class RepeatSearch:
     """What counts as a repeat, and the sizes of the work, which do not affect the result."""
 
     min_bytes: int = 200
-    bucket_fragments: int = 512
+    bucket_fragments: int = 2048
     anchor_fragments: int = 1024
-    shards: int = 4
+    shards: int = 16
 
     def __post_init__(self):
         if not 1 <= self.min_bytes <= bwt.MAX_SHARD_ROWS // 2:
