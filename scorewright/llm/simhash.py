@@ -80,14 +80,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each group of near copies, with all its columns.
 
-    Of rows that share this id only one stays, and rows without an id go.
+    Rows that share an id are one document, of which one row stays. A row without an id stays unless
+    a row with an id has its fingerprint; of several such rows with one fingerprint, one stays.
     """
     groups = near_duplicates(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
-    first = groups.where("doc_id = component_id").select("doc_id")
     rows = docs.select(frames.named(id_col).cast("long"), F.struct("*")).toDF("doc_id", "doc")
-    kept = rows.join(first.hint("merge"), "doc_id", "left_semi")
-    chosen = F.min_by("doc", F.xxhash64(F.col("doc")[text_col]))
-    return kept.groupBy("doc_id").agg(chosen.alias("doc")).select("doc.*")
+    text = F.col("doc")[text_col]
+
+    def one_each(candidates: DataFrame, key: str, wanted: str) -> DataFrame:
+        """Copies are merged before the shuffle, so that a frequent key does not fill a task."""
+        single = candidates.groupBy(key).agg(F.min_by("doc", F.xxhash64(text)).alias("doc"))
+        keys = groups.where(wanted).select(key).distinct()
+        return single.join(keys.hint("merge"), key, "left_semi").select("doc.*")
+
+    first = one_each(rows, "doc_id", "doc_id = component_id")
+    unnamed = rows.where("doc_id IS NULL")
+    if unnamed.isEmpty():
+        return first
+    unnamed = unnamed.withColumn("fingerprint", fingerprint(text, shingle_words))
+    return first.union(one_each(unnamed, "fingerprint", "component_id IS NULL"))
 
 
 def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:

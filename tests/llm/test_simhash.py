@@ -85,6 +85,15 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert sorted(row[:2] for row in kept.collect()) == [(2, text), (5, None), (9, other)]
 
 
+def test_a_text_that_occurs_only_without_an_id_is_not_lost(spark):
+    named, once, twice = (prose(50, seed) for seed in range(3))
+    rows = [(1, named), (None, named), (None, once), (None, twice), (None, twice)]
+    kept = simhash.drop_near_duplicates(table(spark, rows, "doc_id long, text string"))
+    assert {text: row.doc_id for text, row in by_id(kept, "text").items()} == {
+        named: 1, once: None, twice: None
+    }
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
 
