@@ -19,9 +19,12 @@ from scorewright.llm.toxicity import THRESHOLD
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop all that the classifier rejects."""
-    model = queries.fit_toxicity(docs, queries.table(spark, sf_dir, "labels"))
-    return docs.where(model.score("text") < THRESHOLD)
+    """Drop all that the classifier rejects.
+
+    It learns from the stored documents that ``labels`` describes, so ``docs`` need no labels.
+    """
+    labelled, labels = (queries.table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return docs.where(queries.fit_toxicity(labelled, labels).score("text") < THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

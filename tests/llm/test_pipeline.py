@@ -49,6 +49,18 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder
     assert sorted(row[:6] for row in corpus_pipeline.run(spark, folder).collect()) == sorted(pieces)
 
 
+def test_documents_without_labels_are_judged_by_the_labelled_ones(spark, folder):
+    def text(key):
+        return prose(60, key) + " you vile rotten fool" * (key % 4 == 0)
+
+    known, new = range(160), range(1000, 1020)
+    labels = [(key, int(key % 4 == 0)) for key in known]
+    write_tables(spark, folder, [(key, text(key)) for key in known], labels)
+    delivery = table(spark, [(key, text(key), 0) for key in new], DOCS)
+    kept = corpus_pipeline.drop_toxic(spark, delivery, folder).collect()
+    assert sorted(row.doc_id for row in kept) == [key for key in new if key % 4]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     write_tables(spark, folder, [], [])
     assert corpus_pipeline.run(spark, folder).count() == 0
