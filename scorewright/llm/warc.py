@@ -35,6 +35,8 @@ RECORD = (
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX_DIGEST = re.compile("sha256:([0-9a-f]{64})")
+_MANDATORY_FIELDS = {"warc-type", "warc-date", "content-length"}
+_HADOOP_S3 = re.compile("^s3[an]://")
 _NO_URL = "about:invalid"
 _PRINTABLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -126,7 +128,7 @@ def spread_archives(manifest: DataFrame) -> DataFrame:
 
 
 def read_records(archive: str) -> Iterator[Record]:
-    """Stream the captures of one file, plain or gzipped. A damaged file raises ``InputError``."""
+    """Stream the captures of one file, plain or gzipped. A damaged record raises ``InputError``."""
     files, path = _file_system(archive)
     with files.open_input_stream(path, compression="detect") as source:
         stream, number = io.BufferedReader(source, 2**20), 0
@@ -134,6 +136,8 @@ def read_records(archive: str) -> Iterator[Record]:
             if not version.startswith(b"WARC/1."):
                 raise InputError(f"record {number} of {archive} is not a WARC record")
             fields = _read_fields(stream)
+            if _MANDATORY_FIELDS - fields.keys() or not fields["content-length"].isdecimal():
+                raise InputError(f"record {number} of {archive} has a damaged header")
             block = stream.read(int(fields["content-length"]))
             stated = fields.get("warc-block-digest", "")
             is_altered = _HEX_DIGEST.fullmatch(stated) and stated != _labelled_digest(block)
@@ -232,7 +236,7 @@ def _labelled_digest(content: bytes) -> str:
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes local paths as ``file:/...`` without escaping them, which is not a URI."""
+    """Hadoop leaves ``file:/...`` paths unescaped and has its own names for S3, unlike PyArrow."""
     if location.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(_HADOOP_S3.sub("s3://", location))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -98,7 +99,10 @@ def test_archives_are_plain_gzip_and_damage_is_noticed(spark, tmp_path):
     assert content.endswith(b"\r\n\r\n<p>hello</p>\r\n\r\n")
     # Made-up damage, in files like those that a lost executor leaves.
     for name, damaged in {
-        "cut": content[:-9], "altered": content.replace(b"hello", b"jello")
+        "cut": content[:-9],
+        "cut-in-header": content[:60],
+        "altered": content.replace(b"hello", b"jello"),
+        "bad-length": content.replace(b"Content-Length: ", b"Content-Length: x", 1),
     }.items():
         (tmp_path / f"part-{name}.warc").write_bytes(damaged)
         with pytest.raises(InputError, match="damaged"):
@@ -108,6 +112,12 @@ def test_archives_are_plain_gzip_and_damage_is_noticed(spark, tmp_path):
         warc.write_archives(pages, str(tmp_path))
 
 
+@pytest.mark.parametrize(("hadoop", "arrow"), [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_remote_folders_are_opened_under_the_names_that_arrow_knows(monkeypatch, hadoop, arrow):
+    monkeypatch.setattr(warc.fs, "FileSystem", SimpleNamespace(from_uri=lambda uri: (None, uri)))
+    assert warc._file_system(f"{hadoop}://example/crawl")[1] == f"{arrow}://example/crawl"
+
+
 def test_an_empty_table_has_an_empty_index(spark, folder):
     manifest = warc.write_archives(table(spark, [], PAGES), folder)
     assert capture_index.capture_histories(manifest).count() == 0
