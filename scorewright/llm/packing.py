@@ -2,7 +2,8 @@
 
 Pieces of one length are interchangeable. So one plan for the whole corpus is made from the
 histogram of lengths, and the n-th piece of a length takes the n-th place that the plan has for that
-length.
+length. Pieces are numbered where they lie: each partition sorts its own into one *run* per length,
+and only the sizes of these runs are shuffled to find the number at which each begins.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from scorewright.operators.lookup import lookup
 from scorewright.sources.tables import small_table
 
 _PLACES = "length long, first_rank long, end_rank long, first_sequence long, each long, start long"
+_RUN = ["length", "part"]
+_RUN_BYTES = 128
 
 
 def pack(
@@ -39,19 +42,23 @@ def pack(
     """
     spark = pieces.sparkSession
     rows = pieces.select(frames.named(length_col).cast("long"), F.struct("*"))
-    rows = rows.toDF("length", "piece").withColumn("serial", F.monotonically_increasing_id())
-    rows = runtime.materialize_columnar(rows)
+    rows = rows.toDF("length", "piece").sortWithinPartitions("length")
+    numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    # Stored, so that the counts and the result see the same numbers even if a task runs twice.
+    rows = runtime.materialize_columnar(rows.withColumns(numbers))
+    runs = rows.groupBy(*_RUN).agg(F.count("*").alias("count"), F.min("serial").alias("first"))
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(fitting).count().collect())
+    totals = runs.groupBy(fitting).agg(F.sum("count"), F.count("*").alias("runs")).collect()
+    histogram = {length: count for length, count, _ in totals}
     if None in histogram:
         raise InputError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     layouts = plan_packing(histogram, capacity, groups, small_share)
 
     # The plan has a few layouts for each possible length, however many pieces there are.
     places = F.broadcast(small_table(spark, _places(layouts), _PLACES))
-    placed = _rank_within_length(rows, histogram).join(places, "length")
-    placed = placed.where("rank >= first_rank AND rank < end_rank")
+    ranked = _rank_within_length(rows, runs, sum(total.runs for total in totals))
+    placed = ranked.join(places, "length").where("rank >= first_rank AND rank < end_rank")
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return placed.select(
         *[F.col("piece")[name].alias(name) for name in carried],
@@ -87,20 +94,13 @@ def _places(layouts: list[Layout]) -> Iterator[tuple]:
         first_sequence += layout.sequences
 
 
-def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is numbered in many slices."""
-    spark = rows.sparkSession
-    task_share = sum(histogram.values()) // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(1, min(runtime.slice_rows(spark), task_share // 2))
-    needed = [(length, -(-count // slice_rows)) for length, count in histogram.items()]
-    sliced = rows.join(
-        F.broadcast(small_table(spark, needed, "length long, slices long")), "length"
-    )
-    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("serial"), F.col("slices")))
-
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    starts = sliced.groupBy("length", "slice").count().withColumn("before", before).drop("count")
-    place = F.row_number().over(Window.partitionBy("length", "slice").orderBy("serial"))
-    starts_bytes = 64 * sum(slices for _, slices in needed)
-    ranked = lookup(sliced.withColumn("place", place), starts, ["length", "slice"], starts_bytes)
-    return ranked.select("length", "piece", F.expr("before + place - 1").alias("rank"))
+def _rank_within_length(rows: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
+    """Number the pieces of each length from 0, run after run.
+
+    The pieces move only if the runs are too many to broadcast. No run is larger than a partition,
+    so even then a frequent length spreads over many tasks.
+    """
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
+    shifts = runs.select(*_RUN, (so_far - F.col("count") - F.col("first")).alias("shift"))
+    shifted = lookup(rows, shifts, _RUN, run_count * _RUN_BYTES)
+    return shifted.select("length", "piece", F.expr("serial + shift").alias("rank"))

@@ -118,6 +118,16 @@ def test_sequences_hold_each_piece_at_its_offset(spark, any_scale):
     assert all(sequences[row.sequence_id].ids.startswith(row.ids, 4 * row.offset) for row in rows)
 
 
+def test_pieces_are_placed_without_shuffling_their_ids(spark):
+    pieces = spark.range(0, 3000, 1, 3).selectExpr(
+        "IF(id % 3 = 0, 64, id % 61 + 1) length", "encode(string(id), 'utf-8') ids"
+    )
+    placed = pack(pieces, 64)
+    count_gapless_sequences(placed.collect(), 64)
+    origins = placed.selectExpr("int(string(ids)) div 1000", "spark_partition_id()").collect()
+    assert len(origins) == 3000 and len(set(origins)) == 3
+
+
 def test_other_columns_are_carried_and_bad_lengths_refused(spark):
     def pieces(*lengths):
         return table(spark, [(n, "old", 1) for n in lengths], "length int, offset string, rank int")
