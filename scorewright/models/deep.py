@@ -199,7 +199,7 @@ def _sweep(
         seed=[abs(settings.seed), epochs_done + 1],
         only_judge=only_judge,
     )
-    totals = _add_up(shards.mapInArrow(task, RESULT_SCHEMA), record["shard_count"])
+    totals = add_up(shards.mapInArrow(task, RESULT_SCHEMA), record["shard_count"])
     if not np.isfinite(totals).all():
         raise InputError("training diverged; check the features for infinite values")
     sums = dict(zip(SUMS, totals.tolist()))
@@ -215,7 +215,7 @@ def _sweep(
     )
 
 
-def _add_up(results: DataFrame, shard_count: int) -> np.ndarray:
+def add_up(results: DataFrame, shard_count: int) -> np.ndarray:
     """The element-wise sum of the array column ``sums``, which has one row per task."""
     if shard_count > MAX_FETCHED_RESULTS:
         results = (

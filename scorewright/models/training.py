@@ -21,6 +21,7 @@ from scorewright.config import MODEL_TYPES, SEED, require_known
 from scorewright.models import spark_models
 from scorewright.models.deep import DeepSettings, train_network
 from scorewright.models.examples import Examples
+from scorewright.models.perceptron import fit_in_blocks
 from scorewright.models.spark_models import Classifier
 
 # Depth of all trees, and a least gain that keeps rounding noise from counting as a split.
@@ -44,9 +45,16 @@ def train(
 
 
 def fit(model_type: str, examples: Examples, seed: int = SEED) -> Model:
-    """Fit one of the five families that Spark ML has."""
+    """Fit one of the five families that Spark ML has.
+
+    A perceptron is fitted in blocks once there are enough rows to repay starting Python tasks.
+    """
     require_known("model type", [model_type], list(spark_models.KINDS))
-    return _estimator(model_type, len(examples.features), seed).fit(examples.for_mllib())
+    estimator = _estimator(model_type, len(examples.features), seed)
+    is_large = examples.count > runtime.slice_rows(examples.rows.sparkSession)
+    if model_type == "neuralNetwork" and is_large:
+        return fit_in_blocks(estimator, examples)
+    return estimator.fit(examples.for_mllib())
 
 
 def random_forest(trees: int, seed: int) -> RandomForestRegressor:
