@@ -6,10 +6,11 @@ function evaluates all groups named by ``by`` in one plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from scorewright import runtime
 from scorewright.functions import scores
@@ -118,17 +119,15 @@ def summary_from_levels(
     )
     size = divided.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
     if size:
+        if size <= runtime.broadcast_bytes(rows.sparkSession):
+            # Most rows are ruled out by one number, which is much cheaper to look up than a level.
+            hashes = F.broadcast(divided.select(F.xxhash64("level.score").alias("__hash")))
+            rows = rows.withColumn("__hash", F.xxhash64("score")).join(hashes, "__hash", "semi")
         keyed = rows.select(level, "row_id", "actual", "prediction")
         tied = lookup(keyed, divided, ["level"], size).where("earlier IS NOT NULL")
         tied = scratch.table(tied.select("*", "level.*").drop("level"))
-        single = {
-            "decile": decile("(earlier + rank)", "size"),
-            "positives": F.expr("int(actual = 1)"),
-            "total": F.lit(1),
-            "correct": F.expr("int(prediction <=> actual)"),
-        }
-        ranked = rank_rows(tied, [*by, "earlier"], "score", ["row_id"]).withColumns(single)
-        whole = whole.unionByName(ranked.withColumns(sums), allowMissingColumns=True)
+        parts = _divide_ties(tied, by, decile).withColumns(sums)
+        whole = whole.unionByName(parts, allowMissingColumns=True)
     counts = whole.groupBy(*by, "decile").agg(
         F.expr("sum(total) AS total"),
         F.expr("sum(positives) AS target"),
@@ -191,6 +190,31 @@ def headline_metrics(summary: DataFrame, by: Sequence[str], rounded: bool = True
     )
 
 
+def _divide_ties(
+    tied: DataFrame, by: Sequence[str], decile: Callable[[str, str], Column]
+) -> DataFrame:
+    """The counts that each level of ``tied`` rows gives to each decile, by rising ``row_id``.
+
+    A tree ties most of its rows. A number that rises with the key lets them be cut into bands, of
+    which only those at a boundary are sorted.
+    """
+    is_whole = isinstance(tied.schema["row_id"].dataType, IntegralType)
+    place = F.expr("coalesce(double(row_id), -1e19)") if is_whole else F.lit(0.0)
+    tallies = {
+        "positives": F.expr("int(actual = 1)"),
+        "total": F.lit(1),
+        "correct": F.expr("int(prediction <=> actual)"),
+    }
+
+    def decile_of(rank: str, _: str) -> Column:
+        return decile(f"(earlier + {rank})", "size")
+
+    rows = tied.withColumns(tallies | {"__place": place})
+    level = [*by, "score", "earlier", "lead", "size"]
+    parts = bucket_totals(rows, level, "__place", ["row_id"], False, decile_of, list(tallies))
+    return parts.withColumnRenamed("bucket", "decile")
+
+
 def _with_gaps(counts: DataFrame, by: Sequence[str], signed: bool) -> DataFrame:
     """Add the exact ``gap`` between the classes' cumulative shares, in units of 1 / ``pairs``."""
     group = Window.partitionBy(*by)

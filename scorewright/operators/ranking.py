@@ -78,7 +78,7 @@ def bucket_totals(
 
     ``bucket`` maps a rank and a group size to one of a few runs of ranks, such as a decile. Nearly
     every cell lies within one bucket and is just added up. Only the few that straddle a boundary
-    are shuffled and sorted.
+    are shuffled and sorted. ``bucket`` may also read the columns ``by``.
     """
     totals = [F.min(value).alias(value), *[F.sum(name).alias(name) for name in sums]]
     in_cells, order = _cut_into_cells(rows, by, value, tie_break, falling)
@@ -86,12 +86,13 @@ def bucket_totals(
         pieces = _rank_whole_groups(rows, by, order)
     else:
         cells = runtime.materialize(_cell_offsets(in_cells, by, falling, totals))
+        cells = cells.select("*", "__cell.*")
         first, last = (bucket(f"(__earlier + {place})", "group_size") for place in (1, "__size"))
         straddling = cells.where(first != last).select(*_CELL, "__earlier", "group_size")
         if straddling.count() * _BYTES_PER_HASH <= runtime.broadcast_bytes(rows.sparkSession):
             hashes = F.broadcast(straddling.select("__cell_hash"))
             in_cells = in_cells.join(hashes, "__cell_hash", "left_semi")
-        inner = cells.where(first == last).selectExpr("*", "__cell.*", "__earlier + 1 AS rank")
+        inner = cells.where(first == last).selectExpr("*", "__earlier + 1 AS rank")
         ranked = _rank_cells(in_cells, straddling, order)
         pieces = ranked.unionByName(inner, allowMissingColumns=True)
     return pieces.groupBy(*by, bucket("rank", "group_size").alias("bucket")).agg(*totals)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright import evaluate, runtime, validate_models
 from scorewright.functions import scores
-from scorewright.operators import comparison, confusion, deciles, roc
+from scorewright.operators import comparison, confusion, deciles, ranking, roc
 from scorewright.operators.scored import count_left_out
 from scorewright.sources.tables import small_table
 from tests.rows import pairwise_roc, values
@@ -179,6 +179,30 @@ def test_deciles_from_score_levels_equal_those_from_ranking_every_row(spark, any
         assert values(found.drop("score_sum")) == values(expected.drop("score_sum"))
 
 
+@pytest.mark.parametrize("key", ["id - 9000", "nullif(id + shiftleft(1L, 55), shiftleft(1L, 55))"])
+def test_only_the_tied_rows_near_a_decile_boundary_are_sorted(spark, setting, monkeypatch, key):
+    def count_and_rank(rows, *window):
+        sorted_rows.append(rows.count())
+        return with_ranks(rows, *window)
+
+    rows = spark.range(20_000).selectExpr(
+        "'tree' AS model_type",
+        "'train' AS dataset",
+        f"{key} AS row_id",
+        "pmod(hash(id), 2) AS actual",
+        "id % 3 / 4 AS score",
+        "0D AS prediction",
+    )
+    expected = values(deciles.decile_summary(rows, BY))
+    levels = roc.score_levels(rows, BY, F.expr("count_if(prediction = actual) AS correct"))
+    sorted_rows, with_ranks = [], ranking._with_ranks
+    monkeypatch.setattr(ranking, "_with_ranks", count_and_rank)
+    setting(runtime.SLICE_ROWS, 200)
+    with runtime.Scratch(spark, "levels") as scratch:
+        assert values(deciles.summary_from_levels(levels, rows, BY, False, scratch)) == expected
+    assert 0 < sum(sorted_rows) < 2000
+
+
 def test_a_broken_model_keeps_none_of_its_earlier_reports(spark, folder):
     def models_in(report):
         return {row.model_type for row in spark.read.parquet(f"{folder}/{report}").collect()}
