@@ -33,6 +33,27 @@ def test_large_groups_get_the_same_reports_without_a_window_over_all_scores(
     assert reports(f"{folder}/packed") == expected
 
 
+def test_a_pooled_dataset_is_judged_in_full_without_packing_its_rows_again(
+    spark, setting, folder, monkeypatch
+):
+    def count_and_pack(rows, *settings):
+        packed_rows.append(rows.count())
+        return pack(rows, *settings)
+
+    train = scored(spark, model=[*random_pairs(400, 300), (1, None)])
+    dev = train.union(scored(spark, "test", model=random_pairs(300, 6)))
+    rows = dev.union(scored(spark, "oot2", model=random_pairs(100, 50)))
+    validate_models(rows.union(dev.replace(["train", "test"], "oot1")), f"{folder}/copied")
+    packed_rows, pack = [], PackedLevels.of
+    monkeypatch.setattr(PackedLevels, "of", count_and_pack)
+    setting(runtime.SLICE_ROWS, 40)
+    validate_models(rows, f"{folder}/pooled", pooled={"oot1": ["train", "test"]})
+    assert packed_rows == [800]
+    for name in REPORTS:
+        found, expected = (f"{folder}/{way}/{name}" for way in ("pooled", "copied"))
+        assert values(spark.read.parquet(found)) == values(spark.read.parquet(expected))
+
+
 def test_distinct_scores_are_shuffled_in_runs_and_spread_over_cells(spark, setting):
     setting(runtime.SLICE_ROWS, 500)
     columns = ["'a' AS name", "id % 2 AS actual", "id / 5e4 AS score", "0D AS prediction"]
