@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright import runtime
-from scorewright.config import BuildConfig
+from scorewright.config import BuildConfig, Roles
+from scorewright.functions import sql
+from scorewright.functions.scores import predicted_class
 from scorewright.models.bundle import Bundle
 from scorewright.operators.columns import stack
+from scorewright.operators.splitting import with_key
+from scorewright.operators.targets import labelled
 from scorewright.plans.build import auto_build
-from scorewright.plans.scoring import score_labelled_tables
 from scorewright.plans.validation import evaluate
 from scorewright.sources.tables import small_table, write_table
 
@@ -56,11 +59,23 @@ def refresh_champion(
 
 
 def _judge(rivals: Mapping[str, Bundle], rows: DataFrame, config: BuildConfig) -> dict[str, tuple]:
-    scores = {}
-    for role, bundle in rivals.items():
-        champion = Bundle({bundle.champion: bundle.model(bundle.champion)}, bundle.champion)
-        scores[role] = score_labelled_tables(champion, {"recent": rows}, config.roles)
     with runtime.Scratch(rows.sparkSession, "refresh") as scratch:
-        judged = evaluate(scratch.table(stack(scores, "role")), ["role"])
+        judged = evaluate(scratch.table(_score_champions(rivals, rows, config.roles)), ["role"])
         found = dict(judged.select("role", F.struct(*_METRICS)).collect())
     return {role: tuple(found.get(role, (0, 0, None, None))) for role in rivals}
+
+
+def _score_champions(rivals: Mapping[str, Bundle], rows: DataFrame, roles: Roles) -> DataFrame:
+    """Score the labelled rows with all champions in one pass, since they may be costly to form."""
+    tables, roles = with_key({"recent": rows}, roles)
+    rows, scores = labelled(tables["recent"], roles.target), []
+    for role, bundle in rivals.items():
+        model = bundle.model(bundle.champion)
+        model.preparation.check(rows, "table recent")
+        rows = model.preparation.with_vector(rows, f"__{role}")
+        scores.append(model.classifier.score(f"__{role}").alias(role))
+    kept = {"row_id": roles.key, "actual": roles.target}
+    scored = rows.select(*[F.col(sql.quoted(old)).alias(new) for new, old in kept.items()], *scores)
+    pairs = ", ".join(f"'{role}', {role}" for role in rivals)
+    stacked = scored.selectExpr(*kept, f"stack({len(rivals)}, {pairs}) AS (role, score)")
+    return stacked.withColumn("prediction", predicted_class("score"))

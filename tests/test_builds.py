@@ -221,6 +221,24 @@ def test_a_refresh_publishes_the_candidate_only_if_it_is_better(spark, dev, fold
     assert Bundle.load(spark, f"{folder}/live") == toy_bundle()
 
 
+def test_a_refresh_reads_the_recent_rows_once_for_both_champions(spark, dev, folder):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    plain = dev.drop("bill.change")
+    recent = plain.mapInArrow(count, plain.schema)
+    comparison = refresh.refresh_champion(toy_bundle(), {"a": plain}, recent, LOGISTIC, folder)
+    assert seen.value == 1500
+    rivals = Bundle.load(spark, f"{folder}/candidate/bundle"), toy_bundle()
+    for (_, roc), bundle in zip(values(comparison, "model_role", "roc"), rivals, strict=True):
+        scores = values(bundle.score(plain, ["left"]), "left", "score")
+        assert roc == pytest.approx(pairwise_roc(scores), abs=1e-14)
+
+
 def test_a_copied_export_scores_raw_rows_with_spark_ml_alone(spark, dev, tmp_path, setting):
     result = auto_build(
         spark, replace(LOGISTIC, models=("decisionTree",)), f"{tmp_path}/build", dev
